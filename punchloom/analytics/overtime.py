@@ -11,7 +11,7 @@ from punchloom.functions.time import month_start
 from punchloom.operators import rules
 from punchloom.operators.filters import closed_days
 from punchloom.operators.lookups import of_registered_badges
-from punchloom.operators.matching import punch_window, tally_punches
+from punchloom.operators.matching import tally_punches
 from punchloom.operators.rules import OVERTIME_MINUTES
 from punchloom.plans.days import ABSENT
 from punchloom.plans.facts import EXCESS_SETTINGS, PERSON_SHIFT, facts_from_tallies, match_facts
@@ -27,7 +27,7 @@ def excess_hours_overtime(tables: Tables) -> DataFrame:
 
 def _punched_working_shifts(tables: Tables, as_of: date | None) -> DataFrame:
     roster = closed_days(tables.roster, as_of).where(EARNS_REGULAR_OVERTIME)
-    return tally_punches(punch_window(roster), tables.punches, keep_idle=False)
+    return tally_punches(roster, tables.punches, keep_idle=False)
 
 
 def overtime_rule_comparison(tables: Tables, as_of: date | None = None) -> DataFrame:

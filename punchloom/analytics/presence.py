@@ -16,7 +16,7 @@ from punchloom.functions.time import (
 from punchloom.operators.filters import closed_days
 from punchloom.operators.intervals import cut_at_midnight, merge_intervals
 from punchloom.operators.lookups import badge_profiles
-from punchloom.operators.matching import punch_window, tally_punches
+from punchloom.operators.matching import tally_punches
 from punchloom.sources.tables import Tables
 
 # A longer span comes from an error in the roster, not from somebody staying that long.
@@ -99,9 +99,8 @@ def hourly_coverage(tables: Tables, as_of: date | None = None) -> DataFrame:
     A badge's hours on a date are two 24-bit masks, one planned and one present. Badges with equal
     masks are counted together, and only those counts are expanded into hours.
     """
-    windows = punch_window(closed_days(tables.roster, as_of))
     spans = (
-        tally_punches(windows, tables.punches)
+        tally_punches(closed_days(tables.roster, as_of), tables.punches)
         .selectExpr(
             "employee_id",
             f"""stack(2,

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -104,7 +105,7 @@ def punch_window_scenarios(
         return f"{hours:d}, max({taken}) - min({taken})"
 
     return (
-        group_punches(punch_window(shifts, margin_hours=margins[-1]), punches)
+        group_punches(shifts, punches, partial(punch_window, margin_hours=margins[-1]))
         .agg(*named(spans=f"map({', '.join(span(hours) for hours in margins)})"))
         .withColumns(derived(month_start=month_start("shift_date")))
         .selectExpr("month_start", "explode(spans) AS (margin_hours, span)")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import HOLIDAY, WEEKLY_OFF, normal_code
 from punchloom.functions.time import date_of, elapsed, midnight
-from punchloom.operators.matching import punch_window, tally_punches
+from punchloom.operators.matching import tally_punches
 from punchloom.plans.days import BY_DATE
 from punchloom.sources.workspace import materialize
 
@@ -126,4 +126,4 @@ def suggest_shifts(rotations: DataFrame, dates: DataFrame, punches: DataFrame) -
             "confidence",
         )
     )
-    return tally_punches(punch_window(proposals), punches).drop("first_punch", "last_punch")
+    return tally_punches(proposals, punches).drop("first_punch", "last_punch")

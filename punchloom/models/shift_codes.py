@@ -14,7 +14,7 @@ from punchloom.functions.shifts import REST_LABELS, normal_code
 from punchloom.functions.time import elapsed, midnight
 from punchloom.operators.filters import closed_days
 from punchloom.operators.lookups import of_registered_badges
-from punchloom.operators.matching import punch_window, tally_punches
+from punchloom.operators.matching import tally_punches
 from punchloom.sources.tables import Tables
 
 # Cell widths in minutes. The widest cell holds every shift, so there is always a vote.
@@ -27,7 +27,7 @@ def worked_shifts(tables: Tables, as_of: date | None = None) -> DataFrame:
     """The distinct closed shifts with two punch times, under their ``rostered_code``."""
     code = normal_code("shift")
     roster = closed_days(tables.roster, as_of).where(f"{code} NOT IN {REST_LABELS}")
-    tallies = tally_punches(punch_window(roster), tables.punches, keep_idle=False)
+    tallies = tally_punches(roster, tables.punches, keep_idle=False)
     return (
         of_registered_badges(tallies.where("last_punch > first_punch"), tables.employees)
         .selectExpr(

@@ -12,34 +12,35 @@ from punchloom.functions.time import date_of, midnight
 
 @dataclass(frozen=True)
 class Blocks:
-    """Cuts the calendar into numbered blocks, which turn a range test into a join key.
+    """Cuts the calendar of each key into blocks, which turn a range test into a join key.
 
-    The numbers wrap around after ``cycle`` blocks. An open-ended interval therefore touches at
-    most ``cycle`` of them, and the exact range test weeds out points from another turn.
+    Blocks wrap around after ``cycle`` of them. An open-ended interval therefore touches at most
+    that many, and the exact range test weeds out points from another turn of the cycle.
     """
 
     days: int
     cycle: int
 
-    def holding(self, point: str) -> str:
-        """The block of a date or timestamp."""
-        return f"pmod({self._ordinal(point)}, {self.cycle})"
+    def holding(self, key: str, point: str) -> str:
+        """The join key of the block in which a date or timestamp falls."""
+        return self._join_key(key, self._number(point))
 
-    def touching(self, start: str, end: str) -> str:
-        """An array of the blocks of an interval, still to be wrapped; null if it is empty."""
-        first, last = self._ordinal(start), self._ordinal(end)
-        blocks = f"sequence({first}, least({last}, {first} + {self.cycle - 1}))"
-        return f"CASE WHEN {start} <= {end} THEN {blocks} END"
+    def spread(self, intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+        """One row per interval and block that it touches, with the join key in ``block``."""
+        first, last = self._number(start), self._number(end)
+        numbers = f"sequence({first}, least({last}, {first} + {self.cycle - 1}))"
+        return intervals.withColumns(
+            derived(block=f"explode(if({start} <= {end}, {numbers}, NULL))")
+        ).withColumns(derived(block=self._join_key(key, "block")))
 
-    def spread(self, intervals: DataFrame, blocks: str) -> DataFrame:
-        """One row per interval and element of the array ``blocks``, as the column ``block``."""
-        spread = intervals.selectExpr("*", f"explode({blocks}) AS block")
-        return spread.withColumns(derived(block=f"pmod(block, {self.cycle})"))
-
-    def _ordinal(self, point: str) -> str:
+    def _number(self, point: str) -> str:
         day = f"unix_date({date_of(point)})"
         return day if self.days == 1 else f"floor({day} / {self.days})"
 
+    def _join_key(self, key: str, number: str) -> str:
+        """Adding the key's hash lets the join's sort decide on this one number alone."""
+        return f"bigint(hash({key})) + pmod({number}, {self.cycle})"
+
 
 DAYS = Blocks(days=1, cycle=1024)
 MONTHS = Blocks(days=32, cycle=32)
@@ -63,9 +64,9 @@ def join_intervals(
     comes out twice. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; with each of
     them adaptive execution can split the points of a block that is still too large.
     """
-    spread = blocks.spread(intervals, blocks.touching(start, end))
+    spread = blocks.spread(intervals, key, start, end)
     condition = (
-        f"{key} = interval_key AND {blocks.holding(at)} = block"
+        f"{blocks.holding(key, at)} = block AND {key} = interval_key"
         f" AND {at} >= {start} AND {at} <= {end}"
     )
     joined = points.join(spread.withColumnRenamed(key, "interval_key"), F.expr(condition), how)

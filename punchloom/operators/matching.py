@@ -11,6 +11,8 @@ tables are large and a shared gate card can make a third of all punches, which s
 * Matches are reduced to a count, a first and a last punch before they are shuffled again.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -23,8 +25,15 @@ MARGIN_HOURS = 5
 
 WINDOW = ("window_start", "window_end")
 
-# The block in which a shift meets its blank punch. Empty windows need one too.
-_HOME_BLOCK = f"coalesce({DAYS.holding('window_start')}, {DAYS.holding('shift_date')}, 0)"
+Windowing = Callable[[DataFrame], DataFrame]
+
+# The time of a shift's blank punch. A shift joins that day even when its window is empty.
+_ANCHOR = f"""coalesce(
+    if({IS_REST_DAY}, NULL, expected_in), {midnight("shift_date")}, TIMESTAMP_NTZ '1970-01-01')"""
+_REACH = {
+    "reach_start": f"least({_ANCHOR}, if(window_start <= window_end, window_start, NULL))",
+    "reach_end": f"greatest({_ANCHOR}, if(window_start <= window_end, window_end, NULL))",
+}
 
 
 def punch_window(
@@ -83,35 +92,37 @@ def match_punches(windows: DataFrame, punches: DataFrame) -> DataFrame:
     return both.select(*windows.columns, "punched_at")
 
 
-def group_punches(windows: DataFrame, punches: DataFrame, keep_idle: bool = True) -> GroupedData:
+def group_punches(
+    roster: DataFrame, punches: DataFrame, window: Windowing = punch_window, keep_idle: bool = True
+) -> GroupedData:
     """Each distinct roster row that has a badge, ready for aggregates over ``punched_at``.
 
-    ``copies`` is how often the roster row occurs. With ``keep_idle`` every group exists and holds
-    blank punches, whose null time aggregates skip; without it, only groups with punches do.
+    ``window`` adds the bounds to the roster rows, and ``copies`` is how often a row occurs. With
+    ``keep_idle`` every group exists and holds blank punches, whose null time aggregates skip;
+    without it, only the groups with punches do.
     """
-    key = [name for name in windows.columns if name not in WINDOW]
-    distinct = windows.groupBy(*key, *WINDOW).agg(*named(copies="count(*)"))
-    blocks = DAYS.touching(*WINDOW)
-    punches = punches.selectExpr(
-        "employee_id", f"{DAYS.holding('punched_at')} AS block", "punched_at"
-    )
+    windows = window(roster.groupBy(roster.columns).agg(*named(copies="count(*)")))
+    days = DAYS.spread(windows.withColumns(derived(**_REACH)), "employee_id", *_REACH)
+    times = punches.selectExpr("employee_id", "punched_at", "punched_at AS moment")
     if keep_idle:
-        blocks = f"coalesce({blocks}, array({_HOME_BLOCK}))"
-        punches = punches.union(windows.selectExpr("employee_id", _HOME_BLOCK, "NULL"))
+        times = times.union(roster.selectExpr("employee_id", "NULL", _ANCHOR))
     return (
-        punches.hint("merge")
-        .join(DAYS.spread(distinct, blocks), ["employee_id", "block"])
+        times.withColumns(derived(block=DAYS.holding("employee_id", "moment")))
+        .hint("merge")
+        .join(days, ["block", "employee_id"])
         .where("punched_at IS NULL OR (punched_at >= window_start AND punched_at <= window_end)")
-        .groupBy(*key)
+        .groupBy(roster.columns)
     )
 
 
-def tally_punches(windows: DataFrame, punches: DataFrame, keep_idle: bool = True) -> DataFrame:
+def tally_punches(
+    roster: DataFrame, punches: DataFrame, window: Windowing = punch_window, keep_idle: bool = True
+) -> DataFrame:
     """One row per distinct roster row, with ``punch_count``, ``first_punch`` and ``last_punch``.
 
     Each copy of a roster row counts its punches again.
     """
-    return group_punches(windows, punches, keep_idle).agg(
+    return group_punches(roster, punches, window, keep_idle).agg(
         *named(
             punch_count="sum(if(punched_at IS NULL, 0, copies))",
             first_punch="min(punched_at)",

@@ -62,9 +62,8 @@ class DailyPlan:
     def rows(self, tables: Tables) -> DataFrame:
         """All rows of the report, unsorted and uncounted."""
         regular_overtime, _ = OVERTIME_RULES[self.overtime_rule]
-        windows = filters.close_days_before(punch_window(tables.roster), self.as_of)
         return (
-            self._lay_out(tally_punches(windows, tables.punches), tables)
+            self._lay_out(tally_punches(tables.roster, tables.punches, self._window), tables)
             .transform(rules.resolve_in_out)
             .transform(rules.day_type)
             .transform(rules.daily_status)
@@ -80,6 +79,9 @@ class DailyPlan:
         """The date of every row of the report, found without reading a punch."""
         return self._lay_out(unpunched(tables.roster), tables).select("shift_date")
 
+    def _window(self, roster: DataFrame) -> DataFrame:
+        return filters.close_days_before(punch_window(roster), self.as_of)
+
     def _lay_out(self, tallies: DataFrame, tables: Tables) -> DataFrame:
         _, settings = OVERTIME_RULES[self.overtime_rule]
         periods, types = tables.leave_periods, tables.leave_types

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchloom.functions.columns import derived, named
-from punchloom.functions.shifts import IS_WORKING_SHIFT, SHIFT_KEY
+from punchloom.functions.shifts import IS_WORKING_SHIFT
 from punchloom.operators import rules
 from punchloom.operators.filters import closed_days
 from punchloom.operators.leave import badge_leave
 from punchloom.operators.lookups import badge_profiles, counted_policies, join_shift_policy
-from punchloom.operators.matching import punch_window, tally_punches
+from punchloom.operators.matching import tally_punches
 from punchloom.plans.facts import DAILY_SETTINGS, REPEATED_COUNT
 from punchloom.sources.tables import Tables
 
@@ -58,32 +58,29 @@ _STATE = """
 
 def attendance_days(tables: Tables, as_of: date | None = None) -> DataFrame:
     """The state, worked minutes and overtime of every rostered day before ``as_of``."""
-    windows = punch_window(closed_days(tables.roster, as_of))
-    return days_from_tallies(tally_punches(windows, tables.punches), tables)
+    tallies = tally_punches(closed_days(tables.roster, as_of), tables.punches)
+    return days_from_tallies(tallies, tables)
 
 
 def days_from_tallies(tallies: DataFrame, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     """Fold tallied shifts into days, separately for each value of the columns ``by``.
 
     Punches and repeated rows are already gone, so no badge is large any more. One shuffle on the
-    badge serves both groupings, both joins and the per-badge windows of later steps.
+    badge serves the grouping, both joins and the per-badge windows of later steps.
     """
-    policies = counted_policies(tables.shift_policies, DAILY_SETTINGS)
-    facts = (
-        join_shift_policy(tallies, policies)
+    shifts = (
+        join_shift_policy(tallies, _most_generous(tables.shift_policies))
         .repartition("employee_id")
         .join(badge_profiles(tables.employees), "employee_id")
+        .withColumns(derived(terms="if(punch_count * employee_rows > 1, terms, lone_punch_terms)"))
         .withColumns(derived(punch_count=REPEATED_COUNT))
+        .select("*", "terms.*")
         .transform(rules.net_duration)
         .transform(rules.overtime_after_shift)
         .transform(rules.overtime_holiday)
         .transform(rules.overtime_weekly_off)
         .withColumns(derived(worked_minutes=f"coalesce({rules.NET_MINUTES}, 0)"))
     )
-    # Where several policies match a shift, the most generous result stands.
-    shifts = facts.groupBy(*by, *SHIFT_KEY, "department", "first_punch", "last_punch").agg(
-        *named(**{name: f"max({name})" for name in MINUTE_COLUMNS})
-    )
     days = shifts.groupBy(*by, *DAY_KEY, "department").agg(
         *named(
             working=f"bool_or({IS_WORKING_SHIFT})",
@@ -102,3 +99,26 @@ def days_from_tallies(tallies: DataFrame, tables: Tables, by: Sequence[str] = ()
         .withColumns(derived(state=_STATE))
         .select(*by, *DAY_COLUMNS)
     )
+
+
+def _most_generous(shift_policies: DataFrame) -> DataFrame:
+    """One row per code. Where several policies match, the least break and grace stand.
+
+    A lone punch earns time only under a policy that is listed repeatedly, which counts it twice.
+    The terms of those policies are kept apart.
+    """
+
+    def terms(among: str) -> str:
+        return f"""struct(
+            true AS deduct_break,
+            min(if(deduct_break, nvl(break_minutes, 0), 0)) FILTER (WHERE {among}) AS break_minutes,
+            min(nvl(ot_grace_minutes, 0)) FILTER (WHERE {among}) AS ot_grace_minutes)"""
+
+    codes = counted_policies(shift_policies, DAILY_SETTINGS).groupBy("shift_code")
+    return codes.agg(
+        *named(
+            terms=terms("true"),
+            lone_punch_terms=terms("policy_rows > 1"),
+            policy_rows="max(policy_rows)",
+        )
+    )

@@ -11,7 +11,7 @@ from punchloom.operators.lookups import (
     join_employees,
     join_shift_policy,
 )
-from punchloom.operators.matching import punch_window, tally_punches
+from punchloom.operators.matching import tally_punches
 from punchloom.operators.rules import net_duration
 from punchloom.sources.tables import Tables
 
@@ -52,8 +52,7 @@ def facts_from_tallies(
 
 def match_facts(tables: Tables, settings: Sequence[str] = DAILY_SETTINGS) -> DataFrame:
     """The facts of the whole roster, kept apart by the policy ``settings``."""
-    tallies = tally_punches(punch_window(tables.roster), tables.punches)
-    return facts_from_tallies(tallies, tables, settings)
+    return facts_from_tallies(tally_punches(tables.roster, tables.punches), tables, settings)
 
 
 def shift_facts(tables: Tables) -> DataFrame:

@@ -14,6 +14,7 @@ Shift without a code            takes punches          takes punches          al
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,8 @@ class Sheet:
 
     def days(self, tables: Tables) -> DataFrame:
         """One day row per shift fact, with its cell, counted time and weight."""
-        windows = punch_window(tables.roster, self.match_null_shift)
-        return self.days_from_tallies(tally_punches(windows, tables.punches), tables)
+        window = partial(punch_window, match_null_shift=self.match_null_shift)
+        return self.days_from_tallies(tally_punches(tables.roster, tables.punches, window), tables)
 
     def days_from_tallies(self, tallies: DataFrame, tables: Tables) -> DataFrame:
         facts = facts_from_tallies(tallies, tables, BREAK_SETTINGS)

@@ -32,7 +32,8 @@ def _batch_tallies(roster: DataFrame, batch: DataFrame) -> DataFrame:
     listed = ", ".join(str(day) for (day,) in days) or "NULL"
     first, last = (f"unix_date({date_of(bound)})" for bound in ("window_start", "window_end"))
     near = f"{first} IN ({listed}) OR {last} IN ({listed}) OR {last} - {first} > 1"
-    return tally_punches(punch_window(roster).where(near), batch, keep_idle=False)
+    nearby = punch_window(roster).where(near).select(roster.columns)
+    return tally_punches(nearby, batch, keep_idle=False)
 
 
 def _add_tallies(tallies: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -78,7 +78,7 @@ def roster_change_impact(tables: Tables, as_of: date | None = None) -> DataFrame
     edits = closed_days(winning_changes(tables.roster_changes), as_of)
     old = tables.roster.join(edits, _KEY, "left_semi").selectExpr(*SHIFT_KEY, "false AS edited")
     new = edits.where("change_kind = 'upsert'").selectExpr(*SHIFT_KEY, "true")
-    tallies = tally_punches(punch_window(materialize(old.union(new))), tables.punches)
+    tallies = tally_punches(materialize(old.union(new)), tables.punches)
     effect = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
     return (
         days_from_tallies(tallies, tables, by=["edited"])

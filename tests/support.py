@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from punchloom.definitions import definition
 from punchloom.sources.schemas import SCHEMAS
@@ -28,16 +29,25 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(f"2025-{text}")
 
 
+def _arrow(rows: Rows, schema: StructType) -> pa.Table:
+    columns = to_arrow_schema(schema)
+    return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+
+
 def arrow_table(table: str, rows: Rows) -> pa.Table:
     """Rows in the declared schema of ``table``. Columns left off at the end are null."""
-    schema = to_arrow_schema(SCHEMAS[table])
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return _arrow(rows, SCHEMAS[table])
 
 
 def frame(spark: SparkSession, table: str, rows: Rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows), SCHEMAS[table])
 
 
+def local_frame(spark: SparkSession, rows: Rows, columns: str) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(_arrow(rows, schema), schema)
+
+
 def make_tables(spark: SparkSession, **rows: Rows) -> Tables:
     """In-memory tables; those not given are empty."""
     return Tables(lambda table: frame(spark, table, rows.get(table, ())))
