@@ -37,22 +37,23 @@ def _scaled(habit: str, mean: float, deviation: float) -> str:
 def fit_clusters(habits: DataFrame, clusters: int = 4, starts: int = 3, seed: int = 7) -> DataFrame:
     """One row per habit: its ``mean``, its ``deviation`` and the scaled cluster ``centres``.
 
-    K-means can settle on a poor grouping, so the tightest of several ``starts`` is kept. Clusters
-    are numbered from the earliest to the latest arrival.
+    K-means can settle on a poor grouping, so the tightest of several ``starts`` is kept. With too
+    few distinct points, each is its own centre. Clusters are numbered by time of arrival.
     """
     moments = (
-        f"array(avg({habit}), if(min({habit}) = max({habit}), 0, stddev_pop({habit})))"
+        f"array(nvl(avg({habit}), 0), if(min({habit}) < max({habit}), stddev_pop({habit}), 0))"
         for habit in HABITS
     )
-    badges, *scaling = habits.selectExpr("count(*)", *moments).first()
-    if badges == 0:
-        scaling, centres = [[0.0, 0.0]] * len(HABITS), [[0.0] * len(HABITS)]
-    else:
-        point = ", ".join(_scaled(habit, *scale) for habit, scale in zip(HABITS, scaling))
-        points = habits.select(array_to_vector(F.expr(f"array({point})")).alias("features"))
-        fits = (KMeans(k=clusters, maxIter=60, seed=seed + n).fit(points) for n in range(starts))
+    scaling = habits.selectExpr(*moments).first()
+    point = ", ".join(_scaled(habit, *scale) for habit, scale in zip(HABITS, scaling))
+    points = habits.selectExpr(f"array({point}) AS point")
+    centres = [row.point for row in points.distinct().take(clusters + 1)]
+    if len(centres) > clusters:
+        vectors = points.select(array_to_vector("point").alias("features"))
+        fits = (KMeans(k=clusters, maxIter=60, seed=seed + n).fit(vectors) for n in range(starts))
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        centres = sorted(centre.tolist() for centre in best.clusterCenters())
+        centres = [centre.tolist() for centre in best.clusterCenters()]
+    centres = sorted(centres) or [[0.0] * len(HABITS)]
     rows = (
         F.struct(F.lit(habit), F.lit(mean), F.lit(deviation), F.lit(list(coordinates)))
         for habit, (mean, deviation), coordinates in zip(HABITS, scaling, zip(*centres))

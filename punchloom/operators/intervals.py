@@ -12,40 +12,49 @@ from punchloom.functions.time import date_of, midnight
 
 @dataclass(frozen=True)
 class Blocks:
-    """Cuts the calendar of each key into blocks, which turn a range test into a join key.
+    """Cuts the calendar into numbered blocks, which turn a range test into a join key.
 
-    Blocks wrap around after ``cycle`` of them. An open-ended interval therefore touches at most
-    that many, and the exact range test weeds out points from another turn of the cycle.
+    The numbers wrap around after ``cycle`` blocks. An open-ended interval therefore touches at
+    most that many, and the exact range test weeds out points from another turn of the cycle.
     """
 
     days: int
     cycle: int
 
-    def holding(self, key: str, point: str) -> str:
-        """The join key of the block in which a date or timestamp falls."""
-        return self._join_key(key, self._number(point))
+    def place(self, points: DataFrame, at: str) -> DataFrame:
+        """Add the ``block`` in which the date or timestamp ``at`` falls."""
+        return points.withColumns(derived(block=f"pmod({self._number(at)}, {self.cycle})"))
 
-    def spread(self, intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
-        """One row per interval and block that it touches, with the join key in ``block``."""
+    def spread(self, intervals: DataFrame, start: str, end: str) -> DataFrame:
+        """One row per interval and ``block`` that it touches. Empty intervals drop out."""
         first, last = self._number(start), self._number(end)
         numbers = f"sequence({first}, least({last}, {first} + {self.cycle - 1}))"
         return intervals.withColumns(
             derived(block=f"explode(if({start} <= {end}, {numbers}, NULL))")
-        ).withColumns(derived(block=self._join_key(key, "block")))
+        ).withColumns(derived(block=f"pmod(block, {self.cycle})"))
 
     def _number(self, point: str) -> str:
         day = f"unix_date({date_of(point)})"
         return day if self.days == 1 else f"floor({day} / {self.days})"
 
-    def _join_key(self, key: str, number: str) -> str:
-        """Adding the key's hash lets the join's sort decide on this one number alone."""
-        return f"bigint(hash({key})) + pmod({number}, {self.cycle})"
-
 
 DAYS = Blocks(days=1, cycle=1024)
 MONTHS = Blocks(days=32, cycle=32)
 
 
+def join_blocks(
+    points: DataFrame, intervals: DataFrame, key: str, condition: str, how: str = "inner"
+) -> DataFrame:
+    """Join placed points to spread intervals of the same ``key`` and block, under ``condition``."""
+    # With the key's hash added, the first join key alone settles nearly all of the join's sorting.
+    same_block = f"""
+        bigint(hash({key})) + block = bigint(hash(interval_key)) + interval_block
+        AND {key} = interval_key"""
+    intervals = intervals.withColumnsRenamed({key: "interval_key", "block": "interval_block"})
+    joined = points.join(intervals, F.expr(f"{same_block} AND ({condition})"), how)
+    return joined.drop("block", "interval_key", "interval_block")
+
+
 def join_intervals(
     points: DataFrame,
     intervals: DataFrame,
@@ -64,13 +73,9 @@ def join_intervals(
     comes out twice. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; with each of
     them adaptive execution can split the points of a block that is still too large.
     """
-    spread = blocks.spread(intervals, key, start, end)
-    condition = (
-        f"{blocks.holding(key, at)} = block AND {key} = interval_key"
-        f" AND {at} >= {start} AND {at} <= {end}"
-    )
-    joined = points.join(spread.withColumnRenamed(key, "interval_key"), F.expr(condition), how)
-    return joined.drop("interval_key", "block")
+    inside = f"{at} >= {start} AND {at} <= {end}"
+    spread = blocks.spread(intervals, start, end)
+    return join_blocks(blocks.place(points, at), spread, key, inside, how)
 
 
 def merge_intervals(

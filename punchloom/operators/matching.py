@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import IS_REST_DAY
 from punchloom.functions.time import midnight
-from punchloom.operators.intervals import DAYS, join_intervals
+from punchloom.operators.intervals import DAYS, join_blocks, join_intervals
 
 MARGIN_HOURS = 5
 
@@ -102,17 +102,13 @@ def group_punches(
     without it, only the groups with punches do.
     """
     windows = window(roster.groupBy(roster.columns).agg(*named(copies="count(*)")))
-    days = DAYS.spread(windows.withColumns(derived(**_REACH)), "employee_id", *_REACH)
+    windows = DAYS.spread(windows.withColumns(derived(**_REACH)), *_REACH)
     times = punches.selectExpr("employee_id", "punched_at", "punched_at AS moment")
     if keep_idle:
         times = times.union(roster.selectExpr("employee_id", "NULL", _ANCHOR))
-    return (
-        times.withColumns(derived(block=DAYS.holding("employee_id", "moment")))
-        .hint("merge")
-        .join(days, ["block", "employee_id"])
-        .where("punched_at IS NULL OR (punched_at >= window_start AND punched_at <= window_end)")
-        .groupBy(roster.columns)
-    )
+    serves = "punched_at IS NULL OR (punched_at >= window_start AND punched_at <= window_end)"
+    matches = join_blocks(DAYS.place(times, "moment").hint("merge"), windows, "employee_id", serves)
+    return matches.groupBy(roster.columns)
 
 
 def tally_punches(

@@ -3,10 +3,12 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from punchloom.plans.jobs import attendance_days
 from punchloom.session import get_session
 from punchloom.sources.tables import Tables
+from punchloom.sources.workspace import materialize
 from tests import worked_example
 from tests.support import write_tables
 
@@ -60,3 +62,14 @@ def example_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def example(spark: SparkSession, example_dir: str) -> Tables:
     """The tables of the example that was worked out by hand."""
     return Tables.from_parquet(spark, example_dir)
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
+    """Sample tables with enough employees to judge estimates and models."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sample_days(spark: SparkSession, sample_dir: str) -> DataFrame:
+    return materialize(attendance_days(spark, sample_dir))
