@@ -5,7 +5,8 @@ WITH taps AS (
 ), kept AS (
     SELECT * FROM taps
     QUALIFY punch_no = 1
-        OR punched_at > lag(punched_at) OVER (PARTITION BY shift_id ORDER BY punch_no) + to_seconds(60)
+        OR punched_at - lag(punched_at) OVER (PARTITION BY shift_id ORDER BY punch_no)
+            > to_seconds(60)
 ), stretches AS (
     SELECT *, row_number() OVER in_turn AS n,
         epoch_us(lead(punched_at) OVER in_turn) - epoch_us(punched_at) AS micros

@@ -6,7 +6,8 @@ WITH weeks AS (
     FROM attendance_days
     GROUP BY ALL
 )
-SELECT w.*, sum(r.worked_minutes) / 4 AS average_minutes, sum(r.worked_minutes) > 4 * 2880 AS over_limit
+SELECT w.*, sum(r.worked_minutes) / 4 AS average_minutes,
+    sum(r.worked_minutes) > 4 * 2880 AS over_limit
 FROM weeks w
 JOIN weeks r
     ON r.employee_id = w.employee_id AND r.week_start BETWEEN w.week_start - 21 AND w.week_start

@@ -19,6 +19,7 @@ from punchloom.operators.sessions import (
     merge_sessions,
     session_pieces,
 )
+from punchloom.sources.schemas import PUNCH_DATE
 from punchloom.sources.tables import Tables
 
 
@@ -61,6 +62,7 @@ def double_counted_punches(roster: DataFrame, punches: DataFrame) -> DataFrame:
 
 def unmatched_punches(tables: Tables) -> DataFrame:
     """The punches that no report picks up, each with the first ``reason`` that applies."""
+    punches = tables.punches.drop(PUNCH_DATE)
     roster = of_registered_badges(tables.roster, tables.employees)
     windows = punch_window(roster).select("employee_id", "window_start", "window_end").distinct()
     known = tables.employees.selectExpr("employee_id", "true AS known").distinct()
@@ -69,14 +71,14 @@ def unmatched_punches(tables: Tables) -> DataFrame:
                      WHEN rostered IS NULL THEN 'not_rostered'
                      ELSE 'outside_window' END"""
     missed = (
-        punches_in_windows(complete_punches(tables.punches), windows, "left_anti")
+        punches_in_windows(complete_punches(punches), windows, "left_anti")
         .withColumns(derived(shift_date=date_of("punched_at")))
         .join(dates.hint("merge"), ["employee_id", "shift_date"], "left")
         .join(known, "employee_id", "left")
-        .select(*tables.punches.columns, *named(reason=reason))
+        .select(*punches.columns, *named(reason=reason))
     )
     # Incomplete punches bypass the joins, where their null keys would all meet in one task.
-    incomplete = tables.punches.where("employee_id IS NULL OR punched_at IS NULL")
+    incomplete = punches.where("employee_id IS NULL OR punched_at IS NULL")
     return missed.unionByName(incomplete.withColumns(derived(reason="'incomplete'")))
 
 

@@ -3,7 +3,8 @@ SELECT trim(upper(coalesce(shift, policy_code)), ' ') AS shift_code,
     count(DISTINCT employee_id) AS badges,
     list_sort(list_distinct(list(shift))) AS spellings,
     count(*) FILTER (
-        trim(upper(shift), ' ') IN ('HOLIDAY', 'WEEKLY OFF') AND shift NOT IN ('HOLIDAY', 'WEEKLY OFF')
+        trim(upper(shift), ' ') IN ('HOLIDAY', 'WEEKLY OFF')
+        AND shift NOT IN ('HOLIDAY', 'WEEKLY OFF')
     ) AS misread_rest_rows
 FROM (
     SELECT shift, employee_id FROM roster

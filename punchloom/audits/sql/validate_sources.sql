@@ -1,7 +1,8 @@
 WITH badges AS (
     SELECT employee_id, count(*) AS holders FROM employees GROUP BY ALL
 ), codes AS (
-    SELECT trim(upper(shift_code), ' ') AS code, count(*) AS policies FROM shift_policies GROUP BY ALL
+    SELECT trim(upper(shift_code), ' ') AS code, count(*) AS policies
+    FROM shift_policies GROUP BY ALL
 ), checks (table_name, total_rows, broken) AS (
     SELECT 'punches', count(*), MAP {
         'null_field': count(*) FILTER (employee_id IS NULL OR punched_at IS NULL),
@@ -12,7 +13,8 @@ WITH badges AS (
     SELECT 'roster', count(*), MAP {
         'null_field': count(*) FILTER (employee_id IS NULL OR shift_date IS NULL),
         'unknown_badge': count(employee_id) - count(holders),
-        'bad_plan': count(*) FILTER (working AND coalesce(planned, 0) NOT BETWEEN 1 AND 86400000000),
+        'bad_plan':
+            count(*) FILTER (working AND coalesce(planned, 0) NOT BETWEEN 1 AND 86400000000),
         'no_policy': count(*) FILTER (working AND policies IS NULL)}
     FROM (
         SELECT *, coalesce(shift NOT IN ('HOLIDAY', 'WEEKLY OFF'), true) AS working,
@@ -28,7 +30,8 @@ WITH badges AS (
     UNION ALL
     SELECT 'leave_periods', count(*), MAP {
         'bad_range': count(*) - count(*) FILTER (leave_end >= leave_start),
-        'unknown_person': count(*) - count(*) FILTER (person_id IN (SELECT person_id FROM employees)),
+        'unknown_person':
+            count(*) - count(*) FILTER (person_id IN (SELECT person_id FROM employees)),
         'unknown_type':
             count(*) - count(*) FILTER (leave_type_id IN (SELECT leave_type_id FROM leave_types))}
     FROM leave_periods

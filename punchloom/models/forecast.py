@@ -22,7 +22,7 @@ _KIND = ["working", "on_leave", "plan_hours"]
 
 
 def planned_days(days: DataFrame, as_of: date) -> DataFrame:
-    """Each day's kind and ``exposure``: its planned minutes up to ``as_of``, or 1 without a plan."""
+    """Each day's kind and ``exposure``: its planned minutes up to ``as_of``, or 1 if none."""
     minutes = elapsed("planned_in", "least(planned_out, horizon)", "MINUTE")
     hours = elapsed("planned_in", "planned_out", "HOUR")
     return (

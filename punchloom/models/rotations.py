@@ -85,7 +85,7 @@ def learn_rotations(roster: DataFrame) -> DataFrame:
 
 
 def unrostered_dates(roster: DataFrame, punches: DataFrame) -> DataFrame:
-    """The dates missing inside a badge's roster, and the punched dates within a cycle outside it."""
+    """The dates missing inside a badge's roster, and the punched dates shortly outside it."""
     rostered = roster.select("employee_id", "shift_date").dropna().distinct()
     inside = (
         rostered.withColumns(derived(next_date=f"lead(shift_date) OVER ({BY_DATE})"))

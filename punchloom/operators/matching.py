@@ -20,6 +20,7 @@ from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import IS_REST_DAY
 from punchloom.functions.time import midnight
 from punchloom.operators.intervals import DAYS, join_blocks, join_intervals
+from punchloom.sources.schemas import PUNCH_DATE
 
 MARGIN_HOURS = 5
 
@@ -59,14 +60,18 @@ def punch_window(
 
 
 def punches_near(punches: DataFrame, roster: DataFrame) -> DataFrame:
-    """Drop, at the scan, punches before the first or after the last window of ``roster``.
+    """Drop, before any shuffle, punches outside the first and last window of ``roster``.
 
     Worth its extra look at the roster when that was cut to a date range. The bounds come from the
     windows, because nothing ties planned times to the roster date.
     """
     extent = "struct(min(window_start) AS earliest, max(window_end) AS latest)"
     bounds = punch_window(roster).selectExpr(extent).scalar()
-    return punches.where(F.col("punched_at").between(bounds["earliest"], bounds["latest"]))
+    earliest, latest = bounds["earliest"], bounds["latest"]
+    if PUNCH_DATE in punches.columns:
+        dates = F.col(PUNCH_DATE).between(earliest.cast("date"), latest.cast("date"))
+        punches = punches.where(dates)
+    return punches.where(F.col("punched_at").between(earliest, latest))
 
 
 def punches_in_windows(punches: DataFrame, windows: DataFrame, how: str = "inner") -> DataFrame:

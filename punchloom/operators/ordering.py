@@ -12,29 +12,30 @@ _BLOCK_SECONDS = 3600
 def running_total(rows: DataFrame, group: str, at: str, amount: str) -> DataFrame:
     """Add ``total_before``, the sum of ``amount`` over the group's rows with an earlier ``at``.
 
-    Also adds ``group_total``. A plain window would sort a whole group in one task. Here each
-    hour of a group is summed on its own and then shifted by the total of the hours before it.
-    ``group`` may be a struct, in which nulls count as equal.
+    Also adds ``group_total``, and ``next_at``, the time of the group's next row. A plain window
+    would sort a whole group in one task. Here each hour of a group is summed on its own and then
+    shifted by the total of the hours before it. ``group`` may be a struct, whose nulls are equal.
     """
     rows = materialize(rows.withColumns(derived(block=time_slot(at, _BLOCK_SECONDS))))
-    so_far = f"sum(subtotal) OVER (PARTITION BY {group} ORDER BY block"
+    blocks = f"PARTITION BY {group} ORDER BY block"
     offsets = (
         rows.groupBy("block", group)
-        .agg(*named(subtotal=f"sum({amount})"))
+        .agg(*named(subtotal=f"sum({amount})", opens_at=f"min({at})"))
         .select(
             "block",
             group,
             *named(
-                earlier_blocks=f"{so_far} ROWS UNBOUNDED PRECEDING) - subtotal",
-                group_total=f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+                total_before=f"sum(subtotal) OVER ({blocks} ROWS UNBOUNDED PRECEDING) - subtotal",
+                group_total=f"""sum(subtotal) OVER (
+                    {blocks} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)""",
+                next_at=f"lead(opens_at) OVER ({blocks})",
             ),
         )
     )
-    in_block = f"""sum({amount}) OVER (
-        PARTITION BY block, {group} ORDER BY {at}
-        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"""
-    return (
-        rows.join(offsets.hint("merge"), ["block", group])
-        .withColumns(derived(total_before=f"earlier_blocks + coalesce({in_block}, 0)"))
-        .drop("block", "earlier_blocks")
+    in_block = f"PARTITION BY block, {group} ORDER BY {at}"
+    earlier = f"{in_block} RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING"
+    placed = derived(
+        total_before=f"total_before + coalesce(sum({amount}) OVER ({earlier}), 0)",
+        next_at=f"coalesce(lead({at}) OVER ({in_block}), next_at)",
     )
+    return rows.join(offsets.hint("merge"), ["block", group]).withColumns(placed).drop("block")

@@ -19,6 +19,7 @@ from punchloom.operators.lookups import of_registered_badges
 from punchloom.operators.matching import punch_window, punches_near, tally_punches
 from punchloom.plans.facts import DAILY_SETTINGS, EXCESS_SETTINGS, facts_from_tallies, unpunched
 from punchloom.sources.tables import Tables
+from punchloom.sources.workspace import materialize
 
 ALL_ROWS = "all"
 
@@ -76,8 +77,9 @@ class DailyPlan:
         )
 
     def outline(self, tables: Tables) -> DataFrame:
-        """The date of every row of the report, found without reading a punch."""
-        return self._lay_out(unpunched(tables.roster), tables).select("shift_date")
+        """Whose shift each row of the report is, found without reading a punch."""
+        rows = self._lay_out(unpunched(tables.roster), tables)
+        return rows.select("employee_id", "name", "shift_date", "shift")
 
     def _window(self, roster: DataFrame) -> DataFrame:
         return filters.close_days_before(punch_window(roster), self.as_of)
@@ -132,17 +134,16 @@ def daily_report(
         roster=filters.filter_rostered_employee(tables.roster, employee_id),
         punches=filters.filter_rostered_employee(tables.punches, employee_id),
     )
-    in_range = within_dates(tables, start_date, end_date)
-
-    if time_card is not None or status_term is not None:
-        rows = filters.filter_punched_employee(plan.rows(in_range), time_card)
-        rows = counted = filters.search_by_status(rows, status_term)
-    elif size is None:
-        rows, counted = plan.rows(in_range), plan.outline(in_range)
-    else:
-        return _page_by_dates(plan, tables.replace(roster=in_range.roster), size, offset or 0)
+    if size is not None and time_card is None and status_term is None:
+        roster = filters.filter_date_range(tables.roster, start_date, end_date)
+        return _page_by_dates(plan, tables.replace(roster=roster), size, offset or 0)
+
+    rows = plan.rows(within_dates(tables, start_date, end_date))
+    rows = filters.search_by_status(filters.filter_punched_employee(rows, time_card), status_term)
+    # Counting, sampling for the sort and sorting would otherwise each repeat the joins.
+    rows = materialize(rows)
     page = paging.take_page(rows, paging.shift_order(DAILY_COLUMNS), size, offset)
-    return paging.with_total_count(page, "total_records", counted)
+    return paging.with_total_count(page, "total_records", rows)
 
 
 def within_dates(tables: Tables, start_date: date | None, end_date: date | None) -> Tables:

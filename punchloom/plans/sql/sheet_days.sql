@@ -11,7 +11,8 @@ SELECT f.*,
     CASE
         WHEN on_leave THEN if(reading = 'grid', 'Leave', 'L')
         WHEN reading = 'grid' THEN coalesce(
-            MAP {'H': 'Holiday', 'W': 'Weekly off', 'A': 'Absent', 'MP': 'Missing punch'}[grid_code],
+            MAP {'H': 'Holiday', 'W': 'Weekly off',
+                 'A': 'Absent', 'MP': 'Missing punch'}[grid_code],
             duration)
         ELSE coalesce(nullif(calendar_code, 'P'), if(net_micros > 0, duration, '-'))
     END AS cell,

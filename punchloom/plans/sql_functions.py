@@ -6,7 +6,8 @@ After :func:`register_reports`, a report can stand in any ``FROM`` clause::
     SELECT * FROM monthly_grid(DATE '2025-06-01', DATE '2025-06-30');
 
 Each function filters, summarises and pages a temporary view, ``<function>_rows``, of the same rows
-that the Python report uses. Spark inlines the arguments, so the filters still reach the scans.
+that the Python report uses. Counts and lists of names come from ``report_outline``, which needs no
+punches. Spark inlines the arguments, so the filters still reach the scans.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,6 +22,7 @@ from punchloom.plans.daily import DAILY_COLUMNS, DailyPlan
 from punchloom.plans.monthly import CALENDAR, GRID, PAGED_GRID
 from punchloom.sources.tables import Tables
 
+_OUTLINE = "report_outline"
 _PAGING_LANES = 256
 
 _DAILY_PARAMETERS = """
@@ -47,6 +49,7 @@ def register_reports(spark: SparkSession, tables: Tables, as_of: date | None = N
         header = f"CREATE OR REPLACE TEMPORARY FUNCTION {function}({parameters})"
         spark.sql(f"{header} RETURNS TABLE RETURN {body}")
 
+    DailyPlan().outline(tables).createOrReplaceTempView(_OUTLINE)
     define("daily_report", _DAILY_PARAMETERS, DailyPlan(as_of).rows(tables), _daily_report())
 
     grid = _sheet("monthly_grid", today, _grid_summary)
@@ -86,24 +89,33 @@ def _daily_report() -> str:
         f"WHEN '{field}' THEN {contains_term_sql(f'shown.{field}', term)}"
         for field in SEARCH_FIELDS
     )
-    conditions = (
-        _if_given(badge, f"shown.employee_id = {badge} AND punch_count > 0"),
-        _if_given("start_date", "shift_date >= start_date"),
-        _if_given("end_date", "shift_date <= end_date"),
-        _if_given(term, f"CASE coalesce(filter_by, 'all') WHEN 'all' THEN true {searches} END"),
+    selected = " AND ".join(
+        (
+            _if_given(badge, f"shown.employee_id = {badge}"),
+            _if_given("start_date", "shift_date >= start_date"),
+            _if_given("end_date", "shift_date <= end_date"),
+            _if_given(term, f"CASE coalesce(filter_by, 'all') WHEN 'all' THEN true {searches} END"),
+        )
     )
-    rows = f"SELECT * FROM daily_report_rows AS shown WHERE {' AND '.join(conditions)}"
+    rows = f"""
+        SELECT * FROM daily_report_rows AS shown
+        WHERE {selected} AND {_if_given(badge, "punch_count > 0")}"""
+    # Only the length of a time card depends on punches. Spark drops the branch that is not needed.
+    counted = f"""
+        SELECT shift_date FROM {_OUTLINE} AS shown WHERE {selected} AND {badge} IS NULL
+        UNION ALL
+        SELECT shift_date FROM ({rows}) WHERE {badge} IS NOT NULL"""
     return _page(
         rows,
         paging.shift_order(DAILY_COLUMNS),
         limit=f"coalesce(daily_report.`limit`, {paging.DAILY_PAGE_ROWS})",
         offset="daily_report.`offset`",
-        total=f"SELECT count(*) AS total_records FROM ({rows})",
+        total=f"SELECT count(*) AS total_records FROM ({counted})",
     )
 
 
-def _days(function: str, today: str) -> str:
-    """The day rows that the arguments of a monthly function select."""
+def _selected(view: str, function: str, today: str) -> str:
+    """The rows of a view that the arguments of a monthly function select."""
     badge, term = f"{function}.employee_id", f"{function}.search_term"
     found = [contains_term_sql(f"shown.{field}", term) for field in paging.EMPLOYEE_ORDER]
     conditions = (
@@ -112,11 +124,11 @@ def _days(function: str, today: str) -> str:
         _if_given(badge, f"shown.employee_id = {badge}"),
         _if_given(term, " OR ".join(found)),
     )
-    return f"SELECT * FROM {function}_rows AS shown WHERE {' AND '.join(conditions)}"
+    return f"SELECT * FROM {view} AS shown WHERE {' AND '.join(conditions)}"
 
 
 def _lines(function: str, today: str) -> str:
-    return f"SELECT DISTINCT employee_id, name FROM ({_days(function, today)})"
+    return f"SELECT DISTINCT employee_id, name FROM ({_selected(_OUTLINE, function, today)})"
 
 
 def _grid_summary(days: str) -> str:
@@ -129,8 +141,8 @@ def _calendar_summary(days: str) -> str:
 
 
 def _sheet(function: str, today: str, summary: Callable[[str], str]) -> str:
-    lines, cells = _lines(function, today), summary(_days(function, today))
-    return f"SELECT * FROM ({lines}) JOIN ({cells}) USING (employee_id)"
+    cells = summary(_selected(f"{function}_rows", function, today))
+    return f"SELECT * FROM ({_lines(function, today)}) JOIN ({cells}) USING (employee_id)"
 
 
 def _page(rows: str, order: Sequence[str], limit: str, offset: str, total: str) -> str:

@@ -91,6 +91,10 @@ OPTIONAL_COLUMNS = {
     "shift_policies": {"break_time_applied"},
 }
 
+# Punches may be stored in partitions by this column, the date of punched_at. It is then kept, and
+# a report on a range of dates reads only the partitions that it needs.
+PUNCH_DATE = "punch_date"
+
 # The names that a time-clock database gives these columns, accepted when loading.
 COLUMN_ALIASES = {
     "roster": {

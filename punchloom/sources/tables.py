@@ -7,7 +7,13 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punchloom.sources.schemas import COLUMN_ALIASES, OPTIONAL_COLUMNS, SCHEMAS, SchemaError
+from punchloom.sources.schemas import (
+    COLUMN_ALIASES,
+    OPTIONAL_COLUMNS,
+    PUNCH_DATE,
+    SCHEMAS,
+    SchemaError,
+)
 
 
 def parquet_path(data_dir: str, table: str) -> str:
@@ -29,6 +35,8 @@ def conform(raw: DataFrame, table: str) -> DataFrame:
         else:
             raise SchemaError(f"{table}: {field.name} is missing")
         columns.append(f"CAST({source} AS {field.dataType.simpleString()}) AS {field.name}")
+    if table == "punches" and PUNCH_DATE in present:
+        columns.append(PUNCH_DATE)
     return raw.selectExpr(*columns)
 
 
@@ -44,7 +52,7 @@ class Tables:
 
         def open_table(table: str) -> DataFrame:
             stored = spark.read.schema(SCHEMAS[table]).parquet(parquet_path(data_dir, table))
-            return stored.selectExpr(*SCHEMAS[table].names)
+            return conform(stored, table)
 
         return cls(open_table)
 

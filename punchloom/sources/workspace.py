@@ -6,6 +6,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from punchloom.sources.folders import Folder
+
 
 @cache
 def _local_folder() -> str:
@@ -32,8 +34,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and return a scan of the result.
 
     Use it where a result is read several times or a loop would grow the plan. Unlike a cache it
-    survives the loss of executors, and it gives the optimizer the true size of the result.
+    survives the loss of executors, and it gives the optimizer the true size of the result. The
+    new folder lasts until Spark shuts down.
     """
     path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    Folder(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import SHIFT_KEY
 from punchloom.functions.time import week_start
+from punchloom.operators.ordering import running_total
 from punchloom.plans.days import DAY_KEY
 from punchloom.sources.stored import StoredTable
 from punchloom.sources.workspace import materialize
@@ -36,19 +37,21 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 
 def roster_version_history(changes: DataFrame) -> DataFrame:
     """Every version that edits gave a roster day, with the period in which it was the plan."""
-    by_time = "OVER (PARTITION BY employee_id, shift_date ORDER BY valid_from)"
-    return (
+    edits = (
         valid_changes(changes)
-        .groupBy(*DAY_KEY, *named(valid_from="changed_at"))
+        .groupBy(*named(day="struct(employee_id, shift_date)", valid_from="changed_at"))
         .agg(*named(edit=f"max({_EDIT})"))
-        .select(*DAY_KEY, "valid_from", "edit.*", *named(valid_to=f"lead(valid_from) {by_time}"))
+    )
+    return (
+        running_total(edits, "day", "valid_from", "int(edit.change_kind = 'upsert')")
+        .select("day.*", "edit.*", "*")
         .where("change_kind = 'upsert'")
-        .select(
+        .selectExpr(
             "change_id",
             *SHIFT_KEY,
-            *named(version_no=f"row_number() {by_time}"),
+            "int(total_before + 1) AS version_no",
             "valid_from",
-            "valid_to",
+            "next_at AS valid_to",
         )
     )
 
@@ -79,7 +82,8 @@ class StoredRoster:
         """Apply edits in any order. Only the weeks that really change are rewritten."""
         self._set_aside(rejected_changes(changes))
         winners = winning_changes(changes).withColumns(derived(week=week_start("shift_date")))
-        shown = self.table.read(self.table.partitions_of(winners)).selectExpr(
+        stored = self.table.read(self.table.partitions_of(winners))
+        shown = stored.where("change_id IS NOT NULL").selectExpr(
             "employee_id AS badge", "shift_date AS day", "changed_at AS made", "change_id AS edit"
         )
         outdated = """employee_id = badge AND shift_date = day

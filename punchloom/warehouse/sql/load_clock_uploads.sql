@@ -12,7 +12,8 @@ WITH lines AS (
 SELECT upload_id, line_no, terminal_id,
     CASE WHEN NOT contains(line, chr(9)) THEN 'too_few_fields'
          WHEN badge = '' THEN 'no_badge'
-         WHEN year(time_read) >= 1 AND strftime(time_read, '%Y-%m-%d %H:%M:%S') = time_text THEN 'ok'
+         WHEN year(time_read) >= 1 AND strftime(time_read, '%Y-%m-%d %H:%M:%S') = time_text
+             THEN 'ok'
          ELSE 'bad_time' END AS verdict,
     if(verdict = 'ok', badge, NULL) AS employee_id,
     if(verdict = 'ok', time_read, NULL) AS punched_at

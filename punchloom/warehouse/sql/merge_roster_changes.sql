@@ -1,5 +1,6 @@
 -- uses: valid_changes
-SELECT *, NULL::BIGINT AS change_id FROM roster ANTI JOIN valid_changes USING (employee_id, shift_date)
+SELECT *, NULL::BIGINT AS change_id
+FROM roster ANTI JOIN valid_changes USING (employee_id, shift_date)
 UNION ALL
 SELECT employee_id, shift_date, shift, expected_in, expected_out, change_id
 FROM valid_changes

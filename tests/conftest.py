@@ -10,6 +10,7 @@ from punchloom.session import get_session
 from punchloom.sources.tables import Tables
 from punchloom.sources.workspace import materialize
 from tests import worked_example
+from tests.odd_rows import odd_rows
 from tests.support import write_tables
 
 
@@ -66,10 +67,21 @@ def example(spark: SparkSession, example_dir: str) -> Tables:
 
 @pytest.fixture(scope="session")
 def sample_dir(data_root: Path) -> str:
-    """Sample tables with enough employees to judge estimates and models."""
+    """Sample tables with enough employees to assess estimates and models."""
     return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def sample_days(spark: SparkSession, sample_dir: str) -> DataFrame:
     return materialize(attendance_days(spark, sample_dir))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables of nothing but odd rows."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
+
+
+@pytest.fixture(scope="session")
+def odd_days(spark: SparkSession, odd_dir: str) -> DataFrame:
+    return materialize(attendance_days(spark, odd_dir))

@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
@@ -55,7 +56,7 @@ def test_active_badges(punches):
 def test_heavy_badges(punches):
     months = _grouped((r.date().replace(day=1), b) for b, *_, r in tuples(punches) if b is not None)
     found = tuples(sketches.heavy_badges(punches))
-    assert sorted(row[:2] for row in found) == [(m, b) for m in sorted(months) for b in ("", "gate")]
+    assert_same_rows((row[:2] for row in found), product(months, ["", "gate"]))
     for month, badge, estimate, month_rows in found:
         assert month_rows == len(months[month])
         assert abs(estimate - months[month].count(badge)) <= 0.005 * month_rows
@@ -74,10 +75,12 @@ def test_upload_delay_quantiles(punches):
         _assert_quantiles(delays[terminal], estimates, (0.5, 0.95, 0.99), 0.002)
 
 
-def test_worked_time_quantiles(sample_days):
-    worked = sample_days.where("state = 'worked'").select("department", "shift_date", "worked_minutes")
-    groups = _grouped(((unit, day.replace(day=1)), minutes) for unit, day, minutes in tuples(worked))
-    found = tuples(sketches.worked_time_quantiles(sample_days))
+@pytest.mark.parametrize("table", ["sample_days", "odd_days"])
+def test_worked_time_quantiles(request, table):
+    days = request.getfixturevalue(table)
+    worked = days.where("state = 'worked'").select("department", "shift_date", "worked_minutes")
+    groups = _grouped(((unit, day.replace(day=1)), value) for unit, day, value in tuples(worked))
+    found = tuples(sketches.worked_time_quantiles(days))
     assert {row[:2]: row[2] for row in found} == {key: len(rows) for key, rows in groups.items()}
     for department, month, _, *estimates in found:
         _assert_quantiles(groups[department, month], estimates, (0.1, 0.5, 0.9, 0.99), 0.005)

@@ -36,8 +36,9 @@ def test_absence_risk_beats_past_absence_rates(spark, sample_dir, sample_days):
 
     overall = past.absent.mean()
     own_rate = scored.employee_id.map(past.groupby("employee_id").absent.mean()).fillna(overall)
-    assert _area_under_curve(scored.absent, scored.risk) > _area_under_curve(scored.absent, own_rate)
-    assert ((scored.risk - scored.absent) ** 2).mean() < ((overall - scored.absent) ** 2).mean()
+    absent = scored.absent
+    assert _area_under_curve(absent, scored.risk) > _area_under_curve(absent, own_rate)
+    assert ((scored.risk - absent) ** 2).mean() < ((overall - absent) ** 2).mean()
 
 
 def test_absence_signals_ignore_the_day_itself_and_later_days(sample_days):
@@ -125,7 +126,8 @@ def test_hidden_roster_days_are_suggested_from_the_rotation(spark, tmp_path):
 
     def shifts(badge: str, number: int) -> list[tuple]:
         on = day("01-01") + timedelta(days=number)
-        start, letter = datetime.combine(on, time()), rotations[badge][number % len(rotations[badge])]
+        start = datetime.combine(on, time())
+        letter = rotations[badge][number % len(rotations[badge])]
         working = [
             (badge, on, code, start + timedelta(hours=begins), start + timedelta(hours=ends))
             for code, begins, ends in plans.get(letter, ())

@@ -17,12 +17,13 @@ few_examples = settings(max_examples=12, deadline=None, derandomize=True, databa
 
 keys = st.sampled_from(["a", "b", None])
 # The times straddle 1970, where day numbers change sign.
-times = st.none() | st.integers(-40, 40).map(lambda n: datetime(1970, 1, 1) + timedelta(hours=8 * n))
+times = st.none() | st.integers(-40, 40).map(lambda n: datetime(1970, 1, 1) + timedelta(n / 4))
 
 
 @few_examples
 @given(
-    st.lists(st.tuples(keys, times), min_size=15), st.lists(st.tuples(keys, times, times), min_size=15)
+    st.lists(st.tuples(keys, times), min_size=15),
+    st.lists(st.tuples(keys, times, times), min_size=15),
 )
 def test_interval_join_finds_each_pair_once_even_when_blocks_wrap(spark, points, intervals):
     joined = join_intervals(
@@ -75,7 +76,11 @@ def test_running_total_crosses_hours_and_leaves_out_ties(spark):
         )
         for row in rows
     ]
-    assert_same_rows(tuples(totals.select("key", "at", "amount", "total_before", "group_total")), expected)
+    assert_same_rows(tuples(totals.drop("next_at")), expected)
+    for key in "ab":
+        moments = sorted(moment for other, moment, _ in rows if other == key)
+        steps = totals.where(f"key = '{key}'").select("at", "next_at")
+        assert_same_rows(tuples(steps), zip(moments, [*moments[1:], None]))
 
 
 def _distances(edges: list[tuple[int, int]], source: int) -> dict[int, int]:

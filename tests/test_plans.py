@@ -9,7 +9,9 @@ import pytest
 import punchloom
 from punchloom.analytics import absence, overtime, working_time
 from punchloom.operators.matching import tally_punches
-from tests.support import tuples
+from punchloom.sources.tables import Tables
+from punchloom.warehouse.punches import with_punch_date
+from tests.support import day, tuples
 from tests.worked_example import TODAY
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -40,8 +42,18 @@ def test_reports_need_no_broadcast_loop_join_or_python(configure, example, repor
     assert not re.search("Broadcast|CartesianProduct|Python", plan)
 
 
-def test_a_time_card_reads_one_badge_and_two_columns_of_the_punches(example):
-    plan = _plan(punchloom.daily_report(example, "2", as_of=TODAY))
+def test_a_range_of_dates_reads_only_its_partitions_of_the_punches(spark, tmp_path, example):
+    path = tmp_path / "punches.parquet"
+    with_punch_date(example.punches).write.partitionBy("punch_date").parquet(str(path))
+    # An unreadable file, made up for the test, on a date that the report does not need.
+    (path / "punch_date=2025-06-01" / "broken.parquet").write_text("not Parquet")
+    tables = example.replace(punches=Tables.from_parquet(spark, str(tmp_path)).punches)
+    grid = punchloom.monthly_grid(tables, day("06-07"), day("06-07"))
+    assert tuples(grid.select("07")) == [("07:55",)]
+
+
+def test_one_employee_costs_one_badge_and_two_columns_of_the_punches(example):
+    plan = _plan(punchloom.daily_report(example, "2", as_of=TODAY, keep_unpunched_days=True))
     assert "EqualTo(employee_id,2)" in _pushed_to("punches", plan)
     assert "terminal_id" not in plan
 

@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, at, day, frame, local_frame, tuples
 AWKWARD_TEXTS = [
     *(None, "", " ", " padded ", "007", "tab\t", '"', '""', 'say "hi"', "a,b", "#note", "null"),
     *("\\", "ends\\", '\\"', "\\N", "two\nlines", "cr\rinside", "crlf\r\n", "\r", "Рело カカ 🙂"),
-    *("nul\x00", "﻿mark", " "),
+    *("nul\x00", "\ufeffmark", "\u2028"),
 ]
 
 
@@ -99,7 +99,10 @@ def test_a_wrong_column_type_is_named():
 
 
 def test_log_lines_get_a_number_and_a_verdict(spark):
-    text = " 07 \t2025-03-09 02:30:00\tface\r\n\r\njunk\n\t2025-06-01 08:00:00\n7\t2025-02-29 08:00:00"
+    text = (
+        " 07 \t2025-03-09 02:30:00\tface\r\n\r\njunk\n"
+        "\t2025-06-01 08:00:00\n7\t2025-02-29 08:00:00"
+    )
     uploads = frame(spark, "clock_uploads", [(1, 5, at("06-01 12:00"), text), (2, 5, None, None)])
     lines = parse_uploads(uploads).select("line_no", "verdict", "employee_id", "punched_at")
     assert tuples(lines) == [

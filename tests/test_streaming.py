@@ -1,4 +1,4 @@
-"""A live table ends up right in any order of arrival, and after a crash in the middle of a batch."""
+"""A live table ends up right in any order of arrival, and after a crash within a batch."""
 
 import random
 from pathlib import Path
@@ -22,7 +22,6 @@ from tests.support import (
     failing_commit,
     frame,
     tuples,
-    write_tables,
 )
 from tests.worked_example import TODAY
 
@@ -46,13 +45,8 @@ FEEDS = {
 }
 
 
-@pytest.fixture(scope="module")
-def data_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), ROWS)
-
-
 @pytest.mark.parametrize("name", LIVE_TABLES)
-def test_shuffled_arrival_with_a_crash(spark, tmp_path, data_dir, name):
+def test_shuffled_arrival_with_a_crash(spark, tmp_path, odd_dir, name):
     folders = {table: str(tmp_path / table) for table in FEEDS.get(name, ["punches"])}
 
     def deliver(half: int) -> None:
@@ -62,7 +56,7 @@ def test_shuffled_arrival_with_a_crash(spark, tmp_path, data_dir, name):
             pq.write_table(arrow_table(table, shuffled[half::2]), f"{folder}/{half}.parquet")
 
     def run():
-        tables = Tables.from_parquet(spark, data_dir)
+        tables = Tables.from_parquet(spark, odd_dir)
         live = LIVE_TABLES[name](spark, str(tmp_path / "store"), tables=tables)
         live.catch_up(read_feed(spark, folders))
         return live.read()
@@ -73,7 +67,7 @@ def test_shuffled_arrival_with_a_crash(spark, tmp_path, data_dir, name):
     # The first table takes the batch, then the job dies before the batch is marked as done.
     with failing_commit(number=1, takes_effect=True), pytest.raises(StreamingQueryException):
         run()
-    assert_matches_definition(run(), name, data_dir)
+    assert_matches_definition(run(), name, odd_dir)
 
 
 def test_an_alert_changes_and_is_withdrawn_as_punches_arrive(spark, tmp_path, example):

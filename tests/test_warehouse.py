@@ -116,7 +116,8 @@ def test_a_new_export_replaces_the_old_and_nests_the_calendar(spark, tmp_path, e
 def test_validation_quarantines_each_offending_row(spark, tmp_path, example_dir):
     summary = validate_sources(spark, example_dir, str(tmp_path))
     assert summary.count() == 13
-    quarantine = {rule: json.loads(row) for _, rule, row in tuples(StoredTable(spark, str(tmp_path)).read())}
+    stored = StoredTable(spark, str(tmp_path)).read()
+    quarantine = {rule: json.loads(row) for _, rule, row in tuples(stored)}
     assert quarantine.keys() == {"unknown_badge", "bad_plan", "no_policy", "unknown_type"}
     assert quarantine["unknown_badge"]["employee_id"] == "99"
     assert quarantine["bad_plan"]["expected_in"] is None

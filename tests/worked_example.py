@@ -38,7 +38,7 @@ class Case(NamedTuple):
 def _worked(badge, when, shift, punches, status, duration, **other) -> Case:
     times = punches.split()
     shown = Case(badge, when, shift, punches, status, duration, duration, len(times))
-    return shown._replace(arrival=times[0], departure=times[-1], duration=duration)._replace(**other)
+    return shown._replace(arrival=times[0], departure=times[-1], duration=duration, **other)
 
 
 SHORT, LONG = "Very short session", "Very long session"
