@@ -54,8 +54,7 @@ def worked_during_leave(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Leave periods during which the person worked anyway."""
-    days = attendance_days(spark, data_dir, as_of)
-    return leave.worked_during_leave(days, Tables.from_parquet(spark, data_dir))
+    return leave.worked_during_leave(Tables.from_parquet(spark, data_dir), as_of)
 
 
 def leave_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """How leave is booked and used."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from punchloom.functions.columns import named
@@ -7,6 +9,7 @@ from punchloom.functions.shifts import IS_WORKING_SHIFT
 from punchloom.functions.time import month_start
 from punchloom.operators.intervals import merge_intervals
 from punchloom.operators.leave import (
+    flag_badge_leave,
     join_leave_type,
     match_leave,
     prevailing_leave,
@@ -14,8 +17,9 @@ from punchloom.operators.leave import (
     valid_periods,
 )
 from punchloom.operators.lookups import badge_holders
-from punchloom.plans.days import WORKED
+from punchloom.plans.days import WORKED, attendance_days
 from punchloom.sources.tables import Tables
+from punchloom.sources.workspace import materialize
 
 _LENGTH = "(datediff(leave_end, leave_start) + 1)"
 
@@ -48,10 +52,16 @@ def merged_leave_spells(leave_periods: DataFrame) -> DataFrame:
     )
 
 
-def worked_during_leave(days: DataFrame, tables: Tables) -> DataFrame:
-    """The leave periods in which the person worked anyway, so that days can be given back."""
+def worked_during_leave(tables: Tables, as_of: date | None = None) -> DataFrame:
+    """The leave periods in which the person worked anyway, so that days can be given back.
+
+    Only the roster days that fall in somebody's leave are matched to punches.
+    """
+    flagged = flag_badge_leave(tables.roster, tables.leave_periods, tables.employees)
+    roster = materialize(flagged.where("on_leave").drop("on_leave"))
     worked = (
-        days.where(f"{WORKED} AND on_leave")
+        attendance_days(tables.replace(roster=roster), as_of)
+        .where(WORKED)
         .join(badge_holders(tables.employees), "employee_id")
         .groupBy("person_id", "shift_date")
         .agg(*named(minutes="sum(worked_minutes)"))

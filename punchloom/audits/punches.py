@@ -10,7 +10,7 @@ from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import IS_WORKING_SHIFT, SHIFT_KEY
 from punchloom.functions.time import date_of, month_start
 from punchloom.operators.filters import closed_days
-from punchloom.operators.lookups import of_registered_badges
+from punchloom.operators.lookups import flag_badges, of_registered_badges
 from punchloom.operators.matching import group_punches, punch_window, punches_in_windows
 from punchloom.operators.ordering import running_total
 from punchloom.operators.sessions import (
@@ -65,16 +65,15 @@ def unmatched_punches(tables: Tables) -> DataFrame:
     punches = tables.punches.drop(PUNCH_DATE)
     roster = of_registered_badges(tables.roster, tables.employees)
     windows = punch_window(roster).select("employee_id", "window_start", "window_end").distinct()
-    known = tables.employees.selectExpr("employee_id", "true AS known").distinct()
     dates = roster.selectExpr("employee_id", "shift_date", "true AS rostered").distinct()
-    reason = """CASE WHEN known IS NULL THEN 'unknown_badge'
+    reason = """CASE WHEN NOT known THEN 'unknown_badge'
                      WHEN rostered IS NULL THEN 'not_rostered'
                      ELSE 'outside_window' END"""
     missed = (
         punches_in_windows(complete_punches(punches), windows, "left_anti")
         .withColumns(derived(shift_date=date_of("punched_at")))
         .join(dates.hint("merge"), ["employee_id", "shift_date"], "left")
-        .join(known, "employee_id", "left")
+        .transform(flag_badges, tables.employees, "known", salt_by="punched_at")
         .select(*punches.columns, *named(reason=reason))
     )
     # Incomplete punches bypass the joins, where their null keys would all meet in one task.

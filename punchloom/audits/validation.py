@@ -6,23 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchloom.functions.columns import derived, named
-from punchloom.functions.shifts import IS_WORKING_SHIFT, normal_code
+from punchloom.functions.shifts import IS_WORKING_SHIFT
+from punchloom.operators.lookups import counted_policies, flag_badges, join_shift_policy
 from punchloom.sources.schemas import SCHEMAS
 from punchloom.sources.tables import Tables
+from punchloom.sources.workspace import materialize
 
 _SOUND_PLAN = "expected_out > expected_in AND expected_out <= expected_in + INTERVAL 24 HOURS"
 
-# Per table, each rule with the condition under which a row breaks it. A column ending in _rows
-# counts the matching rows of another table (see _LOOKUPS) and is null when there are none.
+# Per table, each rule with the condition under which a row breaks it. The conditions may read the
+# columns that _with_lookups adds.
 RULES = {
     "punches": {
         "null_field": "employee_id IS NULL OR punched_at IS NULL",
-        "unknown_badge": "employee_id IS NOT NULL AND badge_rows IS NULL",
+        "unknown_badge": "unregistered",
         "future_time": "punched_at > received_at",
     },
     "roster": {
         "null_field": "employee_id IS NULL OR shift_date IS NULL",
-        "unknown_badge": "employee_id IS NOT NULL AND badge_rows IS NULL",
+        "unknown_badge": "unregistered",
         "bad_plan": f"{IS_WORKING_SHIFT} AND ({_SOUND_PLAN}) IS NOT TRUE",
         "no_policy": f"{IS_WORKING_SHIFT} AND policy_rows IS NULL",
     },
@@ -38,35 +40,39 @@ RULES = {
     "shift_policies": {"repeated_code": "policy_rows > 1"},
 }
 
-# Each count, with the table that is counted and the key by which it is counted.
-_COUNTS = {
-    "badge_rows": ("employees", "employee_id"),
-    "person_rows": ("employees", "person_id"),
-    "type_rows": ("leave_types", "leave_type_id"),
-    "policy_rows": ("shift_policies", normal_code("shift_code")),
-}
-
-# Per table, the counts that its rules read, and the value that it looks up in each.
-_LOOKUPS = {
-    "punches": {"badge_rows": "employee_id"},
-    "roster": {"badge_rows": "employee_id", "policy_rows": normal_code("shift")},
-    "employees": {"badge_rows": "employee_id"},
-    "leave_periods": {"person_rows": "person_id", "type_rows": "leave_type_id"},
-    "shift_policies": {"policy_rows": normal_code("shift_code")},
-}
-
 
 def offending_rows(tables: Tables) -> DataFrame:
     """One row per source row and rule that it breaks, with the source row as JSON."""
-    return reduce(DataFrame.union, (_offences(tables, table) for table in RULES))
+    checked = _with_lookups(tables)
+    return reduce(DataFrame.union, (_offences(table, checked[table]) for table in RULES))
+
+
+def _with_lookups(tables: Tables) -> dict[str, DataFrame]:
+    """Each table with what its rules need from the others. A count is null without a match."""
+
+    def counted(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(*named(**{name: "count(*)"}))
+
+    # Unregistered badges are normally few. Listing them first spares the two large tables the
+    # shuffle that a join with all employees would need.
+    used = tables.punches.select("employee_id").union(tables.roster.select("employee_id"))
+    holders = counted(tables.employees, "employee_id", "badge_rows")
+    strays = materialize(used.distinct().join(holders, "employee_id", "left_anti"))
+    codes = counted_policies(tables.shift_policies, settings=())
+    persons = counted(tables.employees, "person_id", "person_rows")
+    types = counted(tables.leave_types, "leave_type_id", "type_rows")
+    roster = flag_badges(tables.roster, strays, "unregistered", salt_by="shift_date")
+    leave = tables.leave_periods.join(persons, "person_id", "left")
+    return {
+        "punches": flag_badges(tables.punches, strays, "unregistered", salt_by="punched_at"),
+        "roster": join_shift_policy(roster, codes),
+        "employees": tables.employees.join(holders, "employee_id", "left"),
+        "leave_periods": leave.join(types, "leave_type_id", "left"),
+        "shift_policies": join_shift_policy(tables.shift_policies, codes, "shift_code"),
+    }
 
 
-def _offences(tables: Tables, table: str) -> DataFrame:
-    rows = tables[table]
-    for count, value in _LOOKUPS[table].items():
-        counted, key = _COUNTS[count]
-        counts = tables[counted].groupBy(*named(key=key)).agg(*named(**{count: "count(*)"}))
-        rows = rows.join(counts, F.expr(f"{value} = key"), "left").drop("key")
+def _offences(table: str, rows: DataFrame) -> DataFrame:
     broken = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in RULES[table].items())
     fields = ", ".join(SCHEMAS[table].names)
     options = "'ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'"

@@ -25,7 +25,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         kind, *_ = typing.get_args(option.annotation) or (option.annotation,)
         default = date.today() if option.name == "as_of" else option.default
         if kind is bool:
-            parser.add_argument(flag, action="store_true")
+            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         else:
             parser.add_argument(flag, type=_READERS[kind], default=default, help="[%(default)s]")
 

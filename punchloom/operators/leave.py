@@ -1,14 +1,14 @@
 """Laying leave over rostered days.
 
 Leave periods overlap and repeat. Only the daily report shows every covering period, so the other
-uses first turn a person's periods into disjoint stretches, of which a day meets at most one. Each
-such reduction starts by grouping on a date, which bounds a person's rows by the calendar.
+uses first reduce the periods until a day meets at most one row. Each such reduction starts by
+grouping on a date, which bounds a person's rows by the calendar.
 """
 
 from pyspark.sql import DataFrame
 
 from punchloom.functions.columns import derived, named
-from punchloom.operators.intervals import MONTHS, join_intervals, merge_intervals
+from punchloom.operators.intervals import MONTHS, join_intervals
 from punchloom.operators.lookups import badge_holders
 
 
@@ -17,14 +17,12 @@ def valid_periods(leave_periods: DataFrame) -> DataFrame:
     return leave_periods.where("person_id IS NOT NULL AND leave_start <= leave_end")
 
 
-def match_leave(
-    days: DataFrame, leave_periods: DataFrame, key: str = "person_id", how: str = "left"
-) -> DataFrame:
+def match_leave(days: DataFrame, leave_periods: DataFrame, how: str = "left") -> DataFrame:
     """One row per day and period that covers its ``shift_date``, flagged ``on_leave``."""
     matches = join_intervals(
         days,
         leave_periods,
-        key=key,
+        key="person_id",
         at="shift_date",
         start="leave_start",
         end="leave_end",
@@ -78,15 +76,23 @@ def leave_depth(leave_periods: DataFrame) -> DataFrame:
     )
 
 
-def badge_leave(leave_periods: DataFrame, employees: DataFrame) -> DataFrame:
-    """Disjoint stretches during which any holder of a badge is on leave."""
+def flag_badge_leave(days: DataFrame, leave_periods: DataFrame, employees: DataFrame) -> DataFrame:
+    """Add ``on_leave``: whether any holder of the badge is on leave on ``shift_date``.
+
+    A badge's leave is one list, with at most one period per start date. The join is thus on the
+    badge alone, which keeps the partitioning of ``days`` and is dropped if the flag is not used.
+    """
     longest = named(leave_end="max(leave_end)")
-    periods = (
+    leave = (
         valid_periods(leave_periods)
         .groupBy("person_id", "leave_start")
         .agg(*longest)
         .join(badge_holders(employees), "person_id")
         .groupBy("employee_id", "leave_start")
         .agg(*longest)
+        .groupBy("employee_id")
+        .agg(*named(periods="collect_list(struct(leave_start, leave_end))"))
     )
-    return merge_intervals(periods, ["employee_id"], "leave_start", "leave_end", gap="1")
+    covered = "exists(periods, p -> p.leave_start <= shift_date AND shift_date <= p.leave_end)"
+    flagged = days.join(leave, "employee_id", "left")
+    return flagged.select(*days.columns, *named(on_leave=f"{covered} IS TRUE"))

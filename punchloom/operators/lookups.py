@@ -14,16 +14,24 @@ from punchloom.functions.shifts import normal_code
 
 UNASSIGNED = "Unassigned"
 
+_SALTS = 16
+
 
 def join_employees(roster: DataFrame, employees: DataFrame) -> DataFrame:
     """Pair roster rows with the holders of their badge. Unknown badges drop out."""
     return roster.join(employees, "employee_id")
 
 
-def join_shift_policy(roster: DataFrame, shift_policies: DataFrame) -> DataFrame:
-    """Add the settings of every policy whose code matches; without one they are null."""
-    same_code = f"{normal_code('shift')} = {normal_code('shift_code')}"
-    return roster.join(shift_policies, F.expr(same_code), "left").drop("shift_code")
+def coded_policies(shift_policies: DataFrame) -> DataFrame:
+    """The policies under ``policy_code``, the form of ``shift_code`` that shifts are matched to."""
+    coded = shift_policies.withColumns(derived(policy_code=normal_code("shift_code")))
+    return coded.drop("shift_code")
+
+
+def join_shift_policy(roster: DataFrame, policies: DataFrame, code: str = "shift") -> DataFrame:
+    """Add the settings of each coded policy that matches ``code``; without one they are null."""
+    same_code = F.expr(f"{normal_code(code)} = policy_code")
+    return roster.join(policies, same_code, "left").drop("policy_code")
 
 
 def counted_employees(employees: DataFrame) -> DataFrame:
@@ -34,8 +42,8 @@ def counted_employees(employees: DataFrame) -> DataFrame:
 
 def counted_policies(shift_policies: DataFrame, settings: Sequence[str]) -> DataFrame:
     """One row per code and combination of ``settings``, with the number of its ``policy_rows``."""
-    policies = shift_policies.withColumns(derived(shift_code=normal_code("shift_code")))
-    return policies.groupBy("shift_code", *settings).agg(*named(policy_rows="count(*)"))
+    policies = coded_policies(shift_policies).groupBy("policy_code", *settings)
+    return policies.agg(*named(policy_rows="count(*)"))
 
 
 def badge_holders(employees: DataFrame) -> DataFrame:
@@ -65,3 +73,18 @@ def badge_profiles(employees: DataFrame) -> DataFrame:
 def of_registered_badges(rows: DataFrame, employees: DataFrame) -> DataFrame:
     """Keep the rows whose badge is in ``employees``."""
     return rows.join(employees.select("employee_id").distinct(), "employee_id", "left_semi")
+
+
+def flag_badges(rows: DataFrame, badges: DataFrame, flag: str, salt_by: str) -> DataFrame:
+    """Add the boolean ``flag``: whether the row's badge is among ``badges``.
+
+    Meant for tables in which one badge can have much of the rows. They are salted by the column
+    ``salt_by``, so that such a badge does not go to one task.
+    """
+    listed = badges.select("employee_id").distinct()
+    listed = listed.selectExpr("*", f"true AS {flag}", f"explode(sequence(1, {_SALTS})) AS salt")
+    return (
+        rows.withColumns(derived(salt=f"1 + pmod(hash({salt_by}), {_SALTS})"))
+        .join(listed, ["employee_id", "salt"], "left")
+        .select(*rows.columns, *named(**{flag: f"{flag} IS NOT NULL"}))
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import IS_REST_DAY
-from punchloom.functions.time import midnight
+from punchloom.functions.time import date_of, midnight
 from punchloom.operators.intervals import DAYS, join_blocks, join_intervals
 from punchloom.sources.schemas import PUNCH_DATE
 
@@ -74,6 +74,19 @@ def punches_near(punches: DataFrame, roster: DataFrame) -> DataFrame:
     return punches.where(F.col("punched_at").between(earliest, latest))
 
 
+def shifts_near(roster: DataFrame, punches: DataFrame) -> DataFrame:
+    """Drop, before any shuffle, shifts that are far from every date on which ``punches`` fall.
+
+    Meant for a batch of punches. Its dates are listed one by one, since a single wrong clock would
+    stretch a range over the whole roster.
+    """
+    day, first, last = (f"unix_date({date_of(moment)})" for moment in ("punched_at", *WINDOW))
+    days = punches.selectExpr(day).dropna().distinct().collect()
+    listed = ", ".join(str(number) for (number,) in days) or "NULL"
+    near = f"{first} IN ({listed}) OR {last} IN ({listed}) OR {last} - {first} > 1"
+    return punch_window(roster).where(near).select(roster.columns)
+
+
 def punches_in_windows(punches: DataFrame, windows: DataFrame, how: str = "inner") -> DataFrame:
     """Join each punch to the windows of its badge that hold it."""
     # Parquet shrinks a roster so much that its file size would wrongly suggest a broadcast.

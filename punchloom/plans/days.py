@@ -9,13 +9,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import IS_WORKING_SHIFT
 from punchloom.operators import rules
 from punchloom.operators.filters import closed_days
-from punchloom.operators.leave import badge_leave
+from punchloom.operators.leave import flag_badge_leave
 from punchloom.operators.lookups import badge_profiles, counted_policies, join_shift_policy
 from punchloom.operators.matching import tally_punches
 from punchloom.plans.facts import DAILY_SETTINGS, REPEATED_COUNT
@@ -41,15 +40,16 @@ DAY_COLUMNS = (
     *MINUTE_COLUMNS,
 )
 
-WORKED = "(state = 'worked')"
+# The state 'worked', said without the state so that Spark can skip the leave when it is not needed.
+WORKED = "((last_punch > first_punch) IS TRUE)"
 ABSENT = "(state = 'absent')"
 # A day on which the employee was expected at work.
 DUE = "(working AND state != 'leave')"
 
 BY_DATE = "PARTITION BY employee_id ORDER BY shift_date"
 
-_STATE = """
-    CASE WHEN last_punch > first_punch THEN 'worked'
+_STATE = f"""
+    CASE WHEN {WORKED} THEN 'worked'
          WHEN NOT working THEN 'rest'
          WHEN first_punch IS NOT NULL THEN 'missing_punch'
          WHEN on_leave THEN 'leave'
@@ -91,14 +91,8 @@ def days_from_tallies(tallies: DataFrame, tables: Tables, by: Sequence[str] = ()
             **{name: f"sum({name})" for name in MINUTE_COLUMNS},
         )
     )
-    leave = badge_leave(tables.leave_periods, tables.employees)
-    covered = "employee_id = leave_badge AND shift_date BETWEEN leave_start AND leave_end"
-    return (
-        days.join(leave.withColumnRenamed("employee_id", "leave_badge"), F.expr(covered), "left")
-        .withColumns(derived(on_leave="leave_start IS NOT NULL"))
-        .withColumns(derived(state=_STATE))
-        .select(*by, *DAY_COLUMNS)
-    )
+    days = flag_badge_leave(days, tables.leave_periods, tables.employees)
+    return days.withColumns(derived(state=_STATE)).select(*by, *DAY_COLUMNS)
 
 
 def _most_generous(shift_policies: DataFrame) -> DataFrame:
@@ -114,7 +108,7 @@ def _most_generous(shift_policies: DataFrame) -> DataFrame:
             min(if(deduct_break, nvl(break_minutes, 0), 0)) FILTER (WHERE {among}) AS break_minutes,
             min(nvl(ot_grace_minutes, 0)) FILTER (WHERE {among}) AS ot_grace_minutes)"""
 
-    codes = counted_policies(shift_policies, DAILY_SETTINGS).groupBy("shift_code")
+    codes = counted_policies(shift_policies, DAILY_SETTINGS).groupBy("policy_code")
     return codes.agg(
         *named(
             terms=terms("true"),

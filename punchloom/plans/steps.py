@@ -108,7 +108,7 @@ def join_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_shift_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each roster row with the policies of its shift code."""
     tables = _tables(spark, data_dir)
-    return lookups.join_shift_policy(tables.roster, tables.shift_policies)
+    return lookups.join_shift_policy(tables.roster, lookups.coded_policies(tables.shift_policies))
 
 
 def match_leave(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import IS_WORKING_SHIFT, SHIFT_KEY
-from punchloom.functions.time import date_of, local_time, week_start
+from punchloom.functions.time import local_time, week_start
 from punchloom.operators import rules
-from punchloom.operators.leave import badge_leave, match_leave
+from punchloom.operators.leave import flag_badge_leave
 from punchloom.operators.lookups import of_registered_badges
-from punchloom.operators.matching import punch_window, tally_punches
+from punchloom.operators.matching import punch_window, shifts_near, tally_punches
 from punchloom.operators.summaries import TOTALS, distinct_employees
 from punchloom.plans.facts import FACT_COLUMNS, FACT_KEY, facts_from_tallies, unpunched
 from punchloom.plans.monthly import PAGED_GRID, select_period
@@ -27,13 +27,7 @@ from punchloom.streaming.live import LiveTable
 
 
 def _batch_tallies(roster: DataFrame, batch: DataFrame) -> DataFrame:
-    """Tally one batch. Shifts far from all its dates are dropped before they are shuffled."""
-    days = batch.selectExpr(f"unix_date({date_of('punched_at')})").dropna().distinct().collect()
-    listed = ", ".join(str(day) for (day,) in days) or "NULL"
-    first, last = (f"unix_date({date_of(bound)})" for bound in ("window_start", "window_end"))
-    near = f"{first} IN ({listed}) OR {last} IN ({listed}) OR {last} - {first} > 1"
-    nearby = punch_window(roster).where(near).select(roster.columns)
-    return tally_punches(nearby, batch, keep_idle=False)
+    return tally_punches(shifts_near(roster, batch), batch, keep_idle=False)
 
 
 def _add_tallies(tallies: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -96,20 +90,20 @@ class LiveAlerts(LiveTable):
         planned = roster.dropna(subset=["shift_date", "expected_in", "expected_out"])
         over = punch_window(planned).where(F.col("window_end") < local_time(self.as_of))
         shifts = of_registered_badges(unpunched(over.select(*SHIFT_KEY)), self.tables.employees)
-        leave = badge_leave(self.tables.leave_periods, self.tables.employees)
-        self.watched.overwrite(_judge(_with_week(match_leave(shifts, leave, key="employee_id"))))
+        shifts = flag_badge_leave(shifts, self.tables.leave_periods, self.tables.employees)
+        self.watched.overwrite(_unsettled(_with_week(shifts)))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         key = [*SHIFT_KEY, "on_leave"]
         arrived = materialize(_with_week(_batch_tallies(self.watched.read().select(key), batch)))
-        self.watched.merge(arrived, lambda shifts: _judge(_add_tallies(shifts, key)), batch_id)
+        self.watched.merge(arrived, lambda rows: _unsettled(_add_tallies(rows, key)), batch_id)
 
     def read(self) -> DataFrame:
         alerts = self.watched.read().where("alert IS NOT NULL")
         return alerts.selectExpr(*SHIFT_KEY, "alert", "first_punch AS punched_at")
 
 
-def _judge(shifts: DataFrame) -> DataFrame:
+def _unsettled(shifts: DataFrame) -> DataFrame:
     """Keep the unsettled shifts and name their alert. Leave excuses a shift without punches."""
     alert = f"""
         CASE WHEN first_punch IS NULL THEN if(on_leave, NULL, 'no_show')

@@ -8,7 +8,13 @@ from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import SHIFT_KEY
 from punchloom.functions.time import week_start
 from punchloom.operators.filters import closed_days
-from punchloom.operators.matching import punch_window, punches_in_windows, tally_punches
+from punchloom.operators.matching import (
+    punch_window,
+    punches_in_windows,
+    punches_near,
+    shifts_near,
+    tally_punches,
+)
 from punchloom.operators.rules import OVERTIME_MINUTES
 from punchloom.plans.days import DAY_KEY, attendance_days, days_from_tallies
 from punchloom.sources.stored import StoredTable
@@ -43,10 +49,11 @@ class StoredDays:
         ``tables`` holds all punches, the late ones included. Days are recomputed, not adjusted, so
         a repeated refresh changes nothing.
         """
-        windows = punch_window(closed_days(tables.roster, self.closed_before).distinct())
-        reached = punches_in_windows(late_punches, windows).select(_KEY).distinct()
-        roster = materialize(tables.roster.join(reached, _KEY, "left_semi"))
-        fresh = materialize(self._days(tables.replace(roster=roster)))
+        nearby = shifts_near(closed_days(tables.roster, self.closed_before), late_punches)
+        reached = punches_in_windows(late_punches, punch_window(nearby.distinct()))
+        roster = materialize(tables.roster.join(reached.select(_KEY).distinct(), _KEY, "left_semi"))
+        punches = punches_near(tables.punches, roster)
+        fresh = materialize(self._days(tables.replace(roster=roster, punches=punches)))
 
         stored = self.table.read(self.table.partitions_of(fresh))
         compared = f"struct({_PAY}, first_punch, last_punch)"

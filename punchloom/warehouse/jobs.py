@@ -1,16 +1,18 @@
 """Loads, merges and exports as jobs over a folder of Parquet tables.
 
 Each job keeps its tables under ``store``, or in a new folder of the shared space if none is given,
-and answers from what it stored. The merges run their step twice, which shows on the actual data
-that a retry is harmless. To run a single step, use the classes that these jobs call.
+and answers from what it stored. With ``verify``, a merge is repeated and must then find nothing
+left to do.
 """
 
+from collections.abc import Callable
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchloom.dates import DEFAULT_AS_OF, first_of_month, months_between
+from punchloom.dates import DEFAULT_AS_OF, first_of_month
 from punchloom.functions.time import local_time
 from punchloom.plans.jobs import PERIOD_END, PERIOD_START
 from punchloom.plans.monthly import attendance_calendar
@@ -19,6 +21,17 @@ from punchloom.sources.tables import Tables
 from punchloom.sources.workspace import new_folder
 from punchloom.warehouse import days, publishing, punches, roster
 
+Result = TypeVar("Result")
+
+
+def _merge(step: Callable[[], Result], table: StoredTable, verify: bool) -> Result:
+    result, version = step(), table.version()
+    if verify:
+        step()
+        if table.version() != version:
+            raise RuntimeError(f"Repeating the merge changed {table.path}; did its input change?")
+    return result
+
 
 def load_clock_uploads(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Parse the terminals' log files, store the good lines and quarantine the bad ones."""
@@ -27,23 +40,25 @@ def load_clock_uploads(spark: SparkSession, data_dir: str, store: str | None = N
     return lines.read()
 
 
-def merge_clock_uploads(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def merge_clock_uploads(
+    spark: SparkSession, data_dir: str, store: str | None = None, verify: bool = True
+) -> DataFrame:
     """Add the punches found only in log files to the stored punches, and list them."""
     tables = Tables.from_parquet(spark, data_dir)
     stored = punches.StoredPunches(spark, store or new_folder(spark, "punches"))
     stored.start_from(tables.punches)
-    stored.recover(tables.clock_uploads)
-    stored.recover(tables.clock_uploads)
+    _merge(lambda: stored.recover(tables.clock_uploads), stored.table, verify)
     return stored.read().where("recovered").drop("recovered")
 
 
-def merge_roster_changes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def merge_roster_changes(
+    spark: SparkSession, data_dir: str, store: str | None = None, verify: bool = True
+) -> DataFrame:
     """Apply the pending edits to the stored roster."""
     tables = Tables.from_parquet(spark, data_dir)
     stored = roster.StoredRoster(spark, store or new_folder(spark, "roster"))
     stored.start_from(tables.roster)
-    stored.apply(tables.roster_changes)
-    stored.apply(tables.roster_changes)
+    _merge(lambda: stored.apply(tables.roster_changes), stored.table, verify)
     return stored.read()
 
 
@@ -65,24 +80,29 @@ def roster_change_impact(
 
 
 def refresh_late_punches(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    store: str | None = None,
+    verify: bool = True,
 ) -> DataFrame:
     """Close the days before this month, take in later punches, and list the corrections."""
     tables, cut_off = Tables.from_parquet(spark, data_dir), first_of_month(as_of)
     in_time = F.col("received_at") < local_time(cut_off)
     stored = days.StoredDays(spark, store or new_folder(spark, "days"), cut_off)
     stored.close(tables.replace(punches=tables.punches.where(in_time)))
-    corrections = stored.refresh(tables, tables.punches.where(~in_time))
-    return corrections.union(stored.refresh(tables, tables.punches.where(~in_time)))
+    late = tables.punches.where(~in_time)
+    return _merge(lambda: stored.refresh(tables, late), stored.table, verify)
 
 
 def publish_daily_report(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, store: str | None = None
 ) -> DataFrame:
-    """Publish the daily report by month, replace the current month, and give control totals."""
+    """Publish the daily report if it is new, replace this month, and give control totals."""
     tables = Tables.from_parquet(spark, data_dir)
     report = publishing.PublishedDailyReport(spark, store or new_folder(spark, "daily-report"))
-    report.publish(tables, as_of)
+    if not report.table.exists():
+        report.publish(tables, as_of)
     report.replace_month(tables, as_of, as_of)
     return report.summary()
 
@@ -94,15 +114,12 @@ def backfill_monthly_grids(
     last_month: date = DEFAULT_AS_OF,
     store: str | None = None,
 ) -> DataFrame:
-    """Archive each month's sheet as CSV, in a run that stops half-way and is then resumed."""
-    tables, store = Tables.from_parquet(spark, data_dir), store or new_folder(spark, "grids")
-    months = months_between(first_month, last_month)
-    if not months:
-        raise ValueError("last_month lies before first_month")
-    publishing.GridArchive(spark, store).backfill(tables, months[0], months[(len(months) - 1) // 2])
-    resumed = publishing.GridArchive(spark, store)
-    resumed.backfill(tables, first_month, last_month)
-    return resumed.summary()
+    """Archive each month's sheet as CSV, stopping after three months and then resuming."""
+    tables = Tables.from_parquet(spark, data_dir)
+    archive = publishing.GridArchive(spark, store or new_folder(spark, "grids"))
+    archive.backfill(tables, first_month, last_month, stop_after=3)
+    archive.backfill(tables, first_month, last_month)
+    return archive.summary()
 
 
 def export_calendar_json(

@@ -1,6 +1,7 @@
 """Publishing the reports for other systems."""
 
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,18 +57,26 @@ class GridArchive:
         self.table = StoredTable(spark, store, "month_start", CSV)
 
     def backfill(
-        self, tables: Tables, first_month: date, last_month: date, months_per_pass: int = 3
+        self,
+        tables: Tables,
+        first_month: date,
+        last_month: date,
+        months_per_pass: int = 3,
+        stop_after: int | None = None,
     ) -> list[date]:
         """Write the months of the range that are not complete yet, and return them.
 
         A month is complete once the table lists it, which happens only after all its files are
-        written. Several months share a pass over the data; a stop loses at most that pass.
+        written. Several months share a pass over the data, so a crash loses at most that pass.
+        ``stop_after`` ends the run after that many months; the next run goes on from there.
         """
+        months = months_between(first_month, last_month)
+        if not months:
+            raise ValueError("last_month lies before first_month")
         complete = self.table.partitions()
-        pending = [m for m in months_between(first_month, last_month) if m not in complete]
-        for position in range(0, len(pending), months_per_pass):
-            months = pending[position : position + months_per_pass]
-            self.table.replace_partitions(_grids(tables, months), months)
+        pending = [month for month in months if month not in complete][:stop_after]
+        for some in batched(pending, months_per_pass):
+            self.table.replace_partitions(_grids(tables, list(some)), some)
         return pending
 
     def summary(self) -> DataFrame:

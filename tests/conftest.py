@@ -1,5 +1,7 @@
+import inspect
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,6 +15,28 @@ from tests import worked_example
 from tests.odd_rows import odd_rows
 from tests.support import write_tables
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run the cases of a test marked ``together`` side by side, and report them one by one.
+
+    On small tables a job spends its time planning, on one core. The cases share the fixtures of
+    the first one, so these must not be function-scoped.
+    """
+    if not pyfuncitem.get_closest_marker("together"):
+        return None
+    test = pyfuncitem.function
+    if _OUTCOME not in pyfuncitem.stash:
+        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(6) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **shared | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:

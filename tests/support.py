@@ -1,12 +1,11 @@
 """Building small tables, and comparing results with their SQL definitions."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 from itertools import count
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +17,7 @@ from pyspark.sql.types import StructType
 from punchloom.definitions import definition
 from punchloom.sources.folders import Folder
 from punchloom.sources.schemas import SCHEMAS
+from punchloom.sources.stored import StoredTable
 from punchloom.sources.tables import Tables, parquet_path
 
 Rows = Sequence[tuple]
@@ -64,20 +64,19 @@ def write_tables(folder: Path, rows: Mapping[str, Rows]) -> str:
     return str(folder)
 
 
-@contextmanager
-def failing_commit(number: int, takes_effect: bool = False) -> Iterator[None]:
-    """Let the job die at its ``number``-th write to a stored table, before or after it counts."""
-    publish, commits = Folder.publish_text, count(1)
+def crash_at_commit(tables: Iterable[StoredTable], number: int, takes_effect: bool) -> None:
+    """Let the ``number``-th write to any of ``tables`` fail, just before or after it counts."""
+    commits = count(1)
 
     def publish_or_die(folder: Folder, name: str, text: str) -> None:
         dies = next(commits) == number
         if takes_effect or not dies:
-            publish(folder, name, text)
+            Folder.publish_text(folder, name, text)
         if dies:
             raise OSError("failure made up for the test")
 
-    with mock.patch.object(Folder, "publish_text", publish_or_die):
-        yield
+    for table in tables:
+        table._manifests.publish_text = partial(publish_or_die, table._manifests)
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

@@ -39,6 +39,7 @@ def data_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("buddies"), {"punches": punches + punches[:9]})
 
 
+@pytest.mark.together
 @pytest.mark.parametrize("crowd_size", [0, 3, 1000])
 def test_pairs_do_not_depend_on_what_counts_as_a_crowd(spark, data_dir, crowd_size):
     punches = Tables.from_parquet(spark, data_dir).punches

@@ -24,17 +24,20 @@ def _counted(lines: list[tuple], total: int | None = None) -> list[tuple]:
     return [(*line, len(lines) if total is None else total) for line in lines]
 
 
+@pytest.mark.together
 @pytest.mark.parametrize("limit", [None, ALL_ROWS])
 def test_every_worked_case_in_order(example, limit):
     assert tuples(daily_report(example, limit=limit, as_of=TODAY)) == _counted(REPORT)
 
 
+@pytest.mark.together
 @pytest.mark.parametrize(("limit", "offset"), [(4, 2), (5, 27), (5, 29), (0, 0)])
 def test_a_page_is_a_slice_with_the_full_count(example, limit, offset):
     page = daily_report(example, limit=limit, offset=offset, as_of=TODAY)
     assert tuples(page) == _counted(REPORT[offset : offset + limit], len(REPORT))
 
 
+@pytest.mark.together
 @pytest.mark.parametrize(
     ("arguments", "keep"),
     [

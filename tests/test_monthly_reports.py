@@ -41,6 +41,7 @@ def test_the_calendar_counts_rest_days_but_not_shifts_without_a_code(example):
     ]
 
 
+@pytest.mark.together
 @pytest.mark.parametrize(
     ("arguments", "expected"),
     [

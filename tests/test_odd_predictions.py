@@ -6,17 +6,13 @@ import pytest
 
 from punchloom.catalog import all_jobs
 from punchloom.definitions import definition
+from punchloom.models import habits
 from tests.support import assert_same_rows, run_sql, tuples
 
 DAYS = f"({definition('attendance_days')})"
 IN_JUNE = "shift_date BETWEEN DATE '2025-06-01' AND DATE '2025-06-24'"
 CODE = "trim(upper(shift), ' ')"
 
-
-def _minutes(start: str, end: str) -> str:
-    return f"floor((epoch_us({end}) - epoch_us({start})) / 60000000)"
-
-
 # For each job, SQL for its leading columns, which do not depend on the model.
 FIXED_COLUMNS = {
     "absence_risk_model": f"""
@@ -31,12 +27,6 @@ FIXED_COLUMNS = {
         SELECT DISTINCT employee_id, shift_date, {CODE}, first_punch, last_punch
         FROM ({definition("shift_facts")})
         WHERE {IN_JUNE} AND last_punch > first_punch AND {CODE} NOT IN ('HOLIDAY', 'WEEKLY OFF')""",
-    "work_habit_clusters": f"""
-        SELECT employee_id, median({_minutes("planned_in", "first_punch")}),
-            median({_minutes("planned_out", "last_punch")}), avg((regular_ot_minutes > 0)::INT)
-        FROM {DAYS}
-        WHERE state = 'worked' AND planned_in IS NOT NULL AND planned_out IS NOT NULL
-        GROUP BY ALL HAVING count(*) >= 20""",
     "worked_hours_forecast": f"""
         SELECT department, shift_date, sum(worked_minutes)::BIGINT FROM {DAYS}
         WHERE {IN_JUNE} GROUP BY ALL""",
@@ -46,6 +36,7 @@ FIXED_COLUMNS = {
 }
 
 
+@pytest.mark.together
 @pytest.mark.parametrize("name", FIXED_COLUMNS)
 def test_every_due_row_gets_a_usable_answer(spark, odd_dir, name):
     expected = tuples(run_sql(odd_dir, FIXED_COLUMNS[name]))
@@ -55,3 +46,18 @@ def test_every_due_row_gets_a_usable_answer(spark, odd_dir, name):
     for value in (value for row in answers for value in row[fixed:]):
         assert value is not None
         assert not isinstance(value, float) or 0 <= value < math.inf
+
+
+def test_habits_are_exact_medians_of_floored_minutes(odd_dir, odd_days):
+    expected = f"""
+        SELECT employee_id,
+            median(floor((epoch_us(first_punch) - epoch_us(planned_in)) / 60000000)),
+            median(floor((epoch_us(last_punch) - epoch_us(planned_out)) / 60000000)),
+            avg((regular_ot_minutes > 0)::INT)
+        FROM {DAYS}
+        WHERE state = 'worked' AND planned_in IS NOT NULL AND planned_out IS NOT NULL
+        GROUP BY ALL HAVING count(*) >= 10"""
+    badges = habits.work_habits(odd_days, minimum_days=10)
+    assigned = tuples(habits.assign_clusters(habits.fit_clusters(badges, starts=1), badges))
+    assert_same_rows((row[:-1] for row in assigned), tuples(run_sql(odd_dir, expected)))
+    assert {row[-1] for row in assigned} == {0, 1, 2, 3}

@@ -7,6 +7,7 @@ from tests.support import tuples
 NAMES = ["Ärne", "100% sure", "a_b", "axb", "back\\slash", "two\nlines", "ends%", "$1.(", "", None]
 
 
+@pytest.mark.together
 @pytest.mark.parametrize(
     ("term", "found"),
     [

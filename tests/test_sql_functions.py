@@ -12,6 +12,7 @@ def registered(spark, example):
     punchloom.register_reports(spark, example, TODAY)
 
 
+@pytest.mark.together
 @pytest.mark.parametrize(
     ("report", "sql_arguments", "arguments"),
     [

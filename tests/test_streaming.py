@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from punchloom.sources.stored import StoredTable
 from punchloom.sources.tables import Tables
 from punchloom.streaming.activity import PresenceBoard, PunchSessions, TerminalTraffic
 from punchloom.streaming.edits import BackdatedEdits, LiveRoster
@@ -18,8 +19,8 @@ from tests.support import (
     arrow_table,
     assert_matches_definition,
     at,
+    crash_at_commit,
     day,
-    failing_commit,
     frame,
     tuples,
 )
@@ -45,8 +46,10 @@ FEEDS = {
 }
 
 
+@pytest.mark.together
 @pytest.mark.parametrize("name", LIVE_TABLES)
-def test_shuffled_arrival_with_a_crash(spark, tmp_path, odd_dir, name):
+def test_shuffled_arrival_with_a_crash(spark, tmp_path_factory, odd_dir, name):
+    tmp_path = tmp_path_factory.mktemp(name)
     folders = {table: str(tmp_path / table) for table in FEEDS.get(name, ["punches"])}
 
     def deliver(half: int) -> None:
@@ -55,18 +58,22 @@ def test_shuffled_arrival_with_a_crash(spark, tmp_path, odd_dir, name):
             Path(folder).mkdir(exist_ok=True)
             pq.write_table(arrow_table(table, shuffled[half::2]), f"{folder}/{half}.parquet")
 
-    def run():
+    def run(crash: bool = False):
         tables = Tables.from_parquet(spark, odd_dir)
         live = LIVE_TABLES[name](spark, str(tmp_path / "store"), tables=tables)
+        if crash:
+            # The first table takes the batch, then the job dies before the batch is marked done.
+            parts = vars(live.roster if isinstance(live, LiveRoster) else live).values()
+            stored = [part for part in parts if isinstance(part, StoredTable)]
+            crash_at_commit(stored, number=1, takes_effect=True)
         live.catch_up(read_feed(spark, folders))
         return live.read()
 
     deliver(half=0)
     run()
     deliver(half=1)
-    # The first table takes the batch, then the job dies before the batch is marked as done.
-    with failing_commit(number=1, takes_effect=True), pytest.raises(StreamingQueryException):
-        run()
+    with pytest.raises(StreamingQueryException, match="made up"):
+        run(crash=True)
     assert_matches_definition(run(), name, odd_dir)
 
 

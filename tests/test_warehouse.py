@@ -12,7 +12,7 @@ from punchloom.warehouse.days import StoredDays
 from punchloom.warehouse.publishing import CalendarExport, GridArchive, PublishedDailyReport
 from punchloom.warehouse.punches import StoredPunches, UploadedLines
 from punchloom.warehouse.roster import StoredRoster
-from tests.support import assert_same_rows, at, day, failing_commit, frame, tuples
+from tests.support import assert_same_rows, at, crash_at_commit, day, frame, tuples
 from tests.worked_example import TODAY
 
 
@@ -91,7 +91,8 @@ def test_replacing_a_month_changes_no_other(spark, tmp_path, example):
 
 def test_a_backfill_skips_complete_months_and_redoes_a_broken_one(spark, tmp_path, example):
     archive = GridArchive(spark, str(tmp_path))
-    with failing_commit(number=2), pytest.raises(OSError):
+    crash_at_commit([archive.table], number=2, takes_effect=False)
+    with pytest.raises(OSError):
         archive.backfill(example, day("06-01"), day("07-01"), months_per_pass=1)
     assert archive.backfill(example, day("06-01"), day("07-01")) == [day("07-01")]
     assert sorted(tuples(archive.summary())) == [
