@@ -23,6 +23,14 @@ class Folder:
         """Remove the folder when Spark shuts down. Only for one that this run has just created."""
         self._files.deleteOnExit(self._path)
 
+    def remove_early(self) -> None:
+        """Remove the folder now, provided that it is due to be removed at exit."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)
+
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._path_class(self._path, name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_class(self._path, name))
         try:
@@ -39,5 +47,5 @@ class Folder:
         finally:
             stream.close()
         target = self._path_class(self._path, name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.holds(name) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())

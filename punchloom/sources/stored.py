@@ -37,6 +37,10 @@ class _Manifest:
     last_batch: int | None = None
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _partition_of(folder: str) -> Partition:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else date.fromisoformat(value)
@@ -61,6 +65,7 @@ class StoredTable:
         self.partition_by = partition_by
         self.file_format = file_format
         self._manifests = Folder(spark, f"{path}/_manifests")
+        self._last_seen = _Manifest()
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -142,10 +147,12 @@ class StoredTable:
         return touched
 
     def _manifest(self) -> _Manifest:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
-            return _Manifest()
-        return _Manifest(**json.loads(self._manifests.read_text(names[-1])))
+        """The latest manifest. They are listed only if a newer one exists than the last seen."""
+        seen = self._last_seen.version
+        if seen == 0 or self._manifests.holds(_manifest_name(seen + 1)):
+            if names := [name for name in self._manifests.names() if name.endswith(".json")]:
+                self._last_seen = _Manifest(**json.loads(self._manifests.read_text(names[-1])))
+        return self._last_seen
 
     def _write(
         self,
@@ -163,7 +170,8 @@ class StoredTable:
             folders=kept(before.folders, written) + written,
             last_batch=before.last_batch if batch_id is None else batch_id,
         )
-        self._manifests.publish_text(f"{after.version:010d}.json", json.dumps(asdict(after)))
+        self._manifests.publish_text(_manifest_name(after.version), json.dumps(asdict(after)))
+        self._last_seen = after
 
     def _write_files(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` to a new folder and return the folders that hold them."""

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from punchloom.sources.folders import Folder
 
+_SHORT_LIVED: ContextVar[list[Folder]] = ContextVar("short_lived_stages")
+
 
 @cache
 def _local_folder() -> str:
@@ -31,13 +36,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, and return a scan of the result.
+    """Compute ``rows`` once, into a new folder of the shared space, and return a scan of it.
 
     Use it where a result is read several times or a loop would grow the plan. Unlike a cache it
     survives the loss of executors, and it gives the optimizer the true size of the result. The
-    new folder lasts until Spark shuts down.
+    folder is removed when Spark shuts down, or earlier inside :func:`short_lived_stages`.
     """
-    path = new_folder(rows.sparkSession, "stage")
+    spark = rows.sparkSession
+    path = new_folder(spark, "stage")
     rows.write.parquet(path, mode="errorifexists")
-    Folder(rows.sparkSession, path).remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    made = Folder(spark, path)
+    made.remove_at_exit()
+    _SHORT_LIVED.get([]).append(made)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Remove, at the end of the block, the folders that :func:`materialize` made inside it."""
+    made: list[Folder] = []
+    token = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for folder in made:
+            folder.remove_early()

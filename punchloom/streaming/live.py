@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from punchloom.sources.workspace import short_lived_stages
+
 
 class LiveTable(ABC):
     """A result kept under ``store``, next to the checkpoint of the stream that feeds it.
@@ -36,9 +38,14 @@ class LiveTable(ABC):
         """
         self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = feed.writeStream.foreachBatch(self.update).trigger(**trigger)
+        writer = feed.writeStream.foreachBatch(self._take_batch).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.store}/checkpoint").start()
 
     def catch_up(self, feed: DataFrame) -> None:
         """Take in what has arrived so far, and wait until that is done."""
         self.start(feed).awaitTermination()
+
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A stream runs for months, so its intermediate results cannot wait for Spark to shut down.
+        with short_lived_stages():
+            self.update(batch, batch_id)

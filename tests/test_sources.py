@@ -1,12 +1,15 @@
 """Reading tables, dumps and terminal logs. All corrupt input here is made up for the tests."""
 
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from punchloom.sources import workspace
 from punchloom.sources.dumps import profile_columns, read_dump, write_dump
+from punchloom.sources.folders import Folder
 from punchloom.sources.schemas import SCHEMAS, SchemaError, check_schema
 from punchloom.sources.tables import Tables
 from punchloom.sources.uploads import parse_uploads
@@ -124,3 +127,16 @@ def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(_session("yarn", {}))
     assert workspace.shared_folder(_session("local[2]", {}))
+
+
+def test_only_stages_made_inside_a_block_are_removed_with_it(spark, tmp_path):
+    def exists(stage) -> bool:
+        return Path(urlparse(stage.inputFiles()[0]).path).exists()
+
+    before = workspace.materialize(spark.range(3))
+    with workspace.short_lived_stages():
+        inside = workspace.materialize(before)
+        assert exists(inside)
+    assert exists(before) and not exists(inside)
+    Folder(spark, str(tmp_path)).remove_early()
+    assert tmp_path.exists()

@@ -66,3 +66,10 @@ def test_an_empty_table_keeps_its_columns_and_nothing_is_deleted(table, rows):
 def test_reading_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()
+
+
+def test_an_open_table_sees_what_another_process_writes(spark, table, rows):
+    writer = StoredTable(spark, table.path, "month")
+    for value in (4, 5):
+        writer.overwrite(rows([(value, JUNE)]))
+    assert tuples(table.read()) == [(5, JUNE)]
