@@ -9,7 +9,8 @@ from punchloom.functions.shifts import IS_WORKING_SHIFT
 from punchloom.functions.time import month_start
 from punchloom.operators.intervals import merge_intervals
 from punchloom.operators.leave import (
-    flag_badge_leave,
+    IN_BADGE_LEAVE,
+    badge_leave,
     join_leave_type,
     match_leave,
     prevailing_leave,
@@ -17,6 +18,7 @@ from punchloom.operators.leave import (
     valid_periods,
 )
 from punchloom.operators.lookups import badge_holders
+from punchloom.operators.skew import join_summary
 from punchloom.plans.days import WORKED, attendance_days
 from punchloom.sources.tables import Tables
 from punchloom.sources.workspace import materialize
@@ -57,8 +59,9 @@ def worked_during_leave(tables: Tables, as_of: date | None = None) -> DataFrame:
 
     Only the roster days that fall in somebody's leave are matched to punches.
     """
-    flagged = flag_badge_leave(tables.roster, tables.leave_periods, tables.employees)
-    roster = materialize(flagged.where("on_leave").drop("on_leave"))
+    leave = badge_leave(tables.leave_periods, tables.employees)
+    with_leave = join_summary(tables.roster, leave, ["employee_id"])
+    roster = materialize(with_leave.where(IN_BADGE_LEAVE).drop("periods"))
     worked = (
         attendance_days(tables.replace(roster=roster), as_of)
         .where(WORKED)

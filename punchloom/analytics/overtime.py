@@ -10,7 +10,7 @@ from punchloom.functions.shifts import EARNS_REGULAR_OVERTIME, normal_code
 from punchloom.functions.time import month_start
 from punchloom.operators import rules
 from punchloom.operators.filters import closed_days
-from punchloom.operators.lookups import of_registered_badges
+from punchloom.operators.lookups import of_badges_in
 from punchloom.operators.matching import tally_punches
 from punchloom.operators.rules import OVERTIME_MINUTES
 from punchloom.plans.days import ABSENT
@@ -57,7 +57,7 @@ def overtime_grace_scenarios(
     shifts = _punched_working_shifts(tables, as_of).where("last_punch > first_punch")
     choices = ", ".join(f"{grace:d}" for grace in sorted(set(graces)))
     return (
-        of_registered_badges(shifts, tables.employees)
+        of_badges_in(shifts, tables.employees)
         .withColumns(derived(shift_code=normal_code("shift")))
         .selectExpr("*", f"explode(array({choices})) AS ot_grace_minutes")
         .transform(rules.overtime_after_shift)

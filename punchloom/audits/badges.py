@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from punchloom.functions.columns import derived, named
 from punchloom.operators.graphs import connected_components
 from punchloom.operators.lookups import badge_holders
+from punchloom.operators.skew import join_summary
 from punchloom.sources.tables import Tables
 from punchloom.sources.workspace import materialize
 
@@ -49,7 +50,7 @@ def badge_identity_groups(employees: DataFrame) -> DataFrame:
     """
     holders = badge_holders(employees)
     lowest = holders.groupBy("employee_id").agg(*named(lowest_holder="min(person_id)"))
-    links = holders.join(lowest, "employee_id").select("person_id", "lowest_holder")
+    links = join_summary(holders, lowest, ["employee_id"]).select("person_id", "lowest_holder")
     roots = connected_components(links).toDF("person_id", "root")
     grouped = materialize(
         holders.join(roots, "person_id", "left").selectExpr(
@@ -59,4 +60,4 @@ def badge_identity_groups(employees: DataFrame) -> DataFrame:
     sizes = grouped.groupBy("group_id").agg(
         *named(persons="count(DISTINCT person_id)", badges="count(DISTINCT employee_id)")
     )
-    return grouped.join(sizes, "group_id").select(*grouped.columns, "persons", "badges")
+    return join_summary(grouped, sizes, ["group_id"])

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from punchloom.functions.columns import derived, named
 from punchloom.functions.time import date_of, time_slot
 from punchloom.operators.graphs import connected_components
+from punchloom.operators.skew import join_summary
 from punchloom.sources.workspace import materialize
 
 _CELL = ["slot", "terminal_id"]
@@ -121,6 +122,6 @@ def buddy_punch_groups(pairs: DataFrame) -> DataFrame:
         .withColumns(derived(group_badge="coalesce(root, employee_id)"))
     )
     sizes = roots.groupBy(*named(group_badge="root")).agg(*named(group_size="count(*) + 1"))
-    return members.join(sizes, "group_badge").select(
+    return join_summary(members, sizes, ["group_badge"]).select(
         "employee_id", "group_badge", "group_size", "partners"
     )

@@ -10,7 +10,7 @@ from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import IS_WORKING_SHIFT, SHIFT_KEY
 from punchloom.functions.time import date_of, month_start
 from punchloom.operators.filters import closed_days
-from punchloom.operators.lookups import flag_badges, of_registered_badges
+from punchloom.operators.lookups import flag_badges, of_badges_in
 from punchloom.operators.matching import group_punches, punch_window, punches_in_windows
 from punchloom.operators.ordering import running_total
 from punchloom.operators.sessions import (
@@ -19,6 +19,7 @@ from punchloom.operators.sessions import (
     merge_sessions,
     session_pieces,
 )
+from punchloom.operators.skew import join_summary
 from punchloom.sources.schemas import PUNCH_DATE
 from punchloom.sources.tables import Tables
 
@@ -63,7 +64,7 @@ def double_counted_punches(roster: DataFrame, punches: DataFrame) -> DataFrame:
 def unmatched_punches(tables: Tables) -> DataFrame:
     """The punches that no report picks up, each with the first ``reason`` that applies."""
     punches = tables.punches.drop(PUNCH_DATE)
-    roster = of_registered_badges(tables.roster, tables.employees)
+    roster = of_badges_in(tables.roster, tables.employees)
     windows = punch_window(roster).select("employee_id", "window_start", "window_end").distinct()
     dates = roster.selectExpr("employee_id", "shift_date", "true AS rostered").distinct()
     reason = """CASE WHEN NOT known THEN 'unknown_badge'
@@ -72,7 +73,7 @@ def unmatched_punches(tables: Tables) -> DataFrame:
     missed = (
         punches_in_windows(complete_punches(punches), windows, "left_anti")
         .withColumns(derived(shift_date=date_of("punched_at")))
-        .join(dates.hint("merge"), ["employee_id", "shift_date"], "left")
+        .transform(join_summary, dates.hint("merge"), ["employee_id", "shift_date"], "left")
         .transform(flag_badges, tables.employees, "known", salt_by="punched_at")
         .select(*punches.columns, *named(reason=reason))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import IS_WORKING_SHIFT
 from punchloom.operators.lookups import counted_policies, flag_badges, join_shift_policy
+from punchloom.operators.skew import join_summary
 from punchloom.sources.schemas import SCHEMAS
 from punchloom.sources.tables import Tables
 from punchloom.sources.workspace import materialize
@@ -62,11 +63,11 @@ def _with_lookups(tables: Tables) -> dict[str, DataFrame]:
     persons = counted(tables.employees, "person_id", "person_rows")
     types = counted(tables.leave_types, "leave_type_id", "type_rows")
     roster = flag_badges(tables.roster, strays, "unregistered", salt_by="shift_date")
-    leave = tables.leave_periods.join(persons, "person_id", "left")
+    leave = join_summary(tables.leave_periods, persons, ["person_id"], "left")
     return {
         "punches": flag_badges(tables.punches, strays, "unregistered", salt_by="punched_at"),
         "roster": join_shift_policy(roster, codes),
-        "employees": tables.employees.join(holders, "employee_id", "left"),
+        "employees": join_summary(tables.employees, holders, ["employee_id"], "left"),
         "leave_periods": leave.join(types, "leave_type_id", "left"),
         "shift_policies": join_shift_policy(tables.shift_policies, codes, "shift_code"),
     }

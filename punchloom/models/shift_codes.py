@@ -13,7 +13,7 @@ from punchloom.functions.columns import named
 from punchloom.functions.shifts import REST_LABELS, normal_code
 from punchloom.functions.time import elapsed, midnight
 from punchloom.operators.filters import closed_days
-from punchloom.operators.lookups import of_registered_badges
+from punchloom.operators.lookups import of_badges_in
 from punchloom.operators.matching import tally_punches
 from punchloom.sources.tables import Tables
 
@@ -29,7 +29,7 @@ def worked_shifts(tables: Tables, as_of: date | None = None) -> DataFrame:
     roster = closed_days(tables.roster, as_of).where(f"{code} NOT IN {REST_LABELS}")
     tallies = tally_punches(roster, tables.punches, keep_idle=False)
     return (
-        of_registered_badges(tallies.where("last_punch > first_punch"), tables.employees)
+        of_badges_in(tallies.where("last_punch > first_punch"), tables.employees)
         .selectExpr(
             "employee_id", "shift_date", f"{code} AS rostered_code", "first_punch", "last_punch"
         )

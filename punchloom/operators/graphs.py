@@ -7,6 +7,7 @@ written to the shared folder, so the plan stays short and a lost executor costs
 from pyspark.sql import DataFrame
 
 from punchloom.functions.columns import named
+from punchloom.operators.skew import join_summary
 from punchloom.sources.workspace import materialize
 
 
@@ -27,14 +28,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at the least neighbour of its lower end."""
     lowest = edges.groupBy(*named(root="node")).agg(*named(lowest="min(root)"))
-    return edges.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    relinked = join_summary(edges, lowest, ["root"], "left")
+    return relinked.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and all of its lower neighbours, to the least of them."""
     lowest = edges.groupBy("node").agg(*named(lowest="min(root)"))
     relinked = named(node="if(root = lowest, node, root)", root="lowest")
-    return edges.join(lowest, "node").select(relinked).distinct()
+    return join_summary(edges, lowest, ["node"]).select(relinked).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

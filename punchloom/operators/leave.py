@@ -11,6 +11,8 @@ from punchloom.functions.columns import derived, named
 from punchloom.operators.intervals import MONTHS, join_intervals
 from punchloom.operators.lookups import badge_holders
 
+IN_BADGE_LEAVE = "exists(periods, p -> p.leave_start <= shift_date AND shift_date <= p.leave_end)"
+
 
 def valid_periods(leave_periods: DataFrame) -> DataFrame:
     """The periods that cover at least one day of somebody."""
@@ -76,14 +78,10 @@ def leave_depth(leave_periods: DataFrame) -> DataFrame:
     )
 
 
-def flag_badge_leave(days: DataFrame, leave_periods: DataFrame, employees: DataFrame) -> DataFrame:
-    """Add ``on_leave``: whether any holder of the badge is on leave on ``shift_date``.
-
-    A badge's leave is one list, with at most one period per start date. The join is thus on the
-    badge alone, which keeps the partitioning of ``days`` and is dropped if the flag is not used.
-    """
+def badge_leave(leave_periods: DataFrame, employees: DataFrame) -> DataFrame:
+    """The leave of all holders of each badge as one list, ``periods``, with one entry per start."""
     longest = named(leave_end="max(leave_end)")
-    leave = (
+    return (
         valid_periods(leave_periods)
         .groupBy("person_id", "leave_start")
         .agg(*longest)
@@ -93,6 +91,13 @@ def flag_badge_leave(days: DataFrame, leave_periods: DataFrame, employees: DataF
         .groupBy("employee_id")
         .agg(*named(periods="collect_list(struct(leave_start, leave_end))"))
     )
-    covered = "exists(periods, p -> p.leave_start <= shift_date AND shift_date <= p.leave_end)"
-    flagged = days.join(leave, "employee_id", "left")
-    return flagged.select(*days.columns, *named(on_leave=f"{covered} IS TRUE"))
+
+
+def flag_badge_leave(days: DataFrame, leave_periods: DataFrame, employees: DataFrame) -> DataFrame:
+    """Add ``on_leave``: whether any holder of the badge is on leave on ``shift_date``.
+
+    The join is on the badge alone and finds at most one row. It therefore keeps the partitioning
+    of ``days``, and Spark drops it when the flag is not used.
+    """
+    flagged = days.join(badge_leave(leave_periods, employees), "employee_id", "left")
+    return flagged.select(*days.columns, *named(on_leave=f"{IN_BADGE_LEAVE} IS TRUE"))

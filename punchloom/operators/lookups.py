@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import normal_code
+from punchloom.operators.skew import join_summary
 
 UNASSIGNED = "Unassigned"
 
@@ -70,9 +71,10 @@ def badge_profiles(employees: DataFrame) -> DataFrame:
     )
 
 
-def of_registered_badges(rows: DataFrame, employees: DataFrame) -> DataFrame:
-    """Keep the rows whose badge is in ``employees``."""
-    return rows.join(employees.select("employee_id").distinct(), "employee_id", "left_semi")
+def of_badges_in(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """Keep the rows whose badge occurs in ``other``."""
+    badges = other.select("employee_id").distinct()
+    return join_summary(rows, badges, ["employee_id"], "left_semi")
 
 
 def flag_badges(rows: DataFrame, badges: DataFrame, flag: str, salt_by: str) -> DataFrame:

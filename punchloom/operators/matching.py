@@ -20,6 +20,7 @@ from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import IS_REST_DAY
 from punchloom.functions.time import date_of, midnight
 from punchloom.operators.intervals import DAYS, join_blocks, join_intervals
+from punchloom.operators.skew import join_summary
 from punchloom.sources.schemas import PUNCH_DATE
 
 MARGIN_HOURS = 5
@@ -105,7 +106,7 @@ def match_punches(windows: DataFrame, punches: DataFrame) -> DataFrame:
     """One row per window and punch in it; a window without any stays, with null ``punched_at``."""
     key = ["employee_id", *WINDOW]
     matches = punches_in_windows(punches.select("employee_id", "punched_at"), windows)
-    idle = windows.join(matches.select(key).distinct(), key, "left_anti")
+    idle = join_summary(windows, matches.select(key).distinct(), key, "left_anti")
     both = matches.unionByName(idle, allowMissingColumns=True)
     return both.select(*windows.columns, "punched_at")
 

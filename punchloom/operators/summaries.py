@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from punchloom.functions.columns import named
 from punchloom.functions.time import MICROS_PER_MINUTE, hours_text
+from punchloom.operators.skew import join_summary
 
 DAY_COLUMNS = tuple(f"{day:02d}" for day in range(1, 32))
 
@@ -86,6 +87,8 @@ def distinct_employees(rows: DataFrame) -> DataFrame:
     return rows.select("employee_id", "name").distinct()
 
 
-def join_employee_days(employee_list: DataFrame, summary: DataFrame) -> DataFrame:
+def join_employee_days(
+    employee_list: DataFrame, summary: DataFrame, how: str = "left"
+) -> DataFrame:
     """Give each line the summary of its badge. Names that share a badge share all of its days."""
-    return employee_list.join(summary, "employee_id", "left")
+    return join_summary(employee_list, summary, ["employee_id"], how)

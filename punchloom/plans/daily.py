@@ -15,7 +15,7 @@ from punchloom.operators.leave import (
     prevailing_leave,
     single_leave_names,
 )
-from punchloom.operators.lookups import of_registered_badges
+from punchloom.operators.lookups import of_badges_in
 from punchloom.operators.matching import punch_window, punches_near, tally_punches
 from punchloom.plans.facts import DAILY_SETTINGS, EXCESS_SETTINGS, facts_from_tallies, unpunched
 from punchloom.sources.tables import Tables
@@ -160,7 +160,7 @@ def _search(tables: Tables, term: str | None, field: str | None) -> Tables:
         return tables
     if field == "name":
         employees = filters.search_by_field(tables.employees, term, field)
-        roster = of_registered_badges(tables.roster, employees)
+        roster = of_badges_in(tables.roster, employees)
         return tables.replace(employees=employees, roster=roster)
     if field == "employee_id":
         tables = tables.replace(punches=filters.search_by_field(tables.punches, term, field))

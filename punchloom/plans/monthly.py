@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from punchloom.functions.columns import derived
 from punchloom.operators import filters, paging, rules, summaries
 from punchloom.operators.leave import leave_depth, match_leave
-from punchloom.operators.lookups import of_registered_badges
+from punchloom.operators.lookups import of_badges_in
 from punchloom.operators.matching import punch_window, punches_near, tally_punches
 from punchloom.plans.facts import BREAK_SETTINGS, facts_from_tallies
 from punchloom.sources.tables import Tables
@@ -155,8 +155,7 @@ def select_period(
 
 def sheet_lines(tables: Tables) -> DataFrame:
     """The badge and name of everyone on the roster."""
-    rostered = tables.roster.select("employee_id").distinct()
-    return summaries.distinct_employees(tables.employees).join(rostered, "employee_id")
+    return of_badges_in(summaries.distinct_employees(tables.employees), tables.roster)
 
 
 def _select_employees(tables: Tables, employee_id: str | None, search_term: str | None) -> Tables:
@@ -164,7 +163,7 @@ def _select_employees(tables: Tables, employee_id: str | None, search_term: str
     roster = filters.filter_rostered_employee(tables.roster, employee_id)
     return tables.replace(
         employees=filters.filter_rostered_employee(employees, employee_id),
-        roster=roster if search_term is None else of_registered_badges(roster, employees),
+        roster=roster if search_term is None else of_badges_in(roster, employees),
         punches=filters.filter_rostered_employee(tables.punches, employee_id),
     )
 

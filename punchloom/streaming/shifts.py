@@ -15,9 +15,9 @@ from punchloom.functions.shifts import IS_WORKING_SHIFT, SHIFT_KEY
 from punchloom.functions.time import local_time, week_start
 from punchloom.operators import rules
 from punchloom.operators.leave import flag_badge_leave
-from punchloom.operators.lookups import of_registered_badges
+from punchloom.operators.lookups import of_badges_in
 from punchloom.operators.matching import punch_window, shifts_near, tally_punches
-from punchloom.operators.summaries import TOTALS, distinct_employees
+from punchloom.operators.summaries import TOTALS, distinct_employees, join_employee_days
 from punchloom.plans.facts import FACT_COLUMNS, FACT_KEY, facts_from_tallies, unpunched
 from punchloom.plans.monthly import PAGED_GRID, select_period
 from punchloom.sources.stored import StoredTable
@@ -89,7 +89,7 @@ class LiveAlerts(LiveTable):
         roster = self.tables.roster.where(IS_WORKING_SHIFT)
         planned = roster.dropna(subset=["shift_date", "expected_in", "expected_out"])
         over = punch_window(planned).where(F.col("window_end") < local_time(self.as_of))
-        shifts = of_registered_badges(unpunched(over.select(*SHIFT_KEY)), self.tables.employees)
+        shifts = of_badges_in(unpunched(over.select(*SHIFT_KEY)), self.tables.employees)
         shifts = flag_badge_leave(shifts, self.tables.leave_periods, self.tables.employees)
         self.watched.overwrite(_unsettled(_with_week(shifts)))
 
@@ -148,4 +148,4 @@ class MonthToDate(LiveTable):
     def _totals(self, tallies: DataFrame) -> DataFrame:
         days = PAGED_GRID.days_from_tallies(tallies, self.tables)
         totals = days.groupBy("employee_id").agg(*named(**TOTALS))
-        return distinct_employees(self.tables.employees).join(totals, "employee_id")
+        return join_employee_days(distinct_employees(self.tables.employees), totals, "inner")

@@ -16,6 +16,7 @@ from punchloom.operators.matching import (
     tally_punches,
 )
 from punchloom.operators.rules import OVERTIME_MINUTES
+from punchloom.operators.skew import join_summary
 from punchloom.plans.days import DAY_KEY, attendance_days, days_from_tallies
 from punchloom.sources.stored import StoredTable
 from punchloom.sources.tables import Tables
@@ -51,7 +52,8 @@ class StoredDays:
         """
         nearby = shifts_near(closed_days(tables.roster, self.closed_before), late_punches)
         reached = punches_in_windows(late_punches, punch_window(nearby.distinct()))
-        roster = materialize(tables.roster.join(reached.select(_KEY).distinct(), _KEY, "left_semi"))
+        reached = reached.select(_KEY).distinct()
+        roster = materialize(join_summary(tables.roster, reached, _KEY, "left_semi"))
         punches = punches_near(tables.punches, roster)
         fresh = materialize(self._days(tables.replace(roster=roster, punches=punches)))
 
@@ -83,7 +85,7 @@ def roster_change_impact(tables: Tables, as_of: date | None = None) -> DataFrame
     rows are matched to the punches together, in one pass.
     """
     edits = closed_days(winning_changes(tables.roster_changes), as_of)
-    old = tables.roster.join(edits, _KEY, "left_semi").selectExpr(*SHIFT_KEY, "false AS edited")
+    old = join_summary(tables.roster, edits, _KEY, "left_semi").selectExpr("*", "false AS edited")
     new = edits.where("change_kind = 'upsert'").selectExpr(*SHIFT_KEY, "true")
     tallies = tally_punches(materialize(old.union(new)), tables.punches)
     effect = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from punchloom.dates import first_of_month, last_of_month, months_between
 from punchloom.functions.columns import derived, named
 from punchloom.functions.time import clock_minutes, month_start
-from punchloom.operators.summaries import DAY_COLUMNS, GRID_SUMMARY, TOTALS, distinct_employees
+from punchloom.operators.summaries import (
+    DAY_COLUMNS,
+    GRID_SUMMARY,
+    TOTALS,
+    distinct_employees,
+    join_employee_days,
+)
 from punchloom.plans.daily import DailyPlan, within_dates
 from punchloom.plans.monthly import GRID
 from punchloom.sources.formats import CSV, JSON_LINES
@@ -90,9 +96,8 @@ def _grids(tables: Tables, months: list[date]) -> DataFrame:
     wanted = tables.roster.where(F.expr(month_start("shift_date")).isin(months))
     tables = within_dates(tables.replace(roster=wanted), months[0], last_of_month(months[-1]))
     sheets = _with_month(GRID.days(tables)).groupBy("employee_id", "month_start")
-    return distinct_employees(tables.employees).join(
-        sheets.agg(*named(**GRID_SUMMARY)), "employee_id"
-    )
+    cells = sheets.agg(*named(**GRID_SUMMARY))
+    return join_employee_days(distinct_employees(tables.employees), cells, "inner")
 
 
 class CalendarExport:

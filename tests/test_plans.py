@@ -9,6 +9,7 @@ import pytest
 import punchloom
 from punchloom.analytics import absence, overtime, working_time
 from punchloom.operators.matching import tally_punches
+from punchloom.operators.skew import join_summary
 from punchloom.sources.tables import Tables
 from punchloom.warehouse.punches import with_punch_date
 from tests.support import day, tuples
@@ -16,6 +17,14 @@ from tests.worked_example import TODAY
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# Spark's defaults, with the sizes at which it splits a partition scaled down to the test's data.
+SMALL_CLUSTER = NO_BROADCAST | {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    "spark.sql.shuffle.partitions": "200",
+}
+
 
 @pytest.fixture(autouse=True)
 def full_plan_text(configure):
@@ -86,14 +95,7 @@ def test_rankings_cut_each_task_before_the_shuffle(sample_days):
 
 
 def test_a_third_of_both_tables_on_one_shift_is_split_and_never_paired(spark, configure):
-    configure(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-            "spark.sql.shuffle.partitions": "200",
-        }
-    )
+    configure(SMALL_CLUSTER)
     badge = "if(id % 3 = 0, 'gate', string(id)) AS employee_id"
     nine = "TIMESTAMP_NTZ '2025-06-02 09:00:00'"
     rows = spark.range(300_000, numPartitions=8)
@@ -108,3 +110,12 @@ def test_a_third_of_both_tables_on_one_shift_is_split_and_never_paired(spark, co
     busiest = tally_punches(roster, punches).selectExpr("count(*)", "max(punch_count)")
     assert tuples(busiest) == [(200_001, 100_000 * 100_000)]
     assert "SortMergeJoin(skew=true)" in _plan(busiest)
+
+
+def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, configure):
+    configure(SMALL_CLUSTER)
+    rows = spark.range(150_000).selectExpr("id", "nullif(if(id % 3 = 0, 0, id), 1) AS key")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    totals = joined.selectExpr("count(*)", "max(count)", "max(id)")
+    assert tuples(totals) == [(149_999, 50_000, 149_999)]
+    assert "SortMergeJoin(skew=true)" in _plan(totals)
