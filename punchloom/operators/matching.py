@@ -102,9 +102,16 @@ def punches_in_windows(punches: DataFrame, windows: DataFrame, how: str = "inner
     )
 
 
-def match_punches(windows: DataFrame, punches: DataFrame) -> DataFrame:
-    """One row per window and punch in it; a window without any stays, with null ``punched_at``."""
-    key = ["employee_id", *WINDOW]
+def _count_copies(roster: DataFrame) -> DataFrame:
+    return roster.groupBy(roster.columns).agg(*named(copies="count(*)"))
+
+
+def match_punches(roster: DataFrame, punches: DataFrame) -> DataFrame:
+    """Each distinct roster row, with its ``copies`` and window, beside every punch that serves it.
+
+    A row without any punch stays, with a null ``punched_at``.
+    """
+    windows, key = punch_window(_count_copies(roster)), ["employee_id", *WINDOW]
     matches = punches_in_windows(punches.select("employee_id", "punched_at"), windows)
     idle = join_summary(windows, matches.select(key).distinct(), key, "left_anti")
     both = matches.unionByName(idle, allowMissingColumns=True)
@@ -120,7 +127,7 @@ def group_punches(
     ``keep_idle`` every group exists and holds blank punches, whose null time aggregates skip;
     without it, only the groups with punches do.
     """
-    windows = window(roster.groupBy(roster.columns).agg(*named(copies="count(*)")))
+    windows = window(_count_copies(roster))
     windows = DAYS.spread(windows.withColumns(derived(**_REACH)), *_REACH)
     times = punches.selectExpr("employee_id", "punched_at", "punched_at AS moment")
     if keep_idle:

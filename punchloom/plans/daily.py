@@ -23,6 +23,10 @@ from punchloom.sources.workspace import materialize
 
 ALL_ROWS = "all"
 
+# The report's punch_count is a 32-bit column. A gate card beyond that must not fail the whole
+# report, so it shows this number; the shift facts have the exact one.
+MOST_PUNCHES_SHOWN = 2**31 - 1
+
 DAILY_COLUMNS = (
     "employee_id",
     "name",
@@ -72,7 +76,7 @@ class DailyPlan:
             .transform(rules.overtime_holiday)
             .transform(rules.overtime_weekly_off)
             .transform(rules.overtime_total)
-            .withColumns(derived(punch_count="int(punch_count)"))
+            .withColumns(derived(punch_count=f"int(least(punch_count, {MOST_PUNCHES_SHOWN}))"))
             .select(*DAILY_COLUMNS)
         )
 

@@ -1,5 +1,5 @@
 -- Shift facts under each way in which a report reads them.
--- uses: match_punches
+-- uses: roster_punches
 WITH readings (reading, by_grace, by_break_flag, only_closed_days, only_coded_shifts) AS (
     VALUES ('plain', true, false, false, false),
            ('daily', true, false, true, false),
@@ -13,7 +13,7 @@ WITH readings (reading, by_grace, by_break_flag, only_closed_days, only_coded_sh
         if(by_break_flag, break_time_applied, NULL) AS break_time_applied,
         if((NOT only_closed_days OR shift_date < DATE '2025-06-25')
            AND (NOT only_coded_shifts OR shift IS NOT NULL), punched_at, NULL) AS punched_at
-    FROM match_punches
+    FROM roster_punches
     JOIN employees USING (employee_id)
     LEFT JOIN shift_policies ON trim(upper(shift), ' ') = trim(upper(shift_code), ' '), readings
 ), tallies AS (

@@ -95,8 +95,9 @@ def close_days_before(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
 
 
 def match_punches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each roster row with every punch in its window, or with none."""
-    return matching.match_punches(punch_window(spark, data_dir), _tables(spark, data_dir).punches)
+    """Each distinct roster row with every punch in its window, or with none."""
+    tables = _tables(spark, data_dir)
+    return matching.match_punches(tables.roster, tables.punches)
 
 
 def join_employees(spark: SparkSession, data_dir: str) -> DataFrame:

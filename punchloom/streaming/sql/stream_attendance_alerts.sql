@@ -1,7 +1,7 @@
--- uses: match_punches, match_leave
+-- uses: roster_punches, match_leave
 WITH unsettled AS (
     SELECT employee_id, shift_date, shift, expected_in, expected_out, min(punched_at) AS seen_at
-    FROM match_punches SEMI JOIN employees USING (employee_id)
+    FROM roster_punches SEMI JOIN employees USING (employee_id)
     WHERE coalesce(shift NOT IN ('HOLIDAY', 'WEEKLY OFF'), true) AND shift_date IS NOT NULL
         AND expected_in IS NOT NULL AND window_end < TIMESTAMP '2025-06-25 00:00:00'
     GROUP BY ALL

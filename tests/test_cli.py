@@ -1,5 +1,6 @@
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,12 @@ def test_every_job_is_a_described_command_with_its_own_name():
     assert len(all_jobs()) == sum(len(jobs_in(group)) for group in JOB_MODULES)
 
 
+def test_the_list_of_jobs_is_current():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    for name, job in all_jobs().items():
+        assert f"| `{name}` | {job.__doc__} |" in listing
+
+
 def test_the_reporting_date_defaults_to_today():
     assert build_parser().parse_args(["monthly_grid", "--data", "tables"]).as_of == date.today()
 

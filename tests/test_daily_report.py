@@ -2,7 +2,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from punchloom import ALL_ROWS, daily_report
+from punchloom import ALL_ROWS, daily_report, shift_facts
 from tests.support import at, day, make_tables, tuples
 from tests.worked_example import CASES, NAMES, TODAY, Case, moment, roster_row
 
@@ -81,6 +81,19 @@ def test_long_durations_keep_two_hour_digits_and_undated_rows_come_last(spark):
     assert tuples(report) == [(day("06-01"), "12:30", "Very long session"), (None, None, "Absent")]
 
 
+def test_a_count_beyond_32_bits_does_not_fail_the_report(spark):
+    start, end = at("06-02 09:00"), at("06-02 17:00")
+    tables = make_tables(
+        spark,
+        employees=[(1, "7", "Gate")] * 1300,
+        roster=[("7", day("06-02"), "DAY", start, end)] * 1300,
+        punches=[("7", start), ("7", end)] * 650,
+    )
+    assert tuples(shift_facts(tables).select("punch_count")) == [(1300**3,)]
+    report = daily_report(tables, limit=ALL_ROWS, as_of=TODAY)
+    assert tuples(report.select("punch_count", "duration")) == [(2**31 - 1, "08:00")]
+
+
 def test_today_defaults_to_the_current_date(spark):
     shift = ("DAY", at("06-01 09:00"), at("06-01 17:00"))
     dates = [date.today() + timedelta(days=days) for days in (-2, 2)]
