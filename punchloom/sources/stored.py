@@ -8,7 +8,7 @@ manifest, published last, lists the folders that make up the table::
     timesheet/write=w9b21.../month_start=2025-06-01/part-....parquet
     timesheet/_manifests/0000000002.json
 
-A write that dies half-way is never listed. Nothing is deleted: :meth:`StoredTable.folders` tells a
+A write that dies half-way is never listed. No file is deleted: :meth:`StoredTable.folders` tells a
 retention job what is still in use. A table has one writer at a time.
 """
 
