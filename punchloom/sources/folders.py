@@ -28,6 +28,14 @@ class Folder:
         if self._files.cancelDeleteOnExit(self._path):
             self._files.delete(self._path, True)
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Rename the files that end in ``old``, for formats that Spark's writers cannot name."""
+        for name in self.names():
+            if name.endswith(old):
+                target = self._path_class(self._path, name.removesuffix(old) + new)
+                if not self._files.rename(self._path_class(self._path, name), target):
+                    raise FileExistsError(target.toString())
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path_class(self._path, name))
 

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,3 +62,10 @@ def short_lived_stages() -> Iterator[None]:
         _SHORT_LIVED.reset(token)
         for folder in made:
             folder.remove_early()
+
+
+def run_stage(build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize ``build(*arguments)``, then remove what ``build`` materialized on the way."""
+    outside = copy_context()
+    with short_lived_stages():
+        return outside.run(materialize, build(*arguments))
