@@ -4,21 +4,33 @@ The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality
 ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchloom.functions.columns import named
 from punchloom.llm.decontamination import contamination
 from punchloom.llm.exact_dedup import exact_duplicates
+from punchloom.llm.html_extraction import extract_main_text
 from punchloom.llm.jaccard_join import JaccardJoin
 from punchloom.llm.line_dedup import dedup_lines
 from punchloom.llm.mixing import cyclic_weights, plan_mix, word_count
+from punchloom.llm.quality import train_quality_model
 from punchloom.llm.shingles import Similarity
+from punchloom.llm.token_counts import count_tokens
+from punchloom.llm.toxicity import ToxicityModel, train_toxicity_model
+from punchloom.llm.training import in_fold
+from punchloom.llm.vocabularies import Vocabulary
+from punchloom.llm.warc import PAGE_ID_FIELD, quarantine_gaps, scan_archives, write_archives
+from punchloom.operators.skew import join_summary
 from punchloom.sources.tables import parquet_path
-from punchloom.sources.workspace import materialize
+from punchloom.sources.workspace import materialize, new_folder
 
 # Sources weigh 5, 2, 1 in turn and share one and a half times the corpus; none is read over twice.
 TRAINING_MIX = {"weighting": cyclic_weights((5, 2, 1)), "total_ratio": 1.5, "max_repeats": 2}
+# The score from which a classifier predicts label 1.
+THRESHOLD = 0.3
+# The fold, and the number of folds, whose labels a classifier never sees.
+_TOXICITY_FOLD, _QUALITY_FOLD = (2, 4), (0, 5)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -64,3 +76,71 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its group of near duplicates: 85% of four-word shingles are shared."""
     similarity = Similarity(shingle_words=4, min_percent=85)
     return JaccardJoin(read_table(spark, data_dir, "documents"), similarity).groups()
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier learned from all documents and the labels outside the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold("doc_id", *_TOXICITY_FOLD))
+    return train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how likely it is toxic. A quarter of the labels is held out."""
+    score = toxicity_model(spark, data_dir).score("text")
+    return _predictions(read_table(spark, data_dir, "documents"), score, _TOXICITY_FOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how likely it is of good quality. A fifth of the labels is held out."""
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~in_fold("doc_id", *_QUALITY_FOLD))
+    score = train_quality_model(documents, labels).score("text")
+    return _predictions(documents, score, _QUALITY_FOLD)
+
+
+def _predictions(documents: DataFrame, score: Column, fold: tuple[int, int]) -> DataFrame:
+    held_out = in_fold("doc_id", *fold)
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", *named(n_chars="bigint(length(text))"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Archive the pages under ``store``, read the archives back and list each page's record."""
+    store = store or new_folder(spark, "warc")
+    write_archives(read_table(spark, data_dir, "pages"), f"{store}/archives")
+    listing = scan_archives(spark, f"{store}/archives").withColumns(
+        {
+            "page_id": F.col("headers")[PAGE_ID_FIELD].cast("long"),
+            "stored_bytes": F.length("payload").cast("long"),
+        }
+    )
+    records = quarantine_gaps(materialize(listing.drop("headers", "payload")), f"{store}/gaps")
+    responses = records.where("record_type = 'response'").select(
+        *named(refers_to="record_id", response_page="page_id", response_bytes="stored_bytes")
+    )
+    # A response stands for itself, so that no key of the join is null.
+    records = records.withColumn("refers_to", F.coalesce("refers_to", "record_id"))
+    return join_summary(records, responses.distinct(), ["refers_to"], "left").select(
+        "page_id",
+        *named(payload_bytes="response_bytes"),
+        *("payload_digest", "record_type"),
+        *named(refers_to="if(record_type = 'revisit', response_page, NULL)"),
+    )
+
+
+def token_counts(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: str = "byte_bpe_50k.tiktoken",
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """For each document, its number of tokens and how they are spread over its lines."""
+    vocabulary = Vocabulary.load(tokenizer, tokenizer_dir)
+    counted = count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+    return counted.select("doc_id", "token_counts.*")
