@@ -158,7 +158,7 @@ def train_block_weights(
     A sample of at most ``max_blocks`` blocks is used. Where it says little, ``prior`` holds.
     """
 
-    @F.udf("array<array<double>>")
+    @F.udf(returnType="array<array<double>>", useArrow=True)
     def labelled_blocks(html: str | None, text: str | None) -> list[list[float]]:
         page, wanted = read_page(html), set((text or "").split("\n\n"))
         described = zip(page.blocks, block_features(page))

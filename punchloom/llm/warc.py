@@ -164,7 +164,8 @@ def quarantine_gaps(scanned: DataFrame, log_path: str) -> DataFrame:
 def _opened(name: str, content: pa.Scalar) -> pa.NativeFile:
     if content.is_valid:
         return pa.BufferReader(content.as_buffer())
-    file_system, inner_path = FileSystem.from_uri(name)
+    # Spark gives paths unescaped, and has a scheme of its own for S3.
+    file_system, inner_path = FileSystem.from_uri(quote(name, "/:@").replace("s3a://", "s3://"))
     return file_system.open_input_file(inner_path)
 
 
