@@ -29,7 +29,11 @@ class LabelModel:
         """Fit rows of 0/1 ``votes`` that occur ``counts`` times; an unknown label is NaN."""
         known = ~np.isnan(labels)
         outcomes = np.stack([1 - votes, votes], axis=-1).astype(float)
-        belief = np.where(known, labels, votes.any(axis=1))
+        # Label 1 starts as the largest minority that some number of votes singles out.
+        support, least = votes.sum(axis=1), 1
+        while least < support.max(initial=0) and 2 * counts[support >= least].sum() > counts.sum():
+            least += 1
+        belief = np.where(known, labels, support >= least)
         for _ in range(_ROUNDS):
             mass = np.stack([1 - belief, belief]) * counts
             pair_counts = np.einsum("yn,nia,njb->yijab", mass, outcomes, outcomes, optimize=True)
