@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import normal_code
-from punchloom.sources.tables import conform, parquet_path
+from punchloom.sources.tables import Tables
 
 
 def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return conform(spark.read.parquet(parquet_path(data_dir, table)), table)
+    return Tables.from_parquet(spark, data_dir)[table]
 
 
 def load_roster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,15 +21,16 @@ def parquet_path(data_dir: str, table: str) -> str:
 
 
 def conform(raw: DataFrame, table: str) -> DataFrame:
-    """Rename and cast the columns of ``raw`` to the declared schema of ``table``."""
-    present = set(raw.columns)
+    """Rename and cast the columns of ``raw`` to the declared schema of ``table``.
+
+    Names match in any case. A required column that is missing raises :class:`SchemaError`.
+    """
+    present = {name.lower(): name for name in raw.columns}
     aliases = COLUMN_ALIASES.get(table, {})
     columns = []
     for field in SCHEMAS[table]:
-        if field.name in present:
-            source = f"`{field.name}`"
-        elif aliases.get(field.name) in present:
-            source = f"`{aliases[field.name]}`"
+        if found := present.get(field.name) or present.get(aliases.get(field.name, "").lower()):
+            source = f"`{found}`"
         elif field.name in OPTIONAL_COLUMNS.get(table, ()):
             source = "NULL"
         else:
@@ -49,12 +50,7 @@ class Tables:
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> Tables:
         """Tables stored as ``<data_dir>/<table>.parquet``, each a file or a folder."""
-
-        def open_table(table: str) -> DataFrame:
-            stored = spark.read.schema(SCHEMAS[table]).parquet(parquet_path(data_dir, table))
-            return conform(stored, table)
-
-        return cls(open_table)
+        return cls(lambda table: conform(spark.read.parquet(parquet_path(data_dir, table)), table))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str] | None = None) -> Tables:
