@@ -18,6 +18,7 @@ from punchloom.operators.leave import (
     valid_periods,
 )
 from punchloom.operators.lookups import badge_holders
+from punchloom.operators.matching import punches_for
 from punchloom.operators.skew import join_summary
 from punchloom.plans.days import WORKED, attendance_days
 from punchloom.sources.tables import Tables
@@ -62,8 +63,9 @@ def worked_during_leave(tables: Tables, as_of: date | None = None) -> DataFrame:
     leave = badge_leave(tables.leave_periods, tables.employees)
     with_leave = join_summary(tables.roster, leave, ["employee_id"])
     roster = materialize(with_leave.where(IN_BADGE_LEAVE).drop("periods"))
+    on_leave = tables.replace(roster=roster, punches=punches_for(tables.punches, roster))
     worked = (
-        attendance_days(tables.replace(roster=roster), as_of)
+        attendance_days(on_leave, as_of)
         .where(WORKED)
         .join(badge_holders(tables.employees), "employee_id")
         .groupBy("person_id", "shift_date")

@@ -11,7 +11,7 @@ from punchloom.functions.shifts import IS_WORKING_SHIFT, SHIFT_KEY
 from punchloom.functions.time import date_of, month_start
 from punchloom.operators.filters import closed_days
 from punchloom.operators.lookups import flag_badges, of_badges_in
-from punchloom.operators.matching import group_punches, punch_window, punches_in_windows
+from punchloom.operators.matching import punch_window, punches_in_windows, summarize_punches
 from punchloom.operators.ordering import running_total
 from punchloom.operators.sessions import (
     DOUBLE_TAP_SECONDS,
@@ -104,13 +104,14 @@ def punch_window_scenarios(
 
     def span(hours: int) -> str:
         taken = f"if({overshoot} <= INTERVAL {hours:d} HOURS, punched_at, NULL)"
-        return f"{hours:d}, max({taken}) - min({taken})"
+        return f"max({taken}) - min({taken})"
 
+    spans = {f"span_{place}": span(hours) for place, hours in enumerate(margins)}
+    listed = ", ".join(f"{hours:d}, {name}" for hours, name in zip(margins, spans))
     return (
-        group_punches(shifts, punches, partial(punch_window, margin_hours=margins[-1]))
-        .agg(*named(spans=f"map({', '.join(span(hours) for hours in margins)})"))
+        summarize_punches(shifts, punches, spans, partial(punch_window, margin_hours=margins[-1]))
         .withColumns(derived(month_start=month_start("shift_date")))
-        .selectExpr("month_start", "explode(spans) AS (margin_hours, span)")
+        .selectExpr("month_start", f"stack({len(margins)}, {listed}) AS (margin_hours, span)")
         .groupBy("margin_hours", "month_start")
         .agg(
             *named(

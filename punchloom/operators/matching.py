@@ -5,21 +5,22 @@ tables are large and a shared gate card can make a third of all punches, which s
 
 * Its key is the badge and the calendar day, so a busy badge spreads over all its days and a punch
   is only compared with the windows of its own day.
-* It is an inner join, the only kind of which adaptive execution can split both sides. To keep the
-  shifts that nobody punched for, each shift sends one blank punch into the join.
+* It is an inner join, the only kind of which adaptive execution can split both sides. The shifts
+  that nobody punched for bypass it, and join the matches only to be grouped.
 * Copies of a roster row are counted first and joined once.
 * Matches are reduced to a count, a first and a last punch before they are shuffled again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import IS_REST_DAY
 from punchloom.functions.time import date_of, midnight
 from punchloom.operators.intervals import DAYS, join_blocks, join_intervals
+from punchloom.operators.sieve import Sieve
 from punchloom.operators.skew import join_summary
 from punchloom.sources.schemas import PUNCH_DATE
 
@@ -29,12 +30,10 @@ WINDOW = ("window_start", "window_end")
 
 Windowing = Callable[[DataFrame], DataFrame]
 
-# The time of a shift's blank punch. A shift joins that day even when its window is empty.
-_ANCHOR = f"""coalesce(
-    if({IS_REST_DAY}, NULL, expected_in), {midnight("shift_date")}, TIMESTAMP_NTZ '1970-01-01')"""
-_REACH = {
-    "reach_start": f"least({_ANCHOR}, if(window_start <= window_end, window_start, NULL))",
-    "reach_end": f"greatest({_ANCHOR}, if(window_start <= window_end, window_end, NULL))",
+_TALLY = {
+    "punch_count": "sum(copies)",
+    "first_punch": "min(punched_at)",
+    "last_punch": "max(punched_at)",
 }
 
 
@@ -75,6 +74,17 @@ def punches_near(punches: DataFrame, roster: DataFrame) -> DataFrame:
     return punches.where(F.col("punched_at").between(earliest, latest))
 
 
+def punches_for(punches: DataFrame, roster: DataFrame) -> DataFrame:
+    """Drop, before any shuffle, nearly all punches of badges and days that ``roster`` misses.
+
+    Meant for a small, scattered part of the roster, which no range of dates can describe.
+    """
+    badge_day = derived(badge_day="struct(employee_id, block)")
+    wanted = DAYS.spread(punch_window(roster), *WINDOW).withColumns(badge_day)
+    placed = DAYS.place(punches_near(punches, roster), "punched_at").withColumns(badge_day)
+    return Sieve(wanted, "badge_day").passing(placed).select(punches.columns)
+
+
 def shifts_near(roster: DataFrame, punches: DataFrame) -> DataFrame:
     """Drop, before any shuffle, shifts that are far from every date on which ``punches`` fall.
 
@@ -118,23 +128,34 @@ def match_punches(roster: DataFrame, punches: DataFrame) -> DataFrame:
     return both.select(*windows.columns, "punched_at")
 
 
-def group_punches(
-    roster: DataFrame, punches: DataFrame, window: Windowing = punch_window, keep_idle: bool = True
-) -> GroupedData:
-    """Each distinct roster row that has a badge, ready for aggregates over ``punched_at``.
+def summarize_punches(
+    roster: DataFrame,
+    punches: DataFrame,
+    aggregates: Mapping[str, str],
+    window: Windowing = punch_window,
+    keep_idle: bool = True,
+) -> DataFrame:
+    """Each distinct roster row that has a badge, with ``aggregates`` over its ``punched_at``.
 
-    ``window`` adds the bounds to the roster rows, and ``copies`` is how often a row occurs. With
-    ``keep_idle`` every group exists and holds blank punches, whose null time aggregates skip;
-    without it, only the groups with punches do.
+    ``window`` adds the bounds to the roster rows, and ``copies`` is how often a row occurs. Rows
+    without punches have null aggregates, and are left out unless ``keep_idle``.
     """
-    windows = window(_count_copies(roster))
-    windows = DAYS.spread(windows.withColumns(derived(**_REACH)), *_REACH)
-    times = punches.selectExpr("employee_id", "punched_at", "punched_at AS moment")
-    if keep_idle:
-        times = times.union(roster.selectExpr("employee_id", "NULL", _ANCHOR))
-    serves = "punched_at IS NULL OR (punched_at >= window_start AND punched_at <= window_end)"
-    matches = join_blocks(DAYS.place(times, "moment").hint("merge"), windows, "employee_id", serves)
-    return matches.groupBy(roster.columns)
+    shifts = _count_copies(roster.where("employee_id IS NOT NULL"))
+    # Both uses of the shifts share one scan and shuffle as long as they need the same rows and
+    # columns. Hence IS TRUE, from which Spark infers no filter, and the test of `copies` below.
+    at, serves = "punched_at", "(punched_at >= window_start AND punched_at <= window_end) IS TRUE"
+    if PUNCH_DATE in punches.columns:
+        # With the partition column in a join key of its own, Spark can prune dates dynamically.
+        at, serves = PUNCH_DATE, f"block = interval_block AND {serves}"
+    times = DAYS.place(punches, at).select("employee_id", "punched_at", "block").hint("merge")
+    matches = join_blocks(times, DAYS.spread(window(shifts), *WINDOW), "employee_id", serves)
+    punched = matches.groupBy(roster.columns).agg(*named(**aggregates))
+    if not keep_idle:
+        return punched
+    # Both parts are partitioned by the roster's columns already, so this grouping moves no row.
+    both = punched.unionByName(shifts, allowMissingColumns=True).groupBy(roster.columns)
+    merged = both.agg(*named(**{name: f"max({name})" for name in (*aggregates, "copies")}))
+    return merged.where("copies > 0").drop("copies")
 
 
 def tally_punches(
@@ -144,10 +165,5 @@ def tally_punches(
 
     Each copy of a roster row counts its punches again.
     """
-    return group_punches(roster, punches, window, keep_idle).agg(
-        *named(
-            punch_count="sum(if(punched_at IS NULL, 0, copies))",
-            first_punch="min(punched_at)",
-            last_punch="max(punched_at)",
-        )
-    )
+    tallies = summarize_punches(roster, punches, _TALLY, window, keep_idle)
+    return tallies.withColumns(derived(punch_count="coalesce(punch_count, 0)"))

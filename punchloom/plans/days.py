@@ -17,6 +17,7 @@ from punchloom.operators.filters import closed_days
 from punchloom.operators.leave import flag_badge_leave
 from punchloom.operators.lookups import badge_profiles, counted_policies, join_shift_policy
 from punchloom.operators.matching import tally_punches
+from punchloom.operators.skew import join_summary
 from punchloom.plans.facts import DAILY_SETTINGS, REPEATED_COUNT
 from punchloom.sources.tables import Tables
 
@@ -65,13 +66,12 @@ def attendance_days(tables: Tables, as_of: date | None = None) -> DataFrame:
 def days_from_tallies(tallies: DataFrame, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     """Fold tallied shifts into days, separately for each value of the columns ``by``.
 
-    Punches and repeated rows are already gone, so no badge is large any more. One shuffle on the
-    badge serves the grouping, both joins and the per-badge windows of later steps.
+    No step before the grouping needs all shifts of a badge in one task. After it a badge has one
+    row per date, and the join to its leave partitions the days for per-badge windows.
     """
     shifts = (
         join_shift_policy(tallies, _most_generous(tables.shift_policies))
-        .repartition("employee_id")
-        .join(badge_profiles(tables.employees), "employee_id")
+        .transform(join_summary, badge_profiles(tables.employees), ["employee_id"])
         .withColumns(derived(terms="if(punch_count * employee_rows > 1, terms, lone_punch_terms)"))
         .withColumns(derived(punch_count=REPEATED_COUNT))
         .select("*", "terms.*")
