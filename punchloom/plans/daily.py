@@ -23,9 +23,9 @@ from punchloom.sources.workspace import materialize
 
 ALL_ROWS = "all"
 
-# The report's punch_count is a 32-bit column. A gate card beyond that must not fail the whole
-# report, so it shows this number; the shift facts have the exact one.
-MOST_PUNCHES_SHOWN = 2**31 - 1
+_NARROW_COUNT = """coalesce(try_cast(punch_count AS INT), raise_error(
+    'Badge ' || employee_id || ' has a punch_count of ' || punch_count
+    || ', too large for 32 bits; ask for wide_counts'))"""
 
 DAILY_COLUMNS = (
     "employee_id",
@@ -59,6 +59,7 @@ class DailyPlan:
     as_of: date | None = None
     dedupe_leave: bool = False
     overtime_rule: str = "after_shift"
+    wide_counts: bool = False
 
     def __post_init__(self) -> None:
         if self.overtime_rule not in OVERTIME_RULES:
@@ -76,7 +77,7 @@ class DailyPlan:
             .transform(rules.overtime_holiday)
             .transform(rules.overtime_weekly_off)
             .transform(rules.overtime_total)
-            .withColumns(derived(punch_count=f"int(least(punch_count, {MOST_PUNCHES_SHOWN}))"))
+            .withColumns(derived(punch_count="punch_count" if self.wide_counts else _NARROW_COUNT))
             .select(*DAILY_COLUMNS)
         )
 
@@ -112,6 +113,7 @@ def daily_report(
     keep_unpunched_days: bool = False,
     dedupe_leave: bool = False,
     overtime_rule: str = "after_shift",
+    wide_counts: bool = False,
 ) -> DataFrame:
     """One page of the daily report, by date and badge, with the number of all matching rows.
 
@@ -126,10 +128,11 @@ def daily_report(
         keep_unpunched_days: Keep absences, leave and idle rest days on a time card.
         dedupe_leave: Show a shift once even if several leave periods cover it.
         overtime_rule: ``after_shift`` or ``excess_hours``.
+        wide_counts: Give ``punch_count`` 64 bits. With 32, a count that does not fit is an error.
     """
     size = None if limit == ALL_ROWS else paging.DAILY_PAGE_ROWS if limit is None else limit
     paging.check_page(size, offset)
-    plan = DailyPlan(as_of, dedupe_leave, overtime_rule)
+    plan = DailyPlan(as_of, dedupe_leave, overtime_rule, wide_counts)
     status_term = search_term if enable_status_search and filter_by == "status" else None
     time_card = None if keep_unpunched_days else employee_id
     if status_term is None:
@@ -144,9 +147,14 @@ def daily_report(
 
     rows = plan.rows(within_dates(tables, start_date, end_date))
     rows = filters.search_by_status(filters.filter_punched_employee(rows, time_card), status_term)
+    # Only a page needs its ties broken.
+    order = paging.SHIFT_ORDER if size is None and not offset else paging.shift_order(DAILY_COLUMNS)
+    if time_card is not None and size is not None:
+        rows = rows.withColumns(derived(total_records="count(*) OVER (PARTITION BY employee_id)"))
+        return paging.take_page(rows, order, size, offset)
     # Counting, sampling for the sort and sorting would otherwise each repeat the joins.
     rows = materialize(rows)
-    page = paging.take_page(rows, paging.shift_order(DAILY_COLUMNS), size, offset)
+    page = paging.take_page(rows, order, size, offset)
     return paging.with_total_count(page, "total_records", rows)
 
 

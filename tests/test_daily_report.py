@@ -81,7 +81,7 @@ def test_long_durations_keep_two_hour_digits_and_undated_rows_come_last(spark):
     assert tuples(report) == [(day("06-01"), "12:30", "Very long session"), (None, None, "Absent")]
 
 
-def test_a_count_beyond_32_bits_does_not_fail_the_report(spark):
+def test_a_count_beyond_32_bits_is_exact_or_an_error(spark):
     start, end = at("06-02 09:00"), at("06-02 17:00")
     tables = make_tables(
         spark,
@@ -90,8 +90,10 @@ def test_a_count_beyond_32_bits_does_not_fail_the_report(spark):
         punches=[("7", start), ("7", end)] * 650,
     )
     assert tuples(shift_facts(tables).select("punch_count")) == [(1300**3,)]
-    report = daily_report(tables, limit=ALL_ROWS, as_of=TODAY)
-    assert tuples(report.select("punch_count", "duration")) == [(2**31 - 1, "08:00")]
+    report = daily_report(tables, limit=ALL_ROWS, as_of=TODAY, wide_counts=True)
+    assert tuples(report.select("punch_count", "duration")) == [(1300**3, "08:00")]
+    with pytest.raises(Exception, match=f"Badge 7 has a punch_count of {1300**3}"):
+        daily_report(tables, as_of=TODAY).collect()
 
 
 def test_today_defaults_to_the_current_date(spark):
