@@ -7,7 +7,8 @@ After :func:`register_reports`, a report can stand in any ``FROM`` clause::
 
 Each function filters, summarises and pages a temporary view, ``<function>_rows``, of the same rows
 that the Python report uses. Counts and lists of names come from ``report_outline``, which needs no
-punches. Spark inlines the arguments, so the filters still reach the scans.
+punches. Spark inlines the arguments, so the filters still reach the scan of the roster, and the
+dates that are left of it prune a punch table that is partitioned by ``punch_date``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -23,7 +24,7 @@ from punchloom.plans.monthly import CALENDAR, GRID, PAGED_GRID
 from punchloom.sources.tables import Tables
 
 _OUTLINE = "report_outline"
-_PAGING_LANES = 256
+_PREFIX_LENGTHS = (*range(1, 17), 20, 24, 32, 48, 64, 128)
 
 _DAILY_PARAMETERS = """
     employee_id STRING DEFAULT NULL, start_date DATE DEFAULT NULL, end_date DATE DEFAULT NULL,
@@ -41,7 +42,11 @@ def register_reports(spark: SparkSession, tables: Tables, as_of: date | None = N
 
     They take the positional parameters of the Python reports, in the same order and with the same
     names and defaults. ``as_of`` is today; without it each call uses the current date.
+
+    This also lets the session prune partitions dynamically in joins that are not broadcast.
     """
+    spark.conf.set("spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly", "false")
+    badge_range = f"left(employee_id, {_telling_prefix_length(tables.employees)})"
     today = "current_date()" if as_of is None else f"DATE '{as_of.isoformat()}'"
 
     def define(function: str, parameters: str, rows: DataFrame, body: str) -> None:
@@ -50,7 +55,8 @@ def register_reports(spark: SparkSession, tables: Tables, as_of: date | None = N
         spark.sql(f"{header} RETURNS TABLE RETURN {body}")
 
     DailyPlan().outline(tables).createOrReplaceTempView(_OUTLINE)
-    define("daily_report", _DAILY_PARAMETERS, DailyPlan(as_of).rows(tables), _daily_report())
+    daily = _daily_report(badge_range)
+    define("daily_report", _DAILY_PARAMETERS, DailyPlan(as_of).rows(tables), daily)
 
     grid = _sheet("monthly_grid", today, _grid_summary)
     sorted_grid = f"{grid} ORDER BY {_sort_keys(paging.EMPLOYEE_ORDER)}"
@@ -63,13 +69,25 @@ def register_reports(spark: SparkSession, tables: Tables, as_of: date | None = N
         page = _page(
             _sheet(function, today, summary),
             paging.EMPLOYEE_ORDER,
+            outline=_lines(function, today),
+            stretch=badge_range,
             limit=f"{function}.`limit`",
             offset=f"{function}.`offset`",
-            total=f"SELECT int(count(*)) AS total_count FROM ({_lines(function, today)})",
+            total="int(all_rows) AS total_count",
         )
         define(function, _PAGED_PARAMETERS, sheet.days(tables), page)
 
 
+def _telling_prefix_length(employees: DataFrame) -> int:
+    """How many leading characters cut the badges into about as many ranges as each has badges.
+
+    Any length gives the same pages; this one spreads the work of numbering their rows.
+    """
+    counts = (f"approx_count_distinct(left(employee_id, {n}), 0.3)" for n in _PREFIX_LENGTHS)
+    ranges = employees.selectExpr(*counts).first()
+    return next(n for n, count in zip(_PREFIX_LENGTHS, ranges) if count**2 >= ranges[-1])
+
+
 def _if_given(argument: str, condition: str) -> str:
     return f"({argument} IS NULL OR {condition})"
 
@@ -83,7 +101,7 @@ def _grouped(rows: str, keys: str, aggregates: Mapping[str, str]) -> str:
     return f"SELECT {keys}, {columns} FROM ({rows}) GROUP BY {keys}"
 
 
-def _daily_report() -> str:
+def _daily_report(badge_range: str) -> str:
     badge, term = "daily_report.employee_id", "daily_report.search_term"
     searches = " ".join(
         f"WHEN '{field}' THEN {contains_term_sql(f'shown.{field}', term)}"
@@ -102,15 +120,17 @@ def _daily_report() -> str:
         WHERE {selected} AND {_if_given(badge, "punch_count > 0")}"""
     # Only the length of a time card depends on punches. Spark drops the branch that is not needed.
     counted = f"""
-        SELECT shift_date FROM {_OUTLINE} AS shown WHERE {selected} AND {badge} IS NULL
+        SELECT shift_date, employee_id FROM {_OUTLINE} AS shown WHERE {selected} AND {badge} IS NULL
         UNION ALL
-        SELECT shift_date FROM ({rows}) WHERE {badge} IS NOT NULL"""
+        SELECT shift_date, employee_id FROM ({rows}) WHERE {badge} IS NOT NULL"""
     return _page(
         rows,
         paging.shift_order(DAILY_COLUMNS),
+        outline=counted,
+        stretch=f"struct(shift_date IS NULL, shift_date, {badge_range})",
         limit=f"coalesce(daily_report.`limit`, {paging.DAILY_PAGE_ROWS})",
         offset="daily_report.`offset`",
-        total=f"SELECT count(*) AS total_records FROM ({counted})",
+        total="all_rows AS total_records",
     )
 
 
@@ -145,31 +165,41 @@ def _sheet(function: str, today: str, summary: Callable[[str], str]) -> str:
     return f"SELECT * FROM ({_lines(function, today)}) JOIN ({cells}) USING (employee_id)"
 
 
-def _page(rows: str, order: Sequence[str], limit: str, offset: str, total: str) -> str:
+def _page(
+    rows: str,
+    order: Sequence[str],
+    *,
+    outline: str,
+    stretch: str,
+    limit: str,
+    offset: str,
+    total: str,
+) -> str:
     """Page by row number, because ``LIMIT`` cannot take a parameter.
 
-    Rows are first ranked within lanes, in parallel. Only those early enough in their lane to lie
-    on or before the page are then ranked together, so no task sorts the whole result. The one row
-    of ``total`` is handed to every lane, as a scalar subquery cannot see the parameters either.
+    ``stretch`` names a short run of the order. Counting the rows of ``outline`` by stretch tells
+    where each one begins, so rows are numbered within their own, in parallel, and stretches off
+    the page are dropped unsorted. Only those counts meet in one task, however large the page.
     """
     keys = _sort_keys(order)
     skipped = f"bigint(coalesce({offset}, 0))"
-    depth = f"({skipped} + coalesce({limit}, 0))"
+
+    def on_page(first: str, last: str) -> str:
+        return f"{last} > {skipped} AND {_if_given(limit, f'{first} <= {skipped} + {limit}')}"
+
     return f"""
-        WITH laned AS (
-            SELECT *, pmod(hash({", ".join(order[:3])}), {_PAGING_LANES}) AS lane FROM ({rows})
-        ), ranked AS (
-            SELECT *, row_number() OVER (PARTITION BY lane ORDER BY {keys}) AS lane_place FROM laned
+        WITH sizes AS (
+            SELECT {stretch} AS stretch, count(*) AS size FROM ({outline}) GROUP BY 1
+        ), starts AS (
+            SELECT *, sum(size) OVER (ORDER BY stretch ROWS UNBOUNDED PRECEDING) - size AS start,
+                sum(size) OVER () AS all_rows
+            FROM sizes
         ), placed AS (
-            SELECT *, row_number() OVER (
-                PARTITION BY if(lane_place <= {depth}, NULL, lane) ORDER BY {keys}) AS place
-            FROM ranked
-            WHERE {_if_given(limit, f"lane_place <= {depth}")}
-        ), totals AS (
-            SELECT explode(sequence(0, {_PAGING_LANES - 1})) AS lane, * FROM ({total})
+            SELECT *, start + row_number() OVER (PARTITION BY stretch ORDER BY {keys}) AS place
+            FROM (SELECT *, {stretch} AS stretch FROM ({rows})) JOIN starts USING (stretch)
+            WHERE {on_page("start + 1", "start + size")}
         )
-        SELECT * EXCEPT (lane, lane_place, place)
-        FROM placed LEFT JOIN totals USING (lane)
-        WHERE ({skipped} = 0 OR lane_place > {depth} OR place > {skipped})
-            AND {_if_given(limit, f"place <= {depth}")}
+        SELECT * EXCEPT (stretch, size, start, all_rows, place), {total}
+        FROM placed
+        WHERE {on_page("place", "place")}
         ORDER BY {keys}"""
