@@ -6,7 +6,8 @@ the next.
 
 A cell normally holds a handful of punches, but a reset clock or a bulk entry can put a whole
 workforce into one. Such *crowds* are not paired blindly. A pair needs many dates, so within crowds
-only those pairs are formed that can still reach the number. No qualifying pair is missed.
+only those pairs are formed that can still reach the number, and badges are paired before their
+taps are, so one card's flood of taps meets nothing. No qualifying pair is missed.
 """
 
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from punchloom.sources.workspace import materialize
 
 _CELL = ["slot", "terminal_id"]
 _PAIR = ["badge_a", "badge_b"]
+_SALTS = 16
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,9 @@ def buddy_punch_pairs(punches: DataFrame, rule: BuddyRule = BuddyRule()) -> Data
         meetings = materialize(meetings)
         openers, taps = (side.join(crowds, _CELL, "left_semi") for side in (openers, taps))
         lanes = materialize(_crowd_lanes(openers, meetings, rule))
-        openers, taps = (side.join(lanes, "employee_id") for side in (openers, taps))
-        meetings = meetings.union(_meetings(openers, taps, [*_CELL, "lane"], rule))
+        openers = openers.join(_crowd_pairs(openers, taps, lanes), [*_CELL, "employee_id"])
+        taps = taps.withColumns(derived(partner="employee_id"))
+        meetings = meetings.union(_meetings(openers, taps, [*_CELL, "partner"], rule))
 
     pairs = meetings.groupBy(_PAIR).agg(
         *named(
@@ -110,6 +113,21 @@ def _crowd_lanes(in_crowds: DataFrame, meetings: DataFrame, rule: BuddyRule) ->
     return hopefuls.union(regulars)
 
 
+def _crowd_pairs(openers: DataFrame, followers: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Each badge with every other ``partner`` in its cell and lane. The common lane is salted."""
+
+    def present(taps: DataFrame) -> DataFrame:
+        return taps.select(*_CELL, "employee_id").distinct().join(lanes, "employee_id")
+
+    salts = f"if(size(lane) = 0, {_SALTS}, 1)"
+    firsts = present(openers).withColumns(derived(salt=f"explode(sequence(0, {salts} - 1))"))
+    seconds = present(followers).select(
+        *_CELL, "lane", *named(partner="employee_id", salt=f"pmod(hash(employee_id), {salts})")
+    )
+    pairs = firsts.hint("merge").join(seconds, [*_CELL, "lane", "salt"])
+    return pairs.where("employee_id != partner").drop("lane", "salt")
+
+
 def buddy_punch_groups(pairs: DataFrame) -> DataFrame:
     """Whole groups of badges linked by suspicious pairs, through chains of any length."""
     links = materialize(pairs.select(_PAIR))

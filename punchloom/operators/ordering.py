@@ -6,15 +6,16 @@ from punchloom.functions.columns import derived, named
 from punchloom.functions.time import time_slot
 from punchloom.sources.workspace import materialize
 
-_BLOCK_SECONDS = 3600
+_BLOCK_SECONDS = 24 * 3600
 
 
 def running_total(rows: DataFrame, group: str, at: str, amount: str) -> DataFrame:
     """Add ``total_before``, the sum of ``amount`` over the group's rows with an earlier ``at``.
 
     Also adds ``group_total``, and ``next_at``, the time of the group's next row. A plain window
-    would sort a whole group in one task. Here each hour of a group is summed on its own and then
-    shifted by the total of the hours before it. ``group`` may be a struct, whose nulls are equal.
+    would sort a whole group in one task. Here each day of a group is summed on its own and, only if
+    the group spans several, shifted by the days before it. ``group`` may be a struct, whose nulls
+    are equal.
     """
     rows = materialize(rows.withColumns(derived(block=time_slot(at, _BLOCK_SECONDS))))
     blocks = f"PARTITION BY {group} ORDER BY block"
@@ -29,13 +30,18 @@ def running_total(rows: DataFrame, group: str, at: str, amount: str) -> DataFram
                 group_total=f"""sum(subtotal) OVER (
                     {blocks} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)""",
                 next_at=f"lead(opens_at) OVER ({blocks})",
+                earlier_block=f"lag(block) OVER ({blocks})",
             ),
         )
+        .where("earlier_block IS NOT NULL OR next_at IS NOT NULL")
+        .drop("earlier_block")
     )
     in_block = f"PARTITION BY block, {group} ORDER BY {at}"
     earlier = f"{in_block} RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING"
+    whole = f"{in_block} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     placed = derived(
-        total_before=f"total_before + coalesce(sum({amount}) OVER ({earlier}), 0)",
+        total_before=f"coalesce(total_before, 0) + coalesce(sum({amount}) OVER ({earlier}), 0)",
+        group_total=f"coalesce(group_total, sum({amount}) OVER ({whole}))",
         next_at=f"coalesce(lead({at}) OVER ({in_block}), next_at)",
     )
-    return rows.join(offsets.hint("merge"), ["block", group]).withColumns(placed).drop("block")
+    return rows.join(offsets, ["block", group], "left").withColumns(placed).drop("block")

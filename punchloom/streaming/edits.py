@@ -6,6 +6,7 @@ from punchloom.functions.columns import derived, named
 from punchloom.functions.time import date_of, week_start
 from punchloom.operators.ordering import running_total
 from punchloom.operators.sessions import complete_punches
+from punchloom.operators.skew import join_summary
 from punchloom.plans.days import DAY_KEY
 from punchloom.sources.stored import StoredTable
 from punchloom.streaming.live import LiveTable
@@ -62,13 +63,13 @@ def _backdated(events: DataFrame) -> DataFrame:
     """Count the punches before each edit on one time line, without pairing the two."""
     key = list(DAY_KEY)
     edited_days = events.where("change_id IS NOT NULL").select(key).distinct()
-    timeline = events.join(edited_days, key, "left_semi").withColumns(
+    timeline = join_summary(events, edited_days, key, "left_semi").withColumns(
         derived(day="struct(employee_id, shift_date)", at="coalesce(punched_at, changed_at)")
     )
     counted = running_total(timeline, "day", "at", "if(punched_at IS NULL, 0, 1)")
     earliest = timeline.groupBy(key).agg(*named(first_punch="min(punched_at)"))
     return (
         counted.where("change_id IS NOT NULL AND total_before > 0")
-        .join(earliest, key)
+        .transform(join_summary, earliest, key)
         .selectExpr(*_EDIT_COLUMNS, "total_before AS earlier_punches", "first_punch", "week")
     )
