@@ -24,7 +24,8 @@ SIGNALS = {
 # A badge seen on this many days has half of its score; a few odd days prove little.
 _HALF_TRUST_DAYS = 10
 
-_MINUTES_PER_DAY = 24 * 60
+# An excess counts in full up to about this many units, and by its logarithm beyond.
+_LINEAR_UNITS = 10
 
 
 def punching_signals(days: DataFrame, punches: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def punching_signals(days: DataFrame, punches: DataFrame) -> DataFrame:
                 arrival_gap_minutes=f"coalesce(median(if({WORKED}, {gap}, NULL)), 0)",
                 missing_punch_share="avg(int(state = 'missing_punch'))",
                 off_duty_share=f"avg(int({WORKED} AND (on_leave OR NOT working)))",
-                overtime_minutes_per_day=f"avg(least({OVERTIME_MINUTES}, {_MINUTES_PER_DAY}))",
+                overtime_minutes_per_day=f"avg({OVERTIME_MINUTES})",
             )
         )
     )
@@ -68,7 +69,8 @@ def anomaly_scores(signals: DataFrame) -> DataFrame:
 
     Each signal is measured by how far it lies above the median, in units of the distance from the
     median to the 90th percentile; unlike a mean and a variance, these do not move with the very
-    badges that are sought. The score is the length of the vector of these excesses.
+    badges that are sought. The score is the length of the vector of these excesses, each damped
+    so that one wild value, such as the overtime of a mistyped shift, does not drown the others.
     """
     signals = materialize(signals)
     listed = ", ".join(f"'{name}', {name}, {floor}D" for name, floor in SIGNALS.items())
@@ -79,7 +81,7 @@ def anomaly_scores(signals: DataFrame) -> DataFrame:
     excess = "greatest(value - norm[0], 0) / greatest(norm[1] - norm[0], least_unit)"
     scores = (
         values.join(norms, "signal")
-        .withColumns(derived(excess=excess))
+        .withColumns(derived(excess=f"{_LINEAR_UNITS} * asinh({excess} / {_LINEAR_UNITS})"))
         .groupBy("employee_id")
         .agg(
             *named(

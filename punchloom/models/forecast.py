@@ -11,20 +11,21 @@ from pyspark.sql import DataFrame
 from punchloom.functions.columns import derived, named
 from punchloom.functions.time import elapsed, local_time
 
-# Plans of this many hours or more are roster errors. They form a kind of their own, and say
-# nothing about the badge.
-_OVERLONG_HOURS = 37
-
-# A badge's record starts from this many minutes worked exactly as expected.
-_PRIOR_MINUTES = 5000
+# A badge's record starts from this many days worked exactly as expected.
+_PRIOR_DAYS = 10
 
 _KIND = ["working", "on_leave", "plan_hours"]
 
 
 def planned_days(days: DataFrame, as_of: date) -> DataFrame:
-    """Each day's kind and ``exposure``: its planned minutes up to ``as_of``, or 1 if none."""
+    """Each day's kind and ``exposure``: its planned minutes, or 1 if it has none.
+
+    Plans of up to a day are of one kind per hour of length, and longer ones of one per doubling.
+    Minutes planned after the day ``as_of`` are no exposure, as no punch can have recorded them yet.
+    """
     minutes = elapsed("planned_in", "least(planned_out, horizon)", "MINUTE")
     hours = elapsed("planned_in", "planned_out", "HOUR")
+    hours = f"if({hours} <= 24, {hours}, bigint(pow(2, ceil(log2({hours})))))"
     return (
         days.withColumn("horizon", local_time(as_of))
         .withColumns(derived(horizon="horizon + INTERVAL 1 DAY"))
@@ -36,7 +37,7 @@ def planned_days(days: DataFrame, as_of: date) -> DataFrame:
             "on_leave",
             "worked_minutes",
             *named(
-                plan_hours=f"if(planned_out > planned_in, least({hours}, {_OVERLONG_HOURS}), -1)",
+                plan_hours=f"if(planned_out > planned_in, {hours}, -1)",
                 exposure=f"if(planned_out > planned_in, greatest({minutes}, 0), 1)",
             ),
         )
@@ -57,11 +58,12 @@ def forecast_worked_minutes(history: DataFrame, coming: DataFrame) -> DataFrame:
         expected = f"exposure * coalesce(rate, {unseen})"
         return days.join(yields, _KIND, "left").withColumns(derived(expected=expected))
 
-    record = f"(sum(worked_minutes) + {_PRIOR_MINUTES}) / (sum(expected) + {_PRIOR_MINUTES})"
-    ordinary = f"plan_hours BETWEEN 0 AND {_OVERLONG_HOURS - 1}"
-    records = (
-        with_expectation(history.where(ordinary)).groupBy("employee_id").agg(*named(record=record))
-    )
+    # Days count as shares of their plan, so one mistyped plan cannot decide a badge's record.
+    record = f"""(sum(worked_minutes / exposure) + {_PRIOR_DAYS})
+        / (sum(expected / exposure) + {_PRIOR_DAYS})"""
+    planned = "plan_hours >= 0 AND exposure > 0"
+    badges = with_expectation(history.where(planned)).groupBy("employee_id")
+    records = badges.agg(*named(record=record))
     return (
         with_expectation(coming)
         .join(records, "employee_id", "left")
@@ -69,7 +71,7 @@ def forecast_worked_minutes(history: DataFrame, coming: DataFrame) -> DataFrame:
         .agg(
             *named(
                 actual_minutes="sum(worked_minutes)",
-                forecast_minutes=f"sum(expected * if({ordinary}, coalesce(record, 1), 1))",
+                forecast_minutes=f"sum(expected * if({planned}, coalesce(record, 1), 1))",
             )
         )
     )

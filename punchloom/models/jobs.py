@@ -2,10 +2,10 @@
 
 The predicting jobs learn from the days before the month of ``as_of`` and predict that month's
 closed days, beside what really happened. A model is kept under ``store``, or in a new folder of
-the shared space, and it is the stored copy that predicts.
+the shared space, and it is the stored copy that predicts. The absence model is saved as
+``<store>/<as_of>/<n>``, where ``n`` counts that date's runs from 1.
 """
 
-import uuid
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -23,6 +23,7 @@ from punchloom.models import (
     shift_codes,
 )
 from punchloom.plans.jobs import attendance_days
+from punchloom.sources.folders import Folder
 from punchloom.sources.stored import StoredTable
 from punchloom.sources.tables import Tables
 from punchloom.sources.workspace import materialize, new_folder
@@ -46,7 +47,8 @@ def absence_risk_model(
     """The chance that an employee misses each rostered working day."""
     examples = absence_risk.risk_examples(attendance_days(spark, data_dir, as_of))
     history, month = _split(examples, as_of)
-    path = f"{store or new_folder(spark, 'absence-risk')}/{as_of}-{uuid.uuid4().hex[:8]}"
+    runs = f"{store or new_folder(spark, 'absence-risk')}/{as_of}"
+    path = f"{runs}/{len(Folder(spark, runs).names()) + 1}"
     absence_risk.fit_risk(history).save(path)
     return absence_risk.score_risk(LogisticRegressionModel.load(path), month)
 

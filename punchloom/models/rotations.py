@@ -1,7 +1,8 @@
 """Learning each badge's rotation, to propose shifts for the dates missing from its roster.
 
 A rotation is a cycle of days and the plan that is usual at each position in it. The cycle is the
-distance at which the badge's roster agrees best with itself.
+length at whose multiples the badge's roster agrees best with itself. Every distance between two of
+its dates is a candidate, so a cycle can be as long as the history that shows it.
 """
 
 from pyspark.sql import DataFrame
@@ -9,16 +10,13 @@ from pyspark.sql import DataFrame
 from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import HOLIDAY, WEEKLY_OFF, normal_code
 from punchloom.functions.time import date_of, elapsed, midnight
-from punchloom.operators.matching import tally_punches
+from punchloom.operators.matching import punches_for, tally_punches
+from punchloom.operators.sessions import complete_punches
+from punchloom.operators.skew import join_summary
 from punchloom.plans.days import BY_DATE
 from punchloom.sources.workspace import materialize
 
-LONGEST_CYCLE_DAYS = 42
-
-# Every multiple of a cycle fits as well as the cycle. This cost per day favours the shortest.
-_LENGTH_PENALTY = 0.002
-
-# The dates of one such period fit in the bits of a positive long.
+# The dates of one period fit in the bits of a positive long.
 _PERIOD_DAYS = 63
 
 
@@ -42,27 +40,52 @@ def _day_plans(roster: DataFrame) -> DataFrame:
     )
 
 
-def _cycles(plans: DataFrame) -> DataFrame:
-    """Each badge's ``cycle_days``.
+def _agreement(plans: DataFrame) -> DataFrame:
+    """For each badge and ``distance``, its ``pairs`` of dates and how many are ``agreeing``.
 
-    The dates that share a plan are packed into bit masks. Shifting a mask against itself then
-    counts the agreeing dates at a distance, with no join of dates to dates.
+    The dates that share a plan are packed into bit masks, and so are all dates, under a null plan.
+    Shifting one mask against another counts the dates at a distance, with no join of dates to dates.
     """
-    masks = plans.groupBy("employee_id", "plan", *named(period=f"floor(day / {_PERIOD_DAYS})"))
-    rostered = "bit_or(dates) OVER (PARTITION BY employee_id, period)"
+    masks = (
+        plans.selectExpr("employee_id", "day", "explode(array(plan, NULL)) AS plan")
+        .groupBy("employee_id", "plan", *named(period=f"floor(day / {_PERIOD_DAYS})"))
+        .agg(*named(dates=f"bit_or(shiftleft(1L, pmod(day, {_PERIOD_DAYS})))"))
+        .groupBy("employee_id", "plan")
+        .agg(*named(masks="collect_list(struct(period, dates))"))
+    )
+    moved = "if(step < 0, shiftleft(later.dates, -step), shiftright(later.dates, step))"
+    return (
+        masks.withColumns(derived(earlier="explode(masks)"))
+        .withColumns(derived(later="explode(masks)"))
+        .where("earlier.period <= later.period")
+        .withColumns(derived(step=f"explode(sequence({1 - _PERIOD_DAYS}, {_PERIOD_DAYS - 1}))"))
+        .withColumns(
+            derived(
+                distance=f"(later.period - earlier.period) * {_PERIOD_DAYS} + step",
+                found=f"bit_count(earlier.dates & {moved})",
+            )
+        )
+        .where("distance > 0 AND found > 0")
+        .groupBy("employee_id", "distance")
+        .agg(*named(pairs="sum(nvl2(plan, 0, found))", agreeing="sum(nvl2(plan, found, 0))"))
+    )
 
-    def pairs(later: str) -> str:
-        return f"sum(bit_count(dates & shiftright({later}, cycle_days)))"
 
-    fit = f"{pairs('dates')} / ({pairs('rostered')} + 2) - {_LENGTH_PENALTY} * cycle_days"
+def _cycles(plans: DataFrame) -> DataFrame:
+    """The ``cycle_days`` of each badge that has two dates or more.
+
+    Every multiple of a cycle agrees as well as the cycle, but on fewer pairs of dates. Taking off
+    the uncertainty of each rate therefore favours the shortest.
+    """
+    factors = "filter(sequence(1, floor(sqrt(distance))), n -> distance % n = 0)"
+    divisors = f"array_distinct(flatten(transform({factors}, n -> array(n, distance div n))))"
     return (
-        masks.agg(*named(dates=f"bit_or(shiftleft(1L, pmod(day, {_PERIOD_DAYS})))"))
-        .withColumns(derived(rostered=rostered))
-        .withColumns(derived(cycle_days=f"explode(sequence(1, {LONGEST_CYCLE_DAYS}))"))
+        _agreement(plans)
+        .withColumns(derived(cycle_days=f"explode({divisors})"))
         .groupBy("employee_id", "cycle_days")
-        .agg(*named(fit=fit))
+        .agg(*named(fit="sum(agreeing) / sum(pairs) - 1.5 / sqrt(sum(pairs))"))
         .groupBy("employee_id")
-        .agg(*named(cycle_days="min(struct(-fit, cycle_days)).cycle_days"))
+        .agg(*named(cycle_days="int(min(struct(-fit, cycle_days)).cycle_days)"))
     )
 
 
@@ -71,7 +94,8 @@ def learn_rotations(roster: DataFrame) -> DataFrame:
     plans = materialize(_day_plans(roster))
     position = ["employee_id", "cycle_days", "position"]
     return (
-        plans.join(_cycles(plans), "employee_id")
+        plans.join(_cycles(plans), "employee_id", "left")
+        .fillna({"cycle_days": 1})
         .withColumns(derived(position="pmod(day, cycle_days)"))
         .groupBy(*position, "plan")
         .count()
@@ -85,7 +109,11 @@ def learn_rotations(roster: DataFrame) -> DataFrame:
 
 
 def unrostered_dates(roster: DataFrame, punches: DataFrame) -> DataFrame:
-    """The dates missing inside a badge's roster, and the punched dates shortly outside it."""
+    """The dates missing inside a badge's roster, and all other unrostered dates that it punched.
+
+    ``reason`` is set where no shift should be proposed: ``no_roster`` for a badge without one, and
+    ``wrong_clock`` if all the date's punches arrived before they were made, or over a year after.
+    """
     rostered = roster.select("employee_id", "shift_date").dropna().distinct()
     inside = (
         rostered.withColumns(derived(next_date=f"lead(shift_date) OVER ({BY_DATE})"))
@@ -95,25 +123,33 @@ def unrostered_dates(roster: DataFrame, punches: DataFrame) -> DataFrame:
     spans = rostered.groupBy("employee_id").agg(
         *named(first="min(shift_date)", last="max(shift_date)")
     )
-    beyond = "greatest(datediff(first, shift_date), datediff(shift_date, last))"
+    implausible = "punched_at > received_at OR punched_at < received_at - INTERVAL 1 YEAR"
+    reason = "CASE WHEN first IS NULL THEN 'no_roster' WHEN wrong_clock THEN 'wrong_clock' END"
     outside = (
-        punches.selectExpr("employee_id", f"{date_of('punched_at')} AS shift_date")
-        .distinct()
-        .join(spans, "employee_id")
-        .where(f"{beyond} BETWEEN 1 AND {LONGEST_CYCLE_DAYS}")
+        complete_punches(punches)
+        .groupBy("employee_id", *named(shift_date=date_of("punched_at")))
+        .agg(*named(wrong_clock=f"bool_and(({implausible}) IS TRUE)"))
+        .join(spans, "employee_id", "left")
+        .where("(shift_date BETWEEN first AND last) IS NOT TRUE")
+        .select("employee_id", "shift_date", *named(reason=reason))
     )
-    return inside.union(outside.select("employee_id", "shift_date"))
+    return outside.unionByName(inside, allowMissingColumns=True)
 
 
 def suggest_shifts(rotations: DataFrame, dates: DataFrame, punches: DataFrame) -> DataFrame:
-    """Roster rows for ``dates``. ``punch_count`` is how many punches each would bring in."""
-    cycles = rotations.select("employee_id", "cycle_days").distinct()
+    """Roster rows for all ``dates``. ``punch_count`` is how many punches each would bring in.
+
+    A date without a proposal has a null shift and a ``reason``, which is ``no_pattern`` if the
+    roster has never shown that day of the rotation.
+    """
+    cycles = rotations.groupBy("employee_id").agg(*named(cycle_days="min(cycle_days)"))
     shifts = "from_json(plan, 'ARRAY<STRUCT<code: STRING, starts: BIGINT, ends: BIGINT>>')"
+    position = "if(reason IS NULL, pmod(unix_date(shift_date), cycle_days), NULL)"
     proposals = materialize(
-        dates.join(cycles, "employee_id")
-        .withColumns(derived(position="pmod(unix_date(shift_date), cycle_days)"))
-        .join(rotations, ["employee_id", "cycle_days", "position"])
-        .selectExpr("*", f"inline({shifts})")
+        join_summary(dates, cycles, ["employee_id"], "left")
+        .withColumns(derived(position=position))
+        .join(rotations, ["employee_id", "cycle_days", "position"], "left")
+        .selectExpr("*", f"inline_outer({shifts})")
         .select(
             "employee_id",
             "shift_date",
@@ -124,6 +160,8 @@ def suggest_shifts(rotations: DataFrame, dates: DataFrame, punches: DataFrame) -
             ),
             "cycle_days",
             "confidence",
+            *named(reason="coalesce(reason, if(plan IS NULL, 'no_pattern', NULL))"),
         )
     )
-    return tally_punches(proposals, punches).drop("first_punch", "last_punch")
+    tallies = tally_punches(proposals, punches_for(punches, proposals))
+    return tallies.drop("first_punch", "last_punch")

@@ -17,9 +17,10 @@ from punchloom.operators.lookups import of_badges_in
 from punchloom.operators.matching import tally_punches
 from punchloom.sources.tables import Tables
 
-# Cell widths in minutes. The widest cell holds every shift, so there is always a vote.
-_WIDTHS = (15, 30, 60, 180, 10_000)
-_LONGEST_MINUTES = 36 * 60
+# The minutes of arrival time and of length that a cell spans at each level; None spans them all.
+# The last level's cell holds every shift, so there is always a vote.
+_LEVELS = ((15, 15), (30, 30), (60, 60), (180, 180), (60, None), (None, None))
+_MINUTES_PER_DAY = 24 * 60
 _MINIMUM_VOTES = 4
 
 
@@ -37,33 +38,36 @@ def worked_shifts(tables: Tables, as_of: date | None = None) -> DataFrame:
     )
 
 
-def _cell(width: int) -> str:
+def _cell(level: int) -> str:
     """A shift's cell as one number. Cells are centred on the times at which shifts start."""
     arrival = elapsed(midnight("first_punch"), "first_punch", "MINUTE")
-    length = f"least({elapsed('first_punch', 'last_punch', 'MINUTE')}, {_LONGEST_MINUTES})"
-    row, column = (f"(({value} + {width // 2}) div {width})" for value in (arrival, length))
-    return f"{row} * {_LONGEST_MINUTES} + {column}"
+    length = elapsed("first_punch", "last_punch", "MINUTE")
+    row, column = (
+        f"(({value} + {width // 2}) div {width})" if width else "0L"
+        for value, width in zip((arrival, length), _LEVELS[level])
+    )
+    return f"{row} + {_MINUTES_PER_DAY} * {column}"
 
 
 def fit_shift_codes(shifts: DataFrame) -> DataFrame:
-    """The winning ``code`` of every well-filled ``cell`` of each ``width``."""
-    cells = ", ".join(f"{width}, {_cell(width)}" for width in _WIDTHS)
+    """The winning ``code`` of every well-filled ``cell`` of each ``level``."""
+    cells = ", ".join(f"{level}, {_cell(level)}" for level in range(len(_LEVELS)))
     return (
-        shifts.selectExpr("rostered_code", f"stack({len(_WIDTHS)}, {cells}) AS (width, cell)")
-        .groupBy("width", "cell", "rostered_code")
+        shifts.selectExpr("rostered_code", f"stack({len(_LEVELS)}, {cells}) AS (level, cell)")
+        .groupBy("level", "cell", "rostered_code")
         .count()
-        .groupBy("width", "cell")
+        .groupBy("level", "cell")
         .agg(*named(code="min(struct(-count, rostered_code)).rostered_code", votes="max(count)"))
-        .where(f"votes >= {_MINIMUM_VOTES} OR width = {_WIDTHS[-1]}")
+        .where(f"votes >= {_MINIMUM_VOTES} OR level = {len(_LEVELS) - 1}")
     )
 
 
 def recognise_shifts(votes: DataFrame, shifts: DataFrame) -> DataFrame:
     """Add ``predicted_code``. Where it differs from the roster, shifts were probably swapped."""
-    judged = shifts
-    for width in _WIDTHS:
-        level = votes.where(f"width = {width}").selectExpr("cell", f"code AS code_{width}")
-        placed = judged.selectExpr("*", f"{_cell(width)} AS cell")
-        judged = placed.join(level, "cell", "left").drop("cell")
-    finest = f"coalesce({', '.join(f'code_{width}' for width in _WIDTHS)})"
+    judged, levels = shifts, range(len(_LEVELS))
+    for level in levels:
+        winners = votes.where(f"level = {level}").selectExpr("cell", f"code AS code_{level}")
+        placed = judged.selectExpr("*", f"{_cell(level)} AS cell")
+        judged = placed.join(winners, "cell", "left").drop("cell")
+    finest = f"coalesce({', '.join(f'code_{level}' for level in levels)})"
     return judged.select(*shifts.columns, *named(predicted_code=finest))

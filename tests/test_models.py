@@ -1,14 +1,15 @@
 """Each model beats a simple rule on days that it has not seen."""
 
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from punchloom.functions.columns import derived
 from punchloom.models import absence_risk, anomalies, habits, jobs, shift_codes
 from punchloom.sources.tables import Tables
-from tests.support import assert_same_rows, day, tuples, write_tables
+from tests.support import assert_same_rows, at, day, tuples, write_tables
 from tests.worked_example import TODAY
 
 JUNE = day("06-01")
@@ -123,6 +124,7 @@ def test_a_planted_anomaly_stands_out_and_names_its_signal(spark):
 def test_hidden_roster_days_are_suggested_from_the_rotation(spark, tmp_path):
     plans = {"E": [("EARLY", 6, 14)], "N": [("NIGHT", 22, 30)], "S": [("A", 7, 11), ("B", 17, 21)]}
     rotations = {"weekly": "SSSSS..", "four on": "EEEE....NNNN....", "third day": "N.."}
+    rotations["offshore"] = "E" * 28 + "." * 28
 
     def shifts(badge: str, number: int) -> list[tuple]:
         on = day("01-01") + timedelta(days=number)
@@ -138,14 +140,26 @@ def test_hidden_roster_days_are_suggested_from_the_rotation(spark, tmp_path):
     hidden = [row for badge in rotations for n in hidden_days for row in shifts(badge, n)]
     shown = [row for b in rotations for n in set(range(120)) - hidden_days for row in shifts(b, n)]
     noise = [("weekly", day("01-20"), "HOLIDAY"), ("weekly", None, "A"), (None, day("01-20"), "A")]
-    (beyond,) = shifts("third day", 123)
-    punches = [("third day", beyond[3]), ("third day", datetime(2000, 1, 1))]
+    beyond = [row for number in range(123, 393, 3) for row in shifts("third day", number)]
+    punches = [("third day", row[3]) for row in beyond]
+    punches += [("weekly", datetime(2000, 1, 1), 1, at("03-01 09:00")), ("new", at("03-01 09:00"))]
     data_dir = write_tables(tmp_path, {"roster": shown + shown[:5] + noise, "punches": punches})
 
-    suggested = tuples(jobs.roster_gap_suggestions(spark, data_dir))
-    assert_same_rows([row[:5] for row in suggested], [*hidden, beyond])
+    answers = tuples(jobs.roster_gap_suggestions(spark, data_dir))
+    suggested = [row for row in answers if row[-2] is None]
+    assert_same_rows([row[:5] for row in suggested], [*hidden, *beyond])
     assert {row[0]: row[5] for row in suggested} == {b: len(r) for b, r in rotations.items()}
-    assert [row[:5] for row in suggested if row[-1] > 0] == [beyond]
+    assert_same_rows([row[:5] for row in suggested if row[-1] > 0], beyond)
+    assert sorted((*row[:3], row[-2]) for row in answers if row[-2]) == [
+        ("new", day("03-01"), None, "no_roster"),
+        ("weekly", date(2000, 1, 1), None, "wrong_clock"),
+    ]
+
+
+def test_a_signal_is_reported_uncut(spark, sample_dir, sample_days):
+    endless = sample_days.withColumns(derived(regular_ot_minutes="5000L"))
+    signals = anomalies.punching_signals(endless, Tables.from_parquet(spark, sample_dir).punches)
+    assert signals.where("overtime_minutes_per_day < 5000").isEmpty()
 
 
 @pytest.mark.parametrize(
