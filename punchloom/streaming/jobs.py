@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from punchloom.dates import DEFAULT_AS_OF
+from punchloom.sources.schemas import PUNCH_DATE
 from punchloom.sources.tables import Tables
 from punchloom.sources.workspace import new_folder
 from punchloom.streaming.activity import PresenceBoard, PunchSessions, TerminalTraffic
@@ -25,7 +26,8 @@ def stream_punch_ingest(
 ) -> DataFrame:
     """Land the punch feed once per punch, with bad rows set aside and late ones marked."""
     live = CleanPunches(spark, store or new_folder(spark, "clean-punches"))
-    return replay(live, {"punches": Tables.from_parquet(spark, data_dir).punches}, batches)
+    landed = replay(live, {"punches": Tables.from_parquet(spark, data_dir).punches}, batches)
+    return landed.drop(PUNCH_DATE)
 
 
 def stream_shift_facts(

@@ -30,7 +30,8 @@ class CleanPunches(LiveTable):
         self.punches.merge(accepted, _first_deliveries, batch_id)
 
     def read(self) -> DataFrame:
-        return self.punches.read().drop("punch_date")
+        """The punches with their ``punch_date``, by which a report skips the other dates."""
+        return self.punches.read()
 
 
 def _first_deliveries(punches: DataFrame) -> DataFrame:

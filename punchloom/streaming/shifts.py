@@ -10,10 +10,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punchloom.dates import first_of_month
 from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import IS_WORKING_SHIFT, SHIFT_KEY
 from punchloom.functions.time import local_time, week_start
 from punchloom.operators import rules
+from punchloom.operators.filters import filter_month_range
 from punchloom.operators.leave import flag_badge_leave
 from punchloom.operators.lookups import of_badges_in
 from punchloom.operators.matching import punch_window, shifts_near, tally_punches
@@ -73,8 +75,9 @@ class LiveShiftFacts(LiveTable):
 class LiveAlerts(LiveTable):
     """No-shows and missing punches among the shifts that were over when ``as_of`` began.
 
-    The stored table is a watch list of shifts with at most one punch time. A second time settles
-    a shift for good and takes it off the list, so each batch has less to match against.
+    The stored table is a watch list of all planned shifts with at most one punch time. A second
+    time settles a shift for good and takes it off the list. ``as_of`` only decides which of them
+    are shown, so the same store serves any later date.
     """
 
     def __init__(self, spark: SparkSession, store: str, tables: Tables, as_of: date):
@@ -88,8 +91,7 @@ class LiveAlerts(LiveTable):
             return
         roster = self.tables.roster.where(IS_WORKING_SHIFT)
         planned = roster.dropna(subset=["shift_date", "expected_in", "expected_out"])
-        over = punch_window(planned).where(F.col("window_end") < local_time(self.as_of))
-        shifts = of_badges_in(unpunched(over.select(*SHIFT_KEY)), self.tables.employees)
+        shifts = of_badges_in(unpunched(planned), self.tables.employees)
         shifts = flag_badge_leave(shifts, self.tables.leave_periods, self.tables.employees)
         self.watched.overwrite(_unsettled(_with_week(shifts)))
 
@@ -99,7 +101,8 @@ class LiveAlerts(LiveTable):
         self.watched.merge(arrived, lambda rows: _unsettled(_add_tallies(rows, key)), batch_id)
 
     def read(self) -> DataFrame:
-        alerts = self.watched.read().where("alert IS NOT NULL")
+        alerts = punch_window(self.watched.read().where("alert IS NOT NULL"))
+        alerts = alerts.where(F.col("window_end") < local_time(self.as_of))
         return alerts.selectExpr(*SHIFT_KEY, "alert", "first_punch AS punched_at")
 
 
@@ -121,31 +124,47 @@ def _unsettled(shifts: DataFrame) -> DataFrame:
 
 
 class MonthToDate(LiveTable):
-    """Each employee's hours, absence and leave in the month of ``as_of``, as in the paged grid."""
+    """Each employee's hours, absence and leave in the month of ``as_of``, as in the paged grid.
+
+    Punches are tallied for shifts of any month. When the store is opened in another month, that
+    month's totals are built from those tallies and take the place of the old ones.
+    """
 
     def __init__(self, spark: SparkSession, store: str, tables: Tables, as_of: date):
         super().__init__(spark, store)
+        self.roster = tables.roster
+        self.month = first_of_month(as_of)
         self.tables = select_period(tables, None, None, as_of)
         self.tallies = StoredTable(spark, f"{store}/tallies", "week")
-        self.totals = StoredTable(spark, f"{store}/totals")
+        self.totals = StoredTable(spark, f"{store}/totals", "month_start")
 
     def prepare(self) -> None:
-        if not self.totals.exists():
-            self.tallies.overwrite(_with_week(unpunched(self.tables.roster)))
-            self.totals.overwrite(self._totals(self.tallies.read()))
+        if not self.totals.exists() or self.totals.partitions() != {self.month}:
+            self.totals.overwrite(self._totals(self._month_tallies()))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_with_week(_batch_tallies(self.tables.roster, batch)))
-        if self.tallies.merge(arrived, lambda rows: _add_tallies(rows, SHIFT_KEY), batch_id):
-            badges = arrived.select("employee_id").distinct()
-            revised = self._totals(self.tallies.read().join(badges, "employee_id", "left_semi"))
+        arrived = materialize(_with_week(_batch_tallies(self.roster, batch)))
+        self.tallies.merge(arrived, lambda rows: _add_tallies(rows, SHIFT_KEY), batch_id)
+        badges = self._in_month(arrived).select("employee_id").distinct()
+        if not badges.isEmpty():
+            revised = self._totals(of_badges_in(self._month_tallies(), badges))
             others = self.totals.read().join(badges, "employee_id", "left_anti")
-            self.totals.overwrite(others.unionByName(revised).hint("rebalance"), batch_id)
+            self.totals.overwrite(others.unionByName(revised), batch_id)
 
     def read(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read({self.month}).drop("month_start")
+
+    def _in_month(self, shifts: DataFrame) -> DataFrame:
+        return filter_month_range(shifts, None, None, self.month)
+
+    def _month_tallies(self) -> DataFrame:
+        tallies = _with_week(unpunched(self.tables.roster))
+        if not self.tallies.exists():
+            return tallies
+        return _add_tallies(tallies.unionByName(self._in_month(self.tallies.read())), SHIFT_KEY)
 
     def _totals(self, tallies: DataFrame) -> DataFrame:
         days = PAGED_GRID.days_from_tallies(tallies, self.tables)
         totals = days.groupBy("employee_id").agg(*named(**TOTALS))
-        return join_employee_days(distinct_employees(self.tables.employees), totals, "inner")
+        lines = join_employee_days(distinct_employees(self.tables.employees), totals, "inner")
+        return lines.withColumn("month_start", F.lit(self.month))

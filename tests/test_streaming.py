@@ -22,6 +22,7 @@ from tests.support import (
     crash_at_commit,
     day,
     frame,
+    make_tables,
     tuples,
 )
 from tests.worked_example import TODAY
@@ -67,7 +68,7 @@ def test_shuffled_arrival_with_a_crash(spark, tmp_path_factory, odd_dir, name):
             stored = [part for part in parts if isinstance(part, StoredTable)]
             crash_at_commit(stored, number=1, takes_effect=True)
         live.catch_up(read_feed(spark, folders))
-        return live.read()
+        return live.read().drop("punch_date")
 
     deliver(half=0)
     run()
@@ -88,6 +89,24 @@ def test_an_alert_changes_and_is_withdrawn_as_punches_arrive(spark, tmp_path, ex
     assert seen == [[("no_show",)], [("missing_in",)], [], []]
 
 
+@pytest.mark.together
+@pytest.mark.parametrize("live_table", [LiveAlerts, MonthToDate])
+def test_a_store_reopened_in_the_next_month_moves_on(spark, tmp_path_factory, live_table):
+    dates = ("06-24", "06-26", "06-30", "07-01", "07-02")
+    shifts = [("7", day(d), "EARLY", at(f"{d} 00:00"), at(f"{d} 08:00")) for d in dates]
+    tables = make_tables(spark, roster=shifts, employees=[(1, "7", "Ada")])
+    store = str(tmp_path_factory.mktemp("store"))
+    # The first shift of July begins while the store still runs with its date in June.
+    batches = {"06-25": ["06-24 00:00", "06-24 08:00", "06-30 23:50"], "07-03": ["07-01 08:00"]}
+    for batch_id, (today, times) in enumerate(batches.items()):
+        live = live_table(spark, store, tables, day(today))
+        live.prepare()
+        live.update(frame(spark, "punches", [("7", at(time)) for time in times]), batch_id)
+    no_shows = [(*shifts[n], "no_show", None) for n in (1, 2, 4)]
+    expected = no_shows if live_table is LiveAlerts else [("7", "Ada", "8:10", 1, 0)]
+    assert sorted(tuples(live.read())) == expected
+
+
 def test_a_late_punch_joins_two_sessions_and_leaves_other_weeks_alone(spark, tmp_path):
     sessions = PunchSessions(spark, str(tmp_path))
     times = ["03-05 09:00", "06-01 13:00", "06-02 11:00"]
