@@ -16,6 +16,7 @@ from punchloom.analytics import (
 )
 from punchloom.dates import DEFAULT_AS_OF
 from punchloom.plans.jobs import attendance_days
+from punchloom.sources.published import PublishedTable
 from punchloom.sources.stored import StoredTable
 from punchloom.sources.tables import Tables
 from punchloom.sources.workspace import new_folder
@@ -97,9 +98,10 @@ def payroll_timesheet(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, store: str | None = None
 ) -> DataFrame:
     """Store the monthly timesheet for payroll, partitioned by month."""
-    table = StoredTable(spark, store or new_folder(spark, "timesheet"), "month_start")
-    table.overwrite(working_time.payroll_timesheet(attendance_days(spark, data_dir, as_of)))
-    return table.read()
+    table = PublishedTable(spark, store or new_folder(spark, "timesheet"), "timesheet")
+    timesheet = working_time.payroll_timesheet(attendance_days(spark, data_dir, as_of))
+    table.replace(timesheet)
+    return table.read(timesheet.schema)
 
 
 def weekly_hours(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -28,6 +28,16 @@ class Folder:
         if self._files.cancelDeleteOnExit(self._path):
             self._files.delete(self._path, True)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def move_to(self, path: str) -> None:
+        """Rename the folder to ``path``, which must be free and on the same file system."""
+        target = self._path_class(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"Cannot move {self._path.toString()} to {path}")
+
     def change_suffix(self, old: str, new: str) -> None:
         """Rename the files that end in ``old``, for formats that Spark's writers cannot name."""
         for name in self.names():

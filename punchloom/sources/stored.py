@@ -74,8 +74,12 @@ class StoredTable:
         """The number of writes so far."""
         return self._manifest().version
 
+    def last_batch(self) -> int | None:
+        """The id of the latest batch that the table has taken."""
+        return self._manifest().last_batch
+
     def has_batch(self, batch_id: int | None) -> bool:
-        last_batch = None if batch_id is None else self._manifest().last_batch
+        last_batch = None if batch_id is None else self.last_batch()
         return last_batch is not None and batch_id <= last_batch
 
     def folders(self) -> list[str]:

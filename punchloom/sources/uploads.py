@@ -14,6 +14,11 @@ _VERDICT = """
          ELSE 'ok' END"""
 
 
+def badge_field(line: str) -> str:
+    """SQL for the badge that :func:`parse_uploads` reads from a line, given with its line end."""
+    return rf"trim(substring_index(regexp_replace({line}, r'\r?\n?\z', ''), '\t', 1))"
+
+
 def parse_uploads(clock_uploads: DataFrame) -> DataFrame:
     """One row per non-empty ``line``, with its ``verdict`` and, if that is ``ok``, its punch."""
     return (

@@ -10,13 +10,14 @@ from punchloom.functions.time import week_start
 from punchloom.operators.filters import closed_days
 from punchloom.operators.matching import (
     punch_window,
+    punches_for,
     punches_in_windows,
-    punches_near,
     shifts_near,
     tally_punches,
 )
 from punchloom.operators.rules import OVERTIME_MINUTES
 from punchloom.operators.skew import join_summary
+from punchloom.plans.daily import within_dates
 from punchloom.plans.days import DAY_KEY, attendance_days, days_from_tallies
 from punchloom.sources.stored import StoredTable
 from punchloom.sources.tables import Tables
@@ -33,16 +34,23 @@ _OLD_AND_NEW = {
 
 
 class StoredDays:
-    """The attendance days before ``closed_before``, kept under ``store`` by week."""
+    """The attendance days before a cut-off that moves forward, kept under ``store`` by week."""
 
-    def __init__(self, spark: SparkSession, store: str, closed_before: date):
+    def __init__(self, spark: SparkSession, store: str):
         self.table = StoredTable(spark, store, "week")
-        self.closed_before = closed_before
 
-    def close(self, tables: Tables) -> None:
-        """Store the days as ``tables`` show them now, unless they are stored already."""
-        if not self.table.exists():
-            self.table.overwrite(self._days(tables))
+    def cut_off(self) -> date | None:
+        """The first date that is still open, or ``None`` if nothing has been closed."""
+        day_number = self.table.last_batch()
+        return None if day_number is None else date.fromordinal(day_number)
+
+    def close(self, tables: Tables, before: date) -> None:
+        """Add the open days before ``before``, as ``tables`` show them now.
+
+        The cut-off is the write's batch id, so days and cut-off are stored together or not at all.
+        """
+        days = self._days(within_dates(tables, self.cut_off(), None), before)
+        self.table.append(days, batch_id=before.toordinal())
 
     def refresh(self, tables: Tables, late_punches: DataFrame) -> DataFrame:
         """Bring the days that ``late_punches`` reach up to date, and return the corrections.
@@ -50,12 +58,12 @@ class StoredDays:
         ``tables`` holds all punches, the late ones included. Days are recomputed, not adjusted, so
         a repeated refresh changes nothing.
         """
-        nearby = shifts_near(closed_days(tables.roster, self.closed_before), late_punches)
+        nearby = shifts_near(closed_days(tables.roster, self.cut_off()), late_punches)
         reached = punches_in_windows(late_punches, punch_window(nearby.distinct()))
         reached = reached.select(_KEY).distinct()
         roster = materialize(join_summary(tables.roster, reached, _KEY, "left_semi"))
-        punches = punches_near(tables.punches, roster)
-        fresh = materialize(self._days(tables.replace(roster=roster, punches=punches)))
+        tables = tables.replace(roster=roster, punches=punches_for(tables.punches, roster))
+        fresh = materialize(self._days(tables, self.cut_off()))
 
         stored = self.table.read(self.table.partitions_of(fresh))
         compared = f"struct({_PAY}, first_punch, last_punch)"
@@ -73,9 +81,9 @@ class StoredDays:
     def read(self) -> DataFrame:
         return self.table.read().drop("week")
 
-    def _days(self, tables: Tables) -> DataFrame:
-        days = attendance_days(tables, self.closed_before)
-        return days.withColumns(derived(week=week_start("shift_date")))
+    @staticmethod
+    def _days(tables: Tables, before: date | None) -> DataFrame:
+        return attendance_days(tables, before).withColumns(derived(week=week_start("shift_date")))
 
 
 def roster_change_impact(tables: Tables, as_of: date | None = None) -> DataFrame:
@@ -87,7 +95,8 @@ def roster_change_impact(tables: Tables, as_of: date | None = None) -> DataFrame
     edits = closed_days(winning_changes(tables.roster_changes), as_of)
     old = join_summary(tables.roster, edits, _KEY, "left_semi").selectExpr("*", "false AS edited")
     new = edits.where("change_kind = 'upsert'").selectExpr(*SHIFT_KEY, "true")
-    tallies = tally_punches(materialize(old.union(new)), tables.punches)
+    shifts = materialize(old.union(new))
+    tallies = tally_punches(shifts, punches_for(tables.punches, shifts))
     effect = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
     return (
         days_from_tallies(tallies, tables, by=["edited"])

@@ -6,7 +6,8 @@ left to do.
 """
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,16 @@ from punchloom.dates import DEFAULT_AS_OF, first_of_month
 from punchloom.functions.time import local_time
 from punchloom.plans.jobs import PERIOD_END, PERIOD_START
 from punchloom.plans.monthly import attendance_calendar
+from punchloom.sources.schemas import PUNCH_DATE
 from punchloom.sources.stored import StoredTable
 from punchloom.sources.tables import Tables
 from punchloom.sources.workspace import new_folder
-from punchloom.warehouse import days, publishing, punches, roster
+from punchloom.warehouse import closing, days, publishing, punches, retention, roster
 
 Result = TypeVar("Result")
 
+_LAST_MONTH = first_of_month(first_of_month(DEFAULT_AS_OF) - timedelta(days=1))
+
 
 def _merge(step: Callable[[], Result], table: StoredTable, verify: bool) -> Result:
     result, version = step(), table.version()
@@ -48,7 +52,7 @@ def merge_clock_uploads(
     stored = punches.StoredPunches(spark, store or new_folder(spark, "punches"))
     stored.start_from(tables.punches)
     _merge(lambda: stored.recover(tables.clock_uploads), stored.table, verify)
-    return stored.read().where("recovered").drop("recovered")
+    return stored.read().where("recovered").drop("recovered", PUNCH_DATE)
 
 
 def merge_roster_changes(
@@ -88,20 +92,30 @@ def refresh_late_punches(
 ) -> DataFrame:
     """Close the days before this month, take in later punches, and list the corrections."""
     tables, cut_off = Tables.from_parquet(spark, data_dir), first_of_month(as_of)
-    in_time = F.col("received_at") < local_time(cut_off)
-    stored = days.StoredDays(spark, store or new_folder(spark, "days"), cut_off)
-    stored.close(tables.replace(punches=tables.punches.where(in_time)))
-    late = tables.punches.where(~in_time)
-    return _merge(lambda: stored.refresh(tables, late), stored.table, verify)
+    stored = days.StoredDays(spark, store or new_folder(spark, "days"))
+
+    def refresh() -> DataFrame:
+        late = tables.punches.where(F.col("received_at") >= local_time(stored.cut_off()))
+        return _merge(lambda: stored.refresh(tables, late), stored.table, verify)
+
+    # Days closed by an earlier run take in their late punches before the cut-off moves past these.
+    corrections = [refresh()] if (stored.cut_off() or cut_off) < cut_off else []
+    in_time = tables.punches.where(F.col("received_at") < local_time(cut_off))
+    stored.close(tables.replace(punches=in_time), cut_off)
+    return reduce(lambda earlier, later: earlier.union(later), [*corrections, refresh()])
 
 
 def publish_daily_report(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    store: str | None = None,
+    wide_counts: bool = False,
 ) -> DataFrame:
     """Publish the daily report if it is new, replace this month, and give control totals."""
-    tables = Tables.from_parquet(spark, data_dir)
-    report = publishing.PublishedDailyReport(spark, store or new_folder(spark, "daily-report"))
-    if not report.table.exists():
+    tables, store = Tables.from_parquet(spark, data_dir), store or new_folder(spark, "daily-report")
+    report = publishing.PublishedDailyReport(spark, store, wide_counts)
+    if not report.table.is_complete():
         report.publish(tables, as_of)
     report.replace_month(tables, as_of, as_of)
     return report.summary()
@@ -134,3 +148,19 @@ def export_calendar_json(
     export = publishing.CalendarExport(spark, store or new_folder(spark, "calendar"))
     export.export(attendance_calendar(tables, start_date, end_date, limit=None))
     return export.read_days()
+
+
+def close_payroll_month(
+    spark: SparkSession, data_dir: str, month: date = _LAST_MONTH, store: str | None = None
+) -> DataFrame:
+    """Close a month from the raw feeds, and show who needs review before payment."""
+    tables = Tables.from_parquet(spark, data_dir)
+    return closing.close_month(spark, tables, month, store or new_folder(spark, "payroll"))
+
+
+def purge_expired_records(
+    spark: SparkSession, data_dir: str, cut_off: date = _LAST_MONTH, store: str | None = None
+) -> DataFrame:
+    """Write the tables without the records of people last seen before a date, and count them."""
+    tables = Tables.from_parquet(spark, data_dir)
+    return retention.purge(spark, tables, cut_off, store or new_folder(spark, "purged"))

@@ -1,4 +1,4 @@
-"""Publishing the reports for other systems."""
+"""Publishing the reports for other systems, as plain files in fixed folders."""
 
 from datetime import date
 from itertools import batched
@@ -19,33 +19,47 @@ from punchloom.operators.summaries import (
 from punchloom.plans.daily import DailyPlan, within_dates
 from punchloom.plans.monthly import GRID
 from punchloom.sources.formats import CSV, JSON_LINES
-from punchloom.sources.stored import StoredTable
+from punchloom.sources.published import PublishedTable
 from punchloom.sources.tables import Tables
 
+# The declared columns with which each kind of file is read back.
+_TOTALS = "total_hours string, total_absent int, total_leave int"
+_CONTROL_COLUMNS = (
+    "month_start date, status string, employee_id string, punch_count bigint, total_ot string"
+)
+_GRID_COLUMNS = f"""employee_id string, name string,
+    {", ".join(f"`{day}` string" for day in DAY_COLUMNS)}, {_TOTALS}, month_start date"""
+_CALENDAR_COLUMNS = f"""employee_id string, name string, daily_attendance map<string, string>,
+    {_TOTALS}, total_count int"""
+
 
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumns(derived(month_start=month_start("shift_date")))
 
 
 class PublishedDailyReport:
-    """The daily report under ``store``, partitioned by month."""
+    """The daily report in ``<store>/daily_report``, partitioned by month."""
 
-    def __init__(self, spark: SparkSession, store: str):
-        self.table = StoredTable(spark, store, "month_start")
+    def __init__(self, spark: SparkSession, store: str, wide_counts: bool = False):
+        self.table = PublishedTable(spark, store, "daily_report")
+        self.wide_counts = wide_counts
 
     def publish(self, tables: Tables, as_of: date | None = None) -> None:
         """Store the whole report. Rows without a date go under a null month."""
-        self.table.overwrite(_with_month(DailyPlan(as_of).rows(tables)))
+        self.table.replace(self._rows(tables, as_of))
 
     def replace_month(self, tables: Tables, month: date, as_of: date | None = None) -> None:
-        """Compute one month again and swap it in. Readers see the old month or the new one."""
+        """Compute one month again and swap it in, leaving the files of the others alone."""
         first = first_of_month(month)
-        rows = DailyPlan(as_of).rows(within_dates(tables, first, last_of_month(month)))
-        self.table.replace_partitions(_with_month(rows), {first})
+        rows = self._rows(within_dates(tables, first, last_of_month(month)), as_of)
+        self.table.replace_months(rows, [first])
+
+    def _rows(self, tables: Tables, as_of: date | None) -> DataFrame:
+        return _with_month(DailyPlan(as_of, wide_counts=self.wide_counts).rows(tables))
 
     def summary(self) -> DataFrame:
         """Control totals of the stored report, by month and status."""
-        groups = self.table.read().groupBy("month_start", "status")
+        groups = self.table.read(_CONTROL_COLUMNS).groupBy("month_start", "status")
         return groups.agg(
             *named(
                 row_count="count(*)",
@@ -57,10 +71,10 @@ class PublishedDailyReport:
 
 
 class GridArchive:
-    """The monthly sheets under ``store``, as one folder of CSV files per month."""
+    """The monthly sheets in ``<store>/grids``, as one folder of CSV files per month."""
 
     def __init__(self, spark: SparkSession, store: str):
-        self.table = StoredTable(spark, store, "month_start", CSV)
+        self.table = PublishedTable(spark, store, "grids", CSV)
 
     def backfill(
         self,
@@ -72,24 +86,24 @@ class GridArchive:
     ) -> list[date]:
         """Write the months of the range that are not complete yet, and return them.
 
-        A month is complete once the table lists it, which happens only after all its files are
-        written. Several months share a pass over the data, so a crash loses at most that pass.
+        A month is complete once its folder has a marker, which comes only after all its files are
+        there. Several months share a pass over the data, so a crash loses at most that pass.
         ``stop_after`` ends the run after that many months; the next run goes on from there.
         """
         months = months_between(first_month, last_month)
         if not months:
             raise ValueError("last_month lies before first_month")
-        complete = self.table.partitions()
-        pending = [month for month in months if month not in complete][:stop_after]
+        pending = [month for month in months if not self.table.is_complete(month)][:stop_after]
         for some in batched(pending, months_per_pass):
-            self.table.replace_partitions(_grids(tables, list(some)), some)
+            self.table.replace_months(_grids(tables, list(some)), some)
         return pending
 
     def summary(self) -> DataFrame:
         """Each archived line, with the number of its filled day columns and its totals."""
         cells = ", ".join(f"`{day}`" for day in DAY_COLUMNS)
         filled = named(filled_days=f"size(array_compact(array({cells})))")
-        return self.table.read().select("month_start", "employee_id", "name", *filled, *TOTALS)
+        lines = self.table.read(_GRID_COLUMNS)
+        return lines.select("month_start", "employee_id", "name", *filled, *TOTALS)
 
 
 def _grids(tables: Tables, months: list[date]) -> DataFrame:
@@ -101,16 +115,17 @@ def _grids(tables: Tables, months: list[date]) -> DataFrame:
 
 
 class CalendarExport:
-    """The attendance calendar under ``store``, as one JSON document per line."""
+    """The attendance calendar in ``<store>/calendar``, as one JSON document per line."""
 
     def __init__(self, spark: SparkSession, store: str):
-        self.table = StoredTable(spark, store, file_format=JSON_LINES)
+        self.table = PublishedTable(spark, store, "calendar", JSON_LINES)
 
     def export(self, calendar: DataFrame) -> None:
         """Replace the export. ``daily_attendance`` becomes a nested object."""
-        self.table.overwrite(calendar)
+        self.table.replace(calendar)
 
     def read_days(self) -> DataFrame:
         """The exported documents as one row per employee and date."""
-        entries = self.table.read().selectExpr("employee_id", "name", "explode(daily_attendance)")
+        documents = self.table.read(_CALENDAR_COLUMNS)
+        entries = documents.selectExpr("employee_id", "name", "explode(daily_attendance)")
         return entries.selectExpr("employee_id", "name", "date(key) AS shift_date", "value AS cell")

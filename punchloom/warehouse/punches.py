@@ -69,5 +69,8 @@ class StoredPunches:
             self.table.append(missing.withColumns(derived(recovered="true")))
 
     def read(self) -> DataFrame:
-        """All punches. ``recovered`` marks those that came from a log file."""
-        return self.table.read().drop("punch_date")
+        """All punches; ``recovered`` marks those from a log file.
+
+        They keep their ``punch_date``, by which a report skips the other dates.
+        """
+        return self.table.read()

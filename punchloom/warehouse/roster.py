@@ -7,6 +7,7 @@ from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import SHIFT_KEY
 from punchloom.functions.time import week_start
 from punchloom.operators.ordering import running_total
+from punchloom.operators.skew import join_summary
 from punchloom.plans.days import DAY_KEY
 from punchloom.sources.stored import StoredTable
 from punchloom.sources.workspace import materialize
@@ -35,6 +36,13 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return latest.select(*DAY_KEY, "edit.*")
 
 
+def edited_roster(roster: DataFrame, changes: DataFrame) -> DataFrame:
+    """``roster`` with each edited day as its latest edit leaves it. Nothing is stored."""
+    winners = winning_changes(changes)
+    upserts = winners.where("change_kind = 'upsert'").select(*SHIFT_KEY)
+    return join_summary(roster, winners, DAY_KEY, "left_anti").unionByName(upserts)
+
+
 def roster_version_history(changes: DataFrame) -> DataFrame:
     """Every version that edits gave a roster day, with the period in which it was the plan."""
     edits = (

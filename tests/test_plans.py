@@ -8,11 +8,13 @@ import pytest
 
 import punchloom
 from punchloom.analytics import absence, overtime, working_time
-from punchloom.operators.matching import tally_punches
+from punchloom.audits.buddy_punching import buddy_punch_pairs
+from punchloom.operators.matching import punches_for, punches_near, tally_punches
 from punchloom.operators.skew import join_summary
 from punchloom.sources.tables import Tables
-from punchloom.warehouse.punches import with_punch_date
-from tests.support import day, tuples
+from punchloom.sources.workspace import materialize
+from punchloom.warehouse.punches import StoredPunches, with_punch_date
+from tests.support import at, day, tuples
 from tests.worked_example import TODAY
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -55,10 +57,59 @@ def test_a_range_of_dates_reads_only_its_partitions_of_the_punches(spark, tmp_pa
     path = tmp_path / "punches.parquet"
     with_punch_date(example.punches).write.partitionBy("punch_date").parquet(str(path))
     # An unreadable file, made up for the test, on a date that the report does not need.
-    (path / "punch_date=2025-06-01" / "broken.parquet").write_text("not Parquet")
+    (path / "punch_date=2025-06-01" / "unreadable.parquet").write_text("not Parquet")
     tables = example.replace(punches=Tables.from_parquet(spark, str(tmp_path)).punches)
     grid = punchloom.monthly_grid(tables, day("06-07"), day("06-07"))
     assert tuples(grid.select("07")) == [("07:55",)]
+    punchloom.register_reports(spark, tables, TODAY)
+    called = spark.sql("SELECT `07` FROM monthly_grid(DATE '2025-06-07', DATE '2025-06-07')")
+    assert tuples(called) == [("07:55",)]
+
+
+def test_a_report_over_the_stored_punches_skips_other_dates(spark, tmp_path, example):
+    stored = StoredPunches(spark, str(tmp_path))
+    stored.start_from(example.punches)
+    # An unreadable file, made up for the test, on a date that the report does not need.
+    (folder,) = tmp_path.glob("*/punch_date=2025-06-01")
+    (folder / "unreadable.parquet").write_text("not Parquet")
+    tables = example.replace(punches=stored.read())
+    grid = punchloom.monthly_grid(tables, day("06-07"), day("06-07"))
+    assert tuples(grid.select("07")) == [("07:55",)]
+
+
+def test_only_the_punches_of_the_wanted_badge_days_are_shuffled(example):
+    shift = example.roster.where("employee_id = '10' AND day(shift_date) IN (1, 21)")
+    near = punches_for(example.punches, shift)
+    assert near.count() < punches_near(example.punches, shift).count() / 3
+    assert sorted(tuples(tally_punches(shift, near))) == sorted(
+        tuples(tally_punches(shift, example.punches))
+    )
+
+
+def test_countless_shifts_on_one_badge_day_are_read_once_and_never_paired(spark):
+    nine = "TIMESTAMP_NTZ '2025-06-02 09:00:00'"
+    roster = spark.range(200_000).selectExpr(
+        "string(id div 1000000) AS employee_id",
+        "DATE '2025-06-02' AS shift_date",
+        "string(id) AS shift",
+        f"{nine} AS expected_in",
+        f"{nine} + INTERVAL 8 HOURS AS expected_out",
+    )
+    punches = materialize(spark.sql(f"SELECT '0' AS employee_id, {nine} AS punched_at"))
+    totals = tally_punches(materialize(roster), punches).selectExpr("count(*)", "sum(punch_count)")
+    assert tuples(totals) == [(200_000, 200_000)]
+    assert "ReusedExchange" in _plan(totals)
+
+
+def test_a_flood_of_taps_by_one_card_is_never_paired_with_itself(spark):
+    moment = "TIMESTAMP_NTZ '2025-06-02 09:00:00' + INTERVAL 1 DAY * (id % 15)"
+    flood = spark.range(450_000).selectExpr(
+        "if(id < 15, 'friend', 'card') AS employee_id",
+        f"{moment} + INTERVAL 1 MICROSECOND * id AS punched_at",
+        "1L AS terminal_id",
+    )
+    pairs = buddy_punch_pairs(flood).select("badge_a", "badge_b", "meetings")
+    assert tuples(pairs) == [("card", "friend", 450_000 - 15)]
 
 
 def test_one_employee_costs_one_badge_and_two_columns_of_the_punches(example):
@@ -107,8 +158,9 @@ def test_a_third_of_both_tables_on_one_shift_is_split_and_never_paired(spark, co
         f"{nine} + INTERVAL 8 HOURS AS expected_out",
     )
     punches = rows.selectExpr(badge, f"{nine} + INTERVAL 1 MILLISECOND * id AS punched_at")
-    busiest = tally_punches(roster, punches).selectExpr("count(*)", "max(punch_count)")
-    assert tuples(busiest) == [(200_001, 100_000 * 100_000)]
+    tallies = tally_punches(roster, punches)
+    busiest = tallies.selectExpr("count(*)", "max(punch_count)", "max(last_punch)")
+    assert tuples(busiest) == [(200_001, 100_000 * 100_000, at("06-02 09:04:59.999"))]
     assert "SortMergeJoin(skew=true)" in _plan(busiest)
 
 

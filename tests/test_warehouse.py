@@ -1,18 +1,18 @@
 """What the stored tables promise beyond their final rows: safe reruns and untouched neighbours."""
 
 import json
-from pathlib import Path
 
 import pytest
 
-from punchloom import attendance_calendar, attendance_days
+from punchloom import Tables, attendance_calendar, attendance_days
 from punchloom.audits.jobs import validate_sources
 from punchloom.sources.stored import StoredTable
+from punchloom.warehouse import jobs
 from punchloom.warehouse.days import StoredDays
 from punchloom.warehouse.publishing import CalendarExport, GridArchive, PublishedDailyReport
 from punchloom.warehouse.punches import StoredPunches, UploadedLines
 from punchloom.warehouse.roster import StoredRoster
-from tests.support import assert_same_rows, at, crash_at_commit, day, frame, tuples
+from tests.support import assert_same_rows, at, day, frame, tuples, write_tables
 from tests.worked_example import TODAY
 
 
@@ -51,7 +51,8 @@ def test_recovering_punches_twice_adds_them_once(spark, tmp_path):
     for _ in range(2):
         stored.recover(frame(spark, "clock_uploads", files))
     recovered = ("7", at("06-02 17:00"), None, at("06-03 00:00"), True)
-    assert_same_rows(tuples(stored.read()), [(*known, False), (*known, False), recovered])
+    held = tuples(stored.read().drop("punch_date"))
+    assert_same_rows(held, [(*known, False), (*known, False), recovered])
     assert stored.table.version() == 2
 
 
@@ -67,8 +68,8 @@ def test_bad_log_lines_are_kept_with_their_text(spark, tmp_path):
 
 def test_late_punches_bring_the_stored_days_up_to_date(spark, tmp_path, example):
     late = "hour(punched_at) IN (6, 19)"
-    stored = StoredDays(spark, str(tmp_path), TODAY)
-    stored.close(example.replace(punches=example.punches.where(f"NOT {late}")))
+    stored = StoredDays(spark, str(tmp_path))
+    stored.close(example.replace(punches=example.punches.where(f"NOT {late}")), TODAY)
     corrections = stored.refresh(example, example.punches.where(late))
     assert sorted(tuples(corrections)) == [
         ("10", day("06-01"), "worked", "worked", 185, 560, 0, 45),
@@ -80,36 +81,62 @@ def test_late_punches_bring_the_stored_days_up_to_date(spark, tmp_path, example)
     assert stored.table.version() == 2
 
 
-def test_replacing_a_month_changes_no_other(spark, tmp_path, example):
+def test_a_later_run_closes_the_new_month_and_misses_no_late_punch(spark, tmp_path):
+    shifts = [("7", day(d), "DAY", at(f"{d} 09:00"), at(f"{d} 17:00")) for d in ("04-30", "05-30")]
+    arrivals = {
+        "04-30 09:00": "04-30 09:00",
+        "04-30 17:00": "05-28 00:00",
+        "05-30 09:00": "05-30 09:00",
+        "05-30 16:00": "06-02 00:00",
+    }
+    store = str(tmp_path / "store")
+    for today in (day("05-25"), day("06-25")):
+        punches = [("7", at(made), 1, at(came)) for made, came in arrivals.items()]
+        rows = {"punches": [punch for punch in punches if punch[3].date() <= today]}
+        (folder := tmp_path / str(today)).mkdir()
+        data_dir = write_tables(folder, rows | {"roster": shifts, "employees": [(1, "7")]})
+        corrections = jobs.refresh_late_punches(spark, data_dir, today, store, verify=False)
+    assert sorted(tuples(corrections)) == [
+        ("7", day("04-30"), "missing_punch", "worked", 0, 480, 0, 0),
+        ("7", day("05-30"), "missing_punch", "worked", 0, 420, 0, 0),
+    ]
+    afresh = attendance_days(Tables.from_parquet(spark, data_dir), day("06-01"))
+    assert_same_rows(tuples(StoredDays(spark, store).read()), tuples(afresh))
+
+
+def test_a_plain_reader_sees_a_replaced_month_once(spark, tmp_path, example):
     report = PublishedDailyReport(spark, str(tmp_path))
     report.publish(example, TODAY)
     shrunk = example.replace(roster=example.roster.where("employee_id = '10'"))
     report.replace_month(shrunk, day("06-15"), TODAY)
-    months = report.table.read().groupBy("month_start").count()
+    months = spark.read.parquet(str(tmp_path / "daily_report")).groupBy("month_start").count()
     assert dict(tuples(months)) == {day("06-01"): 23, day("07-01"): 1}
 
 
 def test_a_backfill_skips_complete_months_and_redoes_a_broken_one(spark, tmp_path, example):
     archive = GridArchive(spark, str(tmp_path))
-    crash_at_commit([archive.table], number=2, takes_effect=False)
-    with pytest.raises(OSError):
-        archive.backfill(example, day("06-01"), day("07-01"), months_per_pass=1)
-    assert archive.backfill(example, day("06-01"), day("07-01")) == [day("07-01")]
+    assert len(archive.backfill(example, day("05-01"), day("07-01"), stop_after=2)) == 2
+    # A half-written month, made up for the test. May has no rows, yet is complete.
+    july = tmp_path / "grids" / "month_start=2025-07-01"
+    july.mkdir()
+    (july / "part-0.csv").write_text("employee_id,na")
+    assert archive.backfill(example, day("05-01"), day("07-01")) == [day("07-01")]
     assert sorted(tuples(archive.summary())) == [
         (day("06-01"), "10", "Ada Stone", 23, "109:38", 2, 3),
         (day("06-01"), "2", "Ben Okoro", 4, "8:00", 0, 3),
         (day("07-01"), "2", "Ben Okoro", 1, "0:00", 1, 0),
     ]
-    first_file = next(Path(archive.table.folders()[0]).glob("*.csv"))
-    assert first_file.read_text().startswith("employee_id,name,01,02,")
+    (file,) = july.glob("*.csv")
+    assert file.read_text().startswith("employee_id,name,01,02,")
 
 
 def test_a_new_export_replaces_the_old_and_nests_the_calendar(spark, tmp_path, example):
     export = CalendarExport(spark, str(tmp_path))
     export.export(attendance_calendar(example, day("06-01"), day("06-30"), limit=None))
     export.export(attendance_calendar(example, day("07-01"), day("07-31"), limit=None))
-    (folder,) = export.table.folders()
-    (line,) = [line for file in Path(folder).glob("*.json") for line in file.open()]
+    with pytest.raises(Exception, match="made up"):
+        export.export(spark.sql("SELECT string(raise_error('failure made up for the test'))"))
+    (line,) = [line for file in tmp_path.glob("calendar/**/*.json") for line in file.open()]
     assert json.loads(line)["daily_attendance"] == {"2025-07-04": "A"}
     assert tuples(export.read_days()) == [("2", "Ben Okoro", day("07-04"), "A")]
 
