@@ -11,6 +11,7 @@ Job = Callable[..., DataFrame]
 # Every public function that these modules define is a job.
 JOB_MODULES = {
     "reports": "punchloom.plans.jobs",
+    "example reports": "punchloom.plans.examples",
     "analytics": "punchloom.analytics.jobs",
     "audits": "punchloom.audits.jobs",
     "warehouse": "punchloom.warehouse.jobs",

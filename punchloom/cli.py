@@ -14,6 +14,11 @@ _FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV, JSON
 _READERS = {date: date.fromisoformat, int: int, str: str}
 
 
+def limit(text: str) -> int | None:
+    """A number of rows, or ``all`` for no limit."""
+    return None if text == "all" else int(text)
+
+
 def _options(job: Job) -> list[inspect.Parameter]:
     """The parameters of a job after the session and the data folder."""
     return list(inspect.signature(job).parameters.values())[2:]
@@ -26,6 +31,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         default = date.today() if option.name == "as_of" else option.default
         if kind is bool:
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        elif option.name == "limit":
+            parser.add_argument(flag, type=limit, default=default, help="rows or all [%(default)s]")
         else:
             parser.add_argument(flag, type=_READERS[kind], default=default, help="[%(default)s]")
 

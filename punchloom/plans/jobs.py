@@ -10,7 +10,7 @@ from punchloom.plans import daily, days, facts, monthly, reconciliation
 from punchloom.plans.sql_functions import register_reports
 from punchloom.sources.tables import Tables
 
-# The pay period that the range reports cover unless they are given another.
+# The last whole pay period before the default reporting date.
 PERIOD_START = date(2025, 5, 15)
 PERIOD_END = date(2025, 6, 15)
 
@@ -40,6 +40,7 @@ def daily_report(
     keep_unpunched_days: bool = False,
     dedupe_leave: bool = False,
     overtime_rule: str = "after_shift",
+    wide_counts: bool = False,
 ) -> DataFrame:
     """Arrival, departure, worked time, status and overtime of every shift; unpaged by default."""
     return daily.daily_report(
@@ -56,38 +57,10 @@ def daily_report(
         keep_unpunched_days=keep_unpunched_days,
         dedupe_leave=dedupe_leave,
         overtime_rule=overtime_rule,
+        wide_counts=wide_counts,
     )
 
 
-def daily_report_page(
-    spark: SparkSession,
-    data_dir: str,
-    search_term: str | None = "AR",
-    filter_by: str | None = "name",
-    limit: int | None = None,
-    offset: int = 20,
-    as_of: date = DEFAULT_AS_OF,
-) -> DataFrame:
-    """One page of a search in this month's daily report, with the number of all matches."""
-    return daily.daily_report(
-        Tables.from_parquet(spark, data_dir),
-        start_date=first_of_month(as_of),
-        end_date=last_of_month(as_of),
-        limit=limit,
-        offset=offset,
-        search_term=search_term,
-        filter_by=filter_by,
-        as_of=as_of,
-    )
-
-
-def daily_report_employee(
-    spark: SparkSession, data_dir: str, employee_id: str = "1007", as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """One employee's time card: their shifts that have punches."""
-    return daily.daily_report(Tables.from_parquet(spark, data_dir), employee_id, as_of=as_of)
-
-
 def daily_status_search(
     spark: SparkSession, data_dir: str, search_term: str = "MISSING", as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -123,17 +96,6 @@ def monthly_grid(
     return monthly.monthly_grid(tables, start_date, end_date, employee_id, search_term, as_of=as_of)
 
 
-def monthly_grid_employee(
-    spark: SparkSession,
-    data_dir: str,
-    employee_id: str = "1007",
-    start_date: date = PERIOD_START,
-    end_date: date = PERIOD_END,
-) -> DataFrame:
-    """One employee's sheet for a pay period, absences included."""
-    return monthly_grid(spark, data_dir, start_date, end_date, employee_id)
-
-
 def monthly_grid_paged(
     spark: SparkSession,
     data_dir: str,
@@ -155,15 +117,15 @@ def monthly_grid_paged(
 def attendance_calendar(
     spark: SparkSession,
     data_dir: str,
-    start_date: date | None = PERIOD_START,
-    end_date: date | None = PERIOD_END,
+    start_date: date | None = None,
+    end_date: date | None = None,
     employee_id: str | None = None,
     search_term: str | None = None,
-    limit: int | None = None,
+    limit: int | None = MONTHLY_PAGE_ROWS,
     offset: int = 0,
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Everyone's attendance over a pay period as a date-keyed JSON object, with totals."""
+    """A page of employees, each with a date-keyed JSON object over any range, and totals."""
     tables = Tables.from_parquet(spark, data_dir)
     calendar = monthly.attendance_calendar(
         tables, start_date, end_date, employee_id, search_term, limit, offset, as_of=as_of
@@ -171,15 +133,6 @@ def attendance_calendar(
     return monthly.calendar_as_json(calendar)
 
 
-def attendance_calendar_search(
-    spark: SparkSession, data_dir: str, search_term: str = "1_0", as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """The first page of this month's calendar for employees found by name or badge."""
-    tables = Tables.from_parquet(spark, data_dir)
-    calendar = monthly.attendance_calendar(tables, search_term=search_term, as_of=as_of)
-    return monthly.calendar_as_json(calendar)
-
-
 def monthly_totals_reconciliation(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

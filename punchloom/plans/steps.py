@@ -178,7 +178,7 @@ def daily_status(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 
 def grid_status_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shift's status code in the monthly grids."""
-    return _show(rules.grid_status_code(_facts(spark, data_dir)), "status_code")
+    return _show(GRID.days(_tables(spark, data_dir)), "status_code")
 
 
 def calendar_status_code(spark: SparkSession, data_dir: str) -> DataFrame:

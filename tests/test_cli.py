@@ -25,6 +25,12 @@ def test_the_reporting_date_defaults_to_today():
     assert build_parser().parse_args(["monthly_grid", "--data", "tables"]).as_of == date.today()
 
 
+def test_a_page_has_its_default_size_unless_all_is_asked_for():
+    command = ["attendance_calendar", "--data", "tables"]
+    assert build_parser().parse_args(command).limit == 50
+    assert build_parser().parse_args([*command, "--limit", "all"]).limit is None
+
+
 def test_options_reach_the_job_and_an_existing_output_is_kept(spark, tmp_path, example_dir):
     command = "daily_report --as-of 2025-06-25 --employee-id 2 --keep-unpunched-days --limit 1"
     output = ["--data", example_dir, "--output", str(tmp_path / "card"), "--format", "json"]
