@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 
 def in_fold(id_col: str, fold: int, folds: int) -> Column:
-    """Whether the CRC-32 of the id, as text, leaves the remainder ``fold``. A null id is in none."""
+    """Whether the CRC-32 of the id as text leaves the remainder ``fold``; false for a null id."""
     return (F.crc32(F.col(id_col).cast("string")) % folds).eqNullSafe(fold)
 
 
@@ -17,8 +17,14 @@ def known_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
 
 
 def hash_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """The ``limit`` rows with the least hash of ``key``: the same under any partitioning."""
-    return rows.orderBy(F.xxhash64(key), key).limit(limit)
+    """The ``limit`` rows with the least hash of ``key``: the same under any partitioning.
+
+    Hashes far too high to be among them are dropped first. Otherwise each of any number of tasks
+    would send its own least ones to the single task that merges them.
+    """
+    share = min(2 * (limit + 100) / max(rows.count(), 1), 1)
+    low = rows.where(F.xxhash64(key) <= (2 * share - 1) * 2.0**63)
+    return low.orderBy(F.xxhash64(key), key).limit(limit)
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, key: str, limit: int) -> DataFrame:
