@@ -16,6 +16,7 @@ _UNSEEN = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template textarea
     title video""".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -49,7 +50,7 @@ class Element:
     """``is_furniture`` and ``is_content`` say how the element itself is marked.
 
     ``prose`` counts the characters outside links in it and below it, and ``leads`` says whether it
-    is or holds a main heading, an article or a main element.
+    is or holds a main heading or a main element.
     """
 
     tag: str
@@ -174,6 +175,8 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
         names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
         words = {word.lower() for word in _NAME_WORD.findall(names)}
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    if tag in _HEADINGS:
+        words.discard("header")
     is_furniture = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
     return Element(
         tag,

@@ -60,7 +60,7 @@ DEFAULT_WEIGHTS = BlockFeatures(
     link_share=-5.0,
     ends_sentence=0.6,
     paragraph=1.2,
-    headline=1.5,
+    headline=6.0,
     notice=-3.0,
     in_content=4.0,
     beside_content=-4.5,

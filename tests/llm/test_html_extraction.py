@@ -26,6 +26,8 @@ LAYOUTS = {
     "named": f"""<div id=cookieBanner>We use cookies.</div><div class="page with-sidebar">
         <div class=post-body>{BODY}</div><div class=sidebar><p>{CHATTER}</div></div>""",
     "unmarked": f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}© Site, all rights reserved</div>",
+    "headline above": f"""<div class=menu>{LINKS}</div><h1 class=entry-header>Title</h1>
+        <div class=content><p>{ONE}<p>So.<p>{TWO}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=/>Top</a></table>",
     "inside a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div><button>Send</button></form>",
     "more comments than text": f"""<main><article>{BODY}</article><section id=comments>
