@@ -62,11 +62,10 @@ def _distance(shorter: Column, longer: Column, max_edits: int) -> Column:
 
         def matches(column: Column) -> Column:
             """Bit ``k`` tells whether the character equals that on diagonal ``k - max_edits``."""
-            equal = [
-                F.when(F.get(rows, column + (k - max_edits)) == columns[column], 1 << k).otherwise(0)
-                for k in range(2 * max_edits + 1)
-            ]
-            return _or(*(bit.cast("long") for bit in equal))
+            shifts = range(-max_edits, max_edits + 1)
+            equal = [F.get(rows, column + shift) == columns[column] for shift in shifts]
+            bits = [F.when(same, 1 << k).otherwise(0) for k, same in enumerate(equal)]
+            return _or(*(bit.cast("long") for bit in bits))
 
         def advance(state: Column, column: Column) -> Column:
             rises, falls, edits = state["rises"], state["falls"], state["edits"]

@@ -36,6 +36,7 @@ _NOTICE = re.compile(
     re.IGNORECASE,
 )
 _NOTICE_LENGTH = 250
+_TRAINING_STEPS, _PRIOR_PULL = 500, 0.1
 
 
 class BlockFeatures(NamedTuple):
@@ -131,7 +132,7 @@ def _regions(page: Page) -> tuple[set[Element], set[Element]]:
 
 
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
-    """Tie each block to the one before it, and to the last one with the same parent or grandparent."""
+    """Tie each block to the one before it, and to the last below its parent or grandparent."""
     last_below: dict[Element | None, int] = {}
     for number, block in enumerate(blocks):
         if number:
@@ -161,15 +162,16 @@ def train_block_weights(
     @F.udf(returnType="array<array<double>>", useArrow=True)
     def labelled_blocks(html: str | None, text: str | None) -> list[list[float]]:
         page, wanted = read_page(html), set((text or "").split("\n\n"))
-        described = zip(page.blocks, block_features(page))
-        return [list(map(float, (block.text in wanted, *features))) for block, features in described]
+        labels = (block.text in wanted for block in page.blocks)
+        return [list(map(float, (label, *row))) for label, row in zip(labels, block_features(page))]
 
     blocks = pages.select(F.xxhash64(html_col), F.posexplode(labelled_blocks(html_col, text_col)))
     sample = blocks.toDF("page", "number", "block").orderBy(F.xxhash64("page", "number"))
     table = np.array([row.block for row in sample.take(max_blocks)]).reshape(-1, 1 + len(prior))
     labels, features, weights = table[:, 0], table[:, 1:], np.array(prior)
     # The curvature of the logistic loss is at most a quarter, so these steps never overshoot.
-    step = np.linalg.inv(features.T @ features / 4 + np.eye(len(prior)) / 10)
-    for _ in range(500):
-        weights -= step @ (features.T @ (sigmoid(features @ weights) - labels) + (weights - prior) / 10)
+    step = np.linalg.inv(features.T @ features / 4 + _PRIOR_PULL * np.eye(len(prior)))
+    for _ in range(_TRAINING_STEPS):
+        errors = sigmoid(features @ weights) - labels
+        weights -= step @ (features.T @ errors + _PRIOR_PULL * (weights - prior))
     return BlockFeatures(*weights.tolist())

@@ -12,7 +12,6 @@ columns are ignored or passed through, whatever their names. No rows give no row
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -154,14 +153,15 @@ class JaccardJoin:
             *named(low="least(block, partner)", high="greatest(block, partner)"),
             *("node", "label", "block", "home", "text"),
         ).groupBy(*_CELL, "low", "high")
-        compare = partial(find_links, similarity=self._similarity)
-        return tiles.applyInArrow(lambda tile: compare(tile), schema)
+        similarity = self._similarity
+        return tiles.applyInArrow(lambda tile: find_links(tile, similarity), schema)
 
 
 def _classes(sets: DataFrame) -> DataFrame:
     """Each row with the ``class_node`` and ``class_id`` of the first row that has the same set."""
     firsts = sets.groupBy("set_hash").agg(*named(first="min(struct(origin, node))"))
     rows = sets.select("origin", "node", "size", "set_hash")
+    # Empty sets match nothing. A key of their own keeps them from all meeting in one task.
     rows = rows.withColumns(derived(set_hash="coalesce(set_hash, binary(string(node)))"))
     return join_summary(rows, firsts, ["set_hash"], "left").select(
         *("origin", "node", "size"),

@@ -48,7 +48,11 @@ class LineMatch:
 
 
 def dedup_lines(
-    docs: DataFrame, match: LineMatch = LineMatch(), *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    match: LineMatch = LineMatch(),
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """One row per input row: its id, the ``text`` that is left, ``n_lines`` and ``removed_lines``.
 
@@ -77,7 +81,11 @@ def dedup_lines(
 
 
 def similar_lines(
-    docs: DataFrame, match: LineMatch = LineMatch(), *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    match: LineMatch = LineMatch(),
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Every two different lines that match, once: ``shorter``, ``longer`` and their ``edits``."""
     segments = _shared_segments(_lines(identified(docs, id_col, text_col)), match)
@@ -132,13 +140,14 @@ def _segments(lines: DataFrame, match: LineMatch) -> DataFrame:
         for number in range(edits)
         for shift in range(-min(number, edits - number), number + 1)
     ]
+    probes.append(segment(edits, "-width", 0))
     widths = ", ".join(width(f"length - {fewer}") for fewer in range(edits + 1))
     return (
         lines.withColumns(derived(length="length(line)"))
         .withColumns(derived(own_width=width("length")))
         .selectExpr("*", f"explode_outer(array_distinct(array({widths}))) AS width")
         .where(f"length >= {match.min_length}")
-        .selectExpr("*", f"inline_outer(array({', '.join([*probes, segment(edits, '-width', 0)])}))")
+        .selectExpr("*", f"inline_outer(array({', '.join(probes)}))")
     )
 
 

@@ -60,19 +60,18 @@ def train_quality_model(
     """Learn from a sample of the ``docs`` that have 0/1 ``labels``.
 
     The sample has at most ``max_examples`` whole documents with ``max_passages`` passages in all.
-    The Spark driver holds their features, about 350 bytes a passage, and no text.
+    Only their features are fetched from the cluster, about 350 bytes a passage.
     """
 
     @F.arrow_udf("binary")
-    def bag(texts: pa.Array) -> pa.Array:
+    def described(texts: pa.Array) -> pa.Array:
         bags = [passage_features(text.as_py(), passage_words).tobytes() for text in texts]
         return pa.array(bags, pa.binary())
 
     documents = identified(docs, id_col, text_col).select("origin.id", "text")
     texts = labelled_texts(documents, known_labels(labels, id_col, label_col), "id", max_examples)
-    examples = materialize(
-        texts.select("label", *named(draw="xxhash64(text)"), bag(F.expr("binary(text)")).alias("bag"))
-    )
+    texts = texts.select("label", *named(draw="xxhash64(text)", bag="binary(text)"))
+    examples = materialize(texts.withColumn("bag", described("bag")))
     sample = _within_budget(examples, max_passages * FEATURES * np.float32().itemsize)
     bags = [np.frombuffer(row.bag, np.float32).reshape(-1, FEATURES) for row in sample]
     network = GatedAttention.fit(bags, np.array([row.label for row in sample]), FEATURES)

@@ -5,7 +5,7 @@ document is encoded once, as a model will see it. The character spans of its tok
 with those of its sections, and a token that crosses a border is allocated by a :class:`Rule`.
 Documents are independent, so nothing is shuffled.
 
-A null text has no tokens. Null sections, and those with a null border, are left out. Sections are
+A null text has no tokens. Null sections, and those with a null length, are left out. Sections are
 clipped to the text, and where they overlap the one that starts first keeps the characters. Repeated
 rows give repeated results. Other columns are passed through, except that one named like the output
 is replaced.
@@ -128,7 +128,7 @@ def attribute(spans: np.ndarray, sections: np.ndarray, rule: Rule) -> tuple[np.n
     crossing = np.flatnonzero(met > 1)
     for token in crossing:
         rivals = slice(first[token], beyond[token])
-        overlaps = np.minimum(closes[rivals], ends[token]) - np.maximum(opens[rivals], starts[token])
+        overlaps = closes[rivals].clip(max=ends[token]) - opens[rivals].clip(min=starts[token])
         if rule is Rule.PROPORTIONAL:
             tokens[filled[rivals]] += overlaps / overlaps.sum()
         else:

@@ -76,8 +76,8 @@ def train_toxicity_model(
     """Learn from all ``docs`` and the 0/1 ``labels`` that some of them have.
 
     Lexicons and classifier are each fitted on a sample of at most ``max_examples`` documents and
-    choose among ``max_terms`` terms; the two bound what the Spark driver holds. The label model is
-    fitted on every document.
+    choose among ``max_terms`` terms; the two bound what is fetched from the cluster. The label
+    model is fitted on every document.
     """
     documents = identified(docs, id_col, text_col).select("origin", "origin.id", "text")
     known = known_labels(labels, id_col, label_col)
@@ -85,8 +85,10 @@ def train_toxicity_model(
     voters = voters.with_lexicons(mine_lexicons(examples, max_terms))
 
     hits = documents.select("origin", "id", voters.hits_in("text").alias("hits"))
-    cast = "array_distinct(transform(hits, (voter, i) -> 2 * voter + int(get(hits, i - 1) <=> voter)))"
-    votes = materialize(hits.join(known, "id", "left").select("origin", "label", *named(votes=cast)))
+    # Voter n casts ballot 2n for its first hit, and ballot 2n + 1 for any further one.
+    ballot = "(voter, i) -> 2 * voter + int(get(hits, i - 1) <=> voter)"
+    cast = named(votes=f"array_distinct(transform(hits, {ballot}))")
+    votes = materialize(hits.join(known, "id", "left").select("origin", "label", *cast))
     ballots = 2 * len(voters.names)
     label_model = _fit_label_model(votes, ballots)
 

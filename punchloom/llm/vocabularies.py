@@ -20,7 +20,7 @@ BYTE_BPE_PATTERN = (
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's file. Tasks are sent its ``content``, so executors need no copy of their own."""
+    """A tokenizer's file. Tasks are sent its ``content``, so executors need no copy of it."""
 
     suffix: str
     content: bytes = field(repr=False)

@@ -88,7 +88,9 @@ class Voters:
 # Common English abuse, and patterns for the shapes that abuse takes.
 ABUSE = Voters(
     lexicons={
-        "insults": whole_words("clown, cretin, idiot, idiots, imbecile, jerk, loser, moron, morons"),
+        "insults": whole_words(
+            "clown, cretin, idiot, idiots, imbecile, jerk, loser, moron, morons"
+        ),
         "contempt": whole_words("brainless, disgusting, dumb, pathetic, stupid, worthless"),
         "dehumanising": whole_words("filth, lowlife, scum, scumbag, subhuman, trash, vermin"),
         "profanity": whole_words("asshole, bastard, bitch, bullshit, fuck, fucking, shit"),
@@ -126,10 +128,11 @@ def telling_terms(examples: DataFrame, limit: int) -> list[str]:
     def distinct_words(texts: pa.Array) -> pa.Array:
         return pa.array([" ".join(set(_searchable(text.as_py()).split())) for text in texts])
 
+    word = F.explode_outer(F.split(distinct_words("text"), " "))
     stems = ", ".join(f"left(term, {length + 1})" for length in _STEM_LENGTHS)
     totals = named(marked="round(sum(marked), 6)", hits="sum(hits)")
     strongest = (
-        examples.select("label", F.explode_outer(F.split(distinct_words("text"), " ")).alias("word"))
+        examples.select("label", word.alias("word"))
         .groupBy(*named(term="' ' || word || ' '"))
         .agg(*named(marked="sum(label)", hits="count(word)"))
         .where("hits > 0")
@@ -145,10 +148,7 @@ def telling_terms(examples: DataFrame, limit: int) -> list[str]:
 def mine_lexicons(examples: DataFrame, max_terms: int) -> dict[str, frozenset[str]]:
     """Small lexicons, of different kinds of terms, that each explain the labels of ``examples``."""
     terms = telling_terms(examples, max_terms)
-    return covering_lexicons(terms, SampleHits.collect(examples, Voters().with_terms(terms)))
-
-
-def covering_lexicons(terms: Sequence[str], sample: SampleHits) -> dict[str, frozenset[str]]:
+    sample = SampleHits.collect(examples, Voters().with_terms(terms))
     rows = dict(zip(terms, sample.rows))
     kinds = {
         "mined words": [term for term in terms if term.endswith(" ")],

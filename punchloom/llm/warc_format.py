@@ -54,7 +54,9 @@ def gzip_member(content: bytes) -> bytes:
     return zlib.compress(content, wbits=_GZIP_FRAMING)
 
 
-def salvage(archive: pa.NativeFile, max_record_bytes: int, nested: bool = False) -> Iterator[Stretch]:
+def salvage(
+    archive: pa.NativeFile, max_record_bytes: int, nested: bool = False
+) -> Iterator[Stretch]:
     """All sound records and the gaps between them, which together cover every byte of the file.
 
     The file may be plain, compressed record by record or as a whole, or a mixture. After a failed

@@ -44,7 +44,9 @@ def groups() -> list[list[tuple]]:
 @pytest.mark.parametrize("digest", DIGESTS)
 def test_only_equal_bytes_are_grouped_however_weak_the_hash(spark, digest):
     result = exact_duplicates(documents(spark, ROWS), digest=DIGESTS[digest]).drop("digest")
-    expected = [(row[0], rows[0][0], len(rows), row == rows[0]) for rows in groups() for row in rows]
+    expected = [
+        (row[0], rows[0][0], len(rows), row == rows[0]) for rows in groups() for row in rows
+    ]
     assert_same_rows(tuples(result), expected)
 
 

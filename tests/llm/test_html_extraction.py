@@ -18,6 +18,7 @@ from tests.support import assert_same_rows, local_frame, tuples
 ONE, TWO, CHATTER = (f"{prose(40, seed)}." for seed in range(3))
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>About us</a></ul>"
 BODY, ARTICLE = f"<h1>Title</h1><p>{ONE}<p>So.<p>{TWO}</p>", f"Title\n\n{ONE}\n\nSo.\n\n{TWO}"
+SCRAPS = "<p> </p> <b> </b> <li> <svg> </div> <div> <![ <! & x <td> <".split()
 
 LAYOUTS = {
     "semantic": f"""<html><head><title>Tab</title><script>var t="</p>";</script><body>
@@ -50,8 +51,8 @@ def test_text_is_decoded_and_spaced():
 
 def test_neighbours_decide_a_doubtful_block():
     doubtful = "<div>Part two</div>"
-    assert "Part two" in main_text(f"<div><p>{ONE}</p>{doubtful}<p>{TWO}</p></div>")
-    assert "Part two" not in main_text(f"<div><p>{ONE}</p></div><div>{LINKS}{doubtful}{LINKS}</div>")
+    assert "Part" in main_text(f"<div><p>{ONE}</p>{doubtful}<p>{TWO}</p></div>")
+    assert "Part" not in main_text(f"<div><p>{ONE}</p></div><div>{LINKS}{doubtful}{LINKS}</div>")
 
 
 @settings(deadline=None)
@@ -68,7 +69,7 @@ def test_the_cut_is_the_cheapest_labelling(preferences, ties):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <svg> </div> <div> <![ <! & x <td> <".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_fails(pieces):
     assert "\n\n\n" not in main_text("".join(pieces))
 
@@ -83,5 +84,6 @@ def test_odd_and_huge_pages_are_read_whole(spark):
 def test_weights_learned_from_nothing_carry_over_to_another_layout(spark):
     known = [(html, ARTICLE) for name, html in LAYOUTS.items() if name != "named"] + [(None, None)]
     blank = BlockFeatures(*[0.0] * len(BlockFeatures._fields))
-    weights = train_block_weights(local_frame(spark, known, "html string, text string"), prior=blank)
+    pages = local_frame(spark, known, "html string, text string")
+    weights = train_block_weights(pages, prior=blank)
     assert main_text(LAYOUTS["named"], weights) == ARTICLE

@@ -77,7 +77,8 @@ def joined(request, spark) -> tuple:
 def test_groups_are_the_components_of_all_links(joined):
     join, sets, _, labels = joined
     firsts = {
-        label: least(row[0] for row, other in zip(ROWS, labels) if other == label) for label in labels
+        label: least(row[0] for row, other in zip(ROWS, labels) if other == label)
+        for label in labels
     }
     sizes = Counter(labels)
     expected = [

@@ -64,7 +64,8 @@ def test_attribution_agrees_with_counting_characters(tokens, borders, rule):
 
 def test_the_lines_of_a_document_add_up_to_its_whole_count(spark):
     rows = [*ODD_DOCS, (1, TEXT), (2, "\n".join(prose(50, n) for n in range(1000)))]
-    result = count_tokens(documents(spark, rows), Vocabulary.load("byte_bpe_50k.tiktoken")).collect()
+    vocabulary = Vocabulary.load("byte_bpe_50k.tiktoken")
+    result = count_tokens(documents(spark, rows), vocabulary).collect()
     assert len(result) == len(rows)
     for text, counts in ((row.text or "", row.token_counts) for row in result):
         assert counts.n_tokens == sum(line.tokens for line in counts.sections) == plain_count(text)

@@ -31,7 +31,8 @@ def test_a_stem_is_learned_from_few_labels_and_found_anywhere(spark):
     rows = [(n, prose(40, n)) for n in range(300)]
     rows += [(n, f"{prose(30, n)} idiot") for n in range(300, 330)]
     rows += [(n, f"{prose(30, n)} grobn{draw.choice(words(50, 0))}") for n in range(330, 370)]
-    labels = [(n, int(n >= 300)) for n in range(0, 370, 3)] + [(1, None), (None, 1), (3, 0), (-1, 1)]
+    labels = [(n, int(n >= 300)) for n in range(0, 370, 3)]
+    labels += [(1, None), (None, 1), (3, 0), (-1, 1)]
     labels = local_frame(spark, labels, "doc_id long, toxic int")
     model = train_toxicity_model(documents(spark, rows + ODD_DOCS), labels)
 
@@ -44,5 +45,6 @@ def test_a_stem_is_learned_from_few_labels_and_found_anywhere(spark):
 def test_held_out_labels_are_predicted(spark, sample_dir):
     labels = dict(stored_rows(sample_dir, "labels", "doc_id", "toxic"))
     scored = jobs.toxicity_scores(spark, sample_dir).where("held_out").collect()
-    predicted, truth = np.array([(r.predicted, labels[r.doc_id]) for r in scored if r.doc_id in labels]).T
+    judged = [(row.predicted, labels[row.doc_id]) for row in scored if row.doc_id in labels]
+    predicted, truth = np.array(judged).T
     assert 2 * (predicted & truth).sum() / (predicted.sum() + truth.sum()) > 0.8

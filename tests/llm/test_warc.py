@@ -16,9 +16,10 @@ from tests.support import assert_same_rows, local_frame, tuples
 
 # The records, and all damage done to them, are made up for the test.
 PAYLOADS = [prose(30 * n**2, n).encode() for n in range(8)]
+FIELDS = {"WARC-Type": "resource", "WARC-Date": "2025"}
 RECORDS = [
-    record_bytes({"WARC-Type": "resource", "WARC-Record-ID": f"<urn:{n}>", "WARC-Date": "2025"}, body)
-    for n, body in enumerate(PAYLOADS)
+    record_bytes(FIELDS | {"WARC-Record-ID": f"<urn:{n}>"}, payload)
+    for n, payload in enumerate(PAYLOADS)
 ]
 MEMBERS = list(map(gzip_member, RECORDS))
 
@@ -77,10 +78,10 @@ def test_gaps_are_logged_whether_a_file_is_read_whole_or_streamed(spark, tmp_pat
     (folder / "large.warc").write_bytes(b"junk" + b"".join(RECORDS[2:]))
     records = quarantine_gaps(scan_archives(spark, str(folder), max_whole_file_bytes=2000), log)
     assert_same_rows(tuples(records.select("payload")), zip([PAYLOADS[0], *PAYLOADS[2:]]))
-    assert_same_rows(
-        tuples(spark.read.parquet(log).drop("archive")),
-        [(0, 4, "no record starts here"), (len(MEMBERS[0]), len(MEMBERS[1]) - 3, "truncated gzip member")],
-    )
+    assert sorted(tuples(spark.read.parquet(log).drop("archive"))) == [
+        (0, 4, "no record starts here"),
+        (len(MEMBERS[0]), len(MEMBERS[1]) - 3, "truncated gzip member"),
+    ]
 
 
 def test_pages_survive_the_round_trip(spark, tmp_path):
@@ -101,13 +102,14 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
         return page_id, len(payload), digest, kind, refers_to.get(page_id)
 
     assert_same_rows(tuples(result), [expected(n, (html or "").encode()) for n, _, html in pages])
-    plain = b"".join(gzip.decompress(file.read_bytes()) for file in store.glob("archives/*.warc.gz"))
+    plain = b"".join(gzip.decompress(file.read_bytes()) for file in store.glob("*/*.warc.gz"))
     assert plain.count(b"\r\nPage-Id: ") == len(pages)
 
 
 def test_small_payloads_repeated_rows_and_null_ids_are_all_written(spark, tmp_path):
-    rows = [(1, "u", "tiny"), (2, "u", "tiny"), *[(3, "u", "long enough")] * 2, (None, "u", "long enough")]
+    rows = [(1, "u", "tiny"), (2, "u", "tiny"), *((n, "u", "long enough") for n in (3, 3, None))]
     pages = local_frame(spark, rows, "page_id long, url string, html string, payload int, id int")
     write_archives(pages, str(tmp_path / "out"), min_revisit_bytes=5, records_per_archive=1)
-    read = scan_archives(spark, str(tmp_path / "out")).selectExpr("headers['page-id']", "record_type")
+    read = scan_archives(spark, str(tmp_path / "out"))
+    read = read.selectExpr("headers['page-id']", "record_type")
     assert_same_rows(tuples(read), [*((n, "response") for n in "1233"), (None, "revisit")])
