@@ -3,10 +3,10 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from punchloom.catalog import JOB_MODULES, Job, all_jobs, jobs_in
+from punchloom.catalog import Job, all_jobs
 from punchloom.session import get_session
 from punchloom.sources.formats import CSV, JSON_LINES, PARQUET
 
@@ -37,22 +37,23 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             parser.add_argument(flag, type=_READERS[kind], default=default, help="[%(default)s]")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="punchloom", description="Time and attendance jobs.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="punchloom", description="Run a job over Parquet tables.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for group in JOB_MODULES:
-        for name, job in jobs_in(group).items():
-            command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-            command.add_argument("--data", required=True, help="folder of <table>.parquet files")
-            command.add_argument("--output", help="new folder for the result; else it is previewed")
-            command.add_argument("--format", choices=_FORMATS, default=PARQUET.name)
-            _add_job_options(command, job)
+    for name, job in (jobs or all_jobs()).items():
+        summary = job.__doc__.replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=job.__doc__)
+        command.add_argument("--data", required=True, help="folder of <table>.parquet files")
+        command.add_argument("--output", help="new folder for the result; else it is previewed")
+        command.add_argument("--format", choices=_FORMATS, default=PARQUET.name)
+        _add_job_options(command, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
-    job = all_jobs()[arguments.job]
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, by default one of the time and attendance jobs."""
+    arguments = build_parser(jobs).parse_args(argv)
+    job = (jobs or all_jobs())[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     result = job(get_session(), arguments.data, **options)
     if arguments.output is None:

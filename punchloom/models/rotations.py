@@ -44,7 +44,7 @@ def _agreement(plans: DataFrame) -> DataFrame:
     """For each badge and ``distance``, its ``pairs`` of dates and how many are ``agreeing``.
 
     The dates that share a plan are packed into bit masks, and so are all dates, under a null plan.
-    Shifting one mask against another counts the dates at a distance, with no join of dates to dates.
+    Shifting one mask against another counts the dates at a distance without pairing them.
     """
     masks = (
         plans.selectExpr("employee_id", "day", "explode(array(plan, NULL)) AS plan")

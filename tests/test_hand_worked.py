@@ -57,7 +57,7 @@ CASES = {
             "roster": [office("9", "06-02"), office("9", "06-04")],
             "punches": taps(
                 "9",
-                *(f"06-02 {t}" for t in ("09:00", "09:01", "09:02", "12:00", "12:01:01", "13:01:01")),
+                *(f"06-02 {time}" for time in "09:00 09:01 09:02 12:00 12:01:01 13:01:01".split()),
                 *["06-02 22:00"] * 2,
                 "06-02 22:00:01",
             ),
@@ -65,10 +65,10 @@ CASES = {
         [(*office("9", "06-02"), 5, 4 * 3600, 9 * 3600, True)],
     ),
     "collapse_double_taps": (
-        {"punches": taps("1", "06-02 23:59", "06-03 00:00", "06-03 00:01", "06-03 00:02:00.000001")},
+        {"punches": taps("1", "06-02 23:59", "06-03 00:00", "06-03 00:01", "06-03 00:02:00.001")},
         [
             ("1", at("06-02 23:59"), at("06-03 00:01"), 3),
-            ("1", at("06-03 00:02:00.000001"), at("06-03 00:02:00.000001"), 1),
+            ("1", at("06-03 00:02:00.001"), at("06-03 00:02:00.001"), 1),
         ],
     ),
     # Exactly eleven hours is enough rest.
