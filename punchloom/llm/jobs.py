@@ -144,3 +144,17 @@ def token_counts(
     vocabulary = Vocabulary.load(tokenizer, tokenizer_dir)
     counted = count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
     return counted.select("doc_id", "token_counts.*")
+
+
+JOBS = (
+    html_extraction,
+    warc_round_trip,
+    toxicity_scores,
+    quality_scores,
+    exact_dedup,
+    jaccard_join,
+    line_dedup,
+    decontamination,
+    token_counts,
+    source_mix,
+)

@@ -4,20 +4,6 @@ import corpus_pipeline
 from punchloom.llm import jobs
 from tests.llm.corpus import ODD_DOCS, prose, write_corpus
 
-JOBS = [
-    jobs.exact_dedup,
-    jobs.toxicity_scores,
-    jobs.decontamination,
-    jobs.source_mix,
-    jobs.html_extraction,
-    jobs.line_dedup,
-    jobs.warc_round_trip,
-    jobs.token_counts,
-    jobs.jaccard_join,
-    jobs.quality_scores,
-    corpus_pipeline.run,
-]
-
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory) -> str:
@@ -25,7 +11,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.mark.together
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
