@@ -12,7 +12,9 @@ import numpy as np
 
 from punchloom.llm.training import sigmoid
 
-_ROUNDS = 30
+_MOST_ROUNDS = 300
+# Fitting ends once a round moves less than this share of the belief in label 1.
+_SETTLED = 1e-3
 # Pseudo-counts by label and vote. They say that a voter nobody has seen fire is mostly right.
 _PRIOR = np.array([[1.0, 0.001], [0.8, 0.2]])
 
@@ -29,16 +31,14 @@ class LabelModel:
         """Fit rows of 0/1 ``votes`` that occur ``counts`` times; an unknown label is NaN."""
         known = ~np.isnan(labels)
         outcomes = np.stack([1 - votes, votes], axis=-1).astype(float)
-        # Label 1 starts as the largest minority that some number of votes singles out.
-        support, least = votes.sum(axis=1), 1
-        while least < support.max(initial=0) and 2 * counts[support >= least].sum() > counts.sum():
-            least += 1
-        belief = np.where(known, labels, support >= least)
-        for _ in range(_ROUNDS):
+        belief = np.where(known, labels, _first_guess(votes.sum(axis=1), counts))
+        for _ in range(_MOST_ROUNDS):
             mass = np.stack([1 - belief, belief]) * counts
             pair_counts = np.einsum("yn,nia,njb->yijab", mass, outcomes, outcomes, optimize=True)
             model = cls(pair_counts, _strongest_tree(_mutual_information(pair_counts)))
-            belief = np.where(known, labels, model.posterior(votes))
+            before, belief = belief, np.where(known, labels, model.posterior(votes))
+            if counts @ np.abs(belief - before) <= _SETTLED * (counts @ belief):
+                break
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -69,6 +69,18 @@ class LabelModel:
         return np.einsum("yiiaa->yia", self.pair_counts)
 
 
+def _first_guess(support: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Give label 1 to the largest minority that some number of votes singles out.
+
+    If one vote is enough for that, the voters seldom fire and start out trusted. Otherwise they are
+    noisy and the guess is hedged, since expectation-maximisation never leaves a certainty.
+    """
+    least = 1
+    while least < support.max(initial=0) and 2 * counts[support >= least].sum() > counts.sum():
+        least += 1
+    return support >= 1 if least == 1 else np.where(support >= least, 0.9, 0.02)
+
+
 def _mutual_information(pair_counts: np.ndarray) -> np.ndarray:
     """How much every two voters tell about each other once the label is known."""
     joint = pair_counts + 1e-9

@@ -25,6 +25,18 @@ def test_the_label_model_recovers_accuracies_and_an_echo_without_labels():
     assert outvoted > 0.5 > outvoting
 
 
+@pytest.mark.parametrize("labelled_share", [0, 0.3])
+def test_the_label_model_trusts_voters_that_seldom_fire_and_never_err(labelled_share):
+    draw = np.random.default_rng(1)
+    truth = draw.random(3_000) < 0.1
+    votes = (draw.random((len(truth), 5)) < [0.6, 0.5, 0.4, 0.9, 0]) & truth[:, None]
+    labels = np.where(draw.random(len(truth)) < labelled_share, truth, np.nan)
+
+    model = LabelModel.fit(votes.astype(int), np.ones(len(truth)), labels)
+
+    assert ((model.posterior(votes.astype(int)) > 0.5) == votes.any(axis=1)).all()
+
+
 def test_a_stem_is_learned_from_few_labels_and_found_anywhere(spark):
     # The abuse is made up for the test: a built-in insult, and words of an invented stem.
     draw = random.Random(4)
