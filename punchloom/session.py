@@ -4,6 +4,10 @@ from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Spark describes the plan for its web page after every stage, even when that page is off.
+    "spark.sql.ui.explainMode": "simple",
+    # Recording the Python line of every column operation takes several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle.
