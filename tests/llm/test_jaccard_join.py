@@ -18,7 +18,7 @@ def variants() -> list[str]:
     draw, texts = random.Random(2), []
     for length in (6, 12, 25, 60, 150):
         family = [words(length, length)]
-        for _ in range(39):
+        for _ in range(49):
             copy = list(draw.choice(family))[draw.randrange(length // 12 + 2) :]
             for _ in range(draw.randrange(length // 50 + 2)):
                 copy.insert(draw.randrange(len(copy) + 1), f"new{draw.random()}")
@@ -30,7 +30,7 @@ def variants() -> list[str]:
 LONG, FOOTER = prose(30_000, "long"), prose(60, "footer")
 ROWS = [
     *enumerate(variants()),
-    *((200 + n, f"{prose(8 + n, n)} {FOOTER}") for n in range(20)),
+    *((260 + n, f"{prose(8 + n, n)} {FOOTER}") for n in range(20)),
     # 17 of 20 four-word shingles, and 16 of 20 five-word shingles: exactly on the thresholds.
     *((300 + n, " ".join(words(24, "edge")[:n])) for n in (20, 23, 24)),
     (400, LONG),
