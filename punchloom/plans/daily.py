@@ -147,8 +147,7 @@ def daily_report(
 
     rows = plan.rows(within_dates(tables, start_date, end_date))
     rows = filters.search_by_status(filters.filter_punched_employee(rows, time_card), status_term)
-    # Only a page needs its ties broken.
-    order = paging.SHIFT_ORDER if size is None and not offset else paging.shift_order(DAILY_COLUMNS)
+    order = paging.shift_order(DAILY_COLUMNS)
     if time_card is not None and size is not None:
         rows = rows.withColumns(derived(total_records="count(*) OVER (PARTITION BY employee_id)"))
         return paging.take_page(rows, order, size, offset)
