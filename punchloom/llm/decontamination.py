@@ -137,14 +137,15 @@ def _occurrences(documents: DataFrame, windows: DataFrame, overlap: Overlap) ->
         context=f"slice(words, greatest(position - {reach}, 0) + 1, {2 * reach + 1})",
     )
     probes = Sieve(prefixes, "token").passing(tokens)
-    intact = """size(filter(sequence(1, size(window) - width + 1), at ->
-        slice(window, at, width) = slice(context, greatest(start - context_start, 0) + at, width)))"""
+    fits = "size(window) <= n_words AND start >= 0 AND start + size(window) <= n_words"
+    intact = """size(filter(sequence(1, size(window) - width + 1),
+        at -> slice(window, at, width) = slice(context, start - context_start + at, width)))"""
     return (
         probes.select("origin", "token", "position", *surroundings)
         .join(prefixes, "token")
         .withColumns(derived(start="position - offset"))
-        .where("size(window) <= n_words AND start BETWEEN 0 AND n_words - size(window)")
-        .where(f"{intact} >= needed")
+        # From plain conditions Spark would infer a null test that splits every text once more.
+        .where(f"CASE WHEN {fits} THEN {intact} ELSE 0 END - needed >= 0")
         .select("origin", "start", "window")
     )
 
