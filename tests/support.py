@@ -80,10 +80,10 @@ def crash_at_commit(tables: Iterable[StoredTable], number: int, takes_effect: bo
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
+    """Run ``sql`` in DuckDB, with each Parquet file of the folder as a view."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = parquet_path(data_dir, table)
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return database.sql(sql).to_arrow_table()
 
 
