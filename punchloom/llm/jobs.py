@@ -26,7 +26,12 @@ from punchloom.sources.tables import parquet_path
 from punchloom.sources.workspace import materialize, new_folder
 
 # Sources weigh 5, 2, 1 in turn and share one and a half times the corpus; none is read over twice.
-TRAINING_MIX = {"weighting": cyclic_weights((5, 2, 1)), "total_ratio": 1.5, "max_repeats": 2}
+TRAINING_MIX = {
+    "weighting": cyclic_weights((5, 2, 1)),
+    "total_ratio": 1.5,
+    "max_repeats": 2,
+    "draws": 32,
+}
 # The score from which a classifier predicts label 1.
 THRESHOLD = 0.3
 # The fold, and the number of folds, whose labels a classifier never sees.

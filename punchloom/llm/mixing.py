@@ -7,8 +7,9 @@ expectation. Documents are never grouped by source, and the sources stay in a ta
 be one huge source or millions of small ones. Everything is built from Spark's own functions.
 
 A null text or size counts as no tokens. Null is a source of its own. A source without tokens or
-without a positive weight has rate 0. Rows with equal ids, null too, share their draw. Input
-columns are passed through, except that those named like an added one are replaced.
+without a positive weight has rate 0. Rows with equal ids share their draw, and so do rows without
+an id that are of one size. Input columns are passed through, except that those named like an added
+one are replaced. No rows give no rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -101,12 +102,18 @@ def plan_mix(
     id_col: str = "doc_id",
     source_col: str = "source",
     seed: int = 0,
+    draws: int = 1,
 ) -> DataFrame:
     """``docs`` with ``size``, their source's ``source_size``, ``target``, ``rate``, and ``copies``.
 
     ``size`` gives a document's tokens; by default these are the words of the column ``text``.
+
+    One draw can leave a source of few or very uneven documents far from its target. With several
+    ``draws`` each source uses the one that comes nearest, at the price of a table of the sizes and
+    a pass over it. That choice shifts the odds of a document that is a large part of its source.
     """
-    plan = _plan(docs, weighting, total_ratio, max_repeats, size, id_col, source_col, seed)
+    sized = _sized(docs, size, id_col, source_col, seed)
+    plan = _plan(sized, weighting, total_ratio, max_repeats, draws)
     return _unpacked(plan, docs, _PLAN_COLUMNS)
 
 
@@ -120,36 +127,61 @@ def mix_sources(
     id_col: str = "doc_id",
     source_col: str = "source",
     seed: int = 0,
+    draws: int = 1,
 ) -> DataFrame:
     """Each row of ``docs`` as often as :func:`plan_mix` says, with a ``copy_number`` from 1."""
-    plan = _plan(docs, weighting, total_ratio, max_repeats, size, id_col, source_col, seed)
+    sized = _sized(docs, size, id_col, source_col, seed)
+    plan = _plan(sized, weighting, total_ratio, max_repeats, draws)
     copies = named(copy_number="explode(sequence(1, copies))")
     return _unpacked(plan.where("copies > 0").select("row", *copies), docs, ["copy_number"])
 
 
-def _plan(
-    docs: DataFrame,
-    weighting: Weighting,
-    total_ratio: float,
-    max_repeats: float,
-    size: Column | None,
-    id_col: str,
-    source_col: str,
-    seed: int,
+def _sized(
+    docs: DataFrame, size: Column | None, id_col: str, source_col: str, seed: int
 ) -> DataFrame:
-    tokens = word_count("text") if size is None else size
-    # The upper 53 bits of a hash make a uniform double in [0, 1).
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 11) / float(1 << 53)
-    sized = docs.select(
+    """Each ``row`` with its ``source``, its ``size`` and the ``ticket`` that seeds its draws."""
+    tokens = F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0))
+    return docs.select(
         F.struct("*").alias("row"),
         F.col(source_col).alias("source"),
-        F.greatest(tokens.cast("long"), F.lit(0)).alias("size"),
-        draw.alias("draw"),
+        tokens.alias("size"),
+        F.xxhash64(F.lit(seed), id_col, F.when(F.isnull(id_col), -tokens)).alias("ticket"),
     )
-    sources = materialize(sized.groupBy("source").agg(*named(source_size="sum(size)")))
+
+
+def _plan(
+    sized: DataFrame, weighting: Weighting, total_ratio: float, max_repeats: float, draws: int
+) -> DataFrame:
+    if draws < 1:
+        raise ValueError("draws must be positive")
+    sizes = materialize(sized.drop("row")) if draws > 1 else sized
+    sources = materialize(sizes.groupBy("source").agg(*named(source_size="sum(size)")))
     rates = source_targets(weighting(sources), total_ratio, max_repeats)
-    rated = sized.join(rates.withColumnRenamed("source", "rated"), F.expr("source <=> rated"))
-    return rated.withColumns(derived(copies="int(floor(rate)) + int(draw < rate - floor(rate))"))
+    if draws > 1:
+        rates = materialize(_nearest_draws(_rated(sizes, rates), draws))
+    else:
+        rates = rates.withColumn("draw", F.lit(0))
+    return _rated(sized, rates).withColumns(derived(copies=_copies("draw")))
+
+
+def _rated(sized: DataFrame, rates: DataFrame) -> DataFrame:
+    return sized.join(rates.withColumnRenamed("source", "rated"), F.expr("source <=> rated"))
+
+
+def _copies(draw: str | int) -> str:
+    # The upper 53 bits of a hash make a uniform double in [0, 1).
+    uniform = f"shiftrightunsigned(xxhash64(ticket, {draw}), 11) / {1 << 53}"
+    return f"(int(floor(rate)) + int({uniform} < rate - floor(rate)))"
+
+
+def _nearest_draws(rated: DataFrame, draws: int) -> DataFrame:
+    """Each source with the ``draw`` that comes nearest its target; the first one on a tie."""
+    misses = ", ".join(
+        f"struct(abs(sum(size * {_copies(draw)}) - target) AS miss, {draw} AS draw)"
+        for draw in range(draws)
+    )
+    sources = rated.groupBy("source", "source_size", "target", "rate")
+    return sources.agg(*named(draw=f"array_min(array({misses})).draw"))
 
 
 def _unpacked(plan: DataFrame, docs: DataFrame, added: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from punchloom.llm import jobs
 from punchloom.llm.mixing import mix_sources, named_weights, plan_mix
@@ -28,13 +29,26 @@ def test_targets_are_capped_and_reshared_and_nearly_met(spark, tmp_path):
     assert taken == pytest.approx(targets, rel=0.02)
 
 
-def test_documents_are_emitted_as_planned_under_any_partitioning(spark):
+def test_sources_of_few_uneven_documents_come_near_their_targets(spark, sample_dir):
+    sources = jobs.source_mix(spark, sample_dir).groupBy("source", "target").sum("taken")
+    for _, target, taken in sources.collect():
+        assert taken == pytest.approx(target, rel=0.05)
+
+
+def test_rows_without_an_id_do_not_all_share_one_draw(spark):
+    docs = spark.range(1, 2001).selectExpr("bigint(NULL) AS doc_id", "'web' AS source", "id")
+    plan = plan_mix(docs, named_weights({"web": 1}), total_ratio=0.5, size=F.col("id"))
+    assert plan.where("copies = 1").count() == pytest.approx(1000, rel=0.1)
+
+
+@pytest.mark.parametrize("draws", [1, 8])
+def test_documents_are_emitted_as_planned_under_any_partitioning(spark, draws):
     rows = [*ODD_DOCS, (1, prose(100_000, 1), "book"), (2, "left out", "spam")]
     rows += [(n, prose(300, n), "web") for n in range(10, 210)]
     docs, weights = documents(spark, rows), named_weights({"web": 1, "book": 2, None: 1})
 
-    plan = plan_mix(docs, weights, total_ratio=1.5).collect()
-    mixed = mix_sources(docs.repartition(5), weights, total_ratio=1.5)
+    plan = plan_mix(docs, weights, total_ratio=1.5, draws=draws).collect()
+    mixed = mix_sources(docs.repartition(5), weights, total_ratio=1.5, draws=draws)
 
     copies = defaultdict(set)
     for row in plan:
