@@ -76,6 +76,27 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two :meth:`classes`: ``id_a``, ``id_b``, ``overlap``, ``jaccard``."""
+        links = self._class_links()
+        for end in "ab":
+            ids = self._classes.select(*named(**{end: "node", f"id_{end}": "class_id"}))
+            links = links.join(ids, end)
+        return links.select("id_a", "id_b", "overlap", "jaccard")
+
+    def link_counts(self) -> DataFrame:
+        """One row per input row: its id, ``class_id`` and ``n_links``, the other rows it links to.
+
+        Copies are counted by the size of their class, and never paired.
+        """
+        sizes = self._classes.groupBy("class_node").agg(*named(members="count(*)"))
+        ends = self._class_links().selectExpr("stack(2, a, b, b, a) AS (own, class_node)")
+        partners = join_summary(ends, sizes, ["class_node"]).select("own", "members")
+        counts = sizes.union(partners).groupBy("class_node").agg(*named(n_links="sum(members) - 1"))
+        return join_summary(self._classes, counts, ["class_node"]).select(
+            F.col("origin.id").alias(self._id_col), "class_id", "n_links"
+        )
+
+    def _class_links(self) -> DataFrame:
+        """Each link once, between the nodes ``a`` and ``b`` that stand for two classes."""
         blocks = self._blocks("places")
         dealt = self._seats.select(
             "*",
@@ -86,11 +107,7 @@ class JaccardJoin:
             ),
         )
         links = self._compare(dealt, _all_links, "a long, b long, overlap long, jaccard double")
-        links = links.distinct()
-        for end in "ab":
-            ids = self._classes.select(*named(**{end: "node", f"id_{end}": "class_id"}))
-            links = links.join(ids, end)
-        return links.select("id_a", "id_b", "overlap", "jaccard")
+        return links.distinct()
 
     def _members(self) -> DataFrame:
         """Every row with the ``keeper`` of its component.

@@ -104,6 +104,13 @@ def test_pairs_and_classes_lose_no_link(joined):
     assert_same_rows(tuples(join.classes()), zip((row[0] for row in ROWS), class_ids))
 
 
+def test_link_counts_include_every_copy(joined):
+    join, _, links, _ = joined
+    counts = Counter(end for a, b, _ in links for end in (a, b))
+    expected = [(row[0], counts[number]) for number, row in enumerate(ROWS)]
+    assert_same_rows(tuples(join.link_counts().drop("class_id")), expected)
+
+
 def test_one_unchanged_row_of_a_huge_group_stays(spark):
     page = prose(120, "page")
     rows = [(n, f"{page} visit {n}") for n in range(3000)] + ODD_DOCS
