@@ -1,7 +1,7 @@
 SELECT doc_id,
        min(doc_id) OVER same AS keep_id,
        count(*) OVER same AS group_size,
-       doc_id = min(doc_id) OVER same AS kept,
+       doc_id IS NOT DISTINCT FROM min(doc_id) OVER same AS kept,
        sha256(content) AS text_sha256
 FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content
       FROM documents)
