@@ -19,6 +19,8 @@ _FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):[ \t]*([^\x00-\x08\x0A-\x1F]*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _MANDATORY = frozenset(("content-length", "warc-date", "warc-record-id", "warc-type"))
 _FIRST_READ, _LARGEST_READ = 1 << 12, 1 << 20
+# A gzip member with more content is inflated twice, to verify and to read it, and never held whole.
+WHOLE_MEMBER_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,31 @@ class _Damage(Exception):
     """A check has failed."""
 
 
+class _Inflating:
+    """The content of a gzip member as a file that holds only the bytes since the last ``seek``."""
+
+    def __init__(self, pieces: Iterator[bytes], size: int):
+        self._pieces, self._size = pieces, size
+        self._held, self._start = bytearray(), 0
+
+    def size(self) -> int:
+        return self._size
+
+    def seek(self, position: int) -> None:
+        """Move forwards, to a position up to which the file has been read."""
+        del self._held[: position - self._start]
+        self._start = position
+
+    def read_at(self, count: int, position: int) -> bytes:
+        first, end = position - self._start, min(position + count, self._size) - self._start
+        while len(self._held) < end:
+            self._held += next(self._pieces)
+        return bytes(self._held[first:end])
+
+
+_File = pa.NativeFile | _Inflating
+
+
 def sha1_base32(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
 
@@ -54,22 +81,21 @@ def gzip_member(content: bytes) -> bytes:
     return zlib.compress(content, wbits=_GZIP_FRAMING)
 
 
-def salvage(
-    archive: pa.NativeFile, max_record_bytes: int, nested: bool = False
-) -> Iterator[Stretch]:
+def salvage(archive: _File, max_record_bytes: int, nested: bool = False) -> Iterator[Stretch]:
     """All sound records and the gaps between them, which together cover every byte of the file.
 
     The file may be plain, compressed record by record or as a whole, or a mixture. After a failed
-    check, reading resumes at the next gzip member or version line that passes all checks. A record
-    or member of more than ``max_record_bytes`` is reported as a gap, so that a false length or a
-    compression bomb cannot exhaust memory.
+    check, reading resumes at the next gzip member or version line that passes all checks. A member
+    may be of any size. A single record of more than ``max_record_bytes`` is reported as a gap, so
+    that neither a false length nor a compression bomb can exhaust memory.
     """
     size, position, gap = archive.size(), 0, None
     while position < size:
+        archive.seek(position)
         try:
             if not nested and archive.read_at(len(_GZIP_MAGIC), position) == _GZIP_MAGIC:
-                content, length = _inflate(archive, position, max_record_bytes)
-                found = salvage(pa.BufferReader(content), max_record_bytes, nested=True)
+                content, length = _verified_member(archive, position)
+                found = salvage(content, max_record_bytes, nested=True)
             else:
                 record = _read_record(archive, position, max_record_bytes)
                 found, length = [record], record.length
@@ -86,7 +112,7 @@ def salvage(
         yield gap
 
 
-def _chunks(archive: pa.NativeFile, position: int) -> Iterator[bytes]:
+def _chunks(archive: _File, position: int) -> Iterator[bytes]:
     """The rest of the file in pieces that grow, since most records are short."""
     wanted = _FIRST_READ
     while position < archive.size():
@@ -95,32 +121,46 @@ def _chunks(archive: pa.NativeFile, position: int) -> Iterator[bytes]:
         position, wanted = position + len(chunk), min(2 * wanted, _LARGEST_READ)
 
 
-def _next_start(archive: pa.NativeFile, position: int) -> int:
+def _next_start(archive: _File, position: int) -> int:
     carried = b""
     for chunk in _chunks(archive, position):
         if start := _ANY_START.search(carried + chunk):
             return position - len(carried) + start.start()
         position, carried = position + len(chunk), chunk[-_LONGEST_START:]
+        archive.seek(position - len(carried))
     return position
 
 
-def _inflate(archive: pa.NativeFile, position: int, limit: int) -> tuple[bytearray, int]:
-    """The content and compressed length of a gzip member, whose checksum zlib verifies."""
-    inflater, content, length = zlib.decompressobj(_GZIP_FRAMING), bytearray(), 0
+def _verified_member(archive: _File, position: int) -> tuple[_File, int]:
+    """The content and compressed length of a gzip member, whose checksum zlib has verified."""
+    kept, size, length = [], 0, 0
+    for piece, length in _inflate(archive, position):
+        size += len(piece)
+        if size <= WHOLE_MEMBER_BYTES:
+            kept.append(piece)
+    if size <= WHOLE_MEMBER_BYTES:
+        return pa.BufferReader(b"".join(kept)), length
+    return _Inflating((piece for piece, _ in _inflate(archive, position)), size), length
+
+
+def _inflate(archive: _File, position: int) -> Iterator[tuple[bytes, int]]:
+    """A gzip member's content in bounded pieces, each with the compressed bytes read so far."""
+    inflater, length = zlib.decompressobj(_GZIP_FRAMING), 0
     for chunk in _chunks(archive, position):
-        try:
-            content += inflater.decompress(chunk, limit + 1 - len(content))
-        except zlib.error as error:
-            raise _Damage("corrupt gzip member") from error
-        if len(content) > limit:
-            raise _Damage("record too large")
         length += len(chunk)
-        if inflater.eof:
-            return content, length - len(inflater.unused_data)
+        while chunk:
+            try:
+                piece = inflater.decompress(chunk, _LARGEST_READ)
+            except zlib.error as error:
+                raise _Damage("corrupt gzip member") from error
+            yield piece, length - len(inflater.unused_data)
+            if inflater.eof:
+                return
+            chunk = inflater.unconsumed_tail
     raise _Damage("truncated gzip member")
 
 
-def _read_record(archive: pa.NativeFile, position: int, limit: int) -> Stretch:
+def _read_record(archive: _File, position: int, limit: int) -> Stretch:
     headers, header_length = _read_headers(archive, position)
     if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
         raise _Damage("malformed header")
@@ -128,10 +168,10 @@ def _read_record(archive: pa.NativeFile, position: int, limit: int) -> Stretch:
     length = header_length + block_length + len(_BLANK_LINE)
     if position + length > archive.size():
         raise _Damage("truncated record")
-    if archive.read_at(len(_BLANK_LINE), block_start + block_length) != _BLANK_LINE:
-        raise _Damage("wrong content length")
     if length > limit:
         raise _Damage("record too large")
+    if archive.read_at(len(_BLANK_LINE), block_start + block_length) != _BLANK_LINE:
+        raise _Damage("wrong content length")
 
     payload = block = archive.read_at(block_length, block_start)
     if headers.get("content-type", "").startswith("application/http"):
@@ -143,7 +183,7 @@ def _read_record(archive: pa.NativeFile, position: int, limit: int) -> Stretch:
     return Stretch(position, length, headers, payload)
 
 
-def _read_headers(archive: pa.NativeFile, position: int) -> tuple[dict[str, str], int]:
+def _read_headers(archive: _File, position: int) -> tuple[dict[str, str], int]:
     """The fields of a record, and the number of bytes up to its block."""
     head = b""
     for chunk in _chunks(archive, position):

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
 from itertools import accumulate
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from punchloom.llm import jobs
+from punchloom.llm import jobs, warc_format
 from punchloom.llm.warc import quarantine_gaps, scan_archives, write_archives
 from punchloom.llm.warc_format import gzip_member, record_bytes, salvage
 from tests.llm.corpus import prose, write_corpus
@@ -22,6 +23,7 @@ RECORDS = [
     for n, payload in enumerate(PAYLOADS)
 ]
 MEMBERS = list(map(gzip_member, RECORDS))
+LARGE_RECORD = record_bytes(FIELDS | {"WARC-Record-ID": "<urn:large>"}, bytes(2 << 20))
 
 
 def salvaged(content: bytes, limit: int = 1 << 20) -> list:
@@ -56,7 +58,8 @@ def test_every_record_outside_the_damage_is_recovered(units, place, lost, insert
         (RECORDS[1].replace(b"Length: ", b"Length: 9999"), "truncated record"),
         (RECORDS[1][:40], "malformed header"),
         (MEMBERS[1][:-8] + bytes(8), "corrupt gzip member"),
-        (gzip_member(bytes(2 << 20)), "record too large"),
+        (gzip_member(LARGE_RECORD), "record too large"),
+        (gzip_member(bytes(2 << 20)), "no record starts here"),
         (bytes(4093), "no record starts here"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
@@ -71,6 +74,33 @@ def test_a_file_compressed_as_a_whole_is_read():
     assert [found.payload for found in salvaged(gzip.compress(b"".join(RECORDS)))] == PAYLOADS
 
 
+def test_a_huge_member_is_read_whole_in_little_memory():
+    archive = pa.BufferReader(gzip_member(LARGE_RECORD * 40 + bytes(80 << 20) + LARGE_RECORD))
+
+    tracemalloc.start()
+    try:
+        found = [(s.damage, len(s.payload or b"")) for s in salvage(archive, 3 << 20)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert found == [*[(None, 2 << 20)] * 40, ("no record starts here", 0), (None, 2 << 20)]
+    assert peak < 32 << 20
+
+
+@settings(deadline=None)
+@given(st.floats(0, 1), st.integers(0, 900), st.binary())
+def test_a_member_gives_the_same_whether_held_or_streamed(place, lost, inserted):
+    whole = b"".join(RECORDS)
+    start = int(place * len(whole))
+    content = gzip_member(whole[:start] + inserted + whole[start + lost :]) + MEMBERS[1]
+
+    held = salvaged(content)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(warc_format, "WHOLE_MEMBER_BYTES", 0)
+        assert salvaged(content) == held
+
+
 def test_gaps_are_logged_whether_a_file_is_read_whole_or_streamed(spark, tmp_path):
     folder, log = tmp_path / "some archives", str(tmp_path / "gaps")
     folder.mkdir()
