@@ -3,8 +3,9 @@
 Tokens are summed per source and each source gets a target, hence a repetition ``rate``. A document
 is emitted ``floor(rate)`` times, and once more if a hash of its id falls below the fraction that
 is left. The mix is the same on every run and under any partitioning, and it meets each target in
-expectation. Documents are never grouped by source, and the sources stay in a table, so there may
-be one huge source or millions of small ones. Everything is built from Spark's own functions.
+expectation. There may be one huge source or millions of small ones: the rates of a bounded number
+of sources, those with the most documents, are broadcast, and only the documents of the others are
+shuffled. Everything is built from Spark's own functions.
 
 A null text or size counts as no tokens. Null is a source of its own. A source without tokens or
 without a positive weight has rate 0. Rows with equal ids share their draw, and so do rows without
@@ -21,9 +22,12 @@ from pyspark.sql import functions as F
 from punchloom.functions.columns import ascending, derived, named
 from punchloom.sources.workspace import materialize
 
-# Adds the column ``weight`` to a table of ``source`` and ``source_size``.
+# Adds the column ``weight`` to a table of ``source``, ``source_size`` and ``source_rows``.
 Weighting = Callable[[DataFrame], DataFrame]
 
+# The most sources whose rates are broadcast. Any other holds less than one in so many documents.
+BROADCAST_SOURCES = 100_000
+
 _PLAN_COLUMNS = ("size", "source_size", "target", "rate", "copies")
 
 
@@ -155,17 +159,27 @@ def _plan(
     if draws < 1:
         raise ValueError("draws must be positive")
     sizes = materialize(sized.drop("row")) if draws > 1 else sized
-    sources = materialize(sizes.groupBy("source").agg(*named(source_size="sum(size)")))
+    totals = named(source_size="sum(size)", source_rows="count(*)")
+    sources = materialize(sizes.groupBy("source").agg(*totals))
+    n_sources, n_rows = sources.agg(F.count("*"), F.sum("source_rows")).first()
+    few_rows = n_rows // BROADCAST_SOURCES if n_sources > BROADCAST_SOURCES else 0
     rates = source_targets(weighting(sources), total_ratio, max_repeats)
     if draws > 1:
-        rates = materialize(_nearest_draws(_rated(sizes, rates), draws))
+        rates = materialize(_nearest_draws(_rated(sizes, rates, few_rows), draws))
     else:
         rates = rates.withColumn("draw", F.lit(0))
-    return _rated(sized, rates).withColumns(derived(copies=_copies("draw")))
+    return _rated(sized, rates, few_rows).withColumns(derived(copies=_copies("draw")))
 
 
-def _rated(sized: DataFrame, rates: DataFrame) -> DataFrame:
-    return sized.join(rates.withColumnRenamed("source", "rated"), F.expr("source <=> rated"))
+def _rated(sized: DataFrame, rates: DataFrame, few_rows: int) -> DataFrame:
+    """Give each row its source's rate, by a shuffle only if the source has at most ``few_rows``."""
+    rates, same = rates.withColumnRenamed("source", "rated"), F.expr("source <=> rated")
+    is_large = F.col("source_rows") > few_rows
+    large = F.broadcast(rates.where(is_large))
+    if not few_rows:
+        return sized.join(large, same)
+    of_small = sized.join(large, same, "anti").join(rates.where(~is_large), same)
+    return sized.join(large, same).unionByName(of_small)
 
 
 def _copies(draw: str | int) -> str:
@@ -180,7 +194,7 @@ def _nearest_draws(rated: DataFrame, draws: int) -> DataFrame:
         f"struct(abs(sum(size * {_copies(draw)}) - target) AS miss, {draw} AS draw)"
         for draw in range(draws)
     )
-    sources = rated.groupBy("source", "source_size", "target", "rate")
+    sources = rated.groupBy("source", "source_size", "source_rows", "target", "rate")
     return sources.agg(*named(draw=f"array_min(array({misses})).draw"))
 
 

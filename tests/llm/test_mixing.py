@@ -4,8 +4,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from punchloom.llm import jobs
-from punchloom.llm.mixing import mix_sources, named_weights, plan_mix
+from punchloom.llm import jobs, mixing
+from punchloom.llm.mixing import cyclic_weights, mix_sources, named_weights, plan_mix
 from tests.llm.corpus import CLASHING, ODD_DOCS, documents, prose, write_corpus
 from tests.support import assert_same_rows, tuples
 
@@ -57,3 +57,21 @@ def test_documents_are_emitted_as_planned_under_any_partitioning(spark, draws):
     assert mixed.columns == [*docs.columns, "copy_number"]
     expected = [(*row[:3], *CLASHING, n + 1) for row in plan for n in range(row.copies)]
     assert_same_rows(tuples(mixed), expected)
+
+
+@pytest.mark.parametrize("draws", [1, 4])
+def test_a_huge_source_among_many_stays_spread_over_its_tasks(spark, configure, monkeypatch, draws):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    source = "CASE WHEN id % 3 = 0 THEN 'huge' WHEN id > 9 THEN string(id % 500) END AS source"
+    docs = spark.range(0, 3000, numPartitions=6).selectExpr("id AS doc_id", source, "'a b' AS text")
+
+    def plan():
+        return plan_mix(docs, cyclic_weights((5, 2, 1)), total_ratio=1.5, draws=draws)
+
+    all_broadcast = tuples(plan())
+    monkeypatch.setattr(mixing, "BROADCAST_SOURCES", 10)
+    rows = plan().withColumn("task", F.spark_partition_id()).collect()
+
+    assert_same_rows([row[:-1] for row in rows], all_broadcast)
+    assert len(rows) == 3000
+    assert len({row.task for row in rows if row.source == "huge"}) == 6
