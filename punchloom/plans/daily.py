@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punchloom.functions.columns import derived
+from punchloom.functions.columns import ascending, derived
 from punchloom.operators import filters, paging, rules
 from punchloom.operators.leave import (
     join_leave_type,
@@ -27,13 +27,11 @@ _NARROW_COUNT = """coalesce(try_cast(punch_count AS INT), raise_error(
     'Badge ' || employee_id || ' has a punch_count of ' || punch_count
     || ', too large for 32 bits; ask for wide_counts'))"""
 
+_PLANNED = ("employee_id", "name", "shift_date", "shift", "expected_in", "expected_out")
+_RECORDED = ("punch_count", "first_punch", "last_punch", "on_leave", "leave_name")
+
 DAILY_COLUMNS = (
-    "employee_id",
-    "name",
-    "shift_date",
-    "shift",
-    "expected_in",
-    "expected_out",
+    *_PLANNED,
     "actual_in",
     "actual_out",
     "punch_count",
@@ -67,10 +65,32 @@ class DailyPlan:
 
     def rows(self, tables: Tables) -> DataFrame:
         """All rows of the report, unsorted and uncounted."""
+        return self._formatted(self._facts(tables))
+
+    def whole(self, tables: Tables) -> DataFrame:
+        """All rows of the report, sorted and with ``total_records``.
+
+        Counting, sampling for the sort and sorting would each repeat the joins, so the facts are
+        staged. They are written and shuffled as numbers, and formatted only where they are sorted.
+        """
+        _, settings = OVERTIME_RULES[self.overtime_rule]
+        facts = materialize(self._facts(tables).select(*_PLANNED, *settings, *_RECORDED))
+        ranged = facts.repartitionByRange(*ascending(*paging.shift_order(_PLANNED)))
+        rows = paging.sort_by_date_employee(self._formatted(rules.net_duration(ranged)))
+        return paging.with_total_count(rows, "total_records", facts)
+
+    def outline(self, tables: Tables) -> DataFrame:
+        """Whose shift each row of the report is, found without reading a punch."""
+        rows = self._lay_out(unpunched(tables.roster), tables)
+        return rows.select("employee_id", "name", "shift_date", "shift")
+
+    def _facts(self, tables: Tables) -> DataFrame:
+        return self._lay_out(tally_punches(tables.roster, tables.punches, self._window), tables)
+
+    def _formatted(self, facts: DataFrame) -> DataFrame:
         regular_overtime, _ = OVERTIME_RULES[self.overtime_rule]
         return (
-            self._lay_out(tally_punches(tables.roster, tables.punches, self._window), tables)
-            .transform(rules.resolve_in_out)
+            facts.transform(rules.resolve_in_out)
             .transform(rules.day_type)
             .transform(rules.daily_status)
             .transform(regular_overtime)
@@ -81,11 +101,6 @@ class DailyPlan:
             .select(*DAILY_COLUMNS)
         )
 
-    def outline(self, tables: Tables) -> DataFrame:
-        """Whose shift each row of the report is, found without reading a punch."""
-        rows = self._lay_out(unpunched(tables.roster), tables)
-        return rows.select("employee_id", "name", "shift_date", "shift")
-
     def _window(self, roster: DataFrame) -> DataFrame:
         return filters.close_days_before(punch_window(roster), self.as_of)
 
@@ -141,9 +156,12 @@ def daily_report(
         roster=filters.filter_rostered_employee(tables.roster, employee_id),
         punches=filters.filter_rostered_employee(tables.punches, employee_id),
     )
-    if size is not None and time_card is None and status_term is None:
-        roster = filters.filter_date_range(tables.roster, start_date, end_date)
-        return _page_by_dates(plan, tables.replace(roster=roster), size, offset or 0)
+    if time_card is None and status_term is None:
+        if size is not None:
+            roster = filters.filter_date_range(tables.roster, start_date, end_date)
+            return _page_by_dates(plan, tables.replace(roster=roster), size, offset or 0)
+        if not offset:
+            return plan.whole(within_dates(tables, start_date, end_date))
 
     rows = plan.rows(within_dates(tables, start_date, end_date))
     rows = filters.search_by_status(filters.filter_punched_employee(rows, time_card), status_term)
