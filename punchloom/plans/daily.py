@@ -17,7 +17,13 @@ from punchloom.operators.leave import (
 )
 from punchloom.operators.lookups import of_badges_in
 from punchloom.operators.matching import punch_window, punches_near, tally_punches
-from punchloom.plans.facts import DAILY_SETTINGS, EXCESS_SETTINGS, facts_from_tallies, unpunched
+from punchloom.plans.facts import (
+    DAILY_SETTINGS,
+    EXCESS_SETTINGS,
+    FACT_TABLES,
+    facts_from_tallies,
+    unpunched,
+)
 from punchloom.sources.tables import Tables
 from punchloom.sources.workspace import materialize
 
@@ -148,6 +154,7 @@ def daily_report(
     size = None if limit == ALL_ROWS else paging.DAILY_PAGE_ROWS if limit is None else limit
     paging.check_page(size, offset)
     plan = DailyPlan(as_of, dedupe_leave, overtime_rule, wide_counts)
+    tables.open_together(*FACT_TABLES, "leave_periods", "leave_types")
     status_term = search_term if enable_status_search and filter_by == "status" else None
     time_card = None if keep_unpunched_days else employee_id
     if status_term is None:

@@ -18,7 +18,7 @@ from punchloom.operators.leave import flag_badge_leave
 from punchloom.operators.lookups import badge_profiles, counted_policies, join_shift_policy
 from punchloom.operators.matching import tally_punches
 from punchloom.operators.skew import join_summary
-from punchloom.plans.facts import DAILY_SETTINGS, REPEATED_COUNT
+from punchloom.plans.facts import DAILY_SETTINGS, FACT_TABLES, REPEATED_COUNT
 from punchloom.sources.tables import Tables
 
 DAY_KEY = ("employee_id", "shift_date")
@@ -59,6 +59,7 @@ _STATE = f"""
 
 def attendance_days(tables: Tables, as_of: date | None = None) -> DataFrame:
     """The state, worked minutes and overtime of every rostered day before ``as_of``."""
+    tables.open_together(*FACT_TABLES, "leave_periods")
     tallies = tally_punches(closed_days(tables.roster, as_of), tables.punches)
     return days_from_tallies(tallies, tables)
 

@@ -15,6 +15,8 @@ from punchloom.operators.matching import tally_punches
 from punchloom.operators.rules import net_duration
 from punchloom.sources.tables import Tables
 
+FACT_TABLES = ("roster", "punches", "shift_policies", "employees")
+
 # Policies of one code that differ in these settings give a shift separate facts.
 BREAK_SETTINGS = ("deduct_break", "break_minutes")
 DAILY_SETTINGS = (*BREAK_SETTINGS, "ot_grace_minutes")
@@ -52,6 +54,7 @@ def facts_from_tallies(
 
 def match_facts(tables: Tables, settings: Sequence[str] = DAILY_SETTINGS) -> DataFrame:
     """The facts of the whole roster, kept apart by the policy ``settings``."""
+    tables.open_together(*FACT_TABLES)
     return facts_from_tallies(tally_punches(tables.roster, tables.punches), tables, settings)
 
 

@@ -24,10 +24,12 @@ from punchloom.operators import filters, paging, rules, summaries
 from punchloom.operators.leave import leave_depth, match_leave
 from punchloom.operators.lookups import of_badges_in
 from punchloom.operators.matching import punch_window, punches_near, tally_punches
-from punchloom.plans.facts import BREAK_SETTINGS, facts_from_tallies
+from punchloom.plans.facts import BREAK_SETTINGS, FACT_TABLES, facts_from_tallies
 from punchloom.sources.tables import Tables
 from punchloom.sources.workspace import materialize
 
+_SHEET_TABLES = (*FACT_TABLES, "leave_periods")
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -93,6 +95,7 @@ def monthly_grid(
         search_term: Show only employees whose name or badge contains it.
         as_of: Today. Defaults to the current date.
     """
+    tables.open_together(*_SHEET_TABLES)
     tables = select_period(tables, start_date, end_date, as_of)
     tables = _select_employees(tables, employee_id, search_term)
     return paging.sort_by_employee(GRID.fill(sheet_lines(tables), tables))
@@ -114,6 +117,7 @@ def monthly_grid_paged(
     Takes the arguments of :func:`monthly_grid`. A ``limit`` of ``None`` returns all lines, and
     ``total_count`` is the number of lines before paging.
     """
+    tables.open_together(*_SHEET_TABLES)
     tables = select_period(tables, start_date, end_date, as_of)
     return _page(PAGED_GRID, _select_employees(tables, employee_id, search_term), limit, offset)
 
@@ -133,6 +137,7 @@ def attendance_calendar(
 
     Takes the arguments of :func:`monthly_grid_paged`.
     """
+    tables.open_together(*_SHEET_TABLES)
     tables = select_period(tables, start_date, end_date, as_of)
     return _page(CALENDAR, _select_employees(tables, employee_id, search_term), limit, offset)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,12 @@ class Tables:
         """The same bundle with some tables swapped, for example for filtered ones."""
         return Tables(lambda table: frames[table] if table in frames else self[table])
 
+    def open_together(self, *tables: str) -> None:
+        """Open ``tables`` side by side, since each waits for a file listing and for its schema."""
+        with ThreadPoolExecutor() as pool:
+            for opening in [pool.submit(self._open, table) for table in tables]:
+                opening.result()
+
     def __getitem__(self, table: str) -> DataFrame:
         return self._open(table)
 

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -96,6 +97,22 @@ def test_tables_can_come_from_the_catalog(spark):
         tables["roster"]
 
 
+def test_tables_opened_together_wait_side_by_side_and_are_opened_once():
+    both_waiting, opened = Barrier(2, timeout=10), []
+
+    def open_table(table: str) -> str:
+        both_waiting.wait()
+        opened.append(table)
+        return table
+
+    tables = Tables(open_table)
+    tables.open_together("roster", "punches")
+    assert (tables.roster, tables.punches) == ("roster", "punches")
+    assert sorted(opened) == ["punches", "roster"]
+    with pytest.raises(SchemaError, match="roster"):
+        Tables.from_frames().open_together("roster", "punches")
+
+
 def test_a_wrong_column_type_is_named():
     with pytest.raises(SchemaError, match="person_id is missing, not bigint"):
         check_schema("employees", SCHEMAS["roster"])
