@@ -232,7 +232,7 @@ def _all_links(members: pa.Table, similarity: Similarity) -> pa.Table:
     found = [
         (other, one, overlap)
         for one, others in _due_pairs(members)
-        for other, overlap in tile.links(one, others)
+        for other, overlap in tile.links(one, tile.candidates(one, others))
     ]
     a, b, overlap = np.array(found, np.int64).reshape(-1, 3).T
     jaccard = overlap / (tile.sizes[a] + tile.sizes[b] - overlap)
@@ -240,12 +240,20 @@ def _all_links(members: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _spanning_links(members: pa.Table, similarity: Similarity) -> pa.Table:
-    """At most one link per member, enough to connect the tile. Connected pairs are not compared."""
+    """At most one link per member, enough to connect the tile. Connected pairs are not compared.
+
+    A member tries its candidates in growing batches. In a group of near copies its first link
+    connects it with all the others, so the group costs about one intersection a member.
+    """
     tile, labels = _tile(members, similarity), members["label"].to_numpy()
     roots = labels.copy()
     for one, others in _due_pairs(members):
-        for other, _ in tile.links(one, others[roots[others] != roots[one]]):
-            low, high = sorted((roots[one], roots[other]))
-            roots[roots == high] = low
+        waiting, batch = tile.candidates(one, others[roots[others] != roots[one]]), 1
+        while waiting.size:
+            for other, _ in tile.links(one, waiting[:batch]):
+                low, high = sorted((roots[one], roots[other]))
+                roots[roots == high] = low
+            untried = waiting[batch:]
+            waiting, batch = untried[roots[untried] != roots[one]], 8 * batch
     moved = roots != labels
     return pa.table({"node": labels[moved], "root": roots[moved]})

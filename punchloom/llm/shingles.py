@@ -87,11 +87,15 @@ class Tile:
         shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
         return np.add.reduceat(shared, np.cumsum(self.sizes[others]) - self.sizes[others])
 
-    def links(self, one: int, others: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Those of ``others`` that link to ``one``, each with the size of the intersection."""
-        both_sizes = self.sizes[one] + self.sizes[others]
-        possible = self._similarity.links(self.overlap_bounds(one, others), both_sizes)
-        if possible.any():
-            overlaps = self.overlaps(one, others[possible])
-            linked = self._similarity.links(overlaps, both_sizes[possible])
-            yield from zip(others[possible][linked].tolist(), overlaps[linked].tolist())
+    def candidates(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that the bitmaps do not rule out, the most promising first."""
+        bounds, both_sizes = self.overlap_bounds(one, others), self.sizes[one] + self.sizes[others]
+        possible = self._similarity.links(bounds, both_sizes)
+        return others[possible][np.argsort(both_sizes[possible] - 2 * bounds[possible])]
+
+    def links(self, one: int, candidates: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The ``candidates`` that link to ``one``, each with the size of the intersection."""
+        if candidates.size:
+            overlaps = self.overlaps(one, candidates)
+            linked = self._similarity.links(overlaps, self.sizes[one] + self.sizes[candidates])
+            yield from zip(candidates[linked].tolist(), overlaps[linked].tolist())

@@ -3,11 +3,12 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from punchloom.llm.jaccard_join import JaccardJoin
+from punchloom.llm.jaccard_join import JaccardJoin, _spanning_links
 from punchloom.llm.shingles import Similarity, Tile
 from tests.llm.corpus import CLASHING, ODD_DOCS, documents, prose, words
 from tests.support import assert_same_rows, tuples
@@ -119,6 +120,22 @@ def test_one_unchanged_row_of_a_huge_group_stays(spark):
     assert_same_rows(tuples(kept), [(*row, None, *CLASHING) for row in survivors])
 
 
+def test_near_copies_cost_one_intersection_each(monkeypatch):
+    page, size, intersected, overlaps = prose(120, "page"), 200, [], Tile.overlaps
+
+    def counted(tile: Tile, one: int, others: np.ndarray) -> np.ndarray:
+        intersected.extend(others)
+        return overlaps(tile, one, others)
+
+    monkeypatch.setattr(Tile, "overlaps", counted)
+    seat = {"home": True, "block": 0, "low": 0, "high": 0}
+    members = [seat | {"label": n, "text": f"{page} visit {n}".encode()} for n in range(size)]
+    links = _spanning_links(pa.Table.from_pylist(members), Similarity())
+
+    assert links.to_pydict() == {"node": list(range(1, size)), "root": [0] * (size - 1)}
+    assert len(intersected) == size - 1
+
+
 @settings(deadline=None)
 @given(st.lists(st.sets(st.integers(0, 80), min_size=1), min_size=2, max_size=5))
 def test_bitmaps_never_understate_an_overlap(sets):
