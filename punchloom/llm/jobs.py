@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from punchloom.functions.columns import named
 from punchloom.llm.decontamination import contamination
 from punchloom.llm.exact_dedup import exact_duplicates
+from punchloom.llm.fill_in_middle import fill_in_middle, restore
 from punchloom.llm.html_extraction import extract_main_text
 from punchloom.llm.jaccard_join import JaccardJoin
 from punchloom.llm.line_dedup import dedup_lines
 from punchloom.llm.mixing import cyclic_weights, plan_mix, word_count
 from punchloom.llm.quality import train_quality_model
+from punchloom.llm.ranked_search import ranked_search
+from punchloom.llm.secret_scan import PATTERN_KINDS, find_secrets
 from punchloom.llm.shingles import Similarity
 from punchloom.llm.token_counts import count_tokens
 from punchloom.llm.toxicity import ToxicityModel, train_toxicity_model
@@ -151,6 +154,43 @@ def token_counts(
     return counted.select("doc_id", "token_counts.*")
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how it is cut for infilling, with digests of the example and its undoing."""
+    examples = fill_in_middle(read_table(spark, data_dir, "documents"))
+    return examples.select("doc_id", "example.*").select(
+        *("doc_id", *named(n="units"), "form", "prefix_chars", "middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restore("text", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the places of likely secrets and of keys and tokens that were confirmed."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    counts = {
+        f"n_{kind}": f"bigint(size(filter(secrets, s -> s.kind = '{kind}')))"
+        for kind in PATTERN_KINDS
+    }
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *named(
+            **counts,
+            base_sha256=f"sha2({listed('filter(secrets, s -> NOT s.confirmed)')}, 256)",
+            spans=listed("secrets"),
+            n_confirmed="bigint(size(filter(secrets, s -> s.confirmed)))",
+        ),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:
+    """For each benchmark item, the documents that match it best by BM25."""
+    documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return ranked_search(documents, benchmark, top)
+
+
 JOBS = (
     html_extraction,
     warc_round_trip,
@@ -159,7 +199,10 @@ JOBS = (
     exact_dedup,
     jaccard_join,
     line_dedup,
+    secret_scan,
     decontamination,
+    benchmark_search,
     token_counts,
     source_mix,
+    infilling_examples,
 )
