@@ -1,10 +1,13 @@
 """Reading a page as blocks of visible text, each with its place in the DOM. Runs inside tasks."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from punchloom.llm.html_marks import FURNITURE, SUSPECT_CLASS, read_marks
+
 # Elements by how HTML lays them out.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -16,7 +19,7 @@ _UNSEEN = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template textarea
     title video""".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -28,42 +31,35 @@ _ENDED_BY = {
     "body": {"head"},
 }
 
-# Tags, and words of class, id and role, by which pages mark their furniture and their content.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    discussion disqus foot footer gdpr header legal login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply respond search
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
-    """.split()
-)
-_CONTENT_TAGS = frozenset("article main".split())
-_CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
+# Within these, and on these, names describe syntax, anchors or cells and say nothing of the page.
+_UNNAMED_WITHIN = HEADINGS | {"code", "pre"}
+_UNNAMED = frozenset("body html tbody tfoot th thead tr".split())
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
-    """``is_furniture`` and ``is_content`` say how the element itself is marked.
+    """``marks`` are the element's own. The three counts cover its whole subtree.
 
-    ``prose`` counts the characters outside links in it and below it, and ``leads`` says whether it
-    is or holds a main heading or a main element.
+    ``inset`` is the outermost inline element around it, or itself, that is marked as furniture.
     """
 
     tag: str
     parent: "Element | None" = None
-    is_furniture: bool = False
-    is_content: bool = False
+    depth: int = 0
+    classes: str = ""
+    marks: int = 0
     unseen: bool = False
     in_link: bool = False
-    prose: int = 0
-    leads: bool = False
+    hides_names: bool = False
+    inset: "Element | None" = None
+    characters: int = 0
+    linked: int = 0
+    blocks: int = 0
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, slots=True)
 class Block:
     text: str
     link_share: float
@@ -72,10 +68,20 @@ class Block:
 
 @dataclass(frozen=True)
 class Page:
-    """Both lists are in page order, so an element comes after its parent. The first is the root."""
+    """All lists are in page order, so an element comes after its parent. The first is the root.
+
+    A paragraph is a list of raw pieces of text, each with the number of its block. It has several
+    blocks only if it holds insets, which can then be left out without cutting it in two.
+    """
 
     elements: list[Element]
     blocks: list[Block]
+    paragraphs: list[list[tuple[int, str]]]
+
+    def text(self, kept: Sequence[bool]) -> str:
+        """The ``kept`` blocks with single spaces, their paragraphs a blank line apart."""
+        texts = (_spaced(raw for block, raw in pieces if kept[block]) for pieces in self.paragraphs)
+        return "\n\n".join(filter(None, texts))
 
 
 def read_page(html: str | None) -> Page:
@@ -85,21 +91,25 @@ def read_page(html: str | None) -> Page:
     reader.close()
     reader.end_block()
     for element in reversed(reader.page.elements[1:]):
-        element.parent.prose += element.prose
-        element.parent.leads |= element.leads
+        element.parent.characters += element.characters
+        element.parent.linked += element.linked
+        element.parent.blocks += element.blocks
     return reader.page
 
 
+def _spaced(pieces: Iterable[str]) -> str:
+    return " ".join("".join(pieces).split())
+
+
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         root = Element("")
-        self.page = Page([root], [])
+        self.page = Page([root], [], [])
         # Each open element with the nearest one, itself included, that is not inline.
         self._open = [(root, root)]
         self._open_tags: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._characters = self._linked = 0
+        self._pieces: list[tuple[Element, str]] = []
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -128,23 +138,33 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         element, _ = self._open[-1]
         if not element.unseen:
-            self._pieces.append(data)
-            if visible := len(data.strip()):
-                self._characters += visible
-                self._linked += visible * element.in_link
-                self._after_break = False
+            self._pieces.append((element, data))
+            self._after_break &= data.isspace()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do; the base class fails on unknown ones."""
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:
-        if self._characters:
-            _, container = self._open[-1]
-            text = " ".join("".join(self._pieces).split())
-            self.page.blocks.append(Block(text, self._linked / self._characters, container))
-            container.prose += self._characters - self._linked
-        self._pieces, self._characters, self._linked, self._after_break = [], 0, 0, False
+        pieces, self._pieces, self._after_break = self._pieces, [], False
+        if not pieces:
+            return
+        _, container = self._open[-1]
+        owned, numbers = defaultdict(list), {}
+        for element, raw in pieces:
+            owned[element.inset].append((raw, element.in_link))
+        for inset, own in owned.items():
+            if characters := sum(len(raw.strip()) for raw, _ in own):
+                linked = sum(len(raw.strip()) for raw, in_link in own if in_link)
+                owner, numbers[inset] = inset or container, len(self.page.blocks)
+                text = _spaced(raw for raw, _ in own)
+                self.page.blocks.append(Block(text, linked / characters, owner))
+                owner.characters += characters
+                owner.linked += linked
+                owner.blocks += 1
+        self.page.paragraphs.append(
+            [(numbers[element.inset], raw) for element, raw in pieces if element.inset in numbers]
+        )
 
     def _break_block(self) -> None:
         if not self._open[-1][0].unseen:
@@ -170,20 +190,26 @@ class _Reader(HTMLParser):
 
 
 def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
-    words, hidden = set(), False
-    if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    if tag in _HEADINGS:
-        words.discard("header")
-    is_furniture = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
-    return Element(
+    element = Element(
         tag,
         parent,
-        is_furniture=is_furniture,
-        is_content=tag in _CONTENT_TAGS or not words.isdisjoint(_CONTENT_WORDS),
-        unseen=parent.unseen or hidden or tag in _UNSEEN,
+        depth=parent.depth + 1,
+        marks=read_marks(tag),
+        unseen=parent.unseen or tag in _UNSEEN,
         in_link=parent.in_link or tag == "a" and "href" in attributes,
-        leads=tag in ("h1", "main") or attributes.get("role") == "main",
+        hides_names=parent.hides_names or tag in _UNNAMED_WITHIN,
     )
+    if attributes and tag not in ("html", "body"):
+        role, classes, meaning, name, style = (
+            attributes.get(key) or "" for key in ("role", "class", "itemprop", "id", "style")
+        )
+        element.classes = classes
+        element.unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(style))
+        if not parent.hides_names and tag not in _UNNAMED:
+            # The id of a heading is an anchor made of its words.
+            name = "" if tag in HEADINGS else name
+            element.marks = read_marks(tag, role, f"{classes} {meaning}", name)
+    if tag in _INLINE:
+        is_marked = element.marks & (FURNITURE | SUSPECT_CLASS)
+        element.inset = parent.inset or (element if is_marked else None)
+    return element

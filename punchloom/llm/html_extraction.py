@@ -1,71 +1,67 @@
 """Extracting the main text of web pages by a minimum cut.
 
-A logistic classifier gives each block of text its log-odds of being content, and these become its
-capacity to the source or the sink. Blocks that follow each other or lie close in the DOM are tied
-by edges. The maximum flow then finds the cheapest labelling of the whole page, in which a short
-line amid an article stays and a stray sentence amid menus goes.
+A fitted logistic classifier gives each block of text its log-odds of being content (see
+``html_features``), and these become its capacity to the source or the sink. Blocks that follow each
+other or lie close in the DOM are tied by edges. The maximum flow then finds the cheapest labelling
+of the whole page, in which a short line amid an article stays and a stray sentence amid menus goes.
+If several labellings are cheapest, the one with the least content is taken.
 
 Pages are independent, so nothing is shuffled, and no page is cut short. A page that is null, empty
-or all furniture gives an empty text. Repeated rows give repeated results. Other columns are passed
-through, except that one named like the output is replaced.
+or has no visible text gives an empty text. Repeated rows give repeated results, and no rows give
+none. Other columns are passed through, except that one named like the output is replaced.
 """
 
 import math
-import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punchloom.llm.html_blocks import Block, Element, Page, read_page
+from punchloom.llm.html_blocks import HEADINGS, Block, Element, Page, read_page
+from punchloom.llm.html_features import BlockFeatures, block_features
+from punchloom.llm.html_marks import SET_APART
 from punchloom.llm.min_cut import source_side
-from punchloom.llm.training import sigmoid
+from punchloom.llm.training import hash_sample, sigmoid
+from punchloom.sources.workspace import materialize
 
 # Capacities are whole hundredths of log-odds, so that the flow is exact.
 _SCALE = 100
-_NEXT_BLOCK, _SAME_PARENT, _SAME_GRANDPARENT = 25, 75, 40
-
-_PARAGRAPH_TAGS = frozenset("blockquote p pre".split())
-# How legal lines, consent banners and adverts announce themselves.
-_NOTICE = re.compile(
-    r"©|all rights reserved|privacy policy|terms of (use|service)|uses? cookies"
-    r"|^(advertisement|sponsored)\b|subscribe to our",
-    re.IGNORECASE,
-)
-_NOTICE_LENGTH = 250
-_TRAINING_STEPS, _PRIOR_PULL = 500, 0.1
-
-
-class BlockFeatures(NamedTuple):
-    """What the classifier knows of a block, or the weight that it gives to each of these."""
-
-    constant: float
-    length: float
-    link_share: float
-    ends_sentence: float
-    paragraph: float
-    headline: float
-    notice: float
-    in_content: float
-    beside_content: float
-    in_furniture: float
+_NEXT_BLOCK, _AFTER_HEADING, _SAME_PARENT, _SAME_GRANDPARENT = 25, 75, 75, 40
 
+_TRAINING_STEPS, _PRIOR_PULL = 3_000, 0.15
 
-# Set by hand from how pages are commonly built; ``train_block_weights`` adapts them to a crawl.
+# The result of ``train_block_weights`` on pages in many common layouts, from a prior of zeros.
 DEFAULT_WEIGHTS = BlockFeatures(
-    constant=-1.2,
-    length=3.0,
-    link_share=-5.0,
-    ends_sentence=0.6,
-    paragraph=1.2,
-    headline=6.0,
-    notice=-3.0,
-    in_content=4.0,
-    beside_content=-4.5,
-    in_furniture=-12.0,
+    constant=-5.29,
+    length=1.40,
+    link_share=0.22,
+    ends_sentence=-0.34,
+    paragraph=1.14,
+    item=1.53,
+    heading=3.51,
+    notice=-6.82,
+    text_density=4.07,
+    link_density=-4.59,
+    group_link_density=-11.13,
+    headline=1.81,
+    title=2.48,
+    in_appendix=-12.24,
+    nearness=4.85,
+    like_core=1.19,
+    in_story=1.60,
+    in_content=2.72,
+    beside_content=-5.39,
+    beside_article=-4.12,
+    furniture=-13.52,
+    suspect_class=-9.12,
+    hint=1.30,
+    form=-12.04,
+    other_article=-2.20,
+    page_header=-6.37,
+    byline=-9.83,
+    mark_nearness=-4.45,
 )
 
 
@@ -82,63 +78,29 @@ def extract_main_text(
     def extracted(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html.as_py(), weights) for html in htmls], pa.string())
 
-    return pages.withColumn(output_col, extracted(html_col))
+    return pages.withColumn(output_col, extracted(F.make_valid_utf8(html_col)))
 
 
 def main_text(html: str | None, weights: BlockFeatures = DEFAULT_WEIGHTS) -> str:
     """The content blocks in page order, decoded, with single spaces, and a blank line apart."""
     page = read_page(html)
-    odds = [round(_SCALE * math.sumprod(weights, features)) for features in block_features(page)]
-    is_content = source_side(odds, _ties(page.blocks))
-    return "\n\n".join(block.text for block, kept in zip(page.blocks, is_content) if kept)
-
-
-def block_features(page: Page) -> list[BlockFeatures]:
-    in_content, in_furniture = _regions(page)
-    marks_content = not (in_content - in_furniture).isdisjoint(b.element for b in page.blocks)
-    return [
-        BlockFeatures(
-            constant=1,
-            length=len(block.text) / (len(block.text) + 100),
-            link_share=block.link_share,
-            ends_sentence=block.text[-1] in ".!?。",
-            paragraph=block.element.tag in _PARAGRAPH_TAGS,
-            headline=block.element.tag == "h1",
-            notice=len(block.text) < _NOTICE_LENGTH and bool(_NOTICE.search(block.text)),
-            in_content=block.element in in_content,
-            beside_content=marks_content and block.element not in in_content,
-            in_furniture=block.element in in_furniture,
-        )
-        for block in page.blocks
-    ]
-
-
-def _regions(page: Page) -> tuple[set[Element], set[Element]]:
-    """The elements within something marked as content, and within something marked as furniture."""
-    root, *elements = page.elements
-    in_content, in_furniture = set(), set()
-    for element in elements:
-        parent = element.parent
-        if element.is_content or parent in in_content:
-            in_content.add(element)
-        # A form or a "with-sidebar" wrapper around the headline and most of the text is layout.
-        is_layout = element.leads and element.tag != "header" and 2 * element.prose > root.prose
-        # An article's own header holds its headline.
-        owner = parent.parent
-        is_headline = element.tag == "h1" and owner in in_content and owner not in in_furniture
-        if (element.is_furniture and not is_layout or parent in in_furniture) and not is_headline:
-            in_furniture.add(element)
-    return in_content, in_furniture
-
-
-def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
+    return page.text(source_side(block_odds(page, weights), block_ties(page.blocks)))
+
+
+def block_odds(page: Page, weights: BlockFeatures = DEFAULT_WEIGHTS) -> list[int]:
+    """The classifier's opinion of each block alone, as a capacity: positive for content."""
+    return [round(_SCALE * math.sumprod(weights, features)) for features in block_features(page)]
+
+
+def block_ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     """Tie each block to the one before it, and to the last below its parent or grandparent."""
-    last_below: dict[Element | None, int] = {}
+    last_below: dict[Element, int] = {}
     for number, block in enumerate(blocks):
         if number:
-            yield number - 1, number, _NEXT_BLOCK
-        parent = block.element.parent
-        grandparent = parent and parent.parent
+            follows_heading = blocks[number - 1].element.tag in HEADINGS
+            yield number - 1, number, _AFTER_HEADING if follows_heading else _NEXT_BLOCK
+        parent = _enclosure(block.element)
+        grandparent = _enclosure(parent)
         if parent in last_below:
             yield last_below[parent], number, _SAME_PARENT
         elif grandparent in last_below:
@@ -146,6 +108,11 @@ def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
         last_below[parent] = last_below[grandparent] = number
 
 
+def _enclosure(element: Element) -> Element:
+    """The parent, unless a mark sets the element apart: there the labels are expected to change."""
+    return element if element.marks & SET_APART else element.parent or element
+
+
 def train_block_weights(
     pages: DataFrame,
     *,
@@ -156,22 +123,37 @@ def train_block_weights(
 ) -> BlockFeatures:
     """Fit the classifier to pages whose main text is known, with blocks a blank line apart.
 
-    A sample of at most ``max_blocks`` blocks is used. Where it says little, ``prior`` holds.
+    A sample of at most ``max_blocks`` blocks is used. Where it says little, ``prior`` holds. A page
+    with a null text is left out, and copies of a page count once.
     """
 
     @F.udf(returnType="array<array<double>>", useArrow=True)
-    def labelled_blocks(html: str | None, text: str | None) -> list[list[float]]:
-        page, wanted = read_page(html), set((text or "").split("\n\n"))
-        labels = (block.text in wanted for block in page.blocks)
-        return [list(map(float, (label, *row))) for label, row in zip(labels, block_features(page))]
-
-    blocks = pages.select(F.xxhash64(html_col), F.posexplode(labelled_blocks(html_col, text_col)))
-    sample = blocks.toDF("page", "number", "block").orderBy(F.xxhash64("page", "number"))
-    table = np.array([row.block for row in sample.take(max_blocks)]).reshape(-1, 1 + len(prior))
-    labels, features, weights = table[:, 0], table[:, 1:], np.array(prior)
+    def described(html: str | None, text: str) -> list[list[float]]:
+        return labelled_blocks(html, text)
+
+    known = pages.where(F.col(text_col).isNotNull())
+    blocks = known.select(F.xxhash64(html_col), F.posexplode(described(html_col, text_col)))
+    blocks = blocks.toDF("page", "number", "block").selectExpr("(page, number) AS place", "block")
+    sample = hash_sample(materialize(blocks.distinct()), "place", max_blocks).toArrow()
+    return fit_blocks(sample["block"].combine_chunks().flatten().to_numpy(), prior)
+
+
+def labelled_blocks(html: str | None, text: str) -> list[list[float]]:
+    """For each block, whether it is a paragraph of the main ``text``, and then its features."""
+    page, wanted = read_page(html), set(text.split("\n\n"))
+    labels = (block.text in wanted for block in page.blocks)
+    return [list(map(float, (label, *row))) for label, row in zip(labels, block_features(page))]
+
+
+def fit_blocks(blocks: np.ndarray, prior: BlockFeatures) -> BlockFeatures:
+    """Logistic regression on :func:`labelled_blocks`, with a pull towards ``prior``."""
+    table = blocks.reshape(-1, 1 + len(prior))
+    labels, features, weights = table[:, 0], table[:, 1:], np.array(prior, float)
     # The curvature of the logistic loss is at most a quarter, so these steps never overshoot.
     step = np.linalg.inv(features.T @ features / 4 + _PRIOR_PULL * np.eye(len(prior)))
-    for _ in range(_TRAINING_STEPS):
-        errors = sigmoid(features @ weights) - labels
-        weights -= step @ (features.T @ errors + _PRIOR_PULL * (weights - prior))
+    before = weights
+    for done in range(_TRAINING_STEPS):
+        ahead = weights + done / (done + 3) * (weights - before)
+        slope = features.T @ (sigmoid(features @ ahead) - labels) + _PRIOR_PULL * (ahead - prior)
+        before, weights = weights, ahead - step @ slope
     return BlockFeatures(*weights.tolist())

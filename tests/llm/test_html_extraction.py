@@ -1,24 +1,32 @@
+import html as markup
+import re
 from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from punchloom.llm import jobs
+from punchloom.llm.html_blocks import read_page
 from punchloom.llm.html_extraction import (
-    BlockFeatures,
+    DEFAULT_WEIGHTS,
+    block_odds,
+    block_ties,
     extract_main_text,
     main_text,
     train_block_weights,
 )
 from punchloom.llm.min_cut import source_side
-from tests.llm.corpus import prose
+from tests.llm import layouts
+from tests.llm.corpus import prose, stored_rows
 from tests.support import assert_same_rows, local_frame, tuples
 
 # All pages are made up for the test.
 ONE, TWO, CHATTER = (f"{prose(40, seed)}." for seed in range(3))
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>About us</a></ul>"
-BODY, ARTICLE = f"<h1>Title</h1><p>{ONE}<p>So.<p>{TWO}</p>", f"Title\n\n{ONE}\n\nSo.\n\n{TWO}"
-SCRAPS = "<p> </p> <b> </b> <li> <svg> </div> <div> <![ <! & x <td> <".split()
+TEXT, ARTICLE = f"<p>{ONE}<p>So.<p>{TWO}</p>", f"Title\n\n{ONE}\n\nSo.\n\n{TWO}"
+BODY, SMALL = f"<h1>Title</h1>{TEXT}", f"<h2>Title</h2>{TEXT}"
+SCRAPS = "<p> </p> <b> </b> <li> <svg> </div> <div> <![ <! & x <td> < <h1> <i/id=ad>".split()
 
 LAYOUTS = {
     "semantic": f"""<html><head><title>Tab</title><script>var t="</p>";</script><body>
@@ -36,6 +44,30 @@ LAYOUTS = {
     "furniture within": f"""<article><header><h1>Title</h1><p>By a writer</header><p>{ONE}
         <div class=advert>{CHATTER}</div><p>So.<p hidden>{CHATTER}<p>{TWO}<form><label>Mail</label>
         </form><div>{LINKS}{LINKS}</div></article>""",
+    "named for its topics": f'<article class="post category-social tag-legal">{SMALL}</article>',
+    "named like furniture": f'<nav>{LINKS}</nav><div class="sidebar-layout">{SMALL}</div><p>Bye',
+    "small title in a form": f"<form id=aspnetForm>{LINKS}<article>{SMALL}</article></form>",
+    "headline above a wrapper": f"""<h1>Title</h1><div class="content has-sidebar"><article>{TEXT}
+        </article></div>""",
+    "long comments": f"""<article class="post has-comments">{BODY}</article><section class=comments>
+        <h2>Talk</h2>{f"<p>{CHATTER}" * 30}</section>""",
+    "teaser": f"<div>{BODY}</div><article>Read our next story, which is just as good.</article>",
+    "section named by its topic": f"""<article><h1>Title</h1><p>{ONE}</p>
+        <section id=legal-background><p>So.<p>{TWO}</section></article>""",
+    "anchor": f"<article><h1>Title</h1><p>{ONE}<h2 id=side-effects>So.</h2><p>{TWO}</article>",
+    "nested headline": f"<article><header><div><h1>Title</h1></div></header>{TEXT}</article>",
+    "inline adverts": f"""<article><h1>Title</h1><p>{ONE}</p><ins class=adsbygoogle>{CHATTER}</ins>
+        <p>So<span class=ad> Buy now!</span>.<p>{TWO}</p><span class=ad>Buy now</span></article>""",
+    "site name above": f"""<header><h1>Site</h1></header><div><div>{SMALL}</div>
+        <div><h3>Archive</h3>{LINKS}</div></div>""",
+    "site name beside": f"<header><h1>Site</h1><p>The best news in town.</header>{BODY}",
+    "unmarked comments": f"<article>{BODY}<h2>2 Comments</h2><p>{CHATTER}<p>Nice!</article>",
+    "a wrapper for each paragraph": f"""<main><div><h1>Title</h1></div><div><div><p>{ONE}</div>
+        </div><div><div><p>So.</div></div><div><div><p>{TWO}</div></div></main><div>{LINKS}</div>""",
+    "line breaks": f"""<div>{LINKS}</div><div><h2>Title</h2>{ONE}<br><br>So.<br><br>{TWO}</div>
+        <div>Copyright Site</div>""",
+    "long sidebar first": f"""<div id=sidebar><h2>About</h2>{f"<p>{CHATTER}" * 6}</div>
+        <div id=main>{SMALL}</div>""",
 }
 
 
@@ -44,6 +76,10 @@ def test_only_the_article_is_extracted(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_a_page_of_nothing_but_furniture_is_empty():
+    assert main_text(f"<nav>{LINKS}</nav><div class=ad>{CHATTER}</div><footer>Site</footer>") == ""
+
+
 def test_text_is_decoded_and_spaced():
     html = "<article><p> a&amp;b\n\t&#233;<b>x<br>y<!-- no --><![odd]><p>1 < 2<br><br>&lt;p&gt;"
     assert main_text(html) == "a&b éx y\n\n1 < 2\n\n<p>"
@@ -55,17 +91,43 @@ def test_neighbours_decide_a_doubtful_block():
     assert "Part" not in main_text(f"<div><p>{ONE}</p></div><div>{LINKS}{doubtful}{LINKS}</div>")
 
 
+def test_the_cut_mends_pages_that_the_classifier_alone_gets_wrong():
+    counts = layouts.assessed(layouts.known_pages(layouts.LAYOUTS, seed=1), DEFAULT_WEIGHTS)
+    assert counts["exact"] > max(counts["exact_alone"], 0.93 * counts["pages"])
+
+
+def test_pages_agree_with_trying_every_labelling():
+    def cheapest(html: str) -> str:
+        page = read_page(html)
+        odds, ties = block_odds(page), list(block_ties(page.blocks))
+        labellings = product((False, True), repeat=len(odds))
+        return page.text(min(labellings, key=lambda kept: (cost(kept, odds, ties), sum(kept))))
+
+    pages = [html for html, _ in layouts.known_pages(layouts.LAYOUTS, seed=2)]
+    small = [html for html in [*LAYOUTS.values(), *pages] if len(read_page(html).blocks) <= 11]
+    assert len(small) > 50
+    assert list(map(main_text, small)) == list(map(cheapest, small))
+
+
+def test_a_tie_goes_to_the_labelling_with_least_content():
+    assert source_side([0], []) == [False]
+    assert source_side([5, -5], [(0, 1, 9)]) == [False, False]
+    assert source_side([9, -5], [(0, 1, 5)]) == [True, False]
+
+
+def cost(labels, preferences, ties) -> int:
+    against = sum(max(-liking if on else liking, 0) for liking, on in zip(preferences, labels))
+    return against + sum(capacity for a, b, capacity in ties if labels[a] != labels[b])
+
+
 @settings(deadline=None)
 @given(
     st.lists(st.integers(-9, 9), min_size=6, max_size=6),
     st.lists(st.tuples(st.integers(0, 5), st.integers(0, 5), st.integers(0, 6)), max_size=12),
 )
 def test_the_cut_is_the_cheapest_labelling(preferences, ties):
-    def cost(labels) -> int:
-        against = sum(max(-liking if on else liking, 0) for liking, on in zip(preferences, labels))
-        return against + sum(capacity for a, b, capacity in ties if labels[a] != labels[b])
-
-    assert cost(source_side(preferences, ties)) == min(map(cost, product((False, True), repeat=6)))
+    costs = (cost(labels, preferences, ties) for labels in product((False, True), repeat=6))
+    assert cost(source_side(preferences, ties), preferences, ties) == min(costs)
 
 
 @settings(deadline=None)
@@ -83,7 +145,30 @@ def test_odd_and_huge_pages_are_read_whole(spark):
 
 def test_weights_learned_from_nothing_carry_over_to_another_layout(spark):
     known = [(html, ARTICLE) for name, html in LAYOUTS.items() if name != "named"] + [(None, None)]
-    blank = BlockFeatures(*[0.0] * len(BlockFeatures._fields))
     pages = local_frame(spark, known, "html string, text string")
-    weights = train_block_weights(pages, prior=blank)
+    weights = train_block_weights(pages, prior=layouts.NO_PRIOR)
     assert main_text(LAYOUTS["named"], weights) == ARTICLE
+
+
+def test_the_default_weights_are_those_fitted_to_the_known_layouts(spark):
+    pages = local_frame(spark, layouts.known_pages(layouts.LAYOUTS), "html string, text string")
+    weights = train_block_weights(pages, prior=layouts.NO_PRIOR)
+    assert weights == pytest.approx(DEFAULT_WEIGHTS, abs=0.01)
+
+
+def test_layouts_that_were_held_out_are_extracted_well():
+    unseen = list(layouts.LAYOUTS)[::3]
+    weights = layouts.fitted(layouts.known_pages(sorted(layouts.LAYOUTS.keys() - unseen)))
+    counts = layouts.assessed(layouts.known_pages(unseen, seed=1), weights)
+    assert counts["right"] > 0.97 * max(counts["got"], counts["wanted"])
+
+
+def test_the_job_gives_the_article_of_every_sample_page(spark, sample_dir):
+    def article(html: str) -> str:
+        blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", html)[1])
+        plain = (re.sub("<[^>]*>", "", block.replace("<br>", " ")) for block in blocks)
+        return "\n\n".join(filter(None, (" ".join(markup.unescape(b).split()) for b in plain)))
+
+    pages = stored_rows(sample_dir, "pages", "page_id", "url", "html")
+    expected = [(*page, text := article(html), len(text)) for *page, html in pages]
+    assert_same_rows(tuples(jobs.html_extraction(spark, sample_dir)), expected)
