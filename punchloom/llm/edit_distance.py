@@ -30,23 +30,49 @@ def banded_edit_distance(shorter: Column, longer: Column, max_edits: int) -> Col
     return F.when((F.length(longer) - F.length(shorter)).between(0, max_edits), within)
 
 
+def sketch(text: Column) -> Column:
+    """64 bits, one of which is flipped by each pair of neighbouring characters of ``text``."""
+
+    def flipped(wide: Column) -> Column:
+        def flip(bits: Column, start: Column) -> Column:
+            pair = F.hash(wide.substr(start, F.lit(8)))
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), pair))
+
+        starts = F.sequence(F.lit(1), F.length(wide) + 1, F.lit(4))
+        return F.aggregate(starts, F.lit(0).cast("long"), flip)
+
+    # With four bytes to each character, a pair is found without walking the text.
+    return _let(F.encode(F.make_valid_utf8(text), "UTF-32"), flipped)
+
+
+def may_be_within(one_sketch: Column, other_sketch: Column, max_edits: int) -> Column:
+    """False only for texts that are further apart: an edit removes two pairs at most, and adds two."""
+    return F.bit_count(one_sketch.bitwiseXOR(other_sketch)) <= 4 * max_edits
+
+
+def common_start(one: Column, other: Column) -> Column:
+    """The length of the common prefix, found by bisection; some greater number for equal texts."""
+
+    def extend(length: Column, power: Column) -> Column:
+        step = F.call_function("shiftleft", F.lit(1), power)
+        same = one.substr(length + 1, step) == other.substr(length + 1, step)
+        return F.when(same, length + step).otherwise(length)
+
+    powers = F.sequence(F.log2(F.octet_length(one) + 1).cast("int"), F.lit(0))
+    return F.aggregate(powers, F.lit(0), extend)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``; inside lambdas Spark shares no subexpressions."""
     return F.transform(F.array(value), body)[0]
 
 
 def _without_common_start(texts: Column) -> Column:
-    """An array of two texts without their common prefix, whose length is found by bisection."""
+    """An array of two texts without their common prefix."""
 
     def strip(pair: Column) -> Column:
-        def extend(length: Column, power: Column) -> Column:
-            step = F.call_function("shiftleft", F.lit(1), power)
-            pieces = [pair[side].substr(length + 1, step) for side in (0, 1)]
-            return F.when(pieces[0] == pieces[1], length + step).otherwise(length)
-
-        powers = F.sequence(F.log2(F.octet_length(pair[0]) + 1).cast("int"), F.lit(0))
         return _let(
-            F.aggregate(powers, F.lit(0), extend),
+            common_start(pair[0], pair[1]),
             lambda length: F.transform(pair, lambda text: F.substr(text, length + 1)),
         )
 

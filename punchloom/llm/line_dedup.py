@@ -1,52 +1,26 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Near lines are found by a segment-partition join (Li et al., "Pass-Join", 2011). A line is split
-into ``max_edits + 1`` segments, so one of them is untouched in any line that it matches. Segments
-are indexed by length class and number. A line probes the classes of the lines that are no longer
-than itself, with the few substrings that the edits could have moved each segment to. Candidates
-are verified inside the join, by ``edit_distance``, and never leave it as pairs.
-
-Segments are first counted as hashes; text is shuffled only for those that different lines share.
-Copies of a line collapse before any shuffle, and a crowded segment is split into blocks. Everything
-is built from Spark's own functions.
-
-Lines end at a line feed and are compared without outer spaces, tabs and carriage returns. Blank
-lines always stay. A null text stays null and has no lines. Documents are ordered by id, null last.
-Rows that repeat both id and text count as one document and get equal results. Other columns are
-ignored, whatever their names. No rows give no rows.
+Lines and their segments are first counted as hashes; text is shuffled only for those that recur.
+Copies are then compared as text, and collapse before the shuffle. Different lines that share a
+segment go to ``segment_join``. Everything is built from Spark's own functions.
+
+Lines end at a line feed, may be of any length and are compared without outer spaces, tabs and
+carriage returns. Blank lines always stay. A null text stays null and has no lines. Documents are
+ordered by id, null last. Rows that repeat both id and text count as one document and get equal
+results. Other columns are ignored, whatever their names. No rows give no rows.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchloom.functions.columns import derived, named
 from punchloom.llm.documents import identified
-from punchloom.llm.edit_distance import banded_edit_distance
+from punchloom.llm.segment_join import LineMatch, later_variants, matching_pairs, partitioned
 from punchloom.operators.sieve import Sieve, sparse_join
 from punchloom.operators.skew import join_summary
 from punchloom.sources.workspace import materialize
 
 
-@dataclass(frozen=True)
-class LineMatch:
-    """Lines match if equal, or if within ``max_edits`` and both at least ``min_length`` long.
-
-    In a shorter line an edit or two make another statement, as in "Yes." and "Yet.". ``block_size``
-    is the expected number of indexed lines that one task holds for a segment; it never changes a
-    result.
-    """
-
-    max_edits: int = 2
-    min_length: int = 20
-    block_size: int = 200
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.max_edits < self.min_length or self.block_size < 1:
-            raise ValueError("0 <= max_edits < min_length and a positive block_size are required")
-
-
 def dedup_lines(
     docs: DataFrame,
     match: LineMatch = LineMatch(),
@@ -61,7 +35,7 @@ def dedup_lines(
     """
     documents = identified(docs, id_col, text_col).select("origin", "text")
     lines = _lines(documents)
-    places = _later_copies(lines).union(_later_variants(_shared_segments(lines, match), match))
+    places = _later_copies(lines).union(later_variants(_shared_segments(lines, match), match))
     removed = places.groupBy("place.origin").agg(
         *named(removed_lines="sort_array(collect_set(place.number))")
     )
@@ -88,16 +62,8 @@ def similar_lines(
     text_col: str = "text",
 ) -> DataFrame:
     """Every two different lines that match, once: ``shorter``, ``longer`` and their ``edits``."""
-    segments = _shared_segments(_lines(identified(docs, id_col, text_col)), match)
-    index = _blocked(segments.where("indexed"), "array(own_block)")
-    probes = _blocked(segments, "sequence(0, blocks - 1)")
-    ordered = F.expr("(own.length, own.line) < (other.length, other.line)")
-    edits = banded_edit_distance(F.col("own.line"), F.col("other.line"), match.max_edits)
-    return (
-        _meet(index, probes, F.when(ordered, edits).isNotNull(), "inner")
-        .select(*named(shorter="own.line", longer="other.line"), edits.alias("edits"))
-        .distinct()
-    )
+    lines = _lines(identified(docs, id_col, text_col))
+    return matching_pairs(_shared_segments(lines, match), match)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -110,104 +76,23 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _later_copies(lines: DataFrame) -> DataFrame:
-    """The places of all lines but the first with the same 128-bit hash."""
-    hashed = materialize(lines.select("place", *named(line_hash="unhex(md5(line))")))
-    firsts = hashed.groupBy("line_hash").agg(*named(first="min(place)", copies="count(*)"))
-    repeated = join_summary(hashed, firsts.where("copies > 1"), ["line_hash"])
-    return repeated.where("place > first").select("place")
-
-
-def _segments(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """Add the hash of each ``segment`` that a line probes; ``indexed`` marks its own segments.
-
-    Lines whose segments have the same ``width``, kept to four significant bits, form a length
-    class. The last segment takes the rest of the line and is looked up by its end.
-    """
-    edits = match.max_edits
-
-    def width(length: str) -> str:
-        share = f"int(greatest({length}, {match.min_length}) div {edits + 1})"
-        dropped_bits = f"greatest(length(bin({share})) - 4, 0)"
-        return f"shiftleft(shiftright({share}, {dropped_bits}), {dropped_bits})"
-
-    def segment(number: int, start: str, shift: int) -> str:
-        hashed = f"xxhash64(width, {number}, substr(line, {start}, width))"
-        return f"struct({hashed} AS segment, {shift} = 0 AND width = own_width AS indexed)"
-
-    # Some untouched segment n has at most n edits before it and at most `edits - n` after it.
-    probes = [
-        segment(number, f"{number} * width + {shift} + 1", shift)
-        for number in range(edits)
-        for shift in range(-min(number, edits - number), number + 1)
-    ]
-    probes.append(segment(edits, "-width", 0))
-    widths = ", ".join(width(f"length - {fewer}") for fewer in range(edits + 1))
-    return (
-        lines.withColumns(derived(length="length(line)"))
-        .withColumns(derived(own_width=width("length")))
-        .selectExpr("*", f"explode_outer(array_distinct(array({widths}))) AS width")
-        .where(f"length >= {match.min_length}")
-        .selectExpr("*", f"inline_outer(array({', '.join(probes)}))")
-    )
+    """The places of all but the first of equal lines. The hash only picks those to compare."""
+    hashed = lines.withColumns(derived(line_hash="xxhash64(line)"))
+    recurring = materialize(hashed.groupBy("line_hash").count().where("count > 1"))
+    suspects = materialize(Sieve(recurring, "line_hash").passing(hashed).drop("line_hash"))
+    firsts = suspects.groupBy("line").agg(*named(first="min(place)"))
+    return join_summary(suspects, firsts, ["line"]).where("place > first").select("place")
 
 
 def _shared_segments(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """Each distinct line, at its first place, under the segments that lead to another line.
-
-    A segment's lines are dealt into ``blocks``; ``own_block`` is this line's. If there are several
-    blocks, ``pioneer`` is the earliest line that has the segment as its own.
-    """
-    segments = _segments(lines.withColumns(derived(line_hash="xxhash64(line)")), match)
+    """Each distinct line, at its first place, under the segments that lead to another line."""
+    whole = lines.withColumns(derived(line_hash="xxhash64(line)", segment="0L", indexed="true"))
+    segments = partitioned(whole, "line", match.max_edits, match.min_length)
     shared = "bool_or(indexed) AND min(line_hash) < max(line_hash)"
     useful = segments.groupBy("segment").agg(*named(shared=shared)).where("shared")
-    entries = materialize(
+    return (
         Sieve(materialize(useful), "segment")
         .passing(segments)
-        .groupBy("segment", "line", "length", "line_hash")
-        .agg(*named(place="min(place)", indexed="bool_or(indexed)"))
+        .groupBy("segment", "line", "start", "width", "indexed")
+        .agg(*named(place="min(place)"))
     )
-    summaries = entries.groupBy("segment").agg(
-        *named(
-            blocks=f"ceil(count(*) / {match.block_size})",
-            pioneer="min(struct(place, line, length, line_hash)) FILTER (WHERE indexed)",
-        )
-    )
-    crowded = materialize(summaries.where("blocks > 1"))
-    return (
-        sparse_join(entries, crowded, "segment", "left")
-        .withColumns(derived(blocks="coalesce(blocks, 1)"))
-        .withColumns(derived(own_block="pmod(line_hash, blocks)"))
-    )
-
-
-def _later_variants(segments: DataFrame, match: LineMatch) -> DataFrame:
-    """The first places of the lines that are a few edits from an earlier line.
-
-    The semi-join stops at a line's first match. A line that matches its segment's pioneer visits
-    only that block, so countless variants of one line take linear time.
-    """
-    settled = _follows("own", "pioneer", match)
-    visits = "if(settled, array(pmod(pioneer.line_hash, blocks)), sequence(0, blocks - 1))"
-    visitors = _blocked(segments.alias("own").withColumn("settled", settled), visits)
-    residents = _blocked(segments, "array(own_block)")
-    condition = F.when(F.expr("own.indexed OR other.indexed"), _follows("own", "other", match))
-    return _meet(visitors, residents, condition, "semi").select("place")
-
-
-def _follows(later: str, earlier: str, match: LineMatch) -> Column:
-    """Whether one line comes after another and is within the permitted edits of it."""
-    gap = f"{later}.length - {earlier}.length"
-    shorter = F.expr(f"if({gap} < 0, {later}.line, {earlier}.line)")
-    longer = F.expr(f"if({gap} < 0, {earlier}.line, {later}.line)")
-    plausible = F.expr(f"abs({gap}) <= {match.max_edits} AND {earlier}.place < {later}.place")
-    return F.when(plausible, banded_edit_distance(shorter, longer, match.max_edits)).isNotNull()
-
-
-def _blocked(segments: DataFrame, blocks: str) -> DataFrame:
-    columns = ("segment", "indexed", "place", "line", "length")
-    return segments.selectExpr(*columns, f"explode_outer({blocks}) AS block")
-
-
-def _meet(own: DataFrame, other: DataFrame, condition: Column, how: str) -> DataFrame:
-    same_block = F.expr("own.segment = other.segment AND own.block = other.block")
-    return own.alias("own").join(other.alias("other").hint("merge"), same_block & condition, how)

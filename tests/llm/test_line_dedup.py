@@ -5,9 +5,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from punchloom.llm.edit_distance import banded_edit_distance
-from punchloom.llm.line_dedup import LineMatch, dedup_lines, similar_lines
-from tests.llm.corpus import ODD_DOCS, documents, prose
+from punchloom.llm import jobs, segment_join
+from punchloom.llm.edit_distance import banded_edit_distance, may_be_within, sketch
+from punchloom.llm.line_dedup import dedup_lines, similar_lines
+from punchloom.llm.segment_join import LineMatch
+from tests.llm.corpus import ODD_DOCS, documents, prose, stored_rows, write_corpus
 from tests.support import assert_same_rows, local_frame, tuples
 
 
@@ -29,6 +31,8 @@ def within(a: str, b: str, edits: int) -> bool:
 
 
 def matches(a: str, b: str, match: LineMatch) -> bool:
+    if abs(len(a) - len(b)) > match.max_edits:
+        return False
     return a == b or min(len(a), len(b)) >= match.min_length and within(a, b, match.max_edits)
 
 
@@ -53,10 +57,15 @@ def test_the_banded_distance_agrees_with_the_full_one(spark, max_edits):
         assert banded == (full if full is not None and full <= max_edits else None)
 
 
-@pytest.mark.together
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(3, 4, block_size=3)], ids=str)
-def test_a_line_goes_if_any_earlier_one_matches(spark, match):
-    rows, seen, expected = corpus(), set(), {}
+def test_sketches_never_rule_out_a_match(spark):
+    draw = random.Random(8)
+    texts = ["".join(draw.choices("ab é😀\ufeff", k=draw.randrange(40))) for _ in range(3000)]
+    pairs = local_frame(spark, [(t, edited(t, 2, draw)) for t in texts], "a string, b string")
+    assert pairs.where(may_be_within(sketch(F.col("a")), sketch(F.col("b")), 2)).count() == 3000
+
+
+def brute_force(rows: list[tuple], match: LineMatch = LineMatch()) -> list[tuple]:
+    seen, expected = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         lines, removed = [] if text is None else text.split("\n"), []
         for number, line in enumerate(line.strip(" \t\r") for line in lines):
@@ -65,12 +74,65 @@ def test_a_line_goes_if_any_earlier_one_matches(spark, match):
             seen.add(line)
         left = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         expected[doc_id, text] = (doc_id, text and left, len(lines), removed)
-    result = dedup_lines(documents(spark, rows), match)
-    assert_same_rows(tuples(result), [expected[row] for row in rows])
+    return [expected[row] for row in rows]
+
+
+def templated() -> list[tuple]:
+    """Families of lines with a shared opening, ending or frame, some of them edited anywhere."""
+    draw = random.Random(4)
+    forms = ("This entry was posted in {}", "{} and all rights are reserved", "Seen {} times since May")
+    fillings = [*(prose(draw.randint(1, 3), n) for n in range(150)), *range(0, 3000, 17)]
+    lines = [draw.choice(forms).format(draw.choice(fillings)) for _ in range(900)]
+    lines = [edited(line, draw.choice([0, 0, 0, 1, 2]), draw) for line in lines]
+    return [(n, "\n".join(lines[n::50])) for n in range(50)]
+
+
+@pytest.mark.together
+@pytest.mark.parametrize(
+    ("rows", "match"),
+    [
+        (corpus(), LineMatch()),
+        (corpus(), LineMatch(3, 4, block_size=3)),
+        (corpus(), LineMatch(crowd_size=2)),
+        (templated(), LineMatch(crowd_size=8, block_size=5)),
+        (templated(), LineMatch(1, 4, crowd_size=1)),
+        (templated(), LineMatch(0, 1)),
+    ],
+    ids=lambda value: str(value) if isinstance(value, LineMatch) else len(value),
+)
+def test_a_line_goes_if_any_earlier_one_matches(spark, rows, match):
+    assert_same_rows(tuples(dedup_lines(documents(spark, rows), match)), brute_force(rows, match))
+
+
+def test_the_job_agrees_with_brute_force_on_sample_texts_and_very_long_lines(
+    spark, sample_dir, tmp_path
+):
+    long = prose(40_000, "long")
+    rows = stored_rows(sample_dir, "documents", "doc_id", "text")[:150]
+    rows += [(8001, f"{long}\nx{long}x\n{long}"), (8002, f"three {long}")]
+    expected = [(*row, len(row[-1])) for row in brute_force(rows)]
+    assert sum(row[-1] for row in expected) > 10
+    assert_same_rows(tuples(jobs.line_dedup(spark, write_corpus(tmp_path, documents=rows))), expected)
+
+
+@pytest.mark.parametrize("form", ["This entry was posted in {}", "{} is the subject of this entry"])
+def test_lines_of_one_template_are_not_all_paired(spark, monkeypatch, form):
+    pairs, meeting = [], segment_join._meeting
+
+    def counted(rows, match):
+        pairs.append(rows.where("seeking").selectExpr("sum(members)").first()[0] or 0)
+        return meeting(rows, match)
+
+    monkeypatch.setattr(segment_join, "_meeting", counted)
+    rows = [(n, form.format(prose(5, n))) for n in range(20_000)]
+    cleaned = dedup_lines(documents(spark, [*rows, (20_000, f"{rows[7][1]}!")]))
+
+    assert tuples(cleaned.where("text = ''").select("doc_id")) == [(20_000,)]
+    assert pairs[0] < 10 * len(rows)
 
 
 def test_the_join_finds_every_pair_once(spark):
-    rows, match, long = corpus(), LineMatch(block_size=5), prose(20_000, "long")
+    rows, match, long = corpus(), LineMatch(crowd_size=4, block_size=5), prose(20_000, "long")
     lines = {line.strip(" \t\r") for _, text in rows for line in (text or "").split("\n")}
     expected = [
         (a, b, 1 if within(a, b, 1) else 2)
