@@ -1,14 +1,16 @@
 """Near duplicates by the exact Jaccard index of word shingles.
 
 Documents with the same set of shingles form a class, of which one representative is compared.
-Representatives meet in cells: a neighbourhood (see ``neighbourhoods``) and a band of sizes. A cell
-is cut into blocks of bounded size, and a tile of one or two blocks is the work of one call. There
-bitmaps rule out most pairs, and the sorted arrays of the rest are intersected (see ``shingles``).
-Shingles are compared as 64-bit hashes. Nothing is sampled and no partner is capped.
-
-A text that is null or has no words is linked with nothing. A null id sorts last. Rows that repeat
-both id and text get equal results, and unless they have no words only one of them stays. Other
-columns are ignored or passed through, whatever their names. No rows give no rows.
+Representatives meet in cells: a neighbourhood (see ``neighbourhoods``) and a band of sizes. There
+each *host* is compared with the *guests* that are larger. A cell is cut into tiles of bounded size,
+each the work of one call. A tile is first sent only bitmaps, whose bit counts rule out most pairs.
+Sorted arrays are then fetched for the members that still have a candidate, and intersected (see
+``shingles``). Shingles are compared as 64-bit hashes. Nothing is sampled and no partner is capped.
+
+Texts of any length are read whole. One that is null or has no words is linked with nothing. A null
+id sorts last. Rows that repeat both id and text get equal results, and unless they have no words
+only one of them stays. Other columns are ignored or passed through, whatever their names. No rows
+give no rows.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from punchloom.functions.columns import derived, named
 from punchloom.llm.documents import identified, keepers_only, with_keeper
 from punchloom.llm.neighbourhoods import neighbourhoods, summarize_sets
-from punchloom.llm.shingles import Similarity, Tile
+from punchloom.llm.shingles import Similarity, Tile, bitmap
 from punchloom.operators.graphs import connected_components
 from punchloom.operators.sieve import Sieve, sparse_join
 from punchloom.operators.skew import join_summary
@@ -30,6 +32,9 @@ from punchloom.sources.workspace import materialize
 _CELL = ["leader", "band"]
 # A document takes up one place in a block for every so many shingles that it has.
 _SHINGLES_PER_PLACE = 1000
+# Where smaller blocks mean no more copying of rows, they are so many times smaller.
+_SMALL_BLOCKS = 10
+_SEAT = ["tile", "node", "label", "size", "room", "host", "guest"]
 
 
 class JaccardJoin:
@@ -49,12 +54,15 @@ class JaccardJoin:
         block_size: int = 1000,
     ):
         self._similarity, self._id_col, self._block_size = similarity, id_col, block_size
+        self._small_block = -(-block_size // _SMALL_BLOCKS)
         self._documents = identified(docs, id_col, text_col)
         summaries = summarize_sets(self._documents, similarity)
         sets = materialize(summaries.withColumn("node", F.monotonically_increasing_id()))
         self._classes = materialize(_classes(sets))
         copies = self._classes.where("node != class_node").select("node")
-        self._seats = materialize(_seats(neighbourhoods(sparse_join(sets, copies, "node", "anti"))))
+        members = neighbourhoods(sparse_join(sets, copies, "node", "anti"))
+        self._seats = materialize(_seats(members, similarity))
+        self._arrays = materialize(self._seated_arrays())
 
     def groups(self) -> DataFrame:
         """One row per input row: its id, ``n_shingles``, ``component_id`` and ``component_size``.
@@ -95,83 +103,84 @@ class JaccardJoin:
             F.col("origin.id").alias(self._id_col), "class_id", "n_links"
         )
 
+    def _seated_arrays(self) -> DataFrame:
+        """The sorted ``shingles`` and the ``bitmap`` of each ``node`` that has a seat."""
+        similarity = self._similarity
+
+        @F.arrow_udf("shingles binary, bitmap binary")
+        def arrays(texts: pa.Array) -> pa.Array:
+            sets = (similarity.shingles(text.as_py()) for text in texts)
+            rows = [(shingles.tobytes(), bitmap(shingles).tobytes()) for shingles in sets]
+            return pa.array(rows, pa.struct({"shingles": pa.binary(), "bitmap": pa.binary()}))
+
+        seated = self._classes.join(self._seats, "node", "semi").select("origin", "node")
+        texts = self._documents.select("origin", F.col("text").cast("binary"))
+        texts = Sieve(seated, "origin").passing(texts).dropDuplicates(["origin"])
+        hashed = texts.join(seated, "origin").select("node", arrays("text").alias("arrays"))
+        return hashed.select("node", "arrays.*")
+
     def _class_links(self) -> DataFrame:
         """Each link once, between the nodes ``a`` and ``b`` that stand for two classes."""
-        blocks = self._blocks("places")
-        dealt = self._seats.select(
-            "*",
-            *named(
-                label="node",
-                block=f"pmod(xxhash64(node), {blocks})",
-                partner=f"explode(sequence(0, {blocks} - 1))",
-            ),
-        )
-        links = self._compare(dealt, _all_links, "a long, b long, overlap long, jaccard double")
+        tiles = self._grids(self._seats.withColumn("label", F.col("node")), ("host", "true"))
+        links = self._compare(tiles, _all_links, "a long, b long, overlap long, jaccard double")
         return links.distinct()
 
     def _members(self) -> DataFrame:
         """Every row with the ``keeper`` of its component.
 
-        Blocks are first compared with themselves, which connects most of a large group of near
-        copies. Only what is then outside a cell's largest component is compared across blocks, so
-        such a group takes linear time as long as few of its members stay apart.
+        Small blocks are first compared with themselves, which connects most of a large group of
+        near copies. Only what is then outside a cell's largest component is compared across
+        blocks, so such a group takes linear time as long as few of its members stay apart.
         """
-        own_block = f"pmod(xxhash64(node, leader), {self._blocks('places')})"
-        dealt = self._seats.withColumns(derived(label="node", block=own_block))
-        # One member joins every block of its cell, to tie the blocks' components together.
-        blocks = f"if(node = anchor, sequence(0L, {self._blocks('places')} - 1), array(block))"
-        dealt = dealt.withColumn("block", F.explode(F.expr(blocks)))
-        roots = connected_components(self._connect(dealt.withColumn("partner", F.col("block"))))
-
-        split = self._seats.where(f"places > {self._block_size}")
+        blocks = f"ceil(places / {self._small_block})"
+        own_block = f"array(pmod(xxhash64(node, leader), {blocks}))"
+        # One host joins every block of its cell, to tie the blocks' components together.
+        block = f"explode(if(node = anchor, sequence(0L, {blocks} - 1), {own_block}))"
+        tiles = self._seats.withColumns(derived(block=block)).withColumns(
+            derived(tile="xxhash64(leader, band, block)", label="node", guest="true")
+        )
+        roots = connected_components(self._connect(tiles))
+
+        split = self._seats.where(f"places > {self._small_block}")
         if not split.isEmpty():
-            links = self._connect(self._outsiders_against_all(_labelled(split, roots, "node")))
-            roots = connected_components(links.union(roots))
+            split = materialize(_beside_largest(materialize(_labelled(split, roots, "node"))))
+            if not split.where("outside").isEmpty():
+                sides = ("host AND outside", "true"), ("host AND NOT outside", "outside")
+                roots = connected_components(self._connect(self._grids(split, *sides)).union(roots))
         return with_keeper(_labelled(self._classes, roots, "class_node"), ["label"])
 
-    def _outsiders_against_all(self, seats: DataFrame) -> DataFrame:
-        """Deal each cell's largest component into blocks that meet only those of the others."""
-        seats = materialize(seats)
-        largest = (
-            seats.groupBy(*_CELL, "label")
-            .agg(*named(held="sum(own_places)"))
-            .groupBy(*_CELL)
-            .agg(*named(largest="max(struct(held, label))"))
-        )
-        counts = derived(
-            inside="label = largest.label",
-            outer=self._blocks("places - largest.held"),
-            inner=self._blocks("largest.held"),
+    def _grids(self, seats: DataFrame, *sides: tuple[str, str]) -> DataFrame:
+        """Tiles in which, for each pair of conditions, all such hosts of a cell meet such guests."""
+        roles = ", ".join(
+            f"{grid}, true, {hosts}, {grid}, false, {guests}"
+            for grid, (hosts, guests) in enumerate(sides)
         )
-        placement = named(
-            block="if(inside, `outer` + pmod(hash(node), `inner`), pmod(hash(node), `outer`))",
-            partner="explode(sequence(0, `outer` - 1 + if(inside, 0, `inner`)))",
+        seats = seats.selectExpr("*", f"stack({2 * len(sides)}, {roles}) AS (grid, hosting, plays)")
+        seats = seats.where("plays").withColumns(derived(host="hosting", guest="NOT hosting"))
+        sizes = seats.groupBy(*_CELL, "grid").agg(
+            *named(hosts="sum(if(host, own_places, 0))", guests="sum(if(guest, own_places, 0))")
         )
-        sized = join_summary(seats, largest, _CELL).withColumns(counts)
-        return sized.where("`outer` > 0").select("*", *placement)
-
-    def _blocks(self, places: str) -> str:
-        return f"ceil(({places}) / {self._block_size})"
-
-    def _connect(self, dealt: DataFrame) -> DataFrame:
-        return self._compare(dealt, _spanning_links, "node long, root long")
-
-    def _compare(self, dealt: DataFrame, find_links: Callable, schema: str) -> DataFrame:
-        """Bring the texts to the tile of each seat's ``block`` and ``partner`` block."""
-        seated = self._classes.join(dealt, "node", "semi").select("origin", "node")
-        texts = (
-            Sieve(seated, "origin")
-            .passing(self._documents.select("origin", F.col("text").cast("binary")))
-            .dropDuplicates(["origin"])
+        # With blocks no larger than its shorter side, a grid needs few copies of any row.
+        side = f"greatest(least(hosts, guests, {self._block_size}), {self._small_block})"
+        return (
+            join_summary(seats, sizes.where("hosts > 0 AND guests > 0"), [*_CELL, "grid"])
+            .withColumns(derived(rows=f"ceil(hosts / {side})", columns=f"ceil(guests / {side})"))
+            .withColumns(derived(own="pmod(xxhash64(node), if(host, rows, columns))"))
+            .withColumns(derived(other="explode(sequence(0L, if(host, columns, rows) - 1))"))
+            .withColumns(derived(place="if(host, array(own, other), array(other, own))"))
+            .withColumns(derived(tile="xxhash64(leader, band, grid, place)"))
         )
-        members = dealt.join(seated, "node").join(texts, "origin")
-        tiles = members.select(
-            *_CELL,
-            *named(low="least(block, partner)", high="greatest(block, partner)"),
-            *("node", "label", "block", "home", "text"),
-        ).groupBy(*_CELL, "low", "high")
-        similarity = self._similarity
-        return tiles.applyInArrow(lambda tile: find_links(tile, similarity), schema)
+
+    def _connect(self, tiles: DataFrame) -> DataFrame:
+        return self._compare(tiles, _spanning_links, "node long, root long")
+
+    def _compare(self, tiles: DataFrame, find_links: Callable, schema: str) -> DataFrame:
+        """Sift each ``tile`` by its bitmaps, then bring it the arrays of those who are left."""
+        similarity, seats = self._similarity, tiles.select(_SEAT)
+        signed = seats.join(self._arrays.drop("shingles"), "node").groupBy("tile")
+        hopeful = signed.applyInArrow(lambda tile: _hopeful(tile, similarity), seats.schema)
+        members = hopeful.join(self._arrays, "node").groupBy("tile")
+        return members.applyInArrow(lambda tile: find_links(tile, similarity), schema)
 
 
 def _classes(sets: DataFrame) -> DataFrame:
@@ -188,23 +197,30 @@ def _classes(sets: DataFrame) -> DataFrame:
     )
 
 
-def _seats(members: DataFrame) -> DataFrame:
-    """Seat each member at ``home`` in its band and as a guest in the next, where it has company.
+def _seats(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seat each member in its band, and as a mere guest in the band below, where it has company.
 
-    ``places`` is the room that a whole cell takes, and ``anchor`` one of its members at home.
+    ``anchor`` is a cell's smallest host. Whoever lacks the room to link even to a set of that size
+    gets no seat. ``places`` is the space that a whole cell takes.
     """
-    seats = materialize(
-        members.selectExpr(
-            "node",
-            "leader",
-            f"ceil(size / {_SHINGLES_PER_PLACE}) AS own_places",
-            "stack(2, band, true, band + 1, false) AS (band, home)",
-        )
-    )
-    cells = seats.groupBy(*_CELL).agg(
-        *named(members="count(*)", places="sum(own_places)", anchor="min(if(home, node, NULL))")
+    bands = "stack(2, band, host, band - 1, false) AS (band, host)"
+    seats = materialize(members.selectExpr("node", "leader", "size", "room", bands))
+    anchors = seats.where("host").groupBy(*_CELL).agg(*named(anchor="min((size, node))"))
+    may_link = similarity.links(F.col("room"), F.expr("size + anchor.size"))
+    seats = (
+        join_summary(seats, anchors, _CELL)
+        .where(F.expr("(size, node) >= anchor") & may_link)
+        .withColumns(derived(anchor="anchor.node", own_places=f"ceil(size / {_SHINGLES_PER_PLACE})"))
     )
-    return join_summary(seats, cells.where("members > 1 AND anchor IS NOT NULL"), _CELL)
+    cells = seats.groupBy(*_CELL).agg(*named(members="count(*)", places="sum(own_places)"))
+    return join_summary(seats, cells.where("members > 1"), _CELL)
+
+
+def _beside_largest(seats: DataFrame) -> DataFrame:
+    """Add ``outside``: whether a seat's ``label`` is not that of most of its cell."""
+    held = seats.groupBy(*_CELL, "label").agg(*named(held="sum(own_places)"))
+    largest = held.groupBy(*_CELL).agg(*named(largest="max((held, label)).label"))
+    return join_summary(seats, largest, _CELL).withColumns(derived(outside="label != largest"))
 
 
 def _labelled(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
@@ -213,22 +229,39 @@ def _labelled(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
     return rooted.withColumn("label", F.coalesce("root", node)).drop("root")
 
 
-def _tile(members: pa.Table, similarity: Similarity) -> Tile:
-    return Tile([similarity.shingles(text.as_py()) for text in members["text"]], similarity)
+def _tile(members: pa.Table, similarity: Similarity) -> tuple[pa.Table, Tile]:
+    """The members from the smallest set to the largest, and their sets in that order."""
+    members = members.sort_by([(key, "ascending") for key in ("size", "node", "host")])
+    arrays = (
+        [np.frombuffer(content, np.uint64) for content in members[name].to_pylist()]
+        for name in ("bitmap", "shingles")
+        if name in members.column_names
+    )
+    sizes, rooms = members["size"].to_numpy(), members["room"].to_numpy()
+    return members, Tile(similarity, sizes, rooms, *arrays)
 
 
 def _due_pairs(members: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    """Each member with the earlier ones that it has to meet in this tile and in no other."""
-    home, block = members["home"].to_numpy(), members["block"].to_numpy()
-    one_block = members["low"][0] == members["high"][0]
-    for one in range(1, members.num_rows):
-        due = (home[:one] | home[one]) & ((block[:one] != block[one]) | one_block)
-        yield one, np.flatnonzero(due)
+    """Each guest with the hosts before it."""
+    hosts, guests = (np.flatnonzero(members[role].to_numpy()) for role in ("host", "guest"))
+    earlier = np.searchsorted(hosts, guests)
+    return ((guest, hosts[:count]) for guest, count in zip(guests, earlier) if count)
+
+
+def _hopeful(members: pa.Table, similarity: Similarity) -> pa.Table:
+    """The seats of the members with a candidate to which they are not yet known to be connected."""
+    members, tile = _tile(members, similarity)
+    labels, hopeful = members["label"].to_numpy(), np.zeros(members.num_rows, bool)
+    for one, others in _due_pairs(members):
+        candidates = tile.candidates(one, others[labels[others] != labels[one]])
+        hopeful[candidates] = True
+        hopeful[one] |= candidates.size > 0
+    return members.select(_SEAT).filter(hopeful)
 
 
 def _all_links(members: pa.Table, similarity: Similarity) -> pa.Table:
-    members = members.sort_by("node")
-    tile, nodes = _tile(members, similarity), members["node"].to_numpy()
+    members, tile = _tile(members, similarity)
+    nodes = members["node"].to_numpy()
     found = [
         (other, one, overlap)
         for one, others in _due_pairs(members)
@@ -245,7 +278,8 @@ def _spanning_links(members: pa.Table, similarity: Similarity) -> pa.Table:
     A member tries its candidates in growing batches. In a group of near copies its first link
     connects it with all the others, so the group costs about one intersection a member.
     """
-    tile, labels = _tile(members, similarity), members["label"].to_numpy()
+    members, tile = _tile(members, similarity)
+    labels = members["label"].to_numpy()
     roots = labels.copy()
     for one, others in _due_pairs(members):
         waiting, batch = tile.candidates(one, others[roots[others] != roots[one]]), 1

@@ -8,6 +8,11 @@ filter of Wang et al., "Can We Beat the Prefix Filtering?" (2012), applied in tw
    prefix is long enough for linked documents to share several shingles in it.
 2. The prefix shingles are counted exactly. As one shared shingle is enough to meet, a document
    gives up its most frequent ones, and most documents have no shared shingle left.
+
+Positions then bound the overlap, as in Xiao et al., "Efficient Similarity Joins for Near Duplicate
+Detection" (2008). The smaller of two linked documents must share shingles within a much shorter
+prefix, and only those make it a *host* of a neighbourhood. Pages that fill one template with too
+many words of their own meet in the template's shingles, but none hosts there, so none is compared.
 """
 
 from bisect import bisect_left
@@ -18,8 +23,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from punchloom.functions.columns import named
+from punchloom.functions.columns import derived, named
 from punchloom.llm.shingles import Similarity
 from punchloom.operators.skew import join_summary
 
@@ -32,6 +38,8 @@ _SUMMARY = pa.struct(
         "size": pa.int64(),
         "band": pa.int32(),
         "spare": pa.int32(),
+        "host_prefix": pa.int32(),
+        "host_spare": pa.int32(),
         "set_hash": pa.binary(),
         "prefix": pa.list_(pa.int64()),
     }
@@ -41,8 +49,9 @@ _SUMMARY = pa.struct(
 def summarize_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """By ``origin``, the ``size``, size ``band``, ``set_hash`` and ``prefix`` of its shingle set.
 
-    ``spare`` is the number of shared prefix shingles that the document can do without. An empty
-    set has no hash.
+    ``spare`` is the number of shared prefix shingles that the document can do without. For
+    partners that are no smaller, the first ``host_prefix`` shingles are enough, less ``host_spare``.
+    An empty set has no hash.
     """
     texts = documents.select("origin", F.col("text").cast("binary"))
     counts = documents.sparkSession.sparkContext.broadcast(_rough_counts(texts, similarity))
@@ -57,10 +66,11 @@ def summarize_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
         by_rarity = np.argsort(counts.value[shingles & _COUNTERS - 1], kind="stable")
         prefix = shingles[by_rarity[: size - overlap + 1 + extension(size)]]
         set_hash = xxhash.xxh3_128_digest(shingles) if size else None
+        hosting = size - similarity.needed_overlap(2 * size) + 1 + extension(size), extension(size)
         # A partner has at least `overlap` shingles, so its prefix is extended by no less.
-        return size, bisect_left(band_limits, size), extension(overlap), set_hash, prefix
+        return size, bisect_left(band_limits, size), extension(overlap), *hosting, set_hash, prefix
 
-    @F.arrow_udf("size long, band int, spare int, set_hash binary, prefix array<long>")
+    @F.arrow_udf(from_arrow_type(_SUMMARY))
     def summaries(batch: pa.Array) -> pa.Array:
         return pa.array([summary(text.as_py()) for text in batch], _SUMMARY)
 
@@ -94,24 +104,33 @@ def _rough_counts(texts: DataFrame, similarity: Similarity) -> np.ndarray:
 
 
 def neighbourhoods(sets: DataFrame) -> DataFrame:
-    """The ``leader`` of each neighbourhood that a ``node`` is in, with its ``size`` and ``band``.
+    """The ``leader`` of each neighbourhood that a ``node`` is in, and whether it is a ``host`` there.
 
     ``sets`` are summaries of distinct sets, numbered by ``node``. A shingle leads to the least node
     that holds it, so the many shingles of a group of near copies lead to a few neighbourhoods.
+    Besides ``size`` and ``band``, a row has ``room``, the most that it can share with any partner.
     """
-    postings = sets.selectExpr("node", "explode(prefix) AS shingle")
+
+    def leaders(shared: str, spare: str) -> str:
+        return f"array_distinct(slice({shared}.leader, 1, greatest(size({shared}) - {spare}, 0)))"
+
+    postings = sets.selectExpr("node", "posexplode(prefix) AS (position, shingle)")
     holders = postings.groupBy("shingle").agg(*named(holders="count(*)", leader="min(node)"))
     return (
         join_summary(postings, holders.where("holders > 1"), ["shingle"])
         .groupBy("node")
-        .agg(*named(shared="sort_array(collect_list(struct(holders, shingle, leader)))"))
-        .join(sets.select("node", "size", "band", "spare"), "node")
+        .agg(*named(shared="sort_array(collect_list(struct(holders, shingle, leader, position)))"))
+        .join(sets.select("node", "size", "band", "spare", "host_prefix", "host_spare"), "node")
         .where("size(shared) > spare")
-        .selectExpr(
-            "node",
-            "size",
-            "band",
-            "explode(array_distinct(slice(shared.leader, 1, greatest(size(shared) - spare, 0))))"
-            " AS leader",
+        .withColumns(
+            derived(
+                # A partner's first `spare + 1` common shingles all lie in both prefixes.
+                room="spare + size - get(sort_array(shared.position), spare)",
+                early="filter(shared, posting -> posting.position < host_prefix)",
+            )
         )
+        .withColumns(derived(hosted=leaders("early", "host_spare")))
+        .withColumns(derived(visited=f"array_except({leaders('shared', 'spare')}, hosted)"))
+        .selectExpr("*", "stack(2, true, hosted, false, visited) AS (host, leaders)")
+        .selectExpr("node", "size", "band", "room", "host", "explode(leaders) AS leader")
     )

@@ -8,7 +8,7 @@ import xxhash
 
 # An odd constant with well-mixed bits: 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BITS_PER_SHINGLE = 2
+_BITS_PER_SHINGLE, _LEAST_BITS = 4, 1024
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,10 @@ class Similarity:
         """The fewest shingles that a set of ``size`` shares with a set that it links to."""
         return -(-size * self.min_percent // 100)
 
+    def needed_overlap(self, both_sizes: int) -> int:
+        """The fewest shingles that link two sets whose sizes add up to ``both_sizes``."""
+        return -(-both_sizes * self.min_percent // (100 + self.min_percent))
+
     def links(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         return 100 * overlap >= self.min_percent * (both_sizes - overlap)
 
@@ -58,28 +62,42 @@ def rolling_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-class Tile:
-    """Shingle sets of similar size, each with a bitmap into which its shingles are hashed.
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """The signature of a set, in which every shingle flips one bit. Its width is a power of two.
 
-    Every shingle flips one bit. Shared shingles flip the same bits in both bitmaps, so two sets
-    differ in at least as many shingles as their bitmaps do in bits. That bounds their overlap from
-    above (Sandes et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins", 2020).
+    Shared shingles flip the same bits in two bitmaps, so two sets differ in at least as many
+    shingles as their bitmaps do in bits. That bounds their overlap from above (Sandes et al.,
+    "Bitmap Filter: Speeding up Exact Set Similarity Joins", 2020).
     """
+    bits = max(_LEAST_BITS, 1 << (_BITS_PER_SHINGLE * shingles.size).bit_length())
+    flips = np.bincount(shingles.view(np.int64) >> 24 & bits - 1, minlength=bits)
+    return np.packbits(flips & 1).view(np.uint64)
+
 
-    def __init__(self, sets: Sequence[np.ndarray], similarity: Similarity):
-        self._sets, self._similarity = sets, similarity
-        self.sizes = np.array([shingles.size for shingles in sets])
-        bits = max(64, 1 << int(_BITS_PER_SHINGLE * self.sizes.max()).bit_length())
-        self._bitmaps = np.stack([self._bitmap(shingles, bits) for shingles in sets])
+class Tile:
+    """Sets of similar size. Only :meth:`overlaps` and :meth:`links` need their sorted arrays.
+
+    ``rooms`` are further upper bounds on what each set shares with one that it links to.
+    """
 
-    @staticmethod
-    def _bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
-        flips = np.bincount(shingles.view(np.int64) >> 24 & bits - 1, minlength=bits)
-        return np.packbits(flips & 1).view(np.uint64)
+    def __init__(
+        self,
+        similarity: Similarity,
+        sizes: np.ndarray,
+        rooms: np.ndarray,
+        bitmaps: Sequence[np.ndarray],
+        sets: Sequence[np.ndarray] = (),
+    ):
+        self._similarity, self.sizes, self._rooms, self._sets = similarity, sizes, rooms, sets
+        # Folding a bitmap gives the one that its set would have had at the smaller width.
+        width = min(words.size for words in bitmaps)
+        folded = [np.bitwise_xor.reduce(words.reshape(-1, width)) for words in bitmaps]
+        self._bitmaps = np.stack(folded)
 
     def overlap_bounds(self, one: int, others: np.ndarray) -> np.ndarray:
         differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[one]).sum(1, np.int64)
-        return (self.sizes[one] + self.sizes[others] - differing) // 2
+        room = self._rooms[others].clip(max=self._rooms[one])
+        return np.minimum((self.sizes[one] + self.sizes[others] - differing) // 2, room)
 
     def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
         """The exact size of each intersection, by searching the sorted arrays."""

@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from punchloom.llm.jaccard_join import JaccardJoin, _spanning_links
-from punchloom.llm.shingles import Similarity, Tile
+from punchloom.llm.jaccard_join import JaccardJoin, _hopeful, _spanning_links
+from punchloom.llm.shingles import Similarity, Tile, bitmap
 from tests.llm.corpus import CLASHING, ODD_DOCS, documents, prose, words
 from tests.support import assert_same_rows, tuples
 
@@ -34,6 +34,8 @@ ROWS = [
     *((260 + n, f"{prose(8 + n, n)} {FOOTER}") for n in range(20)),
     # 17 of 20 four-word shingles, and 16 of 20 five-word shingles: exactly on the thresholds.
     *((300 + n, " ".join(words(24, "edge")[:n])) for n in (20, 23, 24)),
+    # One template with ever more words of its own, each page with a twin.
+    *((320 + n, f"{prose(80, 'form')} {prose(n // 2, -(n // 2))} end{n % 2}") for n in range(50)),
     (400, LONG),
     (401, f"{LONG.upper().replace('É', 'é')} and\ta\nfew more"),
     (402, "É"),
@@ -43,6 +45,7 @@ ROWS = [
 CASES = {
     "whole cells": (Similarity(4, 85), 1000),
     "split cells": (Similarity(5, 80), 4),
+    "low threshold": (Similarity(2, 55), 40),
 }
 
 
@@ -120,6 +123,39 @@ def test_one_unchanged_row_of_a_huge_group_stays(spark):
     assert_same_rows(tuples(kept), [(*row, None, *CLASHING) for row in survivors])
 
 
+def one_tile(texts: list[str]) -> pa.Table:
+    def member(node: int, shingles: np.ndarray) -> dict:
+        seat = {"tile": 0, "node": node, "label": node, "host": True, "guest": True}
+        arrays = {"bitmap": bitmap(shingles).tobytes(), "shingles": shingles.tobytes()}
+        return seat | arrays | {"size": shingles.size, "room": shingles.size}
+
+    sets = (Similarity().shingles(text.encode()) for text in texts)
+    return pa.Table.from_pylist([member(*numbered) for numbered in enumerate(sets)])
+
+
+def test_arrays_are_fetched_only_for_members_with_a_candidate():
+    texts = [f"{prose(80, 'form')} {prose(20, n)}" for n in range(300)]
+    signatures = one_tile([*texts, f"{texts[7]} again"]).drop_columns("shingles")
+    assert _hopeful(signatures, Similarity())["node"].to_pylist() == [7, 300]
+
+
+@pytest.mark.parametrize("bare", [False, True], ids=["unlinked", "linked through the template"])
+def test_pages_of_one_template_fill_no_more_tiles_than_there_are_pages(spark, monkeypatch, bare):
+    seats, compare, form, pages = [], JaccardJoin._compare, prose(80, "form"), 4000
+
+    def counted(join: JaccardJoin, tiles, *arguments):
+        seats.append(tiles.count())
+        return compare(join, tiles, *arguments)
+
+    monkeypatch.setattr(JaccardJoin, "_compare", counted)
+    rows = [(n, " ".join([form, *(f"{n}.{word}" for word in range(9))])) for n in range(pages)]
+    rows += [(-1, f"{rows[0][1]} again"), (-2, form if bare else None)]
+    groups = JaccardJoin(documents(spark, rows), Similarity(4, 85), block_size=200).groups()
+
+    assert groups.where("component_id < 0").count() == (pages + 2 if bare else 3)
+    assert sum(seats) < (3 * pages if bare else 10)
+
+
 def test_near_copies_cost_one_intersection_each(monkeypatch):
     page, size, intersected, overlaps = prose(120, "page"), 200, [], Tile.overlaps
 
@@ -128,20 +164,20 @@ def test_near_copies_cost_one_intersection_each(monkeypatch):
         return overlaps(tile, one, others)
 
     monkeypatch.setattr(Tile, "overlaps", counted)
-    seat = {"home": True, "block": 0, "low": 0, "high": 0}
-    members = [seat | {"label": n, "text": f"{page} visit {n}".encode()} for n in range(size)]
-    links = _spanning_links(pa.Table.from_pylist(members), Similarity())
+    links = _spanning_links(one_tile([f"{page} visit {n}" for n in range(size)]), Similarity())
 
     assert links.to_pydict() == {"node": list(range(1, size)), "root": [0] * (size - 1)}
     assert len(intersected) == size - 1
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.integers(0, 80), min_size=1), min_size=2, max_size=5))
-def test_bitmaps_never_understate_an_overlap(sets):
+@given(st.lists(st.sets(st.integers(0, 80), min_size=1), min_size=2, max_size=5), st.booleans())
+def test_bitmaps_never_understate_an_overlap(sets, near_a_change_of_width):
+    sets = [numbers | set(range(100, 100 + 250 * near_a_change_of_width)) for numbers in sets]
     similarity = Similarity(shingle_words=1)
     hashed = [similarity.shingles(" ".join(map(str, numbers)).encode()) for numbers in sets]
-    tile, others = Tile(hashed, similarity), np.arange(1, len(sets))
+    sizes, others = np.array(list(map(len, sets))), np.arange(1, len(sets))
+    tile = Tile(similarity, sizes, sizes, list(map(bitmap, hashed)), hashed)
     assert tile.overlaps(0, others).tolist() == [len(sets[0] & other) for other in sets[1:]]
     assert (tile.overlap_bounds(0, others) >= tile.overlaps(0, others)).all()
 
