@@ -119,18 +119,19 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Archive the pages under ``store``, read the archives back and list each page's record."""
-    store = store or new_folder(spark, "warc")
-    write_archives(read_table(spark, data_dir, "pages"), f"{store}/archives")
-    listing = scan_archives(spark, f"{store}/archives").withColumns(
-        {
-            "page_id": F.col("headers")[PAGE_ID_FIELD].cast("long"),
-            "stored_bytes": F.length("payload").cast("long"),
-        }
-    )
+    """Archive the pages under ``store``, read the archives back and list each page's record.
+
+    If a page does not come back, that is an error, and ``<store>/gaps`` names the damaged bytes.
+    """
+    store, pages = store or new_folder(spark, "warc"), read_table(spark, data_dir, "pages")
+    write_archives(pages, f"{store}/archives")
+    listing = scan_archives(spark, f"{store}/archives")
+    listing = listing.withColumn("page_id", F.col("headers")[PAGE_ID_FIELD].cast("long"))
     records = quarantine_gaps(materialize(listing.drop("headers", "payload")), f"{store}/gaps")
+    if (read := records.count()) != (written := pages.count()):
+        raise OSError(f"{read} of {written} pages were read back; see {store}/gaps")
     responses = records.where("record_type = 'response'").select(
-        *named(refers_to="record_id", response_page="page_id", response_bytes="stored_bytes")
+        *named(refers_to="record_id", response_page="page_id", response_bytes="payload_bytes")
     )
     # A response stands for itself, so that no key of the join is null.
     records = records.withColumn("refers_to", F.coalesce("refers_to", "record_id"))

@@ -1,27 +1,33 @@
 """Writing pages as WARC archives, and reading archives with salvage of damaged ones.
 
-Archives are written by Spark's own file sink, so they can go to any store that Spark reaches, and
-a lost executor leaves no half-written or doubled file. Each record is a gzip member of its own.
-
-A null html is an empty payload, and a null url is written as ``about:blank``. A null page id sorts
-first and is left out of the record. Rows that repeat id and html are each written, with one record
-id. Other columns are ignored, whatever their names. No pages give a folder without records.
+Archives are written and read by Spark's own text sink and source, so they can lie in any store that
+Spark reaches, and a lost executor leaves no half-written or doubled file. Each record is a gzip
+member of its own. A file of any size is read as a stream, by one task (see ``warc_salvage``).
+
+A page of any length is written whole. A null html is an empty payload, and a null url is written as
+``about:blank``. A null page id sorts first and is left out of the record. Rows that repeat id and
+html are each written, with one record id. Other columns are ignored, whatever their names. No pages
+give a folder without records.
 """
 
+import codecs
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from functools import reduce
+from itertools import groupby, pairwise
 from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from punchloom.functions.columns import named
-from punchloom.llm.warc_format import Stretch, gzip_member, record_bytes, salvage, sha1_base32
+from punchloom.llm.warc_format import Stretch, gzip_member, record_bytes, sha1_base32
+from punchloom.llm.warc_salvage import salvage
 from punchloom.operators.sieve import sparse_join
 from punchloom.sources.folders import Folder
 from punchloom.sources.workspace import materialize
@@ -34,10 +40,22 @@ _HTTP_HEAD = (
 # The standard's name for a revisit whose payload is that of an earlier record.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 8 << 20
+# Spark rolls files by rows, so records are packed into rows of about equal size.
+_ROWS_PER_ARCHIVE = 64
+
+_WHOLE_FILE_SUFFIXES = (".gz", ".warc")
+# With this codec Hadoop neither inflates nor splits the files of one suffix. The option that names
+# the suffix has a second name in the repackaged Hadoop client that comes with Spark.
+_PASSTHROUGH = {"io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec"}
+_SUFFIX_OPTIONS = (
+    "io.compress.passthrough.extension",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension",
+)
 
 _STRETCHES = pa.schema(
     {
         "archive": pa.string(),
+        "member": pa.int64(),
         "offset": pa.int64(),
         "length": pa.int64(),
         "damage": pa.string(),
@@ -45,6 +63,7 @@ _STRETCHES = pa.schema(
         "record_type": pa.string(),
         "url": pa.string(),
         "refers_to": pa.string(),
+        "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
         "headers": pa.map_(pa.string(), pa.string()),
         "payload": pa.binary(),
@@ -58,7 +77,7 @@ def write_archives(
     *,
     captured_at: datetime | None = None,
     min_revisit_bytes: int = 0,
-    records_per_archive: int = 5_000,
+    archive_bytes: int = 256 << 20,
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
@@ -66,7 +85,8 @@ def write_archives(
     """Write one record per page into ``.warc.gz`` files in the new folder ``path``.
 
     Among equal payloads of at least ``min_revisit_bytes``, the page with the greatest id gets a
-    response record and the others a revisit record that refers to it.
+    response record and the others a revisit record that refers to it. A file is closed at about
+    ``archive_bytes``, or after 64 records if those are larger.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(html_col, F.lit("")).cast("binary")
@@ -84,24 +104,35 @@ def write_archives(
     )
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = (_record(capture, date) for capture in batch.to_pylist())
-            yield pa.record_batch({"member": pa.array(map(_open_member, records), pa.binary())})
+        records = (_record(capture, date) for batch in batches for capture in batch.to_pylist())
+        for row in _packed(map(gzip_member, records), -(-archive_bytes // _ROWS_PER_ARCHIVE)):
+            yield pa.record_batch({"member": [_without_last_zero(row)]})
 
     lines = sparse_join(captures, materialize(originals), "content", "left")
     lines = lines.mapInArrow(members, "member binary").select(F.col("member").cast("string"))
-    writer = lines.write.option("maxRecordsPerFile", records_per_archive)
+    writer = lines.write.option("maxRecordsPerFile", _ROWS_PER_ARCHIVE)
     writer.text(path, compression="none", lineSep="\0")
     Folder(pages.sparkSession, path).change_suffix(".txt", ".warc.gz")
 
 
-def _open_member(record: bytes) -> bytes:
-    """A record as gzip without its last byte, a zero, which the text sink adds as its line end.
+def _packed(members: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Runs of whole members that have ``size`` bytes on average."""
+    held, filled = [], 0
+    for member in members:
+        held.append(member)
+        if (filled := filled + len(member)) >= size:
+            yield b"".join(held)
+            held, filled = [], filled % size
+    if held:
+        yield b"".join(held)
+
+
+def _without_last_zero(members: bytes) -> bytes:
+    """Gzip members without their last byte, a zero, which the text sink adds as its line end.
 
-    That byte is the top one of the length. From 16 MiB on an empty member has to supply it.
+    That byte is the top one of a length. From 16 MiB on an empty member has to supply it.
     """
-    member = gzip_member(record)
-    return (member + gzip_member(b"") if member[-1] else member)[:-1]
+    return (members + gzip_member(b"") if members[-1] else members)[:-1]
 
 
 def _record(capture: dict, date: str) -> bytes:
@@ -125,65 +156,84 @@ def _record(capture: dict, date: str) -> bytes:
     return record_bytes(headers, _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload))
 
 
-def scan_archives(
-    spark: SparkSession,
-    path: str,
-    *,
-    max_record_bytes: int = 1 << 30,
-    max_whole_file_bytes: int = 128 << 20,
-) -> DataFrame:
+def scan_archives(spark: SparkSession, path: str, *, max_payload_bytes: int = 1 << 30) -> DataFrame:
     """One row per sound record and per gap of the files under ``path``; a gap has ``damage``.
 
-    Spark reads files of up to ``max_whole_file_bytes`` whole. Larger ones are streamed through
-    PyArrow's file systems, so a task holds a few records at a time. ``payload_digest`` is the
+    ``offset`` and ``length`` count in the ``archive``, after any byte order mark. If ``member`` is
+    set, they count in the content of the gzip member at that offset. ``payload_digest`` is the
     base-32 SHA-1 of the payload, for a revisit that of the payload it refers to.
+
+    A row of Spark ends at 2 GiB. A record above ``max_payload_bytes`` is therefore verified as it
+    streams past, and listed with its ``payload_bytes`` and digest but with a null ``payload``.
     """
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                with _opened(name, content) as archive:
-                    yield from (_row(name, found) for found in salvage(archive, max_record_bytes))
-
-    files = spark.read.format("binaryFile").load(path)
-    small = F.col("length") <= max_whole_file_bytes
-    named_only = files.where(~small).select("path")
-    return (
-        files.where(small)
-        .select("path", "content")
-        .unionByName(named_only, allowMissingColumns=True)
-        .mapInArrow(lambda batches: _batched(stretches(batches)), from_arrow_schema(_STRETCHES))
+        for (name, size), runs in groupby(_runs(batches), key=lambda run: run[:2]):
+            content = _rejoined((lines for *_, lines in runs), size)
+            yield from (_row(name, found) for found in salvage(content, max_payload_bytes))
+
+    return _file_lines(spark, path).mapInArrow(
+        lambda batches: _batched(stretches(batches)), from_arrow_schema(_STRETCHES)
     )
 
 
 def quarantine_gaps(scanned: DataFrame, log_path: str) -> DataFrame:
     """Log the gaps of :func:`scan_archives` in the new table ``log_path``; return the records."""
-    gaps = scanned.where("damage IS NOT NULL").select("archive", "offset", "length", "damage")
-    gaps.write.parquet(log_path)
+    gaps = scanned.where("damage IS NOT NULL")
+    gaps.select("archive", "member", "offset", "length", "damage").write.parquet(log_path)
     return scanned.where("damage IS NULL").drop("damage")
 
 
-def _opened(name: str, content: pa.Scalar) -> pa.NativeFile:
-    if content.is_valid:
-        return pa.BufferReader(content.as_buffer())
-    # Spark gives paths unescaped, and has a scheme of its own for S3.
-    file_system, inner_path = FileSystem.from_uri(quote(name, "/:@").replace("s3a://", "s3://"))
-    return file_system.open_input_file(inner_path)
+def _file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The raw bytes of every file, cut at line feeds. A file's rows are in order, in one task."""
+
+    def lines(suffix: str, wanted: Column) -> DataFrame:
+        reader = spark.read.options(**_PASSTHROUGH, **dict.fromkeys(_SUFFIX_OPTIONS, suffix))
+        columns = named(
+            archive="_metadata.file_path",
+            size="_metadata.file_size",
+            line="binary(value)",
+            order="(_metadata.file_block_start, monotonically_increasing_id())",
+        )
+        return reader.text(path, lineSep="\n").where(wanted).select(columns)
+
+    name = F.col("_metadata.file_name")
+    endings = {suffix: name.endswith(suffix) for suffix in _WHOLE_FILE_SUFFIXES}
+    whole = [lines(suffix, has_it) for suffix, has_it in endings.items()]
+    # Spark spreads files of other names over several tasks, so their lines are gathered again.
+    others = lines(".gz", ~F.greatest(*endings.values())).repartition("archive")
+    parts = (*whole, others.sortWithinPartitions("archive", "order"))
+    return reduce(DataFrame.union, (part.drop("order") for part in parts))
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, list[bytes]]]:
+    """The name, the size and some lines of a file, for each run of a batch that is from one file."""
+    for batch in batches:
+        ends = pc.run_end_encode(batch["archive"]).run_ends.to_pylist()
+        for start, end in pairwise([0, *ends]):
+            name, size = batch["archive"][start].as_py(), batch["size"][start].as_py()
+            yield name, size, batch["line"][start:end].to_pylist()
+
+
+def _rejoined(runs: Iterable[list[bytes]], size: int) -> Iterator[bytes]:
+    """The bytes of a file. Only its ``size`` tells whether its last line had a line feed."""
+    for number, lines in enumerate(runs):
+        piece = b"\n".join([b"", *lines] if number else lines)
+        size -= len(piece)
+        yield piece
+    if size not in (0, len(codecs.BOM_UTF8)):
+        yield b"\n"
 
 
 def _row(archive: str, stretch: Stretch) -> dict:
-    headers = stretch.headers
+    headers, row = stretch.headers, dict(vars(stretch), archive=archive)
     if headers.get("warc-type") == "revisit":
-        digest = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
-    else:
-        digest = None if stretch.damage else sha1_base32(stretch.payload)
-    return vars(stretch) | {
-        "archive": archive,
+        row["payload_digest"] = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    return row | {
         "record_id": headers.get("warc-record-id"),
         "record_type": headers.get("warc-type"),
         "url": headers.get("warc-target-uri"),
         "refers_to": headers.get("warc-refers-to"),
-        "payload_digest": digest,
     }
 
 

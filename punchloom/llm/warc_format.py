@@ -1,69 +1,50 @@
-"""The bytes of WARC records (ISO 28500), and salvaging them from damaged files. Runs in tasks."""
+"""The bytes of WARC records (ISO 28500), and the checks that a record must pass. Runs in tasks."""
 
 import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-import pyarrow as pa
+from punchloom.llm.byte_window import ByteWindow
+
+GZIP_FRAMING = 31
+VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+VERSION_LENGTH = len(b"WARC/1.1\r\n")
+NO_RECORD = "no record starts here"
 
 _BLANK_LINE = b"\r\n\r\n"
-_GZIP_MAGIC = b"\x1f\x8b\x08"
-_GZIP_FRAMING = 31
-_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
-_ANY_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
-_LONGEST_START = len(b"WARC/1.1\r\n")
-_FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):[ \t]*([^\x00-\x08\x0A-\x1F]*)")
-_FOLD = re.compile(r"\r\n[ \t]+")
+_CONTROL = re.compile(rb"[\x00-\x08\x0A-\x1F]")
+_FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):(.*)", re.DOTALL)
 _MANDATORY = frozenset(("content-length", "warc-date", "warc-record-id", "warc-type"))
-_FIRST_READ, _LARGEST_READ = 1 << 12, 1 << 20
-# A gzip member with more content is inflated twice, to verify and to read it, and never held whole.
-WHOLE_MEMBER_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class Stretch:
-    """``length`` bytes from ``offset`` of a file: a sound record or, with ``damage``, a gap.
+    """``length`` bytes from ``offset``: a sound record or, with ``damage``, a gap.
 
-    The names of ``headers`` are lower case. A compressed record has the place of its gzip member.
+    A record that has a gzip member to itself has the place of that member in the file. Where a
+    member holds more, ``member`` is its offset in the file and places count in its inflated content.
+    The names of ``headers`` are lower case.
     """
 
     offset: int
     length: int
+    member: int | None = None
+    damage: str | None = None
     headers: dict[str, str] = field(default_factory=dict)
     payload: bytes | None = None
-    damage: str | None = None
-
-
-class _Damage(Exception):
-    """A check has failed."""
-
+    payload_bytes: int | None = None
+    payload_digest: str | None = None
 
-class _Inflating:
-    """The content of a gzip member as a file that holds only the bytes since the last ``seek``."""
 
-    def __init__(self, pieces: Iterator[bytes], size: int):
-        self._pieces, self._size = pieces, size
-        self._held, self._start = bytearray(), 0
+class Damage(Exception):
+    """A check has failed, and no version line before ``hopeless_until`` can do better."""
 
-    def size(self) -> int:
-        return self._size
-
-    def seek(self, position: int) -> None:
-        """Move forwards, to a position up to which the file has been read."""
-        del self._held[: position - self._start]
-        self._start = position
-
-    def read_at(self, count: int, position: int) -> bytes:
-        first, end = position - self._start, min(position + count, self._size) - self._start
-        while len(self._held) < end:
-            self._held += next(self._pieces)
-        return bytes(self._held[first:end])
-
-
-_File = pa.NativeFile | _Inflating
+    def __init__(self, check: str, hopeless_until: int = 0):
+        super().__init__(check)
+        self.hopeless_until = hopeless_until
 
 
 def sha1_base32(content: bytes) -> str:
@@ -78,140 +59,116 @@ def record_bytes(headers: Mapping[str, str], block: bytes) -> bytes:
 
 
 def gzip_member(content: bytes) -> bytes:
-    return zlib.compress(content, wbits=_GZIP_FRAMING)
+    return zlib.compress(content, wbits=GZIP_FRAMING)
+
 
+class Claim:
+    """A record as its header describes it. Its bytes can be fed in pieces, and are then checked.
 
-def salvage(archive: _File, max_record_bytes: int, nested: bool = False) -> Iterator[Stretch]:
-    """All sound records and the gaps between them, which together cover every byte of the file.
+    A block of more than ``limit`` bytes is ``oversize``: it is measured and hashed, but not kept.
+    """
 
-    The file may be plain, compressed record by record or as a whole, or a mixture. After a failed
-    check, reading resumes at the next gzip member or version line that passes all checks. A member
-    may be of any size. A single record of more than ``max_record_bytes`` is reported as a gap, so
-    that neither a false length nor a compression bomb can exhaust memory.
+    def __init__(self, window: ByteWindow, offset: int, limit: int):
+        self._headers, self._start, self._hopeless_until = _read_headers(window, offset, limit)
+        headers, length = self._headers, int(self._headers["content-length"])
+        self.offset, self.oversize = offset, length > limit
+        self.end = self._start + length + len(_BLANK_LINE)
+
+        is_http = headers.get("content-type", "").startswith("application/http")
+        self._open_head, self._ending, self._pieces = b"" if is_http else None, b"", []
+        self._payload_bytes, self._payload_hash = 0, hashlib.sha1()
+        is_whole = headers["warc-type"] != "revisit" and "warc-truncated" not in headers
+        of_block = headers.get("warc-block-digest")
+        of_payload = is_whole and not of_block and headers.get("warc-payload-digest")
+        self._of_block, self._of_payload = _Digest(of_block or ""), _Digest(of_payload or "")
+
+    def read(self, window: ByteWindow) -> Stretch:
+        """The record, for one that can be held. Its ending is checked before anything is hashed."""
+        self._check_ending(window.read(self.end - len(_BLANK_LINE), len(_BLANK_LINE)))
+        self.feed(self._start, window.read(self._start, self.end - self._start))
+        return self.checked()
+
+    def feed(self, position: int, content: bytes) -> None:
+        """Take what belongs to this record of the next bytes, which begin at ``position``."""
+        start, end, beyond = (
+            max(border - position, 0)
+            for border in (self._start, self.end - len(_BLANK_LINE), self.end)
+        )
+        self._ending += content[end:beyond]
+        self._of_block.update(payload := content[start:end])
+        if self._open_head is not None:
+            head, closed, payload = (self._open_head + payload).partition(_BLANK_LINE)
+            self._open_head = None if closed else head[-len(_BLANK_LINE) :]
+        self._of_payload.update(payload)
+        self._payload_hash.update(payload)
+        self._payload_bytes += len(payload)
+        if not self.oversize:
+            self._pieces.append(payload)
+
+    def checked(self) -> Stretch:
+        self._check_ending(self._ending)
+        if not (self._of_block.holds() and self._of_payload.holds()):
+            raise Damage("digest mismatch", self._hopeless_until)
+        return Stretch(
+            self.offset,
+            self.end - self.offset,
+            headers=self._headers,
+            payload=None if self.oversize else b"".join(self._pieces),
+            payload_bytes=self._payload_bytes,
+            payload_digest=base64.b32encode(self._payload_hash.digest()).decode(),
+        )
+
+    def _check_ending(self, ending: bytes) -> None:
+        if ending != _BLANK_LINE:
+            check = "truncated record" if len(ending) < len(_BLANK_LINE) else "wrong content length"
+            raise Damage(check, self._hopeless_until)
+
+
+class _Digest:
+    """Checks ``algorithm:value`` in base 32 or 16. An unknown algorithm proves nothing."""
+
+    def __init__(self, stated: str):
+        algorithm, _, value = stated.lower().partition(":")
+        is_known = algorithm in ("md5", "sha1", "sha256", "sha512")
+        self._hash, self._value = hashlib.new(algorithm) if is_known else None, value.rstrip("=")
+
+    def update(self, content: bytes) -> None:
+        if self._hash:
+            self._hash.update(content)
+
+    def holds(self) -> bool:
+        if not self._hash:
+            return True
+        digest = self._hash.digest()
+        return self._value in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+
+
+def _read_headers(window: ByteWindow, offset: int, limit: int) -> tuple[dict[str, str], int, int]:
+    """The fields of a record, where its block starts, and up to where others would share its fate.
+
+    A line may end in the version line of another record, if this header was cut off. Each failure
+    says how many such records would fail alike, so no line is read more than a few times.
     """
-    size, position, gap = archive.size(), 0, None
-    while position < size:
-        archive.seek(position)
-        try:
-            if not nested and archive.read_at(len(_GZIP_MAGIC), position) == _GZIP_MAGIC:
-                content, length = _verified_member(archive, position)
-                found = salvage(content, max_record_bytes, nested=True)
-            else:
-                record = _read_record(archive, position, max_record_bytes)
-                found, length = [record], record.length
-        except _Damage as damage:
-            gap = gap or Stretch(position, size - position, damage=str(damage))
-            position = _next_start(archive, position + 1)
-            continue
-        if gap:
-            yield replace(gap, length=position - gap.offset)
-        for stretch in found:
-            yield replace(stretch, offset=position, length=length)
-        position, gap = position + length, None
-    if gap:
-        yield gap
-
-
-def _chunks(archive: _File, position: int) -> Iterator[bytes]:
-    """The rest of the file in pieces that grow, since most records are short."""
-    wanted = _FIRST_READ
-    while position < archive.size():
-        chunk = archive.read_at(wanted, position)
-        yield chunk
-        position, wanted = position + len(chunk), min(2 * wanted, _LARGEST_READ)
-
-
-def _next_start(archive: _File, position: int) -> int:
-    carried = b""
-    for chunk in _chunks(archive, position):
-        if start := _ANY_START.search(carried + chunk):
-            return position - len(carried) + start.start()
-        position, carried = position + len(chunk), chunk[-_LONGEST_START:]
-        archive.seek(position - len(carried))
-    return position
-
-
-def _verified_member(archive: _File, position: int) -> tuple[_File, int]:
-    """The content and compressed length of a gzip member, whose checksum zlib has verified."""
-    kept, size, length = [], 0, 0
-    for piece, length in _inflate(archive, position):
-        size += len(piece)
-        if size <= WHOLE_MEMBER_BYTES:
-            kept.append(piece)
-    if size <= WHOLE_MEMBER_BYTES:
-        return pa.BufferReader(b"".join(kept)), length
-    return _Inflating((piece for piece, _ in _inflate(archive, position)), size), length
-
-
-def _inflate(archive: _File, position: int) -> Iterator[tuple[bytes, int]]:
-    """A gzip member's content in bounded pieces, each with the compressed bytes read so far."""
-    inflater, length = zlib.decompressobj(_GZIP_FRAMING), 0
-    for chunk in _chunks(archive, position):
-        length += len(chunk)
-        while chunk:
-            try:
-                piece = inflater.decompress(chunk, _LARGEST_READ)
-            except zlib.error as error:
-                raise _Damage("corrupt gzip member") from error
-            yield piece, length - len(inflater.unused_data)
-            if inflater.eof:
-                return
-            chunk = inflater.unconsumed_tail
-    raise _Damage("truncated gzip member")
-
-
-def _read_record(archive: _File, position: int, limit: int) -> Stretch:
-    headers, header_length = _read_headers(archive, position)
-    if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
-        raise _Damage("malformed header")
-    block_start, block_length = position + header_length, int(headers["content-length"])
-    length = header_length + block_length + len(_BLANK_LINE)
-    if position + length > archive.size():
-        raise _Damage("truncated record")
-    if length > limit:
-        raise _Damage("record too large")
-    if archive.read_at(len(_BLANK_LINE), block_start + block_length) != _BLANK_LINE:
-        raise _Damage("wrong content length")
-
-    payload = block = archive.read_at(block_length, block_start)
-    if headers.get("content-type", "").startswith("application/http"):
-        payload = block.partition(_BLANK_LINE)[2]
-    if "warc-block-digest" in headers:
-        _verify(headers["warc-block-digest"], block)
-    elif headers["warc-type"] != "revisit" and "warc-truncated" not in headers:
-        _verify(headers.get("warc-payload-digest", ""), payload)
-    return Stretch(position, length, headers, payload)
-
-
-def _read_headers(archive: _File, position: int) -> tuple[dict[str, str], int]:
-    """The fields of a record, and the number of bytes up to its block."""
-    head = b""
-    for chunk in _chunks(archive, position):
-        head += chunk
-        if not _VERSION_LINE.match(head):
-            raise _Damage("no record starts here")
-        if _BLANK_LINE in head or len(head) > 8 * _LARGEST_READ:
-            break
-    head, end, _ = head.partition(_BLANK_LINE)
-    if not end:
-        raise _Damage("truncated record")
-    headers = {}
-    for line in _FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")[1:]:
-        parts = _FIELD.fullmatch(line)
-        # A mandatory field comes twice where a cut-off header runs into the next record.
-        if not parts or parts[1].lower() in _MANDATORY.intersection(headers):
-            raise _Damage("malformed header")
-        headers[parts[1].lower()] = parts[2].strip()
-    if not _MANDATORY.issubset(headers):
-        raise _Damage("malformed header")
-    return headers, len(head) + len(end)
-
-
-def _verify(stated: str, content: bytes) -> None:
-    """Check ``algorithm:value`` in base 32 or 16. An unknown algorithm proves nothing."""
-    algorithm, _, value = stated.lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
-        digest = hashlib.new(algorithm, content).digest()
-        in_base32 = base64.b32encode(digest).decode().lower().rstrip("=")
-        if value.rstrip("=") not in (in_base32, digest.hex()):
-            raise _Damage("digest mismatch")
+    if not VERSION_LINE.match(window.read(offset, VERSION_LENGTH)):
+        raise Damage(NO_RECORD)
+    lines, mandatory, name, position = {}, {}, None, offset + VERSION_LENGTH
+    while (end := window.find(_CONTROL, position, offset + limit)) != position:
+        if end is None:
+            is_huge = window.end >= offset + limit
+            raise Damage("header too large" if is_huge else "truncated record", position)
+        line = window.read(position, end + 2 - position).decode(errors="replace")
+        parts = _FIELD.match(line)
+        if not line.endswith("\r\n") or not (parts or name and line[0] in " \t"):
+            raise Damage("malformed header", position)
+        if parts:
+            name, line = parts[1].lower(), parts[2]
+            if name in _MANDATORY and mandatory.setdefault(name, position) < position:
+                raise Damage("malformed header", mandatory[name])
+            lines[name] = []
+        lines[name].append(line.strip())
+        position = end + 2
+    headers = {name: " ".join(folded).strip() for name, folded in lines.items()}
+    is_complete = len(mandatory) == len(_MANDATORY) and window.read(position, 2) == b"\r\n"
+    if not (is_complete and re.fullmatch("[0-9]{1,18}", headers["content-length"])):
+        raise Damage("malformed header", position)
+    return headers, position + 2, position

@@ -1,17 +1,21 @@
 import base64
 import gzip
 import hashlib
+import random
+import time
 import tracemalloc
+import zlib
 from itertools import accumulate
+from pathlib import Path
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from punchloom.llm import jobs, warc_format
+from punchloom.llm import jobs
 from punchloom.llm.warc import quarantine_gaps, scan_archives, write_archives
-from punchloom.llm.warc_format import gzip_member, record_bytes, salvage
+from punchloom.llm.warc_format import gzip_member, record_bytes, sha1_base32
+from punchloom.llm.warc_salvage import salvage
 from tests.llm.corpus import prose, write_corpus
 from tests.support import assert_same_rows, local_frame, tuples
 
@@ -26,8 +30,8 @@ MEMBERS = list(map(gzip_member, RECORDS))
 LARGE_RECORD = record_bytes(FIELDS | {"WARC-Record-ID": "<urn:large>"}, bytes(2 << 20))
 
 
-def salvaged(content: bytes, limit: int = 1 << 20) -> list:
-    return list(salvage(pa.BufferReader(content), limit))
+def salvaged(content: bytes, limit: int = 1 << 30, step: int = 1000) -> list:
+    return list(salvage((content[at : at + step] for at in range(0, len(content), step)), limit))
 
 
 @settings(deadline=None, max_examples=300)
@@ -58,7 +62,7 @@ def test_every_record_outside_the_damage_is_recovered(units, place, lost, insert
         (RECORDS[1].replace(b"Length: ", b"Length: 9999"), "truncated record"),
         (RECORDS[1][:40], "malformed header"),
         (MEMBERS[1][:-8] + bytes(8), "corrupt gzip member"),
-        (gzip_member(LARGE_RECORD), "record too large"),
+        (MEMBERS[7][:-300], "truncated gzip member"),
         (gzip_member(bytes(2 << 20)), "no record starts here"),
         (bytes(4093), "no record starts here"),
     ],
@@ -75,7 +79,7 @@ def test_a_file_compressed_as_a_whole_is_read():
 
 
 def test_a_huge_member_is_read_whole_in_little_memory():
-    archive = pa.BufferReader(gzip_member(LARGE_RECORD * 40 + bytes(80 << 20) + LARGE_RECORD))
+    archive = [gzip_member(LARGE_RECORD * 40 + bytes(80 << 20) + LARGE_RECORD)]
 
     tracemalloc.start()
     try:
@@ -89,31 +93,146 @@ def test_a_huge_member_is_read_whole_in_little_memory():
 
 
 @settings(deadline=None)
-@given(st.floats(0, 1), st.integers(0, 900), st.binary())
-def test_a_member_gives_the_same_whether_held_or_streamed(place, lost, inserted):
+@given(st.floats(0, 1), st.integers(0, 900), st.binary(), st.integers(1, 50))
+def test_a_file_gives_the_same_whether_held_or_streamed(place, lost, inserted, step):
     whole = b"".join(RECORDS)
     start = int(place * len(whole))
-    content = gzip_member(whole[:start] + inserted + whole[start + lost :]) + MEMBERS[1]
+    damaged = whole[:start] + inserted + whole[start + lost :]
+    content = gzip_member(damaged) + MEMBERS[1] + damaged
 
-    held = salvaged(content)
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(warc_format, "WHOLE_MEMBER_BYTES", 0)
-        assert salvaged(content) == held
+    assert salvaged(content, step=step) == salvaged(content, step=len(content))
 
 
-def test_gaps_are_logged_whether_a_file_is_read_whole_or_streamed(spark, tmp_path):
+@settings(deadline=None, max_examples=200)
+@given(st.sampled_from([0, 6]), st.floats(0.2, 1, exclude_max=True), st.booleans())
+def test_a_cut_off_member_gives_every_record_before_the_cut_once(level, place, followed):
+    member = gzip.compress(b"".join(RECORDS[1:]), level)
+    cut = member[: int(place * len(member))]
+    readable = len(zlib.decompressobj(31).decompress(cut))
+    ends = list(accumulate(map(len, RECORDS[1:]), initial=0))
+    complete = sum(0 < end <= readable for end in ends)
+
+    found = salvaged(cut + MEMBERS[0] * followed)
+
+    recovered = [stretch.payload for stretch in found if not stretch.damage]
+    assert recovered[:complete] == PAYLOADS[1 : complete + 1]
+    assert len(set(recovered)) == len(recovered) and (recovered[-1] == PAYLOADS[0]) == followed
+    if not followed:
+        partial = [(0, ends[complete], readable - ends[complete])] * (readable > ends[complete])
+        gaps = [(gap.member, gap.offset, gap.length) for gap in found if gap.damage]
+        assert gaps == [*partial, (None, len(cut), 0)]
+
+
+def test_a_gap_inside_a_member_names_only_the_lost_record():
+    spoiled = RECORDS[3].replace(PAYLOADS[3], PAYLOADS[3].upper())
+    found = salvaged(MEMBERS[0] + gzip_member(b"".join([*RECORDS[1:3], spoiled, *RECORDS[4:]])))
+
+    (gap,) = (stretch for stretch in found if stretch.damage)
+    place = len(MEMBERS[0]), len(RECORDS[1]) + len(RECORDS[2]), len(spoiled)
+    assert (gap.member, gap.offset, gap.length, gap.damage) == (*place, "digest mismatch")
+    assert [s.payload for s in found if not s.damage] == PAYLOADS[:3] + PAYLOADS[4:]
+
+
+def test_a_member_that_breaks_half_way_gives_all_records_up_to_the_break():
+    packer = zlib.compressobj(wbits=31)
+    sound = packer.compress(b"".join(RECORDS[:4])) + packer.flush(zlib.Z_FULL_FLUSH)
+    *records, gap, after = salvaged(sound + b"\xff" * 50 + MEMBERS[5])
+    assert [record.payload for record in (*records, after)] == [*PAYLOADS[:4], PAYLOADS[5]]
+    assert (gap.member, gap.offset, gap.length) == (None, len(sound), 50)
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip_member], ids=["plain", "compressed"])
+def test_records_too_large_to_hold_are_still_verified_and_listed(pack):
+    spoiled = LARGE_RECORD.replace(bytes(2), b"??", 1)
+    false_length = RECORDS[1].replace(b"Length: ", b"Length: 99999999")
+    parts = [LARGE_RECORD, LARGE_RECORD, b"junk", RECORDS[2], spoiled, LARGE_RECORD, false_length]
+
+    found = salvaged(pack(b"".join([*parts, RECORDS[3]])), limit=1 << 20)
+
+    assert [stretch.length for stretch in found[:-1]] == list(map(len, parts))
+    damage = {2: "no record starts here", 4: "digest mismatch", 6: "wrong content length"}
+    assert [stretch.damage for stretch in found] == [damage.get(n) for n in range(8)]
+    listed = {(s.payload, s.payload_bytes, s.payload_digest) for s in (*found[:2], found[5])}
+    assert listed == {(None, 2 << 20, sha1_base32(bytes(2 << 20)))}
+
+
+def test_a_header_may_be_huge_folded_and_quote_a_version_line():
+    fields = {"WARC-Record-ID": "<urn:\r\n\t1>", "Note": "x" * (9 << 20), "Link": "about:WARC/1.1"}
+    (record,) = salvaged(record_bytes(FIELDS | fields, b"text"), step=1 << 16)
+    assert (record.payload, record.headers["warc-record-id"]) == (b"text", "<urn: 1>")
+
+
+@pytest.mark.parametrize(
+    "line", [b"WARC/1.1\r\n", b"Note: WARC/1.1\r\n", b"WARC-Date: WARC/1.0\r\n", b"\x1f\x8b\x08"]
+)
+def test_false_starts_are_scanned_in_linear_time(line):
+    def seconds(size: int) -> float:
+        began = time.process_time()
+        gap, record = salvaged(line * (size // len(line)) + b"\0" + RECORDS[1], step=1 << 16)
+        assert gap.damage and record.payload == PAYLOADS[1]
+        return time.process_time() - began
+
+    assert seconds(1_000_000) < 30 * seconds(100_000) + 0.5
+
+
+def test_gaps_are_logged_and_files_of_any_name_are_read_in_order(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "3000"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     folder, log = tmp_path / "some archives", str(tmp_path / "gaps")
     folder.mkdir()
-    (folder / "small.warc.gz").write_bytes(MEMBERS[0] + MEMBERS[1][:-3])
-    (folder / "large.warc").write_bytes(b"junk" + b"".join(RECORDS[2:]))
-    records = quarantine_gaps(scan_archives(spark, str(folder), max_whole_file_bytes=2000), log)
+    (folder / "small.warc.gz").write_bytes(MEMBERS[0] + MEMBERS[1][:-30])
+    (folder / "plain.warc").write_bytes(b"junk" + b"".join(RECORDS[2:4]))
+    (folder / "nameless").write_bytes(b"".join(RECORDS[4:]) + b"\n\n")
+    (folder / "empty.warc.gz").touch()
+
+    records = quarantine_gaps(scan_archives(spark, str(folder)), log)
+
     assert_same_rows(tuples(records.select("payload")), zip([PAYLOADS[0], *PAYLOADS[2:]]))
-    assert sorted(tuples(spark.read.parquet(log).drop("archive"))) == [
+    assert sorted(tuples(spark.read.parquet(log).drop("archive", "member"))) == [
         (0, 4, "no record starts here"),
-        (len(MEMBERS[0]), len(MEMBERS[1]) - 3, "truncated gzip member"),
+        (len(MEMBERS[0]), len(MEMBERS[1]) - 30, "truncated gzip member"),
+        (sum(map(len, RECORDS[4:])), 2, "no record starts here"),
     ]
 
 
+def test_a_large_archive_is_read_through_a_path_that_only_spark_can_open(
+    spark, configure, tmp_path
+):
+    noise = random.Random(0).randbytes(1 << 20)
+    member = gzip_member(record_bytes(FIELDS | {"WARC-Record-ID": "<urn:noise>"}, noise))
+    (tmp_path / "large.warc.gz").write_bytes(member * 140)
+    configure({"fs.viewfs.mounttable.store.link./crawl": tmp_path.as_uri()})
+
+    found = scan_archives(spark, "viewfs://store/crawl").groupBy("damage", "payload_digest").count()
+
+    assert tuples(found) == [(None, sha1_base32(noise), 140)]
+
+
+def test_archives_are_rolled_by_their_bytes(spark, tmp_path):
+    rows = [(n, "u", prose(20 if n < 1500 else 600, n)) for n in range(2500)]
+    pages = local_frame(spark, rows, "page_id long, url string, html string").coalesce(1)
+    write_archives(pages, str(tmp_path / "out"), archive_bytes=256_000)
+
+    sizes = sorted(file.stat().st_size for file in tmp_path.glob("out/*.warc.gz"))
+    assert len(sizes) > 6 and sizes[2:] == pytest.approx([256_000] * (len(sizes) - 2), rel=0.02)
+    assert scan_archives(spark, str(tmp_path / "out")).where("damage IS NULL").count() == len(rows)
+
+
+def test_a_page_that_is_not_read_back_fails_the_round_trip(spark, monkeypatch, tmp_path):
+    def write_and_cut(pages, path: str) -> None:
+        write_archives(pages, str(tmp_path / "sound"))
+        content = b"".join(file.read_bytes() for file in tmp_path.glob("sound/*.warc.gz"))
+        Path(path).mkdir(parents=True)
+        Path(path, "cut.warc.gz").write_bytes(content[:-50])
+
+    monkeypatch.setattr(jobs, "write_archives", write_and_cut)
+    data_dir = write_corpus(tmp_path, pages=[(n, "u", prose(50, n)) for n in range(5)])
+    with pytest.raises(OSError, match="4 of 5 pages"):
+        jobs.warc_round_trip(spark, data_dir, str(tmp_path / "store"))
+    gaps = spark.read.parquet(str(tmp_path / "store" / "gaps"))
+    assert tuples(gaps.select("damage")) == [("truncated gzip member",)]
+
+
 def test_pages_survive_the_round_trip(spark, tmp_path):
     pages = [
         (1, "http://example.org/é x\r\nWARC-Type: fake", "<p>é\0😀\r\n\r\n"),
@@ -139,7 +258,7 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
 def test_small_payloads_repeated_rows_and_null_ids_are_all_written(spark, tmp_path):
     rows = [(1, "u", "tiny"), (2, "u", "tiny"), *((n, "u", "long enough") for n in (3, 3, None))]
     pages = local_frame(spark, rows, "page_id long, url string, html string, payload int, id int")
-    write_archives(pages, str(tmp_path / "out"), min_revisit_bytes=5, records_per_archive=1)
+    write_archives(pages, str(tmp_path / "out"), min_revisit_bytes=5, archive_bytes=1)
     read = scan_archives(spark, str(tmp_path / "out"))
     read = read.selectExpr("headers['page-id']", "record_type")
     assert_same_rows(tuples(read), [*((n, "response") for n in "1233"), (None, "revisit")])
