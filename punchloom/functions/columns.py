@@ -5,9 +5,14 @@ of each. Values that come from a caller, such as badges and search terms, never
 they are bound as literals.
 """
 
-from pyspark.sql import Column
+from typing import TypeVar
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A DataFrame, or a query as SQL text.
+Rows = TypeVar("Rows", DataFrame, str)
+
 
 def named(**expressions: str) -> list[Column]:
     """Aliased columns for ``select`` and ``agg``: ``agg(*named(taps="count(*)"))``."""
@@ -19,6 +24,18 @@ def derived(**expressions: str) -> dict[str, Column]:
     return {name: F.expr(sql) for name, sql in expressions.items()}
 
 
+def listed(**expressions: str) -> str:
+    """Aliased columns as the text of a select list."""
+    return ", ".join(f"{sql} AS `{name}`" for name, sql in expressions.items())
+
+
+def extended(rows: Rows, **expressions: str) -> Rows:
+    """``rows`` with new columns, in the form in which they came."""
+    if isinstance(rows, str):
+        return f"SELECT *, {listed(**expressions)} FROM ({rows})"
+    return rows.withColumns(derived(**expressions))
+
+
 def ascending(*names: str) -> list[Column]:
     """The sort order of every report: ascending, with nulls last."""
     return [F.asc_nulls_last(name) for name in names]

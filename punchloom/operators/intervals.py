@@ -21,17 +21,24 @@ class Blocks:
     days: int
     cycle: int
 
+    def block(self, at: str) -> str:
+        """SQL for the block in which the date or timestamp ``at`` falls."""
+        return f"pmod({self._number(at)}, {self.cycle})"
+
+    def numbers(self, start: str, end: str) -> str:
+        """SQL for the blocks that an interval touches, not yet wrapped; null if it is empty."""
+        first, last = self._number(start), self._number(end)
+        numbers = f"sequence({first}, least({last}, {first} + {self.cycle - 1}))"
+        return f"if({start} <= {end}, {numbers}, NULL)"
+
     def place(self, points: DataFrame, at: str) -> DataFrame:
-        """Add the ``block`` in which the date or timestamp ``at`` falls."""
-        return points.withColumns(derived(block=f"pmod({self._number(at)}, {self.cycle})"))
+        """Add the ``block`` of each point."""
+        return points.withColumns(derived(block=self.block(at)))
 
     def spread(self, intervals: DataFrame, start: str, end: str) -> DataFrame:
         """One row per interval and ``block`` that it touches. Empty intervals drop out."""
-        first, last = self._number(start), self._number(end)
-        numbers = f"sequence({first}, least({last}, {first} + {self.cycle - 1}))"
-        return intervals.withColumns(
-            derived(block=f"explode(if({start} <= {end}, {numbers}, NULL))")
-        ).withColumns(derived(block=f"pmod(block, {self.cycle})"))
+        numbered = intervals.withColumns(derived(block=f"explode({self.numbers(start, end)})"))
+        return numbered.withColumns(derived(block=f"pmod(block, {self.cycle})"))
 
     def _number(self, point: str) -> str:
         day = f"unix_date({date_of(point)})"

@@ -16,7 +16,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punchloom.functions.columns import derived, named
+from punchloom.functions.columns import Rows, derived, extended, named
 from punchloom.functions.shifts import IS_REST_DAY
 from punchloom.functions.time import date_of, midnight
 from punchloom.operators.intervals import DAYS, join_blocks, join_intervals
@@ -30,7 +30,7 @@ WINDOW = ("window_start", "window_end")
 
 Windowing = Callable[[DataFrame], DataFrame]
 
-_TALLY = {
+TALLY = {
     "punch_count": "sum(copies)",
     "first_punch": "min(punched_at)",
     "last_punch": "max(punched_at)",
@@ -38,8 +38,8 @@ _TALLY = {
 
 
 def punch_window(
-    roster: DataFrame, match_null_shift: bool = True, margin_hours: int = MARGIN_HOURS
-) -> DataFrame:
+    roster: Rows, match_null_shift: bool = True, margin_hours: int = MARGIN_HOURS
+) -> Rows:
     """Add ``window_start`` and ``window_end``, between which punches serve the row.
 
     A rest day takes its own date up to 23:59:59. A working shift takes its planned times, widened
@@ -47,15 +47,14 @@ def punch_window(
     """
     margin = f"INTERVAL {margin_hours:d} HOURS"
     planned = "true" if match_null_shift else "shift IS NOT NULL"
-    return roster.withColumns(
-        derived(
-            window_start=f"""
-                CASE WHEN {IS_REST_DAY} THEN {midnight("shift_date")}
-                     WHEN {planned} THEN expected_in - {margin} END""",
-            window_end=f"""
-                CASE WHEN {IS_REST_DAY} THEN {midnight("shift_date + 1")} - INTERVAL 1 SECOND
-                     WHEN {planned} THEN expected_out + {margin} END""",
-        )
+    return extended(
+        roster,
+        window_start=f"""
+            CASE WHEN {IS_REST_DAY} THEN {midnight("shift_date")}
+                 WHEN {planned} THEN expected_in - {margin} END""",
+        window_end=f"""
+            CASE WHEN {IS_REST_DAY} THEN {midnight("shift_date + 1")} - INTERVAL 1 SECOND
+                 WHEN {planned} THEN expected_out + {margin} END""",
     )
 
 
@@ -165,5 +164,5 @@ def tally_punches(
 
     Each copy of a roster row counts its punches again.
     """
-    tallies = summarize_punches(roster, punches, _TALLY, window, keep_idle)
+    tallies = summarize_punches(roster, punches, TALLY, window, keep_idle)
     return tallies.withColumns(derived(punch_count="coalesce(punch_count, 0)"))

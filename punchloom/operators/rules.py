@@ -2,12 +2,11 @@
 
 A shift fact is a rostered shift with its policy settings, ``punch_count``, ``first_punch`` and
 ``last_punch``; the punches in between never matter. Time stays in whole microseconds until it is
-floored to minutes, so no result depends on floating point.
+floored to minutes, so no result depends on floating point. A rule takes a DataFrame or, for the SQL
+table functions, the text of a query.
 """
 
-from pyspark.sql import DataFrame
-
-from punchloom.functions.columns import derived
+from punchloom.functions.columns import Rows, extended
 from punchloom.functions.shifts import (
     EARNS_REGULAR_OVERTIME,
     IS_HOLIDAY,
@@ -45,88 +44,81 @@ def _setting_micros(minutes: str, switch: str = "true") -> str:
     return f"if({switch}, bigint(coalesce({minutes}, 0)) * {MICROS_PER_MINUTE}, 0)"
 
 
-def resolve_in_out(facts: DataFrame) -> DataFrame:
+def resolve_in_out(facts: Rows) -> Rows:
     """Add ``actual_in`` and ``actual_out``.
 
     A lone punch fills only the side whose planned time is nearer, the arrival on a tie, and
     neither side when a planned time is missing.
     """
-    return facts.withColumns(
-        derived(
-            actual_in=f"if({_PAIRED} OR {NEARER_THE_START}, first_punch, NULL)",
-            actual_out=f"if({_PAIRED} OR NOT {NEARER_THE_START}, last_punch, NULL)",
-        )
+    return extended(
+        facts,
+        actual_in=f"if({_PAIRED} OR {NEARER_THE_START}, first_punch, NULL)",
+        actual_out=f"if({_PAIRED} OR NOT {NEARER_THE_START}, last_punch, NULL)",
     )
 
 
-def net_duration(facts: DataFrame) -> DataFrame:
+def net_duration(facts: Rows) -> Rows:
     """Add ``net_micros``, first to last punch less an unpaid break, and its text ``duration``."""
     unpaid = _setting_micros("break_minutes", "deduct_break")
     net = f"if({_PAIRED}, greatest({_SPAN} - {unpaid}, 0), NULL)"
-    return facts.withColumns(derived(net_micros=net)).withColumns(
-        derived(duration=clock_text(NET_MINUTES))
-    )
+    return extended(extended(facts, net_micros=net), duration=clock_text(NET_MINUTES))
 
 
-def duration_hours(facts: DataFrame) -> DataFrame:
+def duration_hours(facts: Rows) -> Rows:
     """Add ``duration_hours``: ``net_micros`` in decimal hours, to two places with halves up."""
     hundredth = MICROS_PER_HOUR // 100
     hundredths = f"(net_micros + {hundredth // 2}) div {hundredth}"
-    return facts.withColumns(derived(duration_hours=f"CAST(({hundredths}) * 0.01 AS DEC(12, 2))"))
+    return extended(facts, duration_hours=f"CAST(({hundredths}) * 0.01 AS DEC(12, 2))")
 
 
-def _overtime(facts: DataFrame, name: str, applies: str, micros: str) -> DataFrame:
+def _overtime(facts: Rows, name: str, applies: str, micros: str) -> Rows:
     """Add ``<name>_minutes`` and its text ``<name>``. Overtime is never null or negative."""
     minutes = f"if({applies} AND {_PAIRED}, greatest({micros}, 0) div {MICROS_PER_MINUTE}, 0)"
-    return facts.withColumns(derived(**{f"{name}_minutes": minutes})).withColumns(
-        derived(**{name: clock_text(f"{name}_minutes")})
-    )
+    facts = extended(facts, **{f"{name}_minutes": minutes})
+    return extended(facts, **{name: clock_text(f"{name}_minutes")})
 
 
-def overtime_after_shift(facts: DataFrame, name: str = "regular_ot") -> DataFrame:
+def overtime_after_shift(facts: Rows, name: str = "regular_ot") -> Rows:
     """Regular overtime as the time stayed past the planned end and the grace period."""
     stayed = elapsed("expected_out", "last_punch", "MICROSECOND")
     grace = _setting_micros("ot_grace_minutes")
     return _overtime(facts, name, EARNS_REGULAR_OVERTIME, f"{stayed} - {grace}")
 
 
-def overtime_excess_hours(facts: DataFrame, name: str = "regular_ot") -> DataFrame:
+def overtime_excess_hours(facts: Rows, name: str = "regular_ot") -> Rows:
     """Regular overtime as the time worked beyond the planned length, whenever it was worked."""
     planned = elapsed("expected_in", "expected_out", "MICROSECOND")
     unpaid = _setting_micros("break_minutes", "break_time_applied")
     return _overtime(facts, name, EARNS_REGULAR_OVERTIME, f"{_SPAN} - {unpaid} - {planned}")
 
 
-def overtime_holiday(facts: DataFrame) -> DataFrame:
+def overtime_holiday(facts: Rows) -> Rows:
     """All time on a public holiday is overtime, breaks included."""
     return _overtime(facts, "holiday_ot", IS_HOLIDAY, _SPAN)
 
 
-def overtime_weekly_off(facts: DataFrame) -> DataFrame:
+def overtime_weekly_off(facts: Rows) -> Rows:
     """All time on a weekly day off is overtime, breaks included."""
     return _overtime(facts, "weekly_off_ot", IS_WEEKLY_OFF, _SPAN)
 
 
-def overtime_total(facts: DataFrame) -> DataFrame:
+def overtime_total(facts: Rows) -> Rows:
     """Add ``total_ot``, the sum of the three kinds of overtime."""
-    return facts.withColumns(derived(total_ot=clock_text(OVERTIME_MINUTES)))
+    return extended(facts, total_ot=clock_text(OVERTIME_MINUTES))
 
 
-def day_type(facts: DataFrame) -> DataFrame:
+def day_type(facts: Rows) -> Rows:
     """Add ``day_type``: a first reading of the day, before leave and session length count."""
-    return facts.withColumns(
-        derived(
-            day_type=f"""
-                CASE coalesce({_REST_CODE}, {_PUNCH_CODE})
-                    WHEN 'H' THEN 'Public Holiday'
-                    WHEN 'W' THEN 'Weekly Off'
-                    WHEN 'A' THEN 'Absent'
-                    ELSE 'OK' END"""
-        )
-    )
+    reading = f"""
+        CASE coalesce({_REST_CODE}, {_PUNCH_CODE})
+            WHEN 'H' THEN 'Public Holiday'
+            WHEN 'W' THEN 'Weekly Off'
+            WHEN 'A' THEN 'Absent'
+            ELSE 'OK' END"""
+    return extended(facts, day_type=reading)
 
 
-def daily_status(facts: DataFrame) -> DataFrame:
+def daily_status(facts: Rows) -> Rows:
     """Add the daily report's ``status``. Leave only explains a working day without punches.
 
     Reads ``day_type``, ``actual_in``, ``net_micros``, ``on_leave`` and ``leave_name``. Leave of a
@@ -140,50 +132,47 @@ def daily_status(facts: DataFrame) -> DataFrame:
              WHEN {seconds} >= {LONG_SESSION_FROM_SECONDS} THEN 'Very long session'
              ELSE day_type END"""
     working = f"CASE punch_count WHEN 0 THEN {unpunched} WHEN 1 THEN {lone} ELSE {paired} END"
-    return facts.withColumns(derived(status=f"if({IS_REST_DAY}, day_type, {working})"))
+    return extended(facts, status=f"if({IS_REST_DAY}, day_type, {working})")
 
 
-def grid_status_code(facts: DataFrame) -> DataFrame:
+def grid_status_code(facts: Rows) -> Rows:
     """Add the grid's ``status_code``, in which a rest day stays one even when it is worked."""
-    return facts.withColumns(derived(status_code=f"coalesce({_REST_CODE}, {_PUNCH_CODE})"))
+    return extended(facts, status_code=f"coalesce({_REST_CODE}, {_PUNCH_CODE})")
 
 
-def calendar_status_code(facts: DataFrame) -> DataFrame:
+def calendar_status_code(facts: Rows) -> Rows:
     """Add the calendar's ``status_code``, in which any punch on a rest day means present."""
     rest = f"if(punch_count = 0, {_REST_CODE}, 'P')"
-    return facts.withColumns(derived(status_code=f"if({IS_REST_DAY}, {rest}, {_PUNCH_CODE})"))
+    return extended(facts, status_code=f"if({IS_REST_DAY}, {rest}, {_PUNCH_CODE})")
 
 
-def grid_cell(days: DataFrame) -> DataFrame:
+def grid_cell(days: Rows) -> Rows:
     """Add the grid's ``cell`` from ``on_leave``, ``status_code`` and ``duration``."""
     labels = " ".join(f"WHEN '{code}' THEN '{label}'" for code, label in GRID_LABELS.items())
-    return days.withColumns(
-        derived(cell=f"if(on_leave, 'Leave', CASE status_code {labels} ELSE duration END)")
-    )
+    cell = f"if(on_leave, 'Leave', CASE status_code {labels} ELSE duration END)"
+    return extended(days, cell=cell)
 
 
-def calendar_cell(days: DataFrame) -> DataFrame:
+def calendar_cell(days: Rows) -> Rows:
     """Add the calendar's ``cell``. Presence without any net time shows as a dash."""
     present = "if(net_micros > 0, duration, '-')"
-    return days.withColumns(
-        derived(cell=f"if(on_leave, 'L', if(status_code = 'P', {present}, status_code))")
-    )
+    return extended(days, cell=f"if(on_leave, 'L', if(status_code = 'P', {present}, status_code))")
 
 
-def _counted(days: DataFrame, name: str, counts: str) -> DataFrame:
-    return days.withColumns(derived(**{name: f"if({counts}, coalesce(net_micros, 0), 0)"}))
+def _counted(days: Rows, name: str, counts: str) -> Rows:
+    return extended(days, **{name: f"if({counts}, coalesce(net_micros, 0), 0)"})
 
 
-def all_hours(days: DataFrame, name: str = "counted_micros") -> DataFrame:
+def all_hours(days: Rows, name: str = "counted_micros") -> Rows:
     """Count all net time toward the total, on leave and rest days too."""
     return _counted(days, name, "true")
 
 
-def workday_hours(days: DataFrame, name: str = "counted_micros") -> DataFrame:
+def workday_hours(days: Rows, name: str = "counted_micros") -> Rows:
     """Count only ordinary working days toward the total."""
     return _counted(days, name, f"NOT (on_leave OR {IS_REST_DAY})")
 
 
-def non_leave_hours(days: DataFrame, name: str = "counted_micros") -> DataFrame:
+def non_leave_hours(days: Rows, name: str = "counted_micros") -> Rows:
     """Count every day but leave toward the total."""
     return _counted(days, name, "NOT on_leave")

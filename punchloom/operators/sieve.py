@@ -9,6 +9,13 @@ from punchloom.functions.columns import named
 SIEVE_WORDS = 1 << 20
 
 
+def sieve_place(key: str, words: int) -> tuple[str, str]:
+    """SQL for the word, among a power of two of them, that ``key`` is filed under, and its bits."""
+    hashed = f"xxhash64({key})"
+    mask = " | ".join(f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in (32, 40, 48))
+    return f"({hashed} & {words - 1})", f"({mask})"
+
+
 class Sieve:
     """A Bloom filter over the column ``key`` of ``keys``, broadcast as a table of 64-bit words.
 
@@ -17,10 +24,8 @@ class Sieve:
     """
 
     def __init__(self, keys: DataFrame, key: str):
-        hashed = f"xxhash64({key})"
-        self._word = f"({hashed} & {SIEVE_WORDS - 1})"
-        mask = " | ".join(f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in (32, 40, 48))
-        self._passes = f"(({mask}) & ~coalesce(sieve_bits, 0L)) = 0"
+        self._word, mask = sieve_place(key, SIEVE_WORDS)
+        self._passes = f"({mask} & ~coalesce(sieve_bits, 0L)) = 0"
         self._words = keys.groupBy(*named(sieve_word=self._word)).agg(
             *named(sieve_bits=f"bit_or({mask})")
         )

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punchloom.functions.columns import ascending, derived
+from punchloom.functions.columns import Rows, ascending, derived
 from punchloom.operators import filters, paging, rules
 from punchloom.operators.leave import (
     join_leave_type,
@@ -29,7 +29,7 @@ from punchloom.sources.workspace import materialize
 
 ALL_ROWS = "all"
 
-_NARROW_COUNT = """coalesce(try_cast(punch_count AS INT), raise_error(
+NARROW_COUNT = """coalesce(try_cast(punch_count AS INT), raise_error(
     'Badge ' || employee_id || ' has a punch_count of ' || punch_count
     || ', too large for 32 bits; ask for wide_counts'))"""
 
@@ -90,22 +90,19 @@ class DailyPlan:
         rows = self._lay_out(unpunched(tables.roster), tables)
         return rows.select("employee_id", "name", "shift_date", "shift")
 
+    def judged(self, facts: Rows) -> Rows:
+        """Add arrival, departure, status and overtime to facts that have net time and leave."""
+        regular_overtime, _ = OVERTIME_RULES[self.overtime_rule]
+        facts = rules.daily_status(rules.day_type(rules.resolve_in_out(facts)))
+        facts = rules.overtime_weekly_off(rules.overtime_holiday(regular_overtime(facts)))
+        return rules.overtime_total(facts)
+
     def _facts(self, tables: Tables) -> DataFrame:
         return self._lay_out(tally_punches(tables.roster, tables.punches, self._window), tables)
 
     def _formatted(self, facts: DataFrame) -> DataFrame:
-        regular_overtime, _ = OVERTIME_RULES[self.overtime_rule]
-        return (
-            facts.transform(rules.resolve_in_out)
-            .transform(rules.day_type)
-            .transform(rules.daily_status)
-            .transform(regular_overtime)
-            .transform(rules.overtime_holiday)
-            .transform(rules.overtime_weekly_off)
-            .transform(rules.overtime_total)
-            .withColumns(derived(punch_count="punch_count" if self.wide_counts else _NARROW_COUNT))
-            .select(*DAILY_COLUMNS)
-        )
+        counts = derived(punch_count="punch_count" if self.wide_counts else NARROW_COUNT)
+        return self.judged(facts).withColumns(counts).select(*DAILY_COLUMNS)
 
     def _window(self, roster: DataFrame) -> DataFrame:
         return filters.close_days_before(punch_window(roster), self.as_of)

@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punchloom.functions.columns import derived
+from punchloom.functions.columns import Rows, derived, extended
 from punchloom.operators import filters, paging, rules, summaries
 from punchloom.operators.leave import leave_depth, match_leave
 from punchloom.operators.lookups import of_badges_in
@@ -30,7 +30,7 @@ from punchloom.sources.workspace import materialize
 
 _SHEET_TABLES = (*FACT_TABLES, "leave_periods")
 
-Step = Callable[[DataFrame], DataFrame]
+Rule = Callable[[Rows], Rows]
 
 
 @dataclass(frozen=True)
@@ -38,10 +38,10 @@ class Sheet:
     """The rules that make up one of the monthly reports."""
 
     match_null_shift: bool
-    status_code: Step
-    cell: Step
-    hours: Step
-    summary: Step
+    status_code: Rule
+    cell: Rule
+    hours: Rule
+    summary: Callable[[DataFrame], DataFrame]
 
     def days(self, tables: Tables) -> DataFrame:
         """One day row per shift fact, with its cell, counted time and weight."""
@@ -50,8 +50,11 @@ class Sheet:
 
     def days_from_tallies(self, tallies: DataFrame, tables: Tables) -> DataFrame:
         facts = facts_from_tallies(tallies, tables, BREAK_SETTINGS)
-        days = match_leave(facts, leave_depth(tables.leave_periods))
-        days = days.withColumns(derived(weight="coalesce(covering_periods, 1)"))
+        return self.judged(match_leave(facts, leave_depth(tables.leave_periods)))
+
+    def judged(self, facts: Rows) -> Rows:
+        """Add cell, counted time and weight to facts that have net time and their depth of leave."""
+        days = extended(facts, weight="coalesce(covering_periods, 1)")
         return self.hours(self.cell(self.status_code(days)))
 
     def fill(self, lines: DataFrame, tables: Tables) -> DataFrame:

@@ -5,25 +5,36 @@ After :func:`register_reports`, a report can stand in any ``FROM`` clause::
     SELECT * FROM daily_report(filter_by => 'shift', search_term => 'night');
     SELECT * FROM monthly_grid(DATE '2025-06-01', DATE '2025-06-30');
 
-Each function filters, summarises and pages a temporary view, ``<function>_rows``, of the same rows
-that the Python report uses. Counts and lists of names come from ``report_outline``, which needs no
-punches. Spark inlines the arguments, so the filters still reach the scan of the roster, and the
-dates that are left of it prune a punch table that is partitioned by ``punch_date``.
+A function first finds the badges or the days that its page shows, which needs no punches (see
+``sql_pages``). It cuts the roster to those, and the punches to the badges and days of these shifts'
+windows. Only then are the two matched, under the same rules as in the Python reports. Spark inlines
+the arguments, so filters reach the scans, and the days that are wanted prune a punch table that is
+partitioned by ``punch_date``.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from punchloom.functions.columns import listed
+from punchloom.functions.shifts import SHIFT_KEY, normal_code
 from punchloom.functions.text import contains_term_sql
 from punchloom.operators import paging, summaries
 from punchloom.operators.filters import SEARCH_FIELDS
-from punchloom.plans.daily import DAILY_COLUMNS, DailyPlan
-from punchloom.plans.monthly import CALENDAR, GRID, PAGED_GRID
+from punchloom.operators.intervals import DAYS, MONTHS
+from punchloom.operators.leave import join_leave_type, leave_depth
+from punchloom.operators.lookups import counted_employees, counted_policies
+from punchloom.operators.matching import TALLY, WINDOW, punch_window
+from punchloom.operators.rules import net_duration
+from punchloom.operators.sieve import SIEVE_WORDS, sieve_place
+from punchloom.plans.daily import DAILY_COLUMNS, NARROW_COUNT, DailyPlan
+from punchloom.plans.facts import BREAK_SETTINGS, DAILY_SETTINGS, FACT_TABLES, REPEATED_COUNT
+from punchloom.plans.monthly import CALENDAR, GRID, PAGED_GRID, Sheet
+from punchloom.plans.sql_pages import PLACING, Page, if_given, sort_keys
+from punchloom.sources.schemas import PUNCH_DATE
 from punchloom.sources.tables import Tables
 
-_OUTLINE = "report_outline"
 _PREFIX_LENGTHS = (*range(1, 17), 20, 24, 32, 48, 64, 128)
 
 _DAILY_PARAMETERS = """
@@ -38,44 +49,41 @@ _PAGED_PARAMETERS = f"""{_GRID_PARAMETERS},
 
 
 def register_reports(spark: SparkSession, tables: Tables, as_of: date | None = None) -> None:
-    """Define the four reports as table functions of this session.
+    """Define the four reports as table functions of this session, over views named ``report_*``.
 
     They take the positional parameters of the Python reports, in the same order and with the same
     names and defaults. ``as_of`` is today; without it each call uses the current date.
-
-    This also lets the session prune partitions dynamically in joins that are not broadcast.
     """
-    spark.conf.set("spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly", "false")
+    tables.open_together(*FACT_TABLES, "leave_periods", "leave_types")
+    for name, rows in _views(tables).items():
+        rows.createOrReplaceTempView(f"report_{name}")
     badge_range = f"left(employee_id, {_telling_prefix_length(tables.employees)})"
     today = "current_date()" if as_of is None else f"DATE '{as_of.isoformat()}'"
 
-    def define(function: str, parameters: str, rows: DataFrame, body: str) -> None:
-        rows.createOrReplaceTempView(f"{function}_rows")
+    def define(function: str, parameters: str, body: str) -> None:
         header = f"CREATE OR REPLACE TEMPORARY FUNCTION {function}({parameters})"
         spark.sql(f"{header} RETURNS TABLE RETURN {body}")
 
-    DailyPlan().outline(tables).createOrReplaceTempView(_OUTLINE)
-    daily = _daily_report(badge_range)
-    define("daily_report", _DAILY_PARAMETERS, DailyPlan(as_of).rows(tables), daily)
-
-    grid = _sheet("monthly_grid", today, _grid_summary)
-    sorted_grid = f"{grid} ORDER BY {_sort_keys(paging.EMPLOYEE_ORDER)}"
-    define("monthly_grid", _GRID_PARAMETERS, GRID.days(tables), sorted_grid)
-
-    for function, sheet, summary in (
-        ("monthly_grid_paged", PAGED_GRID, _grid_summary),
-        ("attendance_calendar", CALENDAR, _calendar_summary),
-    ):
-        page = _page(
-            _sheet(function, today, summary),
-            paging.EMPLOYEE_ORDER,
-            outline=_lines(function, today),
-            stretch=badge_range,
-            limit=f"{function}.`limit`",
-            offset=f"{function}.`offset`",
-            total="int(all_rows) AS total_count",
-        )
-        define(function, _PAGED_PARAMETERS, sheet.days(tables), page)
+    define("daily_report", _DAILY_PARAMETERS, _daily_report(today, badge_range))
+    define("monthly_grid", _GRID_PARAMETERS, _whole_sheet("monthly_grid", GRID, today))
+    for function, sheet in (("monthly_grid_paged", PAGED_GRID), ("attendance_calendar", CALENDAR)):
+        define(function, _PAGED_PARAMETERS, _paged_sheet(function, sheet, today, badge_range))
+
+
+def _views(tables: Tables) -> dict[str, DataFrame]:
+    """The tables as the functions join them. Copies are counted, and times cut into blocks."""
+    day = PUNCH_DATE if PUNCH_DATE in tables.punches.columns else "punched_at"
+    named_leave = join_leave_type(tables.leave_periods, tables.leave_types)
+    return {
+        "roster": tables.roster,
+        "punches": DAYS.place(tables.punches, day).select("employee_id", "punched_at", "block"),
+        "employees": counted_employees(tables.employees),
+        "outline": DailyPlan().outline(tables),
+        "daily_policies": counted_policies(tables.shift_policies, DAILY_SETTINGS),
+        "sheet_policies": counted_policies(tables.shift_policies, BREAK_SETTINGS),
+        "daily_leave": MONTHS.spread(named_leave, "leave_start", "leave_end"),
+        "sheet_leave": MONTHS.spread(leave_depth(tables.leave_periods), "leave_start", "leave_end"),
+    }
 
 
 def _telling_prefix_length(employees: DataFrame) -> int:
@@ -88,118 +96,155 @@ def _telling_prefix_length(employees: DataFrame) -> int:
     return next(n for n, count in zip(_PREFIX_LENGTHS, ranges) if count**2 >= ranges[-1])
 
 
-def _if_given(argument: str, condition: str) -> str:
-    return f"({argument} IS NULL OR {condition})"
+def _grouped(rows: str, keys: Sequence[str], aggregates: Mapping[str, str]) -> str:
+    columns = ", ".join(keys)
+    return f"SELECT {columns}, {listed(**aggregates)} FROM ({rows}) GROUP BY {columns}"
 
 
-def _sort_keys(order: Sequence[str]) -> str:
-    return ", ".join(f"{name} NULLS LAST" for name in order)
+def _tallies(roster: str, carried: Sequence[str], takes_punches: str, badge: str) -> str:
+    """Each distinct row of ``roster`` with its ``carried`` columns and the tally of its punches.
+
+    Before they are shuffled, punches pass a Bloom filter of the badges that are wanted on their
+    day. The filters of all days together are no larger than any other sieve.
+    """
+    keys = (*SHIFT_KEY, *carried)
+    # The three uses of the shifts share one scan as long as they need the same rows and columns.
+    # Hence the test of `copies`, and IS TRUE, from which Spark infers no filter.
+    roster = f"SELECT * FROM ({roster}) WHERE employee_id IS NOT NULL"
+    shifts = _grouped(roster, keys, {"copies": "count(*)"})
+    days = f"if(copies > 0 AND {takes_punches}, {DAYS.numbers(*WINDOW)}, NULL)"
+    word, mask = sieve_place("employee_id", SIEVE_WORDS // DAYS.cycle)
+    matched_or_idle = f"""
+        SELECT /*+ MERGE(near) */ {", ".join(keys)}, copies, punched_at
+        FROM near JOIN windows USING (badge_day, employee_id)
+        WHERE (punched_at >= window_start AND punched_at <= window_end) IS TRUE
+        UNION ALL
+        SELECT {", ".join(keys)}, 0 * copies, NULL FROM shifts"""
+    return f"""
+        WITH shifts AS ({shifts}),
+        windows AS (
+            SELECT *, pmod(day, {DAYS.cycle}) AS block, xxhash64(employee_id, block) AS badge_day
+            FROM ({punch_window("SELECT * FROM shifts")})
+            LATERAL VIEW explode({days}) AS day
+        ), wanted AS (
+            SELECT block, {word} AS word, bit_or({mask}) AS bits FROM windows GROUP BY 1, 2
+        ), near AS (
+            SELECT /*+ BROADCAST(wanted) */ *, xxhash64(employee_id, block) AS badge_day
+            FROM report_punches AS punches LEFT SEMI JOIN wanted
+                ON punches.block = wanted.block AND {word} = word AND ({mask} & ~bits) = 0
+            WHERE {if_given(badge, f"punches.employee_id = {badge}")}
+        )
+        {_grouped(matched_or_idle, keys, TALLY)}"""
 
 
-def _grouped(rows: str, keys: str, aggregates: Mapping[str, str]) -> str:
-    columns = ", ".join(f"{sql} AS `{name}`" for name, sql in aggregates.items())
-    return f"SELECT {keys}, {columns} FROM ({rows}) GROUP BY {keys}"
+def _facts(tallies: str, employees: str, report: str) -> str:
+    """Give tallied shifts their holders, net time, and the policies and leave of a ``report``."""
+    return net_duration(f"""
+        SELECT * EXCEPT (punch_count, away.person_id), {REPEATED_COUNT} AS punch_count,
+            leave_start IS NOT NULL AS on_leave
+        FROM ({tallies})
+        LEFT JOIN report_{report}_policies ON {normal_code("shift")} = policy_code
+        JOIN ({employees}) AS holders USING (employee_id)
+        LEFT JOIN report_{report}_leave AS away
+            ON away.person_id = holders.person_id AND away.block = {MONTHS.block("shift_date")}
+            AND shift_date >= leave_start AND shift_date <= leave_end""")
 
 
-def _daily_report(badge_range: str) -> str:
+def _daily_report(today: str, badge_range: str) -> str:
     badge, term = "daily_report.employee_id", "daily_report.search_term"
     searches = " ".join(
         f"WHEN '{field}' THEN {contains_term_sql(f'shown.{field}', term)}"
         for field in SEARCH_FIELDS
     )
+    found = if_given(term, f"CASE coalesce(filter_by, 'all') WHEN 'all' THEN true {searches} END")
     selected = " AND ".join(
         (
-            _if_given(badge, f"shown.employee_id = {badge}"),
-            _if_given("start_date", "shift_date >= start_date"),
-            _if_given("end_date", "shift_date <= end_date"),
-            _if_given(term, f"CASE coalesce(filter_by, 'all') WHEN 'all' THEN true {searches} END"),
+            if_given(badge, f"shown.employee_id = {badge}"),
+            if_given("start_date", "shift_date >= start_date"),
+            if_given("end_date", "shift_date <= end_date"),
         )
     )
-    rows = f"""
-        SELECT * FROM daily_report_rows AS shown
-        WHERE {selected} AND {_if_given(badge, "punch_count > 0")}"""
-    # Only the length of a time card depends on punches. Spark drops the branch that is not needed.
-    counted = f"""
-        SELECT shift_date, employee_id FROM {_OUTLINE} AS shown WHERE {selected} AND {badge} IS NULL
-        UNION ALL
-        SELECT shift_date, employee_id FROM ({rows}) WHERE {badge} IS NOT NULL"""
-    return _page(
-        rows,
-        paging.shift_order(DAILY_COLUMNS),
-        outline=counted,
+    limit, offset = f"coalesce(`limit`, {paging.DAILY_PAGE_ROWS})", "`offset`"
+    # The length of a time card depends on punches, so all its days are matched before it is paged.
+    days = Page(f"if({badge} IS NULL, {limit}, NULL)", f"if({badge} IS NULL, {offset}, 0)")
+    roster = days.narrowed(
+        f"SELECT * FROM report_roster AS shown WHERE {selected}",
+        outline=f"SELECT * FROM report_outline AS shown WHERE {selected} AND {found}",
+        keys=paging.SHIFT_ORDER,
         stretch=f"struct(shift_date IS NULL, shift_date, {badge_range})",
-        limit=f"coalesce(daily_report.`limit`, {paging.DAILY_PAGE_ROWS})",
-        offset="daily_report.`offset`",
-        total="all_rows AS total_records",
-    )
-
-
-def _selected(view: str, function: str, today: str) -> str:
-    """The rows of a view that the arguments of a monthly function select."""
-    badge, term = f"{function}.employee_id", f"{function}.search_term"
-    found = [contains_term_sql(f"shown.{field}", term) for field in paging.EMPLOYEE_ORDER]
-    conditions = (
-        f"shift_date >= coalesce(start_date, trunc({today}, 'month'))",
-        f"shift_date <= coalesce(end_date, last_day({today}))",
-        _if_given(badge, f"shown.employee_id = {badge}"),
-        _if_given(term, " OR ".join(found)),
     )
-    return f"SELECT * FROM {view} AS shown WHERE {' AND '.join(conditions)}"
-
-
-def _lines(function: str, today: str) -> str:
-    return f"SELECT DISTINCT employee_id, name FROM ({_selected(_OUTLINE, function, today)})"
-
-
-def _grid_summary(days: str) -> str:
-    return _grouped(days, "employee_id", summaries.GRID_SUMMARY)
+    tallies = _tallies(roster, PLACING, f"shift_date < {today}", badge)
+    rows = DailyPlan().judged(_facts(tallies, "SELECT * FROM report_employees", "daily"))
 
+    order = sort_keys(paging.shift_order(DAILY_COLUMNS))
+    columns = listed(**{name: name for name in DAILY_COLUMNS} | {"punch_count": NARROW_COUNT})
+    return f"""
+        SELECT {columns}, total_records
+        FROM (
+            SELECT *, if({badge} IS NULL, start, 0) + row_number() OVER (
+                    PARTITION BY employee_id, if({badge} IS NULL, shift_date, NULL) ORDER BY {order}
+                ) AS place,
+                if({badge} IS NULL, all_rows, count(*) OVER (PARTITION BY employee_id))
+                    AS total_records
+            FROM ({rows}) AS shown
+            WHERE {found} AND {if_given(badge, "punch_count > 0")}
+        )
+        WHERE {Page(limit, offset).touches("place", "place")}
+        ORDER BY {order}"""
 
-def _calendar_summary(days: str) -> str:
-    dates = _grouped(days, "employee_id, shift_date", summaries.DATE_SUMMARY)
-    return _grouped(dates, "employee_id", summaries.CALENDAR_SUMMARY)
 
+def _selection(function: str, today: str) -> tuple[str, str]:
+    """The roster and the employees that the arguments of a monthly function select."""
+    badge, term = f"{function}.employee_id", f"{function}.search_term"
+    found = " OR ".join(contains_term_sql(f"shown.{field}", term) for field in paging.EMPLOYEE_ORDER)
+    has_badge = if_given(badge, f"shown.employee_id = {badge}")
+    roster = f"""
+        SELECT * FROM report_roster AS shown
+        WHERE shift_date >= coalesce(start_date, trunc({today}, 'month'))
+            AND shift_date <= coalesce(end_date, last_day({today})) AND {has_badge}"""
+    employees = f"""
+        SELECT * FROM report_employees AS shown WHERE {has_badge} AND {if_given(term, found)}"""
+    return roster, employees
+
+
+def _whole_sheet(function: str, sheet: Sheet, today: str) -> str:
+    roster, employees = _selection(function, today)
+    lines = _filled(function, sheet, _of_badges_in(roster, employees), employees, carried=())
+    return f"{lines} ORDER BY {sort_keys(paging.EMPLOYEE_ORDER)}"
+
+
+def _paged_sheet(function: str, sheet: Sheet, today: str, badge_range: str) -> str:
+    roster, employees = _selection(function, today)
+    page, order = Page("`limit`", "`offset`"), sort_keys(paging.EMPLOYEE_ORDER)
+    outline = _of_badges_in(_names(employees), roster)
+    roster = page.narrowed(roster, outline=outline, keys=["employee_id"], stretch=badge_range)
+    return f"""
+        SELECT * EXCEPT (start, all_rows, place), int(all_rows) AS total_count
+        FROM (
+            SELECT *, start + row_number() OVER (PARTITION BY employee_id ORDER BY {order}) AS place
+            FROM ({_filled(function, sheet, roster, employees, PLACING)})
+        )
+        WHERE {page.touches("place", "place")}
+        ORDER BY {order}"""
 
-def _sheet(function: str, today: str, summary: Callable[[str], str]) -> str:
-    cells = summary(_selected(f"{function}_rows", function, today))
-    return f"SELECT * FROM ({_lines(function, today)}) JOIN ({cells}) USING (employee_id)"
 
+def _filled(function: str, sheet: Sheet, roster: str, employees: str, carried: Sequence[str]) -> str:
+    """Each badge and name with its cells and totals."""
+    takes_punches = "true" if sheet.match_null_shift else "shift IS NOT NULL"
+    tallies = _tallies(roster, carried, takes_punches, f"{function}.employee_id")
+    days, keys = sheet.judged(_facts(tallies, employees, "sheet")), ("employee_id", *carried)
+    if sheet is CALENDAR:
+        dates = _grouped(days, (*keys, "shift_date"), summaries.DATE_SUMMARY)
+        cells = _grouped(dates, keys, summaries.CALENDAR_SUMMARY)
+    else:
+        cells = _grouped(days, keys, summaries.GRID_SUMMARY)
+    return f"SELECT * FROM ({_names(employees)}) JOIN ({cells}) USING (employee_id)"
 
-def _page(
-    rows: str,
-    order: Sequence[str],
-    *,
-    outline: str,
-    stretch: str,
-    limit: str,
-    offset: str,
-    total: str,
-) -> str:
-    """Page by row number, because ``LIMIT`` cannot take a parameter.
 
-    ``stretch`` names a short run of the order. Counting the rows of ``outline`` by stretch tells
-    where each one begins, so rows are numbered within their own, in parallel, and stretches off
-    the page are dropped unsorted. Only those counts meet in one task, however large the page.
-    """
-    keys = _sort_keys(order)
-    skipped = f"bigint(coalesce({offset}, 0))"
+def _names(employees: str) -> str:
+    return f"SELECT DISTINCT employee_id, name FROM ({employees})"
 
-    def on_page(first: str, last: str) -> str:
-        return f"{last} > {skipped} AND {_if_given(limit, f'{first} <= {skipped} + {limit}')}"
 
-    return f"""
-        WITH sizes AS (
-            SELECT {stretch} AS stretch, count(*) AS size FROM ({outline}) GROUP BY 1
-        ), starts AS (
-            SELECT *, sum(size) OVER (ORDER BY stretch ROWS UNBOUNDED PRECEDING) - size AS start,
-                sum(size) OVER () AS all_rows
-            FROM sizes
-        ), placed AS (
-            SELECT *, start + row_number() OVER (PARTITION BY stretch ORDER BY {keys}) AS place
-            FROM (SELECT *, {stretch} AS stretch FROM ({rows})) JOIN starts USING (stretch)
-            WHERE {on_page("start + 1", "start + size")}
-        )
-        SELECT * EXCEPT (stretch, size, start, all_rows, place), {total}
-        FROM placed
-        WHERE {on_page("place", "place")}
-        ORDER BY {keys}"""
+def _of_badges_in(rows: str, other: str) -> str:
+    badges = f"SELECT DISTINCT employee_id FROM ({other})"
+    return f"SELECT * FROM ({rows}) JOIN ({badges}) USING (employee_id)"

@@ -93,6 +93,21 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def shuffled_rows(result: DataFrame, column: str) -> int:
+    """Run ``result``, and count the rows that passed through shuffles that carry ``column``."""
+    result.collect()
+    total, steps = 0, [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange" and column in step.schema().fieldNames():
+            total += step.metrics().apply("shuffleRecordsWritten").value()
+        children = step.children()
+        steps += map(children.apply, range(children.size()))
+        if step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+    return total
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, float):
         return f"{value:.10g}"
