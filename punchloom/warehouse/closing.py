@@ -9,10 +9,12 @@ from punchloom.analytics.working_time import payroll_timesheet
 from punchloom.audits.punches import collapse_double_taps, unmatched_punches
 from punchloom.dates import first_of_month, last_of_month, next_month
 from punchloom.functions.columns import derived, named
+from punchloom.functions.shifts import SHIFT_KEY
 from punchloom.functions.time import date_of, local_time
 from punchloom.operators.filters import filter_date_range
 from punchloom.operators.matching import punch_window
 from punchloom.operators.sessions import DOUBLE_TAP_SECONDS
+from punchloom.operators.sieve import Sieve
 from punchloom.plans.days import attendance_days
 from punchloom.sources.published import MONTH, PublishedTable
 from punchloom.sources.schemas import PUNCH_DATE
@@ -39,8 +41,8 @@ def close_month(spark: SparkSession, tables: Tables, month: date, store: str) ->
     PublishedTable(spark, store, "bad_lines").replace(lines.where("verdict != 'ok'"))
     PublishedTable(spark, store, "bad_edits").replace(bad_edits)
 
-    roster = edited_roster(tables.roster, tables.roster_changes)
-    shifts = materialize(filter_date_range(roster, *period))
+    roster = materialize(roster_around(tables, month))
+    shifts = filter_date_range(roster, *period)
     recovered = lines.where("verdict = 'ok'")
     taps = _bearing_on(month, shifts, tables.punches, recovered)
     punches = materialize(collapse_double_taps(taps).select(_PUNCH))
@@ -61,6 +63,24 @@ def close_month(spark: SparkSession, tables: Tables, month: date, store: str) ->
     return publish("totals", _totals(days, unmatched))
 
 
+def roster_around(tables: Tables, month: date) -> DataFrame:
+    """The edited roster's rows that are dated in the month or whose window touches it.
+
+    Other rows are dropped at the scan, and so are the edits of dates that have no such row. Any edit
+    of the remaining dates counts, since it may move a shift out of the month.
+    """
+    dated = F.col("shift_date").between(month, last_of_month(month))
+    opens, closes = local_time(month), local_time(next_month(month))
+    touches = (F.col("window_start") < closes) & (F.col("window_end") >= opens)
+
+    def around(rows: DataFrame) -> DataFrame:
+        return punch_window(rows).where(dated | touches).select(*SHIFT_KEY)
+
+    roster, changes = materialize(around(tables.roster)), tables.roster_changes
+    dates = Sieve(roster.union(around(changes)), "shift_date")
+    return around(edited_roster(roster, dates.passing(changes)))
+
+
 def _bearing_on(month: date, shifts: DataFrame, punches: DataFrame, more: DataFrame) -> DataFrame:
     """The taps within the month or the windows of its shifts.
 

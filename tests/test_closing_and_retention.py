@@ -1,9 +1,12 @@
 """Closing a month and purging old records, on cases worked out by hand."""
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 
 from punchloom.warehouse import jobs
-from tests.support import assert_same_rows, at, day, tuples, write_tables
+from punchloom.warehouse.closing import roster_around
+from tests.support import assert_same_rows, at, day, make_tables, shuffled_rows, tuples, write_tables
 
 
 def _shift(badge: str, start: str, end: str) -> tuple:
@@ -78,3 +81,21 @@ def test_a_purge_leaves_no_trace_of_the_expired_and_all_of_the_others(spark, tmp
     assert sorted(tuples(files)) == [(1, "".join(kept_lines)), (2, ""), (3, None)]
     again = jobs.purge_expired_records(spark, once, store=twice)
     assert_same_rows(tuples(again), [(table, kept, 0, 0, 0) for table, kept, *_ in counts])
+
+
+def test_earlier_years_add_nothing_to_the_shuffles_of_a_month(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    in_may = [_shift(str(badge), "05-02 09:00", "05-02 17:00") for badge in range(20)]
+    # Two shifts dated in March are planned in May. An edit moves one of them back.
+    strays = [(badge, day("03-01"), *in_may[0][2:]) for badge in "12"]
+    moved = (1, at("04-01 00:00"), "upsert", *_shift("2", "03-01 09:00", "03-01 17:00"))
+    starts = [at("04-01 09:00") - timedelta(days) for days in range(40, 5 * 365)]
+    earlier = [("1", start.date(), "DAY", start, start + timedelta(hours=8)) for start in starts]
+
+    def around(history: list[tuple]):
+        changes = [moved, *((n, at("04-01 00:00"), "upsert", *s) for n, s in enumerate(history, 2))]
+        tables = make_tables(spark, roster=[*in_may, *strays, *history], roster_changes=changes)
+        return roster_around(tables, day("05-01"))
+
+    assert_same_rows(tuples(around(earlier)), [*in_may, strays[0]])
+    assert shuffled_rows(around(earlier), "employee_id") == shuffled_rows(around([]), "employee_id")
