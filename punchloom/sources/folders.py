@@ -19,6 +19,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def remove_at_exit(self) -> None:
         """Remove the folder when Spark shuts down. Only for one that this run has just created."""
         self._files.deleteOnExit(self._path)

@@ -14,9 +14,11 @@ retention job what is still in use. A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +27,10 @@ from punchloom.sources.folders import Folder
 from punchloom.sources.formats import PARQUET, FileFormat
 
 Partition = date | None
+Combine = Callable[[DataFrame], DataFrame]
+
+# The fewest folders of a partition that are worth folding into one.
+FOLD_FOLDERS = 8
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -96,20 +102,7 @@ class StoredTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not alter the result."""
-        manifest = self._manifest()
-        if manifest.schema is None:
-            raise FileNotFoundError(f"No table is stored under {self.path}")
-        schema = StructType.fromJson(manifest.schema)
-        paths = [
-            f"{self.path}/{folder}"
-            for folder in manifest.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(self.file_format.name).schema(schema)
-        rows = reader.options(basePath=self.path, **self.file_format.read_options).load(paths)
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        return self._scan(self._folders_of(partitions))
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -132,10 +125,7 @@ class StoredTable:
         self._write(rows, batch_id, kept)
 
     def merge(
-        self,
-        updates: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
+        self, updates: DataFrame, combine: Combine, batch_id: int | None = None
     ) -> set[Partition]:
         """Fold ``updates`` into the partitions that they belong to, and return those.
 
@@ -150,6 +140,21 @@ class StoredTable:
             self.replace_partitions(combine(both), touched, batch_id)
         return touched
 
+    def _folders_of(self, partitions: Collection[Partition] | None) -> list[str]:
+        folders = self._manifest().folders
+        return [name for name in folders if partitions is None or _partition_of(name) in partitions]
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"No table is stored under {self.path}")
+        schema = StructType.fromJson(self._last_seen.schema)
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.format(self.file_format.name).schema(schema)
+        reader = reader.options(basePath=self.path, **self.file_format.read_options)
+        rows = reader.load([f"{self.path}/{folder}" for folder in folders])
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
     def _manifest(self) -> _Manifest:
         """The latest manifest. They are listed only if a newer one exists than the last seen."""
         seen = self._last_seen.version
@@ -189,3 +194,49 @@ class StoredTable:
         writer.save(target, self.file_format.name, **self.file_format.write_options)
         names = Folder(self.spark, target).names()
         return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+
+
+class CumulativeTable(StoredTable):
+    """A partitioned table whose rows add up, so that a change is appended and not merged in.
+
+    ``combine`` reduces any rows to one per key, and must not depend on how they were grouped or
+    ordered before. A reader applies it to the partitions that have several folders.
+
+    Now and then a partition's smaller folders are folded into one. A folder takes part only if the
+    others together are at least as large. So what a change costs follows its own size, and a row is
+    rewritten a number of times that grows with the logarithm of its partition's.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str, combine: Combine):
+        super().__init__(spark, path, partition_by)
+        self.combine = combine
+
+    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Take in ``rows``, which have one row per key."""
+        self.append(rows, batch_id)
+        by_partition = defaultdict(list)
+        for folder in self._manifest().folders:
+            by_partition[_partition_of(folder)].append(folder)
+        if due := {folder for held in by_partition.values() for folder in self._foldable(held)}:
+            folded = self.combine(self._scan(due))
+            self._write(folded, None, lambda old, new: [name for name in old if name not in due])
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """One row per key. Partitions that have a single folder are not shuffled."""
+        folders = self._folders_of(partitions)
+        counts = Counter(map(_partition_of, folders))
+        whole = {folder for folder in folders if counts[_partition_of(folder)] == 1}
+        return self._scan(whole).unionByName(self.combine(self._scan(set(folders) - whole)))
+
+    def read_parts(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows as they are stored, for a reader that filters them before it combines them."""
+        return super().read(partitions)
+
+    def _foldable(self, folders: list[str]) -> list[str]:
+        if len(folders) < FOLD_FOLDERS:
+            return []
+        sizes = {name: Folder(self.spark, f"{self.path}/{name}").size() for name in folders}
+        folders = sorted(folders, key=sizes.get)
+        totals = enumerate(accumulate(map(sizes.get, folders)), 1)
+        count = max((n for n, total in totals if 2 * sizes[folders[n - 1]] <= total), default=0)
+        return folders[:count] if count >= FOLD_FOLDERS else []

@@ -1,16 +1,18 @@
 """Live tables that match arriving punches to a fixed roster.
 
 A shift's count, first and last punch can be combined from those of any batches, in any order. So
-a batch is matched on its own and folded into what is stored; old punches are never read again.
+a batch is matched on its own and added to what is stored; old punches are never read again. Facts
+and totals are appended and folded only now and then, so a late punch writes one row, not a week.
 """
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchloom.dates import first_of_month
+from punchloom.dates import first_of_month, last_of_month
 from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import IS_WORKING_SHIFT, SHIFT_KEY
 from punchloom.functions.time import local_time, week_start
@@ -19,10 +21,11 @@ from punchloom.operators.filters import filter_month_range
 from punchloom.operators.leave import flag_badge_leave
 from punchloom.operators.lookups import of_badges_in
 from punchloom.operators.matching import punch_window, shifts_near, tally_punches
+from punchloom.operators.sieve import sparse_join
 from punchloom.operators.summaries import TOTALS, distinct_employees, join_employee_days
 from punchloom.plans.facts import FACT_COLUMNS, FACT_KEY, facts_from_tallies, unpunched
 from punchloom.plans.monthly import PAGED_GRID, select_period
-from punchloom.sources.stored import StoredTable
+from punchloom.sources.stored import CumulativeTable, StoredTable
 from punchloom.sources.tables import Tables
 from punchloom.sources.workspace import materialize
 from punchloom.streaming.live import LiveTable
@@ -42,6 +45,16 @@ def _add_tallies(tallies: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def _add_facts(facts: DataFrame) -> DataFrame:
+    return rules.net_duration(_add_tallies(facts, FACT_KEY)).select(*FACT_COLUMNS, "week")
+
+
+def _latest_totals(totals: DataFrame) -> DataFrame:
+    latest = {name: f"max_by({name}, revision)" for name in (*TOTALS, "revision")}
+    lines = totals.groupBy("employee_id", "name", "month_start")
+    return lines.agg(*named(**latest)).select(totals.columns)
+
+
 def _with_week(shifts: DataFrame) -> DataFrame:
     return shifts.withColumns(derived(week=week_start("shift_date")))
 
@@ -52,18 +65,14 @@ class LiveShiftFacts(LiveTable):
     def __init__(self, spark: SparkSession, store: str, tables: Tables):
         super().__init__(spark, store)
         self.tables = tables
-        self.facts = StoredTable(spark, f"{store}/facts", "week")
+        self.facts = CumulativeTable(spark, f"{store}/facts", "week", _add_facts)
 
     def prepare(self) -> None:
         if not self.facts.exists():
             self.facts.overwrite(self._facts(unpunched(self.tables.roster)))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        def combine(facts: DataFrame) -> DataFrame:
-            return rules.net_duration(_add_tallies(facts, FACT_KEY)).select(*FACT_COLUMNS, "week")
-
-        arrived = materialize(self._facts(_batch_tallies(self.tables.roster, batch)))
-        self.facts.merge(arrived, combine, batch_id)
+        self.facts.add(self._facts(_batch_tallies(self.tables.roster, batch)), batch_id)
 
     def read(self) -> DataFrame:
         return self.facts.read().drop("week")
@@ -135,36 +144,43 @@ class MonthToDate(LiveTable):
         self.roster = tables.roster
         self.month = first_of_month(as_of)
         self.tables = select_period(tables, None, None, as_of)
-        self.tallies = StoredTable(spark, f"{store}/tallies", "week")
-        self.totals = StoredTable(spark, f"{store}/totals", "month_start")
+        add_tallies = partial(_add_tallies, key=SHIFT_KEY)
+        self.tallies = CumulativeTable(spark, f"{store}/tallies", "week", add_tallies)
+        self.totals = CumulativeTable(spark, f"{store}/totals", "month_start", _latest_totals)
 
     def prepare(self) -> None:
         if not self.totals.exists() or self.totals.partitions() != {self.month}:
-            self.totals.overwrite(self._totals(self._month_tallies()))
+            self.totals.overwrite(self._totals(lambda rows: rows, revision=-1))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(_with_week(_batch_tallies(self.roster, batch)))
-        self.tallies.merge(arrived, lambda rows: _add_tallies(rows, SHIFT_KEY), batch_id)
-        badges = self._in_month(arrived).select("employee_id").distinct()
+        self.tallies.add(arrived, batch_id)
+        badges = materialize(self._in_month(arrived).select("employee_id").distinct())
         if not badges.isEmpty():
-            revised = self._totals(of_badges_in(self._month_tallies(), badges))
-            others = self.totals.read().join(badges, "employee_id", "left_anti")
-            self.totals.overwrite(others.unionByName(revised), batch_id)
+            of_badges = partial(sparse_join, table=badges, key="employee_id", how="semi")
+            self.totals.add(self._totals(of_badges, batch_id), batch_id)
 
     def read(self) -> DataFrame:
-        return self.totals.read({self.month}).drop("month_start")
+        return self.totals.read({self.month}).drop("revision", "month_start")
 
     def _in_month(self, shifts: DataFrame) -> DataFrame:
         return filter_month_range(shifts, None, None, self.month)
 
-    def _month_tallies(self) -> DataFrame:
-        tallies = _with_week(unpunched(self.tables.roster))
-        if not self.tallies.exists():
-            return tallies
-        return _add_tallies(tallies.unionByName(self._in_month(self.tallies.read())), SHIFT_KEY)
-
-    def _totals(self, tallies: DataFrame) -> DataFrame:
-        days = PAGED_GRID.days_from_tallies(tallies, self.tables)
+    def _weeks(self) -> list[date]:
+        """The Mondays of the weeks that touch the month."""
+        first = self.month - timedelta(self.month.weekday())
+        days = (last_of_month(self.month) - first).days
+        return [first + timedelta(later) for later in range(0, days + 1, 7)]
+
+    def _totals(self, chosen: Callable[[DataFrame], DataFrame], revision: int) -> DataFrame:
+        """The lines of the badges that ``chosen`` keeps of a table. A higher revision wins."""
+        tables = self.tables.replace(employees=chosen(self.tables.employees))
+        tallies = _with_week(unpunched(chosen(tables.roster)))
+        if self.tallies.exists():
+            punched = chosen(self._in_month(self.tallies.read_parts(self._weeks())))
+            tallies = self.tallies.combine(tallies.unionByName(punched))
+        days = PAGED_GRID.days_from_tallies(tallies, tables)
         totals = days.groupBy("employee_id").agg(*named(**TOTALS))
-        lines = join_employee_days(distinct_employees(self.tables.employees), totals, "inner")
-        return lines.withColumn("month_start", F.lit(self.month))
+        lines = join_employee_days(distinct_employees(tables.employees), totals, "inner")
+        stamp = {"revision": F.lit(revision).cast("long"), "month_start": F.lit(self.month)}
+        return lines.withColumns(stamp)

@@ -2,8 +2,8 @@ from pathlib import Path
 
 import pytest
 
-from punchloom.sources.stored import StoredTable
-from tests.support import assert_same_rows, day, local_frame, tuples
+from punchloom.sources.stored import FOLD_FOLDERS, CumulativeTable, StoredTable
+from tests.support import assert_same_rows, crash_at_commit, day, local_frame, tuples
 
 MAY, JUNE = day("05-01"), day("06-01")
 START = [(1, MAY), (2, JUNE), (3, None)]
@@ -73,3 +73,27 @@ def test_an_open_table_sees_what_another_process_writes(spark, table, rows):
     for value in (4, 5):
         writer.overwrite(rows([(value, JUNE)]))
     assert tuples(table.read()) == [(5, JUNE)]
+
+
+def test_small_additions_are_folded_without_their_large_partition_and_survive_a_crash(
+    spark, tmp_path
+):
+    def counts(keys: int):
+        columns = "sha2(string(id), 256) AS key", "1L AS n", f"DATE '{MAY}' AS month"
+        return spark.range(keys, numPartitions=1).selectExpr(*columns)
+
+    def summed(rows):
+        return rows.groupBy("key", "month").sum("n").toDF("key", "month", "n")
+
+    table = CumulativeTable(spark, str(tmp_path), "month", summed)
+    table.add(counts(5_000))
+    (large,) = table.folders()
+    # The last addition counts, and the fold that follows it fails.
+    crash_at_commit([table], number=FOLD_FOLDERS + 1, takes_effect=False)
+    with pytest.raises(OSError, match="made up"):
+        for batch_id in range(FOLD_FOLDERS):
+            table.add(counts(1), batch_id)
+    table.add(counts(1), FOLD_FOLDERS - 1)
+
+    assert len(table.folders()) == 2 and large in table.folders()
+    assert dict(tuples(table.read().groupBy("n").count())) == {1: 4_999, FOLD_FOLDERS + 1: 1}

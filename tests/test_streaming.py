@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from punchloom.sources import stored
 from punchloom.sources.stored import StoredTable
 from punchloom.sources.tables import Tables
 from punchloom.streaming.activity import PresenceBoard, PunchSessions, TerminalTraffic
@@ -65,8 +66,8 @@ def test_shuffled_arrival_with_a_crash(spark, tmp_path_factory, odd_dir, name):
         if crash:
             # The first table takes the batch, then the job dies before the batch is marked done.
             parts = vars(live.roster if isinstance(live, LiveRoster) else live).values()
-            stored = [part for part in parts if isinstance(part, StoredTable)]
-            crash_at_commit(stored, number=1, takes_effect=True)
+            kept = [part for part in parts if isinstance(part, StoredTable)]
+            crash_at_commit(kept, number=1, takes_effect=True)
         live.catch_up(read_feed(spark, folders))
         return live.read().drop("punch_date")
 
@@ -107,6 +108,35 @@ def test_a_store_reopened_in_the_next_month_moves_on(spark, tmp_path_factory, li
     assert sorted(tuples(live.read())) == expected
 
 
+@pytest.mark.together
+@pytest.mark.parametrize(("name", "rows"), [("stream_shift_facts", 1), ("stream_month_to_date", 2)])
+def test_a_late_punch_writes_its_own_rows_and_not_its_week(spark, tmp_path_factory, name, rows):
+    badges, store = list(map(str, range(300))), tmp_path_factory.mktemp("store")
+    roster = [(badge, day("06-02"), "DAY", at("06-02 09:00"), at("06-02 17:00")) for badge in badges]
+    tables = make_tables(spark, roster=roster, employees=list(enumerate(badges)))
+    live = LIVE_TABLES[name](spark, str(store), tables=tables)
+    live.prepare()
+    live.update(frame(spark, "punches", [(badge, at("06-02 09:00")) for badge in badges]), 0)
+    before, files = set(tuples(live.read())), set(store.rglob("*.parquet"))
+
+    live.update(frame(spark, "punches", [("7", at("06-02 17:00"))]), 1)
+
+    written = set(store.rglob("*.parquet")) - files
+    assert sum(pq.read_metadata(file).num_rows for file in written) == rows
+    assert [row[0] for row in before ^ set(tuples(live.read()))] == ["7", "7"]
+
+
+@pytest.mark.parametrize("name", ["stream_shift_facts", "stream_month_to_date"])
+def test_folding_batches_changes_no_result(spark, monkeypatch, tmp_path, odd_dir, name):
+    monkeypatch.setattr(stored, "FOLD_FOLDERS", 3)
+    live = LIVE_TABLES[name](spark, str(tmp_path), tables=Tables.from_parquet(spark, odd_dir))
+    live.prepare()
+    for batch_id in range(4):
+        live.update(frame(spark, "punches", ROWS["punches"][batch_id::4]), batch_id)
+    assert all(part.version() > 4 for part in vars(live).values() if isinstance(part, StoredTable))
+    assert_matches_definition(live.read(), name, odd_dir)
+
+
 def test_a_late_punch_joins_two_sessions_and_leaves_other_weeks_alone(spark, tmp_path):
     sessions = PunchSessions(spark, str(tmp_path))
     times = ["03-05 09:00", "06-01 13:00", "06-02 11:00"]
