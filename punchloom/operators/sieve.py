@@ -30,16 +30,17 @@ class Sieve:
             *named(sieve_bits=f"bit_or({mask})")
         )
 
+    def flagged(self, rows: DataFrame, flag: str) -> DataFrame:
+        """All rows, with the boolean ``flag`` that says whether they pass."""
+        probed = rows.join(F.broadcast(self._words), F.expr(f"sieve_word = {self._word}"), "left")
+        return probed.withColumn(flag, F.expr(self._passes)).drop("sieve_word", "sieve_bits")
+
     def passing(self, rows: DataFrame) -> DataFrame:
-        return self._where(rows, self._passes)
+        return self.flagged(rows, "sieve_passed").where("sieve_passed").drop("sieve_passed")
 
     def stopped(self, rows: DataFrame) -> DataFrame:
         """The rows that certainly have none of the keys."""
-        return self._where(rows, f"NOT ({self._passes})")
-
-    def _where(self, rows: DataFrame, condition: str) -> DataFrame:
-        probed = rows.join(F.broadcast(self._words), F.expr(f"sieve_word = {self._word}"), "left")
-        return probed.where(condition).drop("sieve_word", "sieve_bits")
+        return self.flagged(rows, "sieve_passed").where("NOT sieve_passed").drop("sieve_passed")
 
 
 def sparse_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
