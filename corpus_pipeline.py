@@ -8,7 +8,7 @@ tasks at most.
 Null and empty texts are neither toxic, near duplicates nor contaminated, but they equal each other,
 so one of them stays. Of repeated rows one stays. A null id sorts last, and a null source is a
 source of its own. Extra columns are carried along under any name but ``copy_number``, which the
-last stage replaces. No documents give no rows.
+last stage replaces. Every stage reads texts whole, however long. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
