@@ -9,13 +9,14 @@
 Hits are not divided by length, so an insult counts as much in a book as in a sentence. A null text
 scores like an empty one: the rate among texts in which nothing is found. Null labels and labels of
 unknown or null ids are ignored, and conflicting ones averaged. Without labels the built-in voters
-decide alone. Other columns are never read, whatever their names. A model of no documents scores
-everything low.
+decide alone. Repeated rows get equal scores; each is voted on, but a sample counts them once. Other
+columns are never read, whatever their names. A model of no documents scores everything low.
 """
 
 from bisect import bisect
 from collections import Counter
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -71,18 +72,17 @@ def train_toxicity_model(
     label_col: str = "toxic",
     voters: Voters = ABUSE,
     max_examples: int = 20_000,
-    max_terms: int = 4_000,
 ) -> ToxicityModel:
     """Learn from all ``docs`` and the 0/1 ``labels`` that some of them have.
 
-    Lexicons and classifier are each fitted on a sample of at most ``max_examples`` documents and
-    choose among ``max_terms`` terms; the two bound what is fetched from the cluster. The label
-    model is fitted on every document.
+    Lexicons and classifier are each fitted on a sample of at most ``max_examples`` documents, which
+    bounds what is fetched from the cluster. They choose among all telling terms of that sample. The
+    label model is fitted on every document.
     """
     documents = identified(docs, id_col, text_col).select("origin", "origin.id", "text")
     known = known_labels(labels, id_col, label_col)
     examples = materialize(labelled_texts(documents, known, "id", max_examples))
-    voters = voters.with_lexicons(mine_lexicons(examples, max_terms))
+    voters = voters.with_lexicons(mine_lexicons(examples))
 
     hits = documents.select("origin", "id", voters.hits_in("text").alias("hits"))
     # Voter n casts ballot 2n for its first hit, and ballot 2n + 1 for any further one.
@@ -100,10 +100,14 @@ def train_toxicity_model(
         "origin", F.coalesce("label", posterior("votes")).alias("label")
     )
     examples = materialize(labelled_texts(documents, soft_labels, "origin", max_examples))
-    features = voters.with_terms(telling_terms(examples, max_terms))
-    penalties = np.where(np.isin(features.names, voters.names), _VOTER_PENALTY, _TERM_PENALTY)
+    features = voters.with_terms(telling_terms(examples))
+    is_voter = [name in voters.lexicons or name in voters.patterns for name in features.names]
+    penalties = np.where(is_voter, _VOTER_PENALTY, _TERM_PENALTY)
     weights, bias = fit_logistic(SampleHits.collect(examples, features), penalties)
-    return ToxicityModel(features, weights, bias, voters, label_model)
+    # The lasso leaves most terms without any weight, and these need not be looked for.
+    matters = weights.any(axis=1)
+    features = features.only(set(compress(features.names, matters)))
+    return ToxicityModel(features, weights[matters], bias, voters, label_model)
 
 
 def drop_toxic(
@@ -142,22 +146,21 @@ def fit_logistic(sample: SampleHits, penalties: np.ndarray) -> tuple[np.ndarray,
 
     No weight is negative, so padding a text with harmless words cannot lower its score.
     """
-    labels, weights = sample.labels, np.zeros((len(sample.rows), len(_LEVELS)))
-    counted = [np.unique(rows, return_counts=True) for rows in sample.rows]
-    columns = {
-        (feature, level): rows[hits >= least]
-        for feature, (rows, hits) in enumerate(counted)
-        for level, least in enumerate(_LEVELS)
-        if hits.max(initial=0) >= least
-    }
+    labels, weights = sample.labels, np.zeros((len(penalties), len(_LEVELS)))
+    starts = np.searchsorted(sample.voters, np.arange(len(penalties) + 1))
+    lasso = np.outer(penalties, np.arange(1, len(_LEVELS) + 1))
     # One imagined row that is almost clean keeps the bias finite when all labels agree.
     bias, imagined_label = -3.0, 0.05
     logits = np.full(len(labels), bias)
     for _ in range(_SWEEPS):
-        for (feature, level), rows in columns.items():
+        # All slopes are taken at once, and only the weights that are due to move are visited.
+        errors = (sigmoid(logits) - labels)[sample.rows]
+        slopes = [np.bincount(sample.voters, errors * (sample.hits >= n), len(lasso)) for n in _LEVELS]
+        for feature, level in np.argwhere((weights > 0) | (np.transpose(slopes) + lasso < 0)):
+            entries = slice(starts[feature], starts[feature + 1])
+            rows = sample.rows[entries][sample.hits[entries] >= _LEVELS[level]]
             predicted, weight = sigmoid(logits[rows]), weights[feature, level]
-            penalty = _RIDGE * weight + penalties[feature] * (1 + level)
-            slope = (predicted - labels[rows]).sum() + penalty
+            slope = (predicted - labels[rows]).sum() + _RIDGE * weight + lasso[feature, level]
             if weight or slope < 0:
                 curvature = (predicted * (1 - predicted)).sum() + _RIDGE
                 weights[feature, level] = max(weight - np.clip(slope / curvature, -1, 1), 0)

@@ -6,7 +6,7 @@ ends. So ``" idiot "`` is a whole word, ``" idiot"`` a stem and ``" shut up "``
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -52,6 +52,10 @@ class Voters:
         """These voters and one more for each term, named by it."""
         return self.with_lexicons({term: frozenset([term]) for term in terms})
 
+    def only(self, names: Collection[str]) -> "Voters":
+        kinds = (self.lexicons, self.patterns)
+        return Voters(*({name: kind[name] for name in kind if name in names} for kind in kinds))
+
     def hits(self, texts: pa.Array) -> list[list[int]]:
         """For each text, a voter's position in ``names`` once for each of its hits, sorted.
 
@@ -107,22 +111,29 @@ ABUSE = Voters(
 
 @dataclass(frozen=True)
 class SampleHits:
-    """The ``labels`` of a bounded sample and, for each voter, the ``rows`` of all its hits."""
+    """The ``labels`` of a bounded sample, and a sparse table: which voter has so many hits in a row."""
 
     labels: np.ndarray
-    rows: Sequence[np.ndarray]
+    voters: np.ndarray
+    rows: np.ndarray
+    hits: np.ndarray
 
     @classmethod
     def collect(cls, examples: DataFrame, voters: Voters) -> "SampleHits":
         table = examples.select("label", voters.hits_in("text").alias("hits")).toArrow()
-        hits = table["hits"].combine_chunks()
-        voter, row = hits.flatten().to_numpy(), hits.value_parent_indices().to_numpy()
-        ends = np.cumsum(np.bincount(voter, minlength=len(voters.names)))
-        return cls(table["label"].to_numpy(), np.split(row[voter.argsort()], ends)[:-1])
+        return cls.of(table["label"].to_numpy(), table["hits"].combine_chunks())
+
+    @classmethod
+    def of(cls, labels: np.ndarray, hits: pa.ListArray) -> "SampleHits":
+        """From :meth:`Voters.hits`. The entries are sorted by voter."""
+        voters = hits.flatten().to_numpy().astype(np.int64)
+        entries = voters << 32 | hits.value_parent_indices().to_numpy()
+        entries, counts = np.unique(entries, return_counts=True)
+        return cls(labels, entries >> 32, entries & 0xFFFFFFFF, counts)
 
 
-def telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """Up to ``limit`` words and stems that mark texts with a high ``label``, strongest first."""
+def telling_terms(examples: DataFrame) -> list[str]:
+    """All words and stems of a sample that mark texts with a high ``label``, strongest first."""
 
     @F.arrow_udf("string")
     def distinct_words(texts: pa.Array) -> pa.Array:
@@ -131,7 +142,7 @@ def telling_terms(examples: DataFrame, limit: int) -> list[str]:
     word = F.explode_outer(F.split(distinct_words("text"), " "))
     stems = ", ".join(f"left(term, {length + 1})" for length in _STEM_LENGTHS)
     totals = named(marked="round(sum(marked), 6)", hits="sum(hits)")
-    strongest = (
+    telling = (
         examples.select("label", word.alias("word"))
         .groupBy(*named(term="' ' || word || ' '"))
         .agg(*named(marked="sum(label)", hits="count(word)"))
@@ -140,54 +151,55 @@ def telling_terms(examples: DataFrame, limit: int) -> list[str]:
         .groupBy("term")
         .agg(*totals)
         .where(f"marked >= {_LEAST_SUPPORT} AND marked > hits / 2")
-        .orderBy(F.expr("-pow(marked, 3) / pow(hits, 2)"), "term")
+        .select(*named(weakness="-pow(marked, 3) / pow(hits, 2)"), "term")
     )
-    return [row.term for row in strongest.take(limit)]
+    return [row.term for row in sorted(telling.collect())]
 
 
-def mine_lexicons(examples: DataFrame, max_terms: int) -> dict[str, frozenset[str]]:
+def mine_lexicons(examples: DataFrame) -> dict[str, frozenset[str]]:
     """Small lexicons, of different kinds of terms, that each explain the labels of ``examples``."""
-    terms = telling_terms(examples, max_terms)
+    terms = telling_terms(examples)
     sample = SampleHits.collect(examples, Voters().with_terms(terms))
-    rows = dict(zip(terms, sample.rows))
-    kinds = {
-        "mined words": [term for term in terms if term.endswith(" ")],
-        "mined stems": [term for term in terms if not term.endswith(" ")],
-        "mined words and stems": terms,
-    }
+    is_word = np.array([term.endswith(" ") for term in terms], bool)
     return {
-        name: _cover({term: rows[term] for term in kind}, sample.labels)
-        for name, kind in kinds.items()
+        "mined words": _cover(terms, is_word, sample),
+        "mined stems": _cover(terms, ~is_word, sample),
+        "mined words and stems": _cover(terms, np.ones_like(is_word), sample),
     }
 
 
-def _cover(rows: dict[str, np.ndarray], labels: np.ndarray) -> frozenset[str]:
+def _cover(terms: list[str], eligible: np.ndarray, sample: SampleHits) -> frozenset[str]:
     """Choose terms one by one, each for its hits in marked texts that are not yet explained.
 
     Two hits explain a text. That leaves out the innocent words that merely stand beside offensive
     ones, and keeps the offensive words that seldom come alone.
     """
+    labels, term, row, hits = sample.labels, sample.voters, sample.rows, sample.hits
     chosen, explained = set(), np.zeros(len(labels), int)
     while True:
         is_open = explained < _ENOUGH_HITS
-        rows = {term: at[is_open[at]] for term, at in rows.items()}
-        rows = {
-            term: at
-            for term, at in rows.items()
-            if labels[at].sum() > at.size / 2 and labels[np.unique(at)].sum() >= _LEAST_SUPPORT
-        }
+        counts = eligible[term] & is_open[row]
+        term, row, hits = term[counts], row[counts], hits[counts]
+        total, marked, support = (
+            np.bincount(term, weights, len(terms))
+            for weights in (hits, hits * labels[row], labels[row])
+        )
+        eligible = (marked > total / 2) & (support >= _LEAST_SUPPORT)
         base = np.clip(labels[is_open].sum() / max(is_open.sum(), 1), 0.03, 0.5)
-        gains = {term: _gain(labels[at], base) for term, at in rows.items()}
-        # Of terms that explain the same texts, the longest is least likely to hit others.
-        best = max(gains, key=lambda term: (round(gains[term], 6), len(term)), default=None)
-        if best is None or gains[best] < _LEAST_GAIN:
+        gains = _gains(total[eligible], marked[eligible], base).round(6)
+        if gains.max(initial=0) < _LEAST_GAIN:
             return frozenset(chosen)
-        chosen.add(best)
-        np.add.at(explained, rows[best], 1)
-        rows = {t: at for t, at in rows.items() if not (t.startswith(best) or best.startswith(t))}
-
-
-def _gain(labels: np.ndarray, base: float) -> float:
-    """How much likelier ``labels`` are at their own rate than at the ``base`` rate, as a log."""
-    rate = min(labels.mean(), 1 - 1e-9)
-    return labels.size * (rate * np.log(rate / base) + (1 - rate) * np.log((1 - rate) / (1 - base)))
+        # Of terms that explain the same texts, the longest is least likely to hit others.
+        rivals = np.flatnonzero(eligible)
+        best = max(rivals[gains == gains.max()], key=lambda number: len(terms[number]))
+        chosen.add(terms[best])
+        explained[row[term == best]] += hits[term == best]
+        for rival in rivals:
+            if terms[rival].startswith(terms[best]) or terms[best].startswith(terms[rival]):
+                eligible[rival] = False
+
+
+def _gains(hits: np.ndarray, marked: np.ndarray, base: float) -> np.ndarray:
+    """How much likelier the ``marked`` hits are at their own rate than at ``base``, as a log."""
+    rate = np.minimum(marked / hits, 1 - 1e-9)
+    return hits * (rate * np.log(rate / base) + (1 - rate) * np.log((1 - rate) / (1 - base)))

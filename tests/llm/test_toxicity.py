@@ -1,11 +1,16 @@
+import math
 import random
+import re
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from punchloom.llm import jobs
 from punchloom.llm.label_model import LabelModel
-from punchloom.llm.toxicity import drop_toxic, train_toxicity_model
+from punchloom.llm.toxicity import drop_toxic, fit_logistic, train_toxicity_model
+from punchloom.llm.voters import SampleHits, telling_terms
 from tests.llm.corpus import CLASHING, ODD_DOCS, documents, prose, stored_rows, words
 from tests.support import assert_same_rows, local_frame, tuples
 
@@ -56,7 +61,47 @@ def test_a_stem_is_learned_from_few_labels_and_found_anywhere(spark):
 
 def test_held_out_labels_are_predicted(spark, sample_dir):
     labels = dict(stored_rows(sample_dir, "labels", "doc_id", "toxic"))
-    scored = jobs.toxicity_scores(spark, sample_dir).where("held_out").collect()
+    scored = jobs.toxicity_scores(spark, sample_dir).collect()
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in scored)
+    scored = [row for row in scored if row.held_out]
     judged = [(row.predicted, labels[row.doc_id]) for row in scored if row.doc_id in labels]
     predicted, truth = np.array(judged).T
     assert 2 * (predicted & truth).sum() / (predicted.sum() + truth.sum()) > 0.8
+
+
+def test_no_telling_term_is_cut(spark):
+    marked = " ".join(f"w{n:05d}" for n in range(6_000))
+    rows = [(f"{marked} both", 1.0), (f"{marked} both once", 1.0), ("both", 0.0), ("Both!", 0.0)]
+    terms = telling_terms(local_frame(spark, rows, "text string, label double"))
+    expected = {f" {word} "[:length] for word in marked.split() for length in (5, 6, 7, 8)}
+    assert sorted(terms) == sorted(expected)
+
+
+def test_the_last_of_very_many_features_can_earn_the_weight():
+    labels, features = np.repeat([1.0, 0.0], 200), 50_000
+    hits = [[*range(n % 100, features - 1, 100), *[features - 1] * (n < 200)] for n in range(400)]
+    weights, _ = fit_logistic(SampleHits.of(labels, pa.array(hits)), np.full(features, 2.0))
+    assert np.flatnonzero(weights.any(axis=1)).tolist() == [features - 1]
+
+
+def test_scores_agree_with_looking_up_each_term_by_hand(spark, sample_dir):
+    model = jobs.toxicity_model(spark, sample_dir)
+
+    def found_words(terms: frozenset[str], spaced: str) -> set[str]:
+        patterns = (f"(?=({term[:-1]}(?={term[-1]})[^ ]*))" for term in terms)
+        return {word for pattern in patterns for word in re.findall(pattern, spaced)}
+
+    def by_hand(text: str) -> float:
+        spaced = " " + re.sub(r"[^\w ]", " ", text.lower()) + " "
+        lexicon_hits = [len(found_words(own, spaced)) for own in model.features.lexicons.values()]
+        pattern_hits = [bool(re.search(found, text)) for found in model.features.patterns.values()]
+        evidence = sum(
+            weight * (hits >= least)
+            for hits, weights in zip(lexicon_hits + pattern_hits, model.weights, strict=True)
+            for least, weight in zip((1, 2, 3, 5), weights)
+        )
+        return 1 / (1 + math.exp(-model.bias - evidence))
+
+    rows = stored_rows(sample_dir, "documents", "doc_id", "text") + ODD_DOCS
+    for text, score in tuples(documents(spark, rows).select("text", model.score("text"))):
+        assert score == pytest.approx(by_hand(text or ""))
