@@ -2,8 +2,10 @@
 
 import base64
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -11,11 +13,14 @@ import numpy as np
 # An array with a row ``(start, end)`` per token, in code points, the end excluded.
 SpanEncoder = Callable[[str], np.ndarray]
 
-# How byte-level BPE vocabularies of the GPT-2 family split a text before merging. White space is
-# matched half a million characters at a time, as the regex engine's stack ends at a million.
-BYTE_BPE_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,500000}(?!\S)|\s+"
-)
+# How byte-level BPE vocabularies of the GPT-2 family split a text into pieces before merging.
+BYTE_BPE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# That pattern makes a piece of a run of white space, less its last character if text follows. The
+# stack of tiktoken's regex engine cannot hold a very long run, so such pieces are found beforehand.
+# Python also counts four separator controls as white space, which Unicode does not.
+_SPACE = r"[^\S\x1c-\x1f]"
+LONG_RUN = 100_000
 
 
 @dataclass(frozen=True)
@@ -37,6 +42,8 @@ class Vocabulary:
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         if path.suffix not in _ENCODERS:
             raise ValueError(f"{name} is not one of {', '.join(_ENCODERS)}")
+        if not path.is_file():
+            raise FileNotFoundError(f"No tokenizer at {path}; give its folder or set TOKENIZER_DIR")
         return cls(path.suffix, path.read_bytes(), pattern)
 
     def encoder(self) -> SpanEncoder:
@@ -49,14 +56,25 @@ def _ranks_encoder(vocabulary: Vocabulary) -> SpanEncoder:
 
     lines = map(bytes.split, vocabulary.content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding(
-        "ranks", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
-    )
-    token_bytes = np.zeros(encoding.n_vocab, np.int32)
+    token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
     token_bytes[list(ranks.values())] = list(map(len, ranks))
+    long_runs = re.compile(rf"(?<!{_SPACE}){_SPACE}{{{LONG_RUN},}}(?={_SPACE}|\Z)")
+
+    @cache
+    def encoding(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def stretches(text: str) -> Iterator[tuple[str, str]]:
+        """The text cut at borders of its pieces, each part with the pattern that splits it."""
+        start, may_overflow = 0, len(text) >= LONG_RUN and vocabulary.pattern == BYTE_BPE_PATTERN
+        for run in long_runs.finditer(text) if may_overflow else ():
+            yield from ((text[start : run.start()], vocabulary.pattern), (run[0], r"\s+"))
+            start = run.end()
+        yield text[start:], vocabulary.pattern
 
     def encode(text: str) -> np.ndarray:
-        lengths = token_bytes[encoding.encode_to_numpy(text, disallowed_special=())]
+        tokens = [encoding(pattern).encode_to_numpy(part) for part, pattern in stretches(text)]
+        lengths = token_bytes[np.concatenate(tokens)]
         ends = np.cumsum(lengths)
         return _in_characters(text, np.column_stack([ends - lengths, ends]))
 

@@ -1,3 +1,4 @@
+import base64
 import os
 from collections import Counter
 
@@ -8,12 +9,13 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from punchloom.llm import jobs, vocabularies
 from punchloom.llm.token_counts import Rule, attribute, count_tokens, joined_fields
 from punchloom.llm.vocabularies import Vocabulary
-from tests.llm.corpus import ODD_DOCS, documents, prose
-from tests.support import local_frame
+from tests.llm.corpus import ODD_DOCS, documents, prose, stored_rows
+from tests.support import assert_same_rows, local_frame, tuples
 
-pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+public = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 
 TEXT = "It's <|endoftext|> naïve 😀 日本語\n\n  twice  spaced\t\n"
 
@@ -27,11 +29,13 @@ def plain_count(text: str, name: str = "byte_bpe_50k.json") -> int:
     return len(tokenizer.encode(text, add_special_tokens=False))
 
 
+@public
 def test_two_libraries_give_one_vocabulary_the_same_spans():
     ranks, merges = (Vocabulary.load(f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json"))
     assert ranks.encoder()(TEXT).tolist() == merges.encoder()(TEXT).tolist()
 
 
+@public
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_other_tokenizers_give_a_span_per_token(name):
     spans = Vocabulary.load(name).encoder()(TEXT)
@@ -62,6 +66,7 @@ def test_attribution_agrees_with_counting_characters(tokens, borders, rule):
     assert result == (pytest.approx(expected), crossing, outside)
 
 
+@public
 def test_the_lines_of_a_document_add_up_to_its_whole_count(spark):
     rows = [*ODD_DOCS, (1, TEXT), (2, "\n".join(prose(50, n) for n in range(1000)))]
     vocabulary = Vocabulary.load("byte_bpe_50k.tiktoken")
@@ -72,9 +77,56 @@ def test_the_lines_of_a_document_add_up_to_its_whole_count(spark):
         assert "".join(text[line.start : line.end] for line in counts.sections) == text
 
 
+@public
 def test_a_token_across_two_fields_goes_where_most_of_it_lies(spark):
     fields = local_frame(spark, [("in", "formation desk", None)], "a string, b string, c string")
     vocabulary = Vocabulary.load("byte_bpe_50k.tiktoken")
     counts = count_tokens(fields, vocabulary, *joined_fields("abc", "")).first().token_counts
     assert (counts.n_tokens, counts.n_crossing) == (2, 1)
     assert [(part.name, part.tokens) for part in counts.sections] == [("a", 0), ("b", 2), ("c", 0)]
+
+
+@public
+@pytest.mark.parametrize(
+    "text", [" " + "\n" * 2_000_000, "a" + " " * 2_000_000 + "b"], ids=["line feeds", "spaces"]
+)
+def test_both_encoders_agree_on_two_million_white_space_characters(text):
+    ranks, merges = (Vocabulary.load(f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json"))
+    assert np.array_equal(ranks.encoder()(text), merges.encoder()(text))
+
+
+@public
+def test_the_job_agrees_with_another_library_on_the_sample(spark, sample_dir):
+    result = jobs.token_counts(spark, sample_dir).selectExpr("doc_id", "n_tokens", "size(sections)")
+    encode = Vocabulary.load("byte_bpe_50k.json").encoder()
+    rows = stored_rows(sample_dir, "documents", "doc_id", "text")
+    assert_same_rows(tuples(result), [(n, len(encode(t)), t.count("\n") + 1) for n, t in rows])
+
+
+def tiny_vocabulary() -> Vocabulary:
+    """Every byte and a few merges, made up for the test."""
+    tokens = [*(bytes([byte]) for byte in range(256)), b"  ", b"\n\n", b" \n", b" a", b" ab"]
+    lines = (b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    return Vocabulary(".tiktoken", b"\n".join(lines))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.text(" \n\xa0\x1c\u3000ab.", max_size=30))
+def test_encoding_runs_of_white_space_apart_changes_no_token(text):
+    together = tiny_vocabulary().encoder()(text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(vocabularies, "LONG_RUN", 1)
+        assert tiny_vocabulary().encoder()(text).tolist() == together.tolist()
+
+
+def test_a_column_named_like_the_result_is_replaced(spark):
+    docs = local_frame(spark, [("x ab", 7), (None, 8)], "text string, token_counts int")
+    result = count_tokens(docs, tiny_vocabulary())
+    assert result.columns == docs.columns
+    assert tuples(result.select("token_counts.n_tokens")) == [(2,), (0,)]
+
+
+def test_a_missing_tokenizer_names_the_setting(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
+        Vocabulary.load("byte_bpe_50k.tiktoken")
