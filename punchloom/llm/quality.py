@@ -6,7 +6,8 @@ sum, so a stretch of junk can decide a long text. Scoring reads whole texts and
 
 A null text is scored like an empty one, as a single blank passage. Null labels and labels of
 unknown or null ids are ignored; conflicting labels and those of copies are averaged. Without any
-label every text scores 0.5. Other columns are never read, whatever their names.
+label, as with no documents, every text scores 0.5. Repeated rows get equal scores. Other columns are
+never read, whatever their names.
 """
 
 from dataclasses import dataclass
@@ -60,7 +61,8 @@ def train_quality_model(
     """Learn from a sample of the ``docs`` that have 0/1 ``labels``.
 
     The sample has at most ``max_examples`` whole documents with ``max_passages`` passages in all.
-    Only their features are fetched from the cluster, about 350 bytes a passage.
+    Only their features are fetched from the cluster, about 350 bytes a passage. A document that
+    does not fit is passed over, and it is an error if none does.
     """
 
     @F.arrow_udf("binary")
@@ -79,11 +81,14 @@ def train_quality_model(
 
 
 def _within_budget(examples: DataFrame, budget: int) -> list:
-    """The examples in the order of their ``draw``, until their bags fill ``budget`` bytes."""
-    examples = examples.where(F.length("bag") <= budget)
-    used = 0
-    for draw, size in sorted(examples.select("draw", F.length("bag")).collect()):
-        if (used := used + size) > budget:
-            examples = examples.where(F.col("draw") < draw)
-            break
-    return sorted(examples.collect(), key=lambda row: row.draw)
+    """In the order of their ``draw``, each example whose bag still fits into ``budget`` bytes."""
+    sizes, taken = sorted(examples.select("draw", F.length("bag")).collect()), []
+    for draw, size in sizes:
+        if size <= budget:
+            taken.append(draw)
+            budget -= size
+    if sizes and not taken:
+        raise ValueError("Every labelled document has more than max_passages passages")
+    draws = examples.sparkSession.createDataFrame(pa.table({"draw": pa.array(taken, pa.int64())}))
+    sample = examples.join(F.broadcast(draws), "draw", "semi")
+    return sorted(sample.collect(), key=lambda row: row.draw)

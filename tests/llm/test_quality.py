@@ -1,3 +1,4 @@
+import math
 import zlib
 
 import numpy as np
@@ -5,8 +6,8 @@ import pytest
 
 from punchloom.llm import jobs
 from punchloom.llm.attention import GatedAttention
-from punchloom.llm.passages import passage_features
-from punchloom.llm.quality import train_quality_model
+from punchloom.llm.passages import FEATURES, passage_features
+from punchloom.llm.quality import QualityModel, train_quality_model
 from tests.llm.corpus import ODD_DOCS, documents, prose, stored_rows
 from tests.support import local_frame, tuples
 
@@ -53,3 +54,42 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scored)
     judged = [row for row in scored if row.held_out and row.doc_id in labels]
     assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) > 0.95
+
+
+def test_scores_agree_with_attending_to_each_passage_by_hand(spark):
+    network = GatedAttention.untrained(FEATURES)
+    network.weights["head"] += np.linspace(-1, 2, len(network.weights["head"]))
+
+    def layer(inputs, name: str) -> list[float]:
+        return [math.sumprod(inputs, column) for column in network.weights[name].T]
+
+    def logistic(logit: float) -> float:
+        return 1 / (1 + math.exp(-logit))
+
+    def by_hand(text: str) -> float:
+        attention, logits = [], []
+        for passage in passage_features(text.encode(), 16):
+            encoded = list(map(math.tanh, layer(passage, "encoder")))
+            pairs = zip(layer(encoded, "content"), layer(encoded, "gate"))
+            gated = [math.tanh(content) * logistic(gate) for content, gate in pairs]
+            attention.append(math.exp(math.sumprod(gated, network.weights["attention"])))
+            logits.append(math.sumprod(encoded, network.weights["head"]))
+        return logistic(math.sumprod(attention, logits) / sum(attention))
+
+    docs = documents(spark, [*((n, prose(n, n) + JUNK * (n % 2)) for n in range(150)), *ODD_DOCS])
+    for text, score in tuples(docs.select("text", QualityModel(network, 16).score("text"))):
+        assert score == pytest.approx(by_hand(text or ""), abs=1e-5)
+
+
+def test_documents_over_the_passage_budget_are_passed_over(spark):
+    long = [(n, prose(64 * 19, n)) for n in range(100, 130)] + [(130, prose(64 * 50, 0))]
+    short = [(n, JUNK + str(n) if n % 2 else prose(60, n)) for n in range(6)]
+    known = [(n, int(n >= 100 or n % 2 == 0)) for n, _ in long + short]
+    labels = local_frame(spark, known, "doc_id long, quality int")
+
+    model = train_quality_model(documents(spark, long + short), labels, max_passages=30)
+
+    scores = documents(spark, short).orderBy("doc_id").select(model.score("text") > 0.5)
+    assert tuples(scores) == [(True,), (False,)] * 3
+    with pytest.raises(ValueError, match="max_passages"):
+        train_quality_model(documents(spark, long), labels, max_passages=10)
