@@ -6,14 +6,15 @@ their places there. If ``m`` may be missing, one of any ``m + 1`` must be presen
 prefix of a window's shingles, the rarest in the corpus, is joined. A match fixes where the stretch
 would lie; it must fit into the document, and is then verified word by word. Hashes only propose.
 
-The corpus is read twice, to count shingles and to probe. Nothing of it is shuffled but the few
-words around each prefix match. The benchmark may be of any size. Everything is built from Spark's
-own functions.
+The corpus is read twice, to count words and shingles and to probe. Nothing of it is shuffled but the
+few words around each prefix match. The benchmark may be of any size, and texts of any length are
+read whole. Everything is built from Spark's own functions.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. A null text has
 no words, in the corpus as in the benchmark. An item with a null id hits words but is not listed.
 Repeated documents get equal results and repeated items count once. Other columns are ignored or
-passed through, whatever their names. Against an empty benchmark every document is clean.
+passed through, whatever their names. Against an empty benchmark every document is clean, and no
+documents give no rows.
 """
 
 from dataclasses import dataclass
@@ -66,7 +67,8 @@ def contamination(
     """
     documents = identified(docs, id_col, text_col)
     windows = materialize(_windows(benchmark, overlap))
-    found = materialize(_occurrences(documents, windows, overlap))
+    found, lengths = _occurrences(documents, windows, overlap)
+    found = materialize(found)
     items = (
         found.select("origin", "window")
         .distinct()
@@ -74,7 +76,6 @@ def contamination(
         .groupBy("origin")
         .agg(*named(item_ids="sort_array(collect_set(item_id))"))
     )
-    lengths = documents.select("origin", F.regexp_count("text", F.lit(_WORD)).alias("n_words"))
     return lengths.join(_spans(found).join(items, "origin"), "origin", "left").select(
         F.col("origin.id").alias(id_col),
         *named(
@@ -96,7 +97,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which no window of ``benchmark`` occurs."""
     documents = identified(docs, id_col, text_col)
-    found = _occurrences(documents, _windows(benchmark, overlap), overlap)
+    found, _ = _occurrences(documents, _windows(benchmark, overlap), overlap)
     hit = materialize(found.select("origin").distinct())
     return sparse_join(documents, hit, "origin", "anti").select("row.*")
 
@@ -122,12 +123,17 @@ def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
-def _occurrences(documents: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``window`` with the ``origin`` and the 0-based word ``start`` of its occurrences."""
+def _occurrences(
+    documents: DataFrame, windows: DataFrame, overlap: Overlap
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``window`` with the ``origin`` and the 0-based word ``start`` of its occurrences.
+
+    With them come the ``origin`` and ``n_words`` of every document.
+    """
     shingles = materialize(_window_shingles(windows, overlap))
     widths = [row.width for row in shingles.select("width").distinct().collect()]
     tokens = _corpus_tokens(documents, widths or [overlap.shingle_words])
-    frequencies = Sieve(shingles, "token").passing(tokens).groupBy("token").count()
+    frequencies, lengths = _counts(tokens, shingles)
     prefixes = materialize(_prefixes(join_summary(shingles, frequencies, ["token"], "left")))
 
     reach = overlap.window_words - 1
@@ -140,7 +146,7 @@ def _occurrences(documents: DataFrame, windows: DataFrame, overlap: Overlap) ->
     fits = "size(window) <= n_words AND start >= 0 AND start + size(window) <= n_words"
     intact = """size(filter(sequence(1, size(window) - width + 1),
         at -> slice(window, at, width) = slice(context, start - context_start + at, width)))"""
-    return (
+    found = (
         probes.select("origin", "token", "position", *surroundings)
         .join(prefixes, "token")
         .withColumns(derived(start="position - offset"))
@@ -148,6 +154,23 @@ def _occurrences(documents: DataFrame, windows: DataFrame, overlap: Overlap) ->
         .where(f"CASE WHEN {fits} THEN {intact} ELSE 0 END - needed >= 0")
         .select("origin", "start", "window")
     )
+    return found, lengths
+
+
+def _counts(tokens: DataFrame, shingles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one pass, the ``count`` of each benchmark ``token`` and the length of each document."""
+    # A document's first token carries its length, with a number that keeps repeated rows apart.
+    length = "struct(origin, array_size(words) AS n_words, monotonically_increasing_id() AS number)"
+    counts = materialize(
+        Sieve(shingles, "token")
+        .flagged(tokens, "wanted")
+        .where("wanted OR is_first")
+        .select(*named(token="if(wanted, token, NULL)", length=f"if(is_first, {length}, NULL)"))
+        .groupBy("token", "length")
+        .count()
+    )
+    frequencies = counts.groupBy("token").agg(*named(count="sum(count)"))
+    return frequencies, counts.where("length IS NOT NULL").select("length.origin", "length.n_words")
 
 
 def _window_shingles(windows: DataFrame, overlap: Overlap) -> DataFrame:
@@ -171,8 +194,10 @@ def _corpus_tokens(documents: DataFrame, widths: list[int]) -> DataFrame:
         "*", "posexplode_outer(words) AS (position, word)"
     )
     tokens = ", ".join(_token("words", "position", width) for width in widths)
-    token = tokens if len(widths) == 1 else f"explode(array({tokens}))"
-    return positions.select("origin", "words", "position", *named(token=token))
+    several = [f"posexplode(array({tokens})) AS (variant, token)"]
+    token = several if len(widths) > 1 else ["0 AS variant", f"{tokens} AS token"]
+    is_first = derived(is_first="coalesce(position, 0) = 0 AND variant = 0")
+    return positions.selectExpr("origin", "words", "position", *token).withColumns(is_first)
 
 
 def _prefixes(counted_shingles: DataFrame) -> DataFrame:
