@@ -3,9 +3,10 @@
 Only hashes are shuffled for the whole corpus. Texts move just for documents that share a hash,
 and copies collapse within each task first, so a text with a billion copies costs one row a task.
 
-A null text counts as empty. A null id sorts last. Rows that repeat both id and text get equal
-results and count towards ``group_size``; :func:`drop_exact_duplicates` keeps one of them. Other
-columns are ignored or passed through, whatever their names. No rows give no rows.
+Texts of any length are hashed and compared whole. A null text counts as empty, and a null id sorts
+last. Rows that repeat both id and text get equal results and count towards ``group_size``;
+:func:`drop_exact_duplicates` keeps one of them. Other columns are ignored or passed through,
+whatever their names. No rows give no rows.
 """
 
 from collections.abc import Callable

@@ -10,7 +10,8 @@ shuffled. Everything is built from Spark's own functions.
 A null text or size counts as no tokens. Null is a source of its own. A source without tokens or
 without a positive weight has rate 0. Rows with equal ids share their draw, and so do rows without
 an id that are of one size. Input columns are passed through, except that those named like an added
-one are replaced. No rows give no rows.
+one are replaced. No rows give no rows. A very long text is counted whole and never split, so it can
+take its source past the target.
 """
 
 from collections.abc import Callable, Mapping, Sequence

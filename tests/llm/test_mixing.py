@@ -1,12 +1,15 @@
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import cycle
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from punchloom.llm import jobs, mixing
 from punchloom.llm.mixing import cyclic_weights, mix_sources, named_weights, plan_mix
-from tests.llm.corpus import CLASHING, ODD_DOCS, documents, prose, write_corpus
+from tests.llm.corpus import CLASHING, ODD_DOCS, documents, prose, stored_rows, write_corpus
 from tests.support import assert_same_rows, tuples
 
 
@@ -29,6 +32,47 @@ def test_targets_are_capped_and_reshared_and_nearly_met(spark, tmp_path):
     assert taken == pytest.approx(targets, rel=0.02)
 
 
+def test_the_job_agrees_with_resharing_and_drawing_by_hand(spark, sample_dir):
+    def spark_hash(*fields: tuple[int, int]) -> int:
+        state = 42
+        for number, width in fields:
+            state = xxhash.xxh64_intdigest(number.to_bytes(width, "little"), state)
+        return state
+
+    rows = stored_rows(sample_dir, "documents", "doc_id", "text", "source")
+    docs, sizes = defaultdict(dict), Counter()
+    for doc_id, text, source in rows:
+        docs[source][doc_id] = len(text.encode().split())
+        sizes[source] += docs[source][doc_id]
+    weights, targets = dict(zip(sorted(sizes), cycle((5, 2, 1)))), {}
+    while weights:
+        level = (Fraction(3, 2) * sizes.total() - sum(targets.values())) / sum(weights.values())
+        full = {s: 2 * sizes[s] for s in weights if level * weights[s] > 2 * sizes[s]}
+        targets |= full or {source: level * weight for source, weight in weights.items()}
+        weights = {source: weights[source] for source in weights.keys() - targets.keys()}
+
+    def drawn(source: str, draw: int) -> dict[int, int]:
+        whole, fraction = divmod(Fraction(targets[source], sizes[source]), 1)
+        luck = {n: spark_hash((spark_hash((0, 4), (n, 8)), 8), (draw, 4)) for n in docs[source]}
+        return {n: size * (whole + (luck[n] < fraction * 2**64)) for n, size in docs[source].items()}
+
+    taken = {}
+    for source, target in targets.items():
+        draws = (drawn(source, draw) for draw in range(jobs.TRAINING_MIX["draws"]))
+        taken |= min(draws, key=lambda words: abs(sum(words.values()) - target))
+    result = jobs.source_mix(spark, sample_dir).select("doc_id", "target", "taken")
+    assert_same_rows(tuples(result), [(n, float(targets[s]), taken[n]) for n, _, s in rows])
+
+
+def test_input_columns_named_like_added_ones_are_replaced(spark):
+    added = ("target", "rate", "copies", "copy_number")
+    docs = documents(spark, [(1, "a b", "web")]).select("*", *(F.lit("old").alias(n) for n in added))
+    weights = named_weights({"web": 1})
+    assert tuples(plan_mix(docs, weights, total_ratio=2).select(*added)) == [(4, 2, 2, "old")]
+    mixed = mix_sources(docs, weights, total_ratio=2).select(*added)
+    assert tuples(mixed) == [("old", "old", "old", 1), ("old", "old", "old", 2)]
+
+
 def test_sources_of_few_uneven_documents_come_near_their_targets(spark, sample_dir):
     sources = jobs.source_mix(spark, sample_dir).groupBy("source", "target").sum("taken")
     for _, target, taken in sources.collect():

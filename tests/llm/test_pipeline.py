@@ -1,8 +1,13 @@
+import zlib
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from punchloom.llm import jobs
-from tests.llm.corpus import ODD_DOCS, prose, write_corpus
+from punchloom.sources.workspace import run_stage
+from tests.llm.corpus import ODD_DOCS, documents, prose, stored_rows, write_corpus
+from tests.support import assert_same_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +41,29 @@ def test_planted_documents_go_and_clean_ones_stay(spark, tmp_path):
     survivors = [*clean, ODD_DOCS[0], *ODD_DOCS[2:4], *ODD_DOCS[5:8]]
     assert sorted(first_copies, key=str) == sorted(survivors, key=str)
     assert {row.copy_number for row in mixed} == {1, 2}
+
+
+def test_clashing_columns_pass_through_every_stage(spark, empty_dir):
+    more = ("target", "rate", "copies", "tile", "host", "words", "token", "sieve_passed")
+    rows = [(1, prose(100, 1)), (2, prose(100, 1)), (3, f"{prose(100, 1)} again"), (4, prose(9, 4))]
+    docs = given = documents(spark, rows).select("*", *(F.lit(name).alias(name) for name in more))
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.columns == given.columns
+        docs = run_stage(stage, spark, docs, empty_dir)
+    first_copies = docs.where("copy_number = 1").drop("copy_number")
+    assert_same_rows(tuples(first_copies), tuples(given.where("doc_id IN (1, 4)")))
+
+
+@pytest.mark.together
+@pytest.mark.parametrize(
+    ("job", "fold", "folds"), [(jobs.toxicity_scores, 2, 4), (jobs.quality_scores, 0, 5)]
+)
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path_factory, job, fold, folds):
+    labels = [
+        (n, *(1 - mark if zlib.crc32(b"%d" % n) % folds == fold else mark for mark in marks))
+        for n, *marks in stored_rows(sample_dir, "labels", "doc_id", "quality", "toxic")
+    ]
+    texts = stored_rows(sample_dir, "documents", "doc_id", "text")
+    flipped = write_corpus(tmp_path_factory.mktemp("flipped"), documents=texts, labels=labels)
+    before, after = (job(spark, folder).select("doc_id", "score") for folder in (sample_dir, flipped))
+    assert dict(tuples(after)) == pytest.approx(dict(tuples(before)))
