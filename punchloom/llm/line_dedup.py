@@ -1,8 +1,8 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Lines and their segments are first counted as hashes; text is shuffled only for those that recur.
-Copies are then compared as text, and collapse before the shuffle. Different lines that share a
-segment go to ``segment_join``. Everything is built from Spark's own functions.
+The segments of all lines are first counted as hashes, and text is shuffled only for lines with a
+segment that recurs. Copies among those are compared as text. Different lines that share a segment
+go to ``segment_join``. Everything is built from Spark's own functions.
 
 Lines end at a line feed, may be of any length and are compared without outer spaces, tabs and
 carriage returns. Blank lines always stay. A null text stays null and has no lines. Documents are
@@ -34,8 +34,8 @@ def dedup_lines(
     or not that one stays. ``removed_lines`` are the sorted numbers of those lines, from 0.
     """
     documents = identified(docs, id_col, text_col).select("origin", "text")
-    lines = _lines(documents)
-    places = _later_copies(lines).union(later_variants(_shared_segments(lines, match), match))
+    later_copies, segments = _recurring(_lines(documents), match)
+    places = later_copies.union(later_variants(segments, match))
     removed = places.groupBy("place.origin").agg(
         *named(removed_lines="sort_array(collect_set(place.number))")
     )
@@ -62,8 +62,8 @@ def similar_lines(
     text_col: str = "text",
 ) -> DataFrame:
     """Every two different lines that match, once: ``shorter``, ``longer`` and their ``edits``."""
-    lines = _lines(identified(docs, id_col, text_col))
-    return matching_pairs(_shared_segments(lines, match), match)
+    _, segments = _recurring(_lines(identified(docs, id_col, text_col)), match)
+    return matching_pairs(segments, match)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -75,24 +75,27 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def _later_copies(lines: DataFrame) -> DataFrame:
-    """The places of all but the first of equal lines. The hash only picks those to compare."""
-    hashed = lines.withColumns(derived(line_hash="xxhash64(line)"))
-    recurring = materialize(hashed.groupBy("line_hash").count().where("count > 1"))
-    suspects = materialize(Sieve(recurring, "line_hash").passing(hashed).drop("line_hash"))
-    firsts = suspects.groupBy("line").agg(*named(first="min(place)"))
-    return join_summary(suspects, firsts, ["line"]).where("place > first").select("place")
+def _recurring(lines: DataFrame, match: LineMatch) -> tuple[DataFrame, DataFrame]:
+    """The places of all but the first of equal lines, and the first ones under shared segments."""
 
+    def segments(rows: DataFrame) -> DataFrame:
+        whole = rows.withColumns(derived(segment="0L", indexed="true"))
+        return partitioned(whole, "line", match.max_edits, match.min_length)
 
-def _shared_segments(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """Each distinct line, at its first place, under the segments that lead to another line."""
-    whole = lines.withColumns(derived(line_hash="xxhash64(line)", segment="0L", indexed="true"))
-    segments = partitioned(whole, "line", match.max_edits, match.min_length)
-    shared = "bool_or(indexed) AND min(line_hash) < max(line_hash)"
-    useful = segments.groupBy("segment").agg(*named(shared=shared)).where("shared")
-    return (
-        Sieve(materialize(useful), "segment")
-        .passing(segments)
-        .groupBy("segment", "line", "start", "width", "indexed")
-        .agg(*named(place="min(place)"))
+    lines = lines.withColumns(derived(line_hash="xxhash64(line)"))
+    hashes = materialize(segments(lines).select("line_hash", "segment", "indexed"))
+    sharing = named(
+        recurs="bool_or(indexed) AND count(*) > 1", varies="min(line_hash) < max(line_hash)"
     )
+    shared = materialize(hashes.groupBy("segment").agg(*sharing).where("recurs"))
+
+    # Short lines have no segments, and take little more space than a hash would.
+    sieve = Sieve(Sieve(shared, "segment").passing(hashes), "line_hash")
+    is_short = f"length(left(line, {match.min_length})) < {match.min_length}"
+    suspects = sieve.flagged(lines, "recurs").where(f"recurs OR {is_short}")
+    suspects = materialize(suspects.select("place", "line"))
+    firsts = materialize(suspects.groupBy("line").agg(*named(first="min(place)")))
+
+    copies = join_summary(suspects, firsts, ["line"]).where("place > first").select("place")
+    distinct = segments(firsts.withColumnRenamed("first", "place"))
+    return copies, Sieve(shared.where("varies"), "segment").passing(distinct)
