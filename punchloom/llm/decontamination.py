@@ -18,20 +18,16 @@ documents give no rows.
 """
 
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchloom.functions.columns import derived, named
-from punchloom.llm.documents import identified
+from punchloom.llm.documents import identified, lowered_words
 from punchloom.operators.sieve import Sieve, sparse_join
 from punchloom.operators.skew import join_summary
 from punchloom.sources.workspace import materialize
 
-# Any character but ASCII controls, space and punctuation.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-
 
 @dataclass(frozen=True)
 class Overlap:
@@ -102,11 +98,6 @@ def drop_contaminated(
     return sparse_join(documents, hit, "origin", "anti").select("row.*")
 
 
-def _words(text: str) -> Column:
-    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
-
-
 def _token(words: str, start: str, width: int) -> str:
     """The hash of up to ``width`` words from the 0-based ``start``; fewer if the array ends."""
     return f"xxhash64({', '.join(f'get({words}, {start} + {step})' for step in range(width))})"
@@ -115,7 +106,7 @@ def _token(words: str, start: str, width: int) -> str:
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     starts = f"sequence(1, greatest(size(words) - {overlap.window_words - 1}, 1))"
     return (
-        benchmark.select("item_id", _words("text"))
+        benchmark.select("item_id", lowered_words("text").alias("words"))
         .where("size(words) > 0")
         .select("*", *named(start=f"explode({starts})"))
         .select("item_id", *named(window=f"slice(words, start, {overlap.window_words})"))
@@ -190,7 +181,7 @@ def _window_shingles(windows: DataFrame, overlap: Overlap) -> DataFrame:
 def _corpus_tokens(documents: DataFrame, widths: list[int]) -> DataFrame:
     """A ``token`` for each word ``position`` and each width of shingle that the benchmark has."""
     # An inner explode would add a filter for empty arrays, which splits every text a second time.
-    positions = documents.select("origin", _words("text")).selectExpr(
+    positions = documents.select("origin", lowered_words("text").alias("words")).selectExpr(
         "*", "posexplode_outer(words) AS (position, word)"
     )
     tokens = ", ".join(_token("words", "position", width) for width in widths)

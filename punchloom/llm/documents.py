@@ -1,14 +1,25 @@
-"""Telling documents apart, and applying decisions about them to the caller's rows."""
+"""Telling documents apart, reading their words, and applying decisions to the caller's rows."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punchloom.functions.columns import named
 from punchloom.operators.sieve import Sieve
 from punchloom.operators.skew import join_summary
 
+# ASCII controls, space and punctuation. Java looks listed characters up in a bit table, which is
+# many times faster than testing them against ranges.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+
+
+def lowered_words(text: Column | str) -> Column:
+    """The runs of digits, letters and non-ASCII characters in ``text``, with A-Z lower-cased."""
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
+
 
 def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each row as ``origin``, ``text`` and ``row``.

@@ -25,7 +25,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +34,10 @@ from pyspark.sql import functions as F
 
 from punchloom.functions.columns import derived, named
 from punchloom.llm.batches import byte_slices, regrouped
+from punchloom.llm.documents import lowered_words
 from punchloom.sources.workspace import materialize, run_stage
 
-# Any character but ASCII controls, space and punctuation.
-_TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# The same for bytes of UTF-8: those of a term are lower-cased, and all others become spaces.
+# For each byte of UTF-8: those of a term are lower-cased, and all others become spaces.
 _TERM_BYTES = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)
 ).lower()
@@ -120,10 +118,8 @@ def ranked_search(
 
 def _numbered(queries: DataFrame) -> DataFrame:
     """Each query's ``id``, its distinct ``terms`` and a number, ``query``."""
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    term = F.explode(F.regexp_extract_all(lowered, F.lit(_TERM), 0))
     return (
-        queries.select("id", term.alias("term"))
+        queries.select("id", F.explode(lowered_words("text")).alias("term"))
         .groupBy("id")
         .agg(*named(terms="collect_set(term)"))
         .withColumn("query", F.monotonically_increasing_id())
