@@ -41,10 +41,11 @@ PATTERN_KINDS = tuple(_PATTERNS)
 _DIGIT = "[A-Za-z0-9+/_-]"
 # A line break, or one that is escaped within a quoted string.
 _BREAK = re.compile(r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*")
-# The shortest encoded keys have 48 bytes. A run may be wrapped, into lines of 40 digits or more.
+# The shortest encoded keys have 48 bytes. A run is one long line, or wrapped into shorter ones.
 _ENCODED = re.compile(
     rf"(?:(?<=\\n)|(?<!{_DIGIT})(?<!\\(?=n)))"
-    rf"{_DIGIT}{{40,}}+(?:{_BREAK.pattern}{_DIGIT}{{40,}}+)*+=*"
+    rf"(?:{_DIGIT}{{101,}}+|(?P<wrapped>{_DIGIT}{{40,}}+"
+    rf"(?:{_BREAK.pattern}{_DIGIT}{{40,100}}+(?!{_DIGIT}))*+))=*"
 )
 _LAST_LINE = re.compile(rf"{_BREAK.pattern}{_DIGIT}+=*")
 _HEX = re.compile(r"(?:0x)?((?:[0-9A-Fa-f]{2})++)")
@@ -164,30 +165,32 @@ def _armoured_keys(text: str) -> Iterator[Span]:
 def _bare_keys(text: str) -> Iterator[Span]:
     """Runs of base64 or hexadecimal digits: one wrapped key, or else one key to a line."""
     for run in _ENCODED.finditer(text):
-        last_line = _LAST_LINE.match(text, run.end())
-        ends = (run.end(), last_line.end()) if last_line else (run.end(),)
-        wholes = (Span(_decoded_kind(text[run.start() : end]), run.start(), end) for end in ends)
-        if whole := next((span for span in wholes if span.kind), None):
+        last_line = run["wrapped"] and _LAST_LINE.match(text, run.end())
+        ends = (last_line.end(), run.end()) if last_line else (run.end(),)
+        if whole := _encoded_secret(text, run.start(), ends):
             yield whole
         elif breaks := list(_BREAK.finditer(text, *run.span())):
             starts = [run.start(), *(gap.end() for gap in breaks)]
-            for start, end in zip(starts, [*(gap.start() for gap in breaks), run.end()]):
-                if kind := _decoded_kind(text[start:end]):
-                    yield Span(kind, start, end)
-
-
-def _decoded_kind(candidate: str) -> str | None:
-    """What a candidate encodes. Decoded text is scanned in turn, and shrinks with every layer."""
-    digits = _BREAK.sub("", candidate)
-    hexadecimal = _HEX.fullmatch(digits)
-    content = bytes.fromhex(hexadecimal[1]) if hexadecimal else from_base64(digits)
-    if kind := key_kind(content):
-        return kind
-    try:
-        inner = content.decode()
-    except UnicodeDecodeError:
-        return None
-    return next((span.kind for span in _confirmed(inner)), None)
+            lines = zip(starts, [*(gap.start() for gap in breaks), run.end()])
+            yield from filter(None, (_encoded_secret(text, start, [end]) for start, end in lines))
+
+
+def _encoded_secret(text: str, start: int, ends: Iterable[int]) -> Span | None:
+    """The secret that is encoded from ``start`` to one of ``ends``, if any.
+
+    The first reading that decodes to text is scanned in turn. It shrinks with every layer, and no
+    other is followed, so any number of layers takes linear time.
+    """
+    for end in ends:
+        digits = _BREAK.sub("", text[start:end])
+        hexadecimal = _HEX.fullmatch(digits)
+        content = bytes.fromhex(hexadecimal[1]) if hexadecimal else from_base64(digits)
+        if kind := key_kind(content):
+            return Span(kind, start, end)
+        inner = content.decode(errors="surrogateescape")
+        if inner and "".join(inner.split()).isprintable():
+            return next((Span(span.kind, start, end) for span in _confirmed(inner)), None)
+    return None
 
 
 def _tokens(text: str) -> Iterator[Span]:

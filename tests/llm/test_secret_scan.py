@@ -1,3 +1,4 @@
+import base64
 import hashlib
 import json
 import random
@@ -118,7 +119,7 @@ def test_no_damaged_key_fails_the_parser(key, place, inserted):
 
 
 @pytest.mark.parametrize(
-    "piece", ["-----BEGIN A-----", "A", "token ", "eyAAAAAAAAAAAAAAAA.", '{"kty"', "QUFB" * 16 + "\n"]
+    "piece", ["-----BEGIN A-----", "A", "token ", f"ey{'A' * 16}.", '{"kty"', "QUFB" * 16 + "\n"]
 )
 def test_hostile_text_takes_linear_time(piece):
     began = time.process_time()
@@ -126,6 +127,13 @@ def test_hostile_text_takes_linear_time(piece):
     assert time.process_time() - began < 5
 
 
+@pytest.mark.parametrize(("core", "kinds"), [(JWT, ["jwt"]), (prose(20, 0), [])])
+def test_many_wrapped_layers_are_opened_once_each(core, kinds):
+    for _ in range(26):
+        core = base64.encodebytes(core.encode()).decode()
+    assert [kind for kind, _ in confirmed(core)] == kinds
+
+
 def test_the_job_agrees_with_plain_patterns(spark, sample_dir, tmp_path):
     scraps = """token Token: secret= API_KEY apikey passwd" ſecret= toKen= ' " = : abc 123456 é
         AKIA ABCDEFGH 0123456789ab cafe""".split()
