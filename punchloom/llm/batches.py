@@ -12,7 +12,7 @@ SLICE_BYTES = 1 << 20
 
 
 def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of rows that cover ``texts``. A run exceeds ``limit`` by one text at most."""
+    """Runs of rows that cover ``texts`` in order. A run exceeds ``limit`` by one text at most."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     parts = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
     starts = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()

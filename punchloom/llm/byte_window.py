@@ -31,7 +31,7 @@ class ByteWindow:
         return self.start + found.start()
 
     def skip_to(self, pattern: re.Pattern, longest: int, position: int) -> int:
-        """Release bytes up to the next match, or to the end of the stream, and return that place."""
+        """Release bytes up to the next match or the end of the stream, and return that place."""
         while not (found := pattern.search(self._held, max(position - self.start, 0))):
             self.release(self.end - longest)
             if not self._grow():

@@ -6,9 +6,9 @@ their places there. If ``m`` may be missing, one of any ``m + 1`` must be presen
 prefix of a window's shingles, the rarest in the corpus, is joined. A match fixes where the stretch
 would lie; it must fit into the document, and is then verified word by word. Hashes only propose.
 
-The corpus is read twice, to count words and shingles and to probe. Nothing of it is shuffled but the
-few words around each prefix match. The benchmark may be of any size, and texts of any length are
-read whole. Everything is built from Spark's own functions.
+The corpus is read twice, to count words and shingles and to probe. Nothing of it is shuffled but
+the few words around each prefix match. The benchmark may be of any size, and texts of any length
+are read whole. Everything is built from Spark's own functions.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. A null text has
 no words, in the corpus as in the benchmark. An item with a null id hits words but is not listed.

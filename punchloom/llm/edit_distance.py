@@ -46,7 +46,7 @@ def sketch(text: Column) -> Column:
 
 
 def may_be_within(one_sketch: Column, other_sketch: Column, max_edits: int) -> Column:
-    """False only for texts that are further apart: an edit removes two pairs at most, and adds two."""
+    """False only for texts further apart: an edit removes two pairs at most, and adds two."""
     return F.bit_count(one_sketch.bitwiseXOR(other_sketch)) <= 4 * max_edits
 
 

@@ -89,8 +89,8 @@ def fill_in_middle(
     """``docs`` with a struct of ``units``, ``form``, ``prefix_chars``, ``middle_chars``, ``text``.
 
     The form is ``psm`` or ``spm``, after the order of the pieces, or ``plain``. A text stays plain
-    if it is not drawn, is empty or holds a sentinel; its two lengths, in code points, are then null.
-    If both cuts fall on one place, the middle is empty.
+    if it is not drawn, is empty or holds a sentinel; its two lengths, in code points, are then
+    null. If both cuts fall on one place, the middle is empty.
     """
 
     @F.arrow_udf(from_arrow_type(_EXAMPLE))

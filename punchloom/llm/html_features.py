@@ -16,6 +16,7 @@ from punchloom.llm.html_blocks import HEADINGS, Block, Element, Page
 
 _PARAGRAPH_TAGS = frozenset("blockquote p pre".split())
 _ITEM_TAGS = frozenset("caption dd dt figcaption li td th".split())
+_SUBHEADINGS = HEADINGS - {"h1"}
 _PAGE_TAGS = ("", "html", "body")
 _SENTENCE_ENDS = ".!?。！？।؟"
 # How legal lines, consent banners and adverts announce themselves.
@@ -250,7 +251,7 @@ def _headline(
 
 def _appendix(page: Page) -> set[Element]:
     """The elements from a heading such as "3 comments" up to the next heading of its rank."""
-    headings = (block for block in page.blocks if block.element.tag in HEADINGS)
+    headings = (block for block in page.blocks if block.element.tag in _SUBHEADINGS)
     appendix = {block.element for block in headings if _APPENDIX.fullmatch(block.text)}
     open_ranks: dict[Element, str] = {}
     for element in page.elements if appendix else ():

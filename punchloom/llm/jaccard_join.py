@@ -150,7 +150,7 @@ class JaccardJoin:
         return with_keeper(_labelled(self._classes, roots, "class_node"), ["label"])
 
     def _grids(self, seats: DataFrame, *sides: tuple[str, str]) -> DataFrame:
-        """Tiles in which, for each pair of conditions, all such hosts of a cell meet such guests."""
+        """Tiles in which, for each pair of conditions, such hosts of a cell meet such guests."""
         roles = ", ".join(
             f"{grid}, true, {hosts}, {grid}, false, {guests}"
             for grid, (hosts, guests) in enumerate(sides)
@@ -207,11 +207,9 @@ def _seats(members: DataFrame, similarity: Similarity) -> DataFrame:
     seats = materialize(members.selectExpr("node", "leader", "size", "room", bands))
     anchors = seats.where("host").groupBy(*_CELL).agg(*named(anchor="min((size, node))"))
     may_link = similarity.links(F.col("room"), F.expr("size + anchor.size"))
-    seats = (
-        join_summary(seats, anchors, _CELL)
-        .where(F.expr("(size, node) >= anchor") & may_link)
-        .withColumns(derived(anchor="anchor.node", own_places=f"ceil(size / {_SHINGLES_PER_PLACE})"))
-    )
+    seats = join_summary(seats, anchors, _CELL).where(F.expr("(size, node) >= anchor") & may_link)
+    own_places = f"ceil(size / {_SHINGLES_PER_PLACE})"
+    seats = seats.withColumns(derived(anchor="anchor.node", own_places=own_places))
     cells = seats.groupBy(*_CELL).agg(*named(members="count(*)", places="sum(own_places)"))
     return join_summary(seats, cells.where("members > 1"), _CELL)
 

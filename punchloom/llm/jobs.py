@@ -156,7 +156,7 @@ def token_counts(
 
 
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, how it is cut for infilling, with digests of the example and its undoing."""
+    """For each document, its cuts for infilling, with digests of the example and its undoing."""
     examples = fill_in_middle(read_table(spark, data_dir, "documents"))
     return examples.select("doc_id", "example.*").select(
         *("doc_id", *named(n="units"), "form", "prefix_chars", "middle_chars"),
@@ -166,7 +166,7 @@ def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the places of likely secrets and of keys and tokens that were confirmed."""
+    """For each document, the places of likely secrets and of confirmed keys and tokens."""
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"

@@ -50,8 +50,8 @@ def summarize_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """By ``origin``, the ``size``, size ``band``, ``set_hash`` and ``prefix`` of its shingle set.
 
     ``spare`` is the number of shared prefix shingles that the document can do without. For
-    partners that are no smaller, the first ``host_prefix`` shingles are enough, less ``host_spare``.
-    An empty set has no hash.
+    partners that are no smaller, the first ``host_prefix`` shingles are enough, less
+    ``host_spare``. An empty set has no hash.
     """
     texts = documents.select("origin", F.col("text").cast("binary"))
     counts = documents.sparkSession.sparkContext.broadcast(_rough_counts(texts, similarity))
@@ -104,7 +104,7 @@ def _rough_counts(texts: DataFrame, similarity: Similarity) -> np.ndarray:
 
 
 def neighbourhoods(sets: DataFrame) -> DataFrame:
-    """The ``leader`` of each neighbourhood that a ``node`` is in, and whether it is a ``host`` there.
+    """The ``leader`` of each neighbourhood that a ``node`` is in, and if it is a ``host`` there.
 
     ``sets`` are summaries of distinct sets, numbered by ``node``. A shingle leads to the least node
     that holds it, so the many shingles of a group of near copies lead to a few neighbourhoods.

@@ -6,8 +6,8 @@ sum, so a stretch of junk can decide a long text. Scoring reads whole texts and
 
 A null text is scored like an empty one, as a single blank passage. Null labels and labels of
 unknown or null ids are ignored; conflicting labels and those of copies are averaged. Without any
-label, as with no documents, every text scores 0.5. Repeated rows get equal scores. Other columns are
-never read, whatever their names.
+label, as with no documents, every text scores 0.5. Repeated rows get equal scores. Other columns
+are never read, whatever their names.
 """
 
 from dataclasses import dataclass

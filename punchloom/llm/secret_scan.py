@@ -88,7 +88,7 @@ class Span(NamedTuple):
 def find_secrets(
     docs: DataFrame, *, text_col: str = "text", output_col: str = "secrets"
 ) -> DataFrame:
-    """``docs`` with an array of the :func:`secret_spans` of each text. It holds no secret itself."""
+    """``docs`` with the :func:`secret_spans` of each text, which hold no secret themselves."""
 
     @F.arrow_udf(from_arrow_type(_SPANS))
     def secrets(texts: pa.Array) -> pa.Array:

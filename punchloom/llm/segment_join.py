@@ -12,9 +12,9 @@ are partitioned in turn until the groups are small. There a count of bits rules
 the others are verified inside the join (see ``edit_distance``). Everything is built from Spark's
 own functions.
 
-A row of the join is a ``line`` at its ``place``, with its ``rest``, under the hash of a ``segment``.
-It is ``indexed`` if that segment is its own and not just one that it probes, and it is ``seeking``
-as long as partners of it are wanted.
+A row of the join is a ``line`` at its ``place``, with its ``rest``, under the hash of a
+``segment``. It is ``indexed`` if that segment is its own and not just one that it probes, and it is
+``seeking`` as long as partners of it are wanted.
 """
 
 from collections.abc import Iterator
@@ -58,9 +58,9 @@ class LineMatch:
 def partitioned(rows: DataFrame, text: str, max_edits: int, min_length: int = 0) -> DataFrame:
     """Replace each row by one for every segment that its ``text`` probes within its ``segment``.
 
-    The new segment has ``width`` characters from ``start``. Texts whose segments have the same width,
-    kept to four significant bits, form a length class. The last segment takes what is left of the
-    text and is looked up by its end. Texts too short to split share one segment of no width.
+    The new segment has ``width`` characters from ``start``. Texts whose segments have the same
+    width, kept to four significant bits, form a length class. The last segment takes what is left
+    of the text and is looked up by its end. Texts too short to split share one segment of no width.
     """
 
     def width(length: str) -> str:

@@ -5,8 +5,8 @@ document is encoded once, as a model will see it. The character spans of its tok
 with those of its sections, and a token that crosses a border is allocated by a :class:`Rule`.
 Documents are independent, so nothing is shuffled.
 
-A text of any length is encoded whole, and a null text has no tokens. Null sections, and those with a
-null length, are left out. Sections are clipped to the text, and where they overlap the one that
+A text of any length is encoded whole, and a null text has no tokens. Null sections, and those with
+a null length, are left out. Sections are clipped to the text, and where they overlap the one that
 starts first keeps the characters. Repeated rows give repeated results, and no rows give none. Other
 columns are passed through, except that one named like the output is replaced.
 """

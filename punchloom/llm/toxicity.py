@@ -148,6 +148,7 @@ def fit_logistic(sample: SampleHits, penalties: np.ndarray) -> tuple[np.ndarray,
     """
     labels, weights = sample.labels, np.zeros((len(penalties), len(_LEVELS)))
     starts = np.searchsorted(sample.voters, np.arange(len(penalties) + 1))
+    reached = [sample.hits >= least for least in _LEVELS]
     lasso = np.outer(penalties, np.arange(1, len(_LEVELS) + 1))
     # One imagined row that is almost clean keeps the bias finite when all labels agree.
     bias, imagined_label = -3.0, 0.05
@@ -155,10 +156,10 @@ def fit_logistic(sample: SampleHits, penalties: np.ndarray) -> tuple[np.ndarray,
     for _ in range(_SWEEPS):
         # All slopes are taken at once, and only the weights that are due to move are visited.
         errors = (sigmoid(logits) - labels)[sample.rows]
-        slopes = [np.bincount(sample.voters, errors * (sample.hits >= n), len(lasso)) for n in _LEVELS]
+        slopes = [np.bincount(sample.voters, errors * enough, len(lasso)) for enough in reached]
         for feature, level in np.argwhere((weights > 0) | (np.transpose(slopes) + lasso < 0)):
             entries = slice(starts[feature], starts[feature + 1])
-            rows = sample.rows[entries][sample.hits[entries] >= _LEVELS[level]]
+            rows = sample.rows[entries][reached[level][entries]]
             predicted, weight = sigmoid(logits[rows]), weights[feature, level]
             slope = (predicted - labels[rows]).sum() + _RIDGE * weight + lasso[feature, level]
             if weight or slope < 0:

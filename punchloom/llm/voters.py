@@ -111,7 +111,7 @@ ABUSE = Voters(
 
 @dataclass(frozen=True)
 class SampleHits:
-    """The ``labels`` of a bounded sample, and a sparse table: which voter has so many hits in a row."""
+    """The ``labels`` of a bounded sample, and a sparse table of each voter's hits in each row."""
 
     labels: np.ndarray
     voters: np.ndarray

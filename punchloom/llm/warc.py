@@ -207,7 +207,7 @@ def _file_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, list[bytes]]]:
-    """The name, the size and some lines of a file, for each run of a batch that is from one file."""
+    """The name, the size and some lines of a file, for each run of a batch from one file."""
     for batch in batches:
         ends = pc.run_end_encode(batch["archive"]).run_ends.to_pylist()
         for start, end in pairwise([0, *ends]):

@@ -25,8 +25,8 @@ class Stretch:
     """``length`` bytes from ``offset``: a sound record or, with ``damage``, a gap.
 
     A record that has a gzip member to itself has the place of that member in the file. Where a
-    member holds more, ``member`` is its offset in the file and places count in its inflated content.
-    The names of ``headers`` are lower case.
+    member holds more, ``member`` is its offset in the file and places count in its inflated
+    content. The names of ``headers`` are lower case.
     """
 
     offset: int

@@ -20,7 +20,8 @@ NO_PRIOR = BlockFeatures(*[0.0] * len(BlockFeatures._fields))
 # A name in braces is filled in by the method of that name, from left to right.
 LAYOUTS = {
     "semantic": """{cookies}<header>{site}{menu}</header><nav>{menu}</nav>{advert}<main><article>
-        {title}{story}</article>{comments}</main><aside>{chatter}</aside><footer>{legal}</footer>""",
+        {title}{story}</article>{comments}</main><aside>{chatter}</aside>
+        <footer>{legal}</footer>""",
     "bare article": "<nav>{menu}</nav>{advert}<article>{title}{story}</article>{aside}{footer}",
     "blog": """<div id=page class="site has-sidebar"><div id=masthead>{site}{menu}</div>
         <div class=content-sidebar-wrap><article class="post category-social tag-legal">
@@ -46,7 +47,8 @@ LAYOUTS = {
     "story beside teasers": """{cookies}<div class=menu>{menu}</div><div>{title}{paragraph}
         {paragraph}{story}</div><div>{teasers}</div>{footer}""",
     "headline above": """<div class=topbar>{links}</div><div class=hero>{top_title}</div>
-        <div class=row><div class=content>{paragraph}{story}</div>{aside}</div>{comments}{footer}""",
+        <div class=row><div class=content>{paragraph}{story}</div>{aside}</div>
+        {comments}{footer}""",
     "page header only": """<header>{site}{links}</header><div><div>{title}{story}</div></div>
         {slogan}{footer}""",
     "short note": """<nav>{menu}</nav>{advert}<article>{top_title}<p>{remark}</p></article>

@@ -63,7 +63,8 @@ LAYOUTS = {
     "site name beside": f"<header><h1>Site</h1><p>The best news in town.</header>{BODY}",
     "unmarked comments": f"<article>{BODY}<h2>2 Comments</h2><p>{CHATTER}<p>Nice!</article>",
     "a wrapper for each paragraph": f"""<main><div><h1>Title</h1></div><div><div><p>{ONE}</div>
-        </div><div><div><p>So.</div></div><div><div><p>{TWO}</div></div></main><div>{LINKS}</div>""",
+        </div><div><div><p>So.</div></div><div><div><p>{TWO}</div></div></main>
+        <div>{LINKS}</div>""",
     "line breaks": f"""<div>{LINKS}</div><div><h2>Title</h2>{ONE}<br><br>So.<br><br>{TWO}</div>
         <div>Copyright Site</div>""",
     "long sidebar first": f"""<div id=sidebar><h2>About</h2>{f"<p>{CHATTER}" * 6}</div>
@@ -80,6 +81,11 @@ def test_a_page_of_nothing_but_furniture_is_empty():
     assert main_text(f"<nav>{LINKS}</nav><div class=ad>{CHATTER}</div><footer>Site</footer>") == ""
 
 
+def test_an_article_may_be_about_comments():
+    html = f"<article><h1>Comments</h1>{TEXT}</article>"
+    assert main_text(html) == ARTICLE.replace("Title", "Comments")
+
+
 def test_text_is_decoded_and_spaced():
     html = "<article><p> a&amp;b\n\t&#233;<b>x<br>y<!-- no --><![odd]><p>1 < 2<br><br>&lt;p&gt;"
     assert main_text(html) == "a&b éx y\n\n1 < 2\n\n<p>"

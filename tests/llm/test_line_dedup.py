@@ -80,7 +80,11 @@ def brute_force(rows: list[tuple], match: LineMatch = LineMatch()) -> list[tuple
 def templated() -> list[tuple]:
     """Families of lines with a shared opening, ending or frame, some of them edited anywhere."""
     draw = random.Random(4)
-    forms = ("This entry was posted in {}", "{} and all rights are reserved", "Seen {} times since May")
+    forms = (
+        "This entry was posted in {}",
+        "{} and all rights are reserved",
+        "Seen {} times since May",
+    )
     fillings = [*(prose(draw.randint(1, 3), n) for n in range(150)), *range(0, 3000, 17)]
     lines = [draw.choice(forms).format(draw.choice(fillings)) for _ in range(900)]
     lines = [edited(line, draw.choice([0, 0, 0, 1, 2]), draw) for line in lines]
@@ -112,7 +116,8 @@ def test_the_job_agrees_with_brute_force_on_sample_texts_and_very_long_lines(
     rows += [(8001, f"{long}\nx{long}x\n{long}"), (8002, f"three {long}")]
     expected = [(*row, len(row[-1])) for row in brute_force(rows)]
     assert sum(row[-1] for row in expected) > 10
-    assert_same_rows(tuples(jobs.line_dedup(spark, write_corpus(tmp_path, documents=rows))), expected)
+    result = jobs.line_dedup(spark, write_corpus(tmp_path, documents=rows))
+    assert_same_rows(tuples(result), expected)
 
 
 @pytest.mark.parametrize("form", ["This entry was posted in {}", "{} is the subject of this entry"])

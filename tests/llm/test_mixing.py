@@ -54,7 +54,7 @@ def test_the_job_agrees_with_resharing_and_drawing_by_hand(spark, sample_dir):
     def drawn(source: str, draw: int) -> dict[int, int]:
         whole, fraction = divmod(Fraction(targets[source], sizes[source]), 1)
         luck = {n: spark_hash((spark_hash((0, 4), (n, 8)), 8), (draw, 4)) for n in docs[source]}
-        return {n: size * (whole + (luck[n] < fraction * 2**64)) for n, size in docs[source].items()}
+        return {n: docs[source][n] * (whole + (luck[n] < fraction * 2**64)) for n in luck}
 
     taken = {}
     for source, target in targets.items():
@@ -66,7 +66,7 @@ def test_the_job_agrees_with_resharing_and_drawing_by_hand(spark, sample_dir):
 
 def test_input_columns_named_like_added_ones_are_replaced(spark):
     added = ("target", "rate", "copies", "copy_number")
-    docs = documents(spark, [(1, "a b", "web")]).select("*", *(F.lit("old").alias(n) for n in added))
+    docs = documents(spark, [(1, "a b", "web")]).withColumns(dict.fromkeys(added, F.lit("old")))
     weights = named_weights({"web": 1})
     assert tuples(plan_mix(docs, weights, total_ratio=2).select(*added)) == [(4, 2, 2, "old")]
     mixed = mix_sources(docs, weights, total_ratio=2).select(*added)

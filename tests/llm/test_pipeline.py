@@ -65,5 +65,5 @@ def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path_factory, jo
     ]
     texts = stored_rows(sample_dir, "documents", "doc_id", "text")
     flipped = write_corpus(tmp_path_factory.mktemp("flipped"), documents=texts, labels=labels)
-    before, after = (job(spark, folder).select("doc_id", "score") for folder in (sample_dir, flipped))
+    before, after = (job(spark, path).select("doc_id", "score") for path in (sample_dir, flipped))
     assert dict(tuples(after)) == pytest.approx(dict(tuples(before)))
