@@ -53,7 +53,7 @@ class Sheet:
         return self.judged(match_leave(facts, leave_depth(tables.leave_periods)))
 
     def judged(self, facts: Rows) -> Rows:
-        """Add cell, counted time and weight to facts that have net time and their depth of leave."""
+        """Add cell, counted time and weight to facts that have net time and a depth of leave."""
         days = extended(facts, weight="coalesce(covering_periods, 1)")
         return self.hours(self.cell(self.status_code(days)))
 

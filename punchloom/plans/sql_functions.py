@@ -196,7 +196,7 @@ def _daily_report(today: str, badge_range: str) -> str:
 def _selection(function: str, today: str) -> tuple[str, str]:
     """The roster and the employees that the arguments of a monthly function select."""
     badge, term = f"{function}.employee_id", f"{function}.search_term"
-    found = " OR ".join(contains_term_sql(f"shown.{field}", term) for field in paging.EMPLOYEE_ORDER)
+    found = " OR ".join(contains_term_sql(f"shown.{key}", term) for key in paging.EMPLOYEE_ORDER)
     has_badge = if_given(badge, f"shown.employee_id = {badge}")
     roster = f"""
         SELECT * FROM report_roster AS shown
@@ -228,7 +228,9 @@ def _paged_sheet(function: str, sheet: Sheet, today: str, badge_range: str) -> s
         ORDER BY {order}"""
 
 
-def _filled(function: str, sheet: Sheet, roster: str, employees: str, carried: Sequence[str]) -> str:
+def _filled(
+    function: str, sheet: Sheet, roster: str, employees: str, carried: Sequence[str]
+) -> str:
     """Each badge and name with its cells and totals."""
     takes_punches = "true" if sheet.match_null_shift else "shift IS NOT NULL"
     tallies = _tallies(roster, carried, takes_punches, f"{function}.employee_id")

@@ -34,9 +34,9 @@ class Page:
         """Those of ``rows`` whose ``keys`` occur on the page, with the ``PLACING`` of these.
 
         The result is ordered by ``keys`` first, and ``outline`` has a row for each of its rows.
-        ``stretch`` names a short run of that order. Counting by stretch tells where each one begins,
-        so keys are placed within their own, in parallel, and stretches off the page are dropped
-        unsorted. Only those counts meet in one task, however large the page.
+        ``stretch`` names a short run of that order. Counting by stretch tells where each one
+        begins, so keys are placed within their own, in parallel, and stretches off the page are
+        dropped unsorted. Only those counts meet in one task, however large the page.
 
         A page has no more keys than its limit. If that is small they are broadcast, and otherwise
         joined by a shuffle; Spark drops the branch that does not apply.

@@ -66,8 +66,8 @@ def close_month(spark: SparkSession, tables: Tables, month: date, store: str) ->
 def roster_around(tables: Tables, month: date) -> DataFrame:
     """The edited roster's rows that are dated in the month or whose window touches it.
 
-    Other rows are dropped at the scan, and so are the edits of dates that have no such row. Any edit
-    of the remaining dates counts, since it may move a shift out of the month.
+    Other rows are dropped at the scan, and so are the edits of dates that have no such row. Any
+    edit of the remaining dates counts, since it may move a shift out of the month.
     """
     dated = F.col("shift_date").between(month, last_of_month(month))
     opens, closes = local_time(month), local_time(next_month(month))

@@ -6,7 +6,15 @@ import pyarrow.parquet as pq
 
 from punchloom.warehouse import jobs
 from punchloom.warehouse.closing import roster_around
-from tests.support import assert_same_rows, at, day, make_tables, shuffled_rows, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    day,
+    make_tables,
+    shuffled_rows,
+    tuples,
+    write_tables,
+)
 
 
 def _shift(badge: str, start: str, end: str) -> tuple:

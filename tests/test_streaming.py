@@ -112,7 +112,8 @@ def test_a_store_reopened_in_the_next_month_moves_on(spark, tmp_path_factory, li
 @pytest.mark.parametrize(("name", "rows"), [("stream_shift_facts", 1), ("stream_month_to_date", 2)])
 def test_a_late_punch_writes_its_own_rows_and_not_its_week(spark, tmp_path_factory, name, rows):
     badges, store = list(map(str, range(300))), tmp_path_factory.mktemp("store")
-    roster = [(badge, day("06-02"), "DAY", at("06-02 09:00"), at("06-02 17:00")) for badge in badges]
+    shift = day("06-02"), "DAY", at("06-02 09:00"), at("06-02 17:00")
+    roster = [(badge, *shift) for badge in badges]
     tables = make_tables(spark, roster=roster, employees=list(enumerate(badges)))
     live = LIVE_TABLES[name](spark, str(store), tables=tables)
     live.prepare()
