@@ -151,8 +151,11 @@ def _openssh_key(content: bytes) -> str | None:
     cipher, _derivation, _options = (cursor.counted() for _ in range(3))
     public_keys = [cursor.counted() for _ in range(cursor.number(4))]
     private = _Cursor(cursor.counted())
-    # Unless it is encrypted, the private part opens with the same check number twice.
-    is_sound = private.number(4) == private.number(4) or cipher != b"none"
+    # A plain private part opens with one check number twice. An encrypted one may end in a tag.
+    if cipher == b"none":
+        is_sound = private.number(4) == private.number(4) and not cursor.rest
+    else:
+        is_sound = len(cursor.rest) in (0, 16)
     return "openssh_key" if public_keys and is_sound else None
 
 
