@@ -33,7 +33,7 @@ _CELL = ["leader", "band"]
 # A document takes up one place in a block for every so many shingles that it has.
 _SHINGLES_PER_PLACE = 1000
 # Where smaller blocks mean no more copying of rows, they are so many times smaller.
-_SMALL_BLOCKS = 10
+_SMALL_BLOCKS = 32
 _SEAT = ["tile", "node", "label", "size", "room", "host", "guest"]
 
 
