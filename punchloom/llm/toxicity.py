@@ -28,6 +28,7 @@ from punchloom.llm.documents import identified
 from punchloom.llm.label_model import LabelModel
 from punchloom.llm.training import hash_sample, known_labels, labelled_texts, sigmoid
 from punchloom.llm.voters import ABUSE, SampleHits, Voters, mine_lexicons, telling_terms
+from punchloom.operators.sieve import sparse_join
 from punchloom.sources.workspace import materialize
 
 # A voter casts one vote for each of these numbers of hits that it reaches in a text.
@@ -111,10 +112,17 @@ def train_toxicity_model(
 
 
 def drop_toxic(
-    docs: DataFrame, model: ToxicityModel, threshold: float, *, text_col: str = "text"
+    docs: DataFrame,
+    model: ToxicityModel,
+    threshold: float,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that score below ``threshold``."""
-    return docs.where(model.score(text_col) < threshold)
+    """The rows of ``docs``, unchanged, that score below ``threshold``. All are scored at once."""
+    documents = identified(docs, id_col, text_col)
+    rejected = materialize(documents.where(model.score("text") >= threshold).select("origin"))
+    return sparse_join(documents, rejected.distinct(), "origin", "anti").select("row.*")
 
 
 def _evidence(hits: list[int], weights: np.ndarray) -> float:
