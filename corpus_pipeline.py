@@ -11,6 +11,9 @@ source of its own. Extra columns are carried along under any name but ``copy_num
 last stage replaces. Every stage reads texts whole, however long. No documents give no rows.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from punchloom.llm.decontamination import drop_contaminated
@@ -21,10 +24,27 @@ from punchloom.llm.mixing import mix_sources
 from punchloom.llm.toxicity import drop_toxic
 from punchloom.sources.workspace import run_stage
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, hand texts to Python in small batches. These lie outside the JVM's heap."""
+    before = spark.conf.get(_BATCH_BYTES, None)
+    spark.conf.set(_BATCH_BYTES, "2MB")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_BATCH_BYTES)
+        else:
+            spark.conf.set(_BATCH_BYTES, before)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects that is learned from the folder's documents and labels."""
-    return drop_toxic(docs, toxicity_model(spark, sf_dir), THRESHOLD)
+    with _small_batches(spark):
+        return drop_toxic(docs, toxicity_model(spark, sf_dir), THRESHOLD)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +54,8 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by sharing 80% of five-word shingles."""
-    return JaccardJoin(docs).deduplicated()
+    with _small_batches(spark):
+        return JaccardJoin(docs).deduplicated()
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
