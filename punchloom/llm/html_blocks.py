@@ -2,11 +2,11 @@
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-from punchloom.llm.html_marks import FURNITURE, SUSPECT_CLASS, read_marks
+from punchloom.llm.html_marks import FURNITURE, SUSPECT_CLASS, class_marks, read_marks
 
 # Elements by how HTML lays them out.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,13 +35,21 @@ _ENDED_BY = {
 _UNNAMED_WITHIN = HEADINGS | {"code", "pre"}
 _UNNAMED = frozenset("body html tbody tfoot th thead tr".split())
 
+# Attributes that name a component where classes are generated, and so say nothing.
+_NAMING = frozenset("itemprop data-component data-module data-qa data-role data-testid".split())
+# An accessible label is taken as a name only if it is as short as one, and not a title.
+_LABEL_WORDS = 2
+
+_PERMALINK_SIGNS = frozenset("#§¶🔗")
+_NOT_IN_ANCHOR = re.compile(r"[\W_]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``marks`` are the element's own. The three counts cover its whole subtree.
+    """``marks`` are the element's own: ``base_marks`` and those of its ``classes``.
 
+    The three counts cover its whole subtree.
     ``inset`` is the outermost inline element around it, or itself, that is marked as furniture.
     """
 
@@ -49,9 +57,12 @@ class Element:
     parent: "Element | None" = None
     depth: int = 0
     classes: str = ""
+    anchor: str = ""
+    base_marks: int = 0
     marks: int = 0
     unseen: bool = False
     in_link: bool = False
+    in_permalink: bool = False
     hides_names: bool = False
     inset: "Element | None" = None
     characters: int = 0
@@ -94,9 +105,24 @@ def read_page(html: str | None) -> Page:
         element.parent.characters += element.characters
         element.parent.linked += element.linked
         element.parent.blocks += element.blocks
+    _unmark_anchors(reader.page)
     return reader.page
 
 
+def _unmark_anchors(page: Page) -> None:
+    """If an ordinary section takes its id from its heading, all such ids name mere topics."""
+
+    def letters(text: str) -> str:
+        return _NOT_IN_ANCHOR.sub("", text).lower()
+
+    headings = (block for block in page.blocks if block.element.tag in HEADINGS)
+    titled = ((block.element.parent, block.text) for block in headings)
+    sections = {e for e, title in titled if e.anchor and letters(e.anchor) == letters(title)}
+    if any(not section.marks for section in sections):
+        for section in sections:
+            section.base_marks, section.marks = 0, class_marks(section.classes.split())
+
+
 def _spaced(pieces: Iterable[str]) -> str:
     return " ".join("".join(pieces).split())
 
@@ -137,7 +163,7 @@ class _Reader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element, _ = self._open[-1]
-        if not element.unseen:
+        if not (element.unseen or element.in_permalink and data.strip() in _PERMALINK_SIGNS):
             self._pieces.append((element, data))
             self._after_break &= data.isspace()
 
@@ -190,26 +216,45 @@ class _Reader(HTMLParser):
 
 
 def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
+    marks, is_link = read_marks(tag), tag == "a" and "href" in attributes
+    # A heading or a line of code that links to its own place leads nowhere.
+    is_permalink = is_link and parent.hides_names and (attributes["href"] or "").startswith("#")
     element = Element(
         tag,
         parent,
         depth=parent.depth + 1,
-        marks=read_marks(tag),
+        base_marks=marks,
+        marks=marks,
         unseen=parent.unseen or tag in _UNSEEN,
-        in_link=parent.in_link or tag == "a" and "href" in attributes,
+        in_link=parent.in_link or is_link and not is_permalink,
+        in_permalink=parent.in_permalink or is_permalink,
         hides_names=parent.hides_names or tag in _UNNAMED_WITHIN,
     )
     if attributes and tag not in ("html", "body"):
-        role, classes, meaning, name, style = (
-            attributes.get(key) or "" for key in ("role", "class", "itemprop", "id", "style")
+        role, classes, name, style = (
+            attributes.get(key) or "" for key in ("role", "class", "id", "style")
         )
         element.classes = classes
         element.unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(style))
         if not parent.hides_names and tag not in _UNNAMED:
             # The id of a heading is an anchor made of its words.
             name = "" if tag in HEADINGS else name
-            element.marks = read_marks(tag, role, f"{classes} {meaning}", name)
+            element.anchor = name if tag == "section" and not role else ""
+            element.base_marks = read_marks(tag, role, name) | class_marks(_names(tag, attributes))
+            element.marks = element.base_marks | class_marks(classes.split())
     if tag in _INLINE:
         is_marked = element.marks & (FURNITURE | SUSPECT_CLASS)
         element.inset = parent.inset or (element if is_marked else None)
     return element
+
+
+def _names(tag: str, attributes: dict[str, str | None]) -> Iterator[str]:
+    """What an element is called besides its classes and its id."""
+    for key, value in attributes.items():
+        if key == "data-ad" or key.startswith("data-ad-"):
+            yield "ad"
+        elif value and key in _NAMING:
+            yield from value.split()
+        elif value and key == "aria-label" and tag not in _INLINE:
+            if len(value.split()) <= _LABEL_WORDS:
+                yield value

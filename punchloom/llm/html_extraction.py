@@ -34,34 +34,36 @@ _TRAINING_STEPS, _PRIOR_PULL = 3_000, 0.15
 
 # The result of ``train_block_weights`` on pages in many common layouts, from a prior of zeros.
 DEFAULT_WEIGHTS = BlockFeatures(
-    constant=-5.29,
-    length=1.40,
-    link_share=0.22,
-    ends_sentence=-0.34,
-    paragraph=1.14,
-    item=1.53,
-    heading=3.51,
-    notice=-6.82,
-    text_density=4.07,
-    link_density=-4.59,
-    group_link_density=-11.13,
-    headline=1.81,
-    title=2.48,
-    in_appendix=-12.24,
-    nearness=4.85,
-    like_core=1.19,
-    in_story=1.60,
-    in_content=2.72,
-    beside_content=-5.39,
-    beside_article=-4.12,
-    furniture=-13.52,
-    suspect_class=-9.12,
-    hint=1.30,
-    form=-12.04,
-    other_article=-2.20,
-    page_header=-6.37,
-    byline=-9.83,
-    mark_nearness=-4.45,
+    constant=-5.65,
+    length=1.48,
+    link_share=0.20,
+    ends_sentence=-0.26,
+    paragraph=1.40,
+    item=2.01,
+    heading=3.84,
+    notice=-6.52,
+    interjection=-10.09,
+    text_density=3.90,
+    link_density=-4.01,
+    group_link_density=-11.75,
+    headline=1.79,
+    title=2.54,
+    in_appendix=-12.31,
+    nearness=4.90,
+    like_core=0.88,
+    in_story=2.26,
+    in_content=2.45,
+    beside_content=-5.22,
+    beside_article=-4.15,
+    furniture=-13.60,
+    suspect_class=-9.77,
+    hint=0.51,
+    form=-12.11,
+    other_article=-1.80,
+    inner_article=-11.89,
+    page_header=-6.53,
+    byline=-9.87,
+    mark_nearness=-3.79,
 )
 
 

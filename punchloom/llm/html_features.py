@@ -3,7 +3,8 @@
 Besides its own text, a block is described by the densities of text and links around it, and by
 where it lies in relation to the page's *core*, the element that most looks like running text. Only
 the marks between a block and its nearest common ancestor with the core count against the block. A
-wrapper around both says nothing about either, whatever its name.
+wrapper around both says nothing about either, whatever its name. Nor does a class that the core's
+own wrapper bears at the same depth, as where a page builder calls every part a widget.
 """
 
 import math
@@ -26,10 +27,22 @@ _NOTICE = re.compile(
     re.IGNORECASE,
 )
 _NOTICE_LENGTH = 250
+# Whole blocks that only label an advert, and the words before a link to another story.
+_ADVERT_LABEL = re.compile(
+    r"\W*(advertisement|sponsored( content)?|anzeige|werbung|publicité|publicidad"
+    r"|(story|article) continues (below|after)( this)?( ad| advertisement)?)\W*",
+    re.IGNORECASE,
+)
+_POINTER = re.compile(
+    r"(read (also|more|next)|also read|related|lesen sie auch|(à )?lire aussi|lee también) ?:",
+    re.IGNORECASE,
+)
 # Headings that open what follows an article.
 _APPENDIX = re.compile(
     r"(\d+ )?((reader |user )?comments?|responses|replies)( \(\d+\))?|leave a (reply|comment)"
-    r"|(related|more|popular) (posts|articles|stories)|you m(ay|ight) also like",
+    r"|(related|more|popular) (posts|articles|stories)|you m(ay|ight) also like"
+    r"|(\d+|one) (comments?|thoughts?|responses?|repl(y|ies)) (on|to) [“\"].*"
+    r"|(\d+ )?(kommentare?|commentaires?|comentarios?)( \(\d+\))?",
     re.IGNORECASE,
 )
 # What speaks for or against a core, as the log of the factor in text that would make up for it.
@@ -55,6 +68,7 @@ class BlockFeatures(NamedTuple):
     item: float
     heading: float
     notice: float
+    interjection: float
     # Its branch, the largest subtree that holds it and not the core, and its group of siblings.
     text_density: float
     link_density: float
@@ -75,6 +89,7 @@ class BlockFeatures(NamedTuple):
     hint: float
     form: float
     other_article: float
+    inner_article: float
     page_header: float
     byline: float
     mark_nearness: float
@@ -99,6 +114,8 @@ def block_features(page: Page) -> list[BlockFeatures]:
     lead = branches[core if headline is None else page.blocks[headline].element]
     # The story is the least element that holds both headline and core, unless that is the page.
     story_depth = next((e.depth for e in (lead.fork, core) if e.tag not in _PAGE_TAGS), math.inf)
+    # Articles within the core's own are replies to it; those beside it may be further entries.
+    article_depth = next((e.depth for e in _ancestors(core) if e.marks & mark.ARTICLE), math.inf)
     appendix = _appendix(page)
 
     def features(number: int, block: Block) -> BlockFeatures:
@@ -121,6 +138,7 @@ def block_features(page: Page) -> list[BlockFeatures]:
             item=element.tag in _ITEM_TAGS,
             heading=is_heading,
             notice=not in_content and len(text) < _NOTICE_LENGTH and bool(_NOTICE.search(text)),
+            interjection=not is_heading and _is_interjection(block),
             text_density=_saturated((top.characters - top.linked) / top.blocks, 100),
             link_density=top.linked / top.characters * may_be_menu,
             group_link_density=group.linked / group.characters * may_be_menu,
@@ -133,11 +151,12 @@ def block_features(page: Page) -> list[BlockFeatures]:
             in_content=in_content,
             beside_content=bool(only_core & mark.CONTENT) and not is_title,
             beside_article=bool(only_core & mark.ARTICLE) and not is_title,
-            furniture=bool(marks & mark.FURNITURE),
+            furniture=bool(marks & mark.FURNITURE) and not is_title,
             suspect_class=bool(marks & mark.SUSPECT_CLASS),
             hint=bool(marks & (mark.SUSPECT_ID | mark.HINT)),
             form=bool(marks & mark.FORM),
             other_article=bool(marks & mark.ARTICLE),
+            inner_article=bool(marks & mark.ARTICLE) and fork.depth >= article_depth,
             page_header=_is_page_header(marks) and not is_inner,
             byline=bool(marks & mark.HEADER) and not (is_heading or ends_sentence),
             mark_nearness=1 / (1 + element.depth - marked_depth),
@@ -150,6 +169,13 @@ def _saturated(amount: float, half: float) -> float:
     return amount / (amount + half)
 
 
+def _is_interjection(block: Block) -> bool:
+    """Whether a block only labels an advert or points to another story."""
+    if block.link_share > 0.5 and _POINTER.match(block.text):
+        return True
+    return len(block.text) < _NOTICE_LENGTH and bool(_ADVERT_LABEL.fullmatch(block.text))
+
+
 def _is_page_header(marks: int) -> bool:
     return marks & (mark.HEADER | mark.CONTENT) == mark.HEADER
 
@@ -185,6 +211,8 @@ def _core(page: Page, above: dict[Element, int]) -> Element:
     prose: dict[Element, float] = defaultdict(float)
     for block in page.blocks:
         holder = block.element
+        if holder.tag in HEADINGS and _is_page_header(above[holder]):
+            continue
         length = len(block.text) * (1 - block.link_share / (2 if holder.tag == "p" else 1))
         if holder.blocks == 1 and holder.parent and not holder.marks:
             holder = holder.parent
@@ -216,34 +244,52 @@ def _core(page: Page, above: dict[Element, int]) -> Element:
 
 def _branches(page: Page, core: Element) -> dict[Element, _Branch]:
     branches = {element: _Branch(element, element) for element in _ancestors(core)}
+    wrappers = {e.depth: e for e in branches if e.marks & mark.SUSPECT_CLASS}
     for element in page.elements:
         if element.blocks and element not in branches:
             fork, top, marks, marked_depth = branches[element.parent]
+            own = _marks_unlike(element, wrappers.get(element.depth))
             branches[element] = _Branch(
                 fork,
                 element if top is fork else top,
-                marks | element.marks,
-                element.depth if element.marks & _DOUBTFUL_MARKS else marked_depth,
+                marks | own,
+                element.depth if own & _DOUBTFUL_MARKS else marked_depth,
             )
     return branches
 
 
+def _marks_unlike(element: Element, wrapper: Element | None) -> int:
+    """An element's marks without a suspect class that it shares with a ``wrapper`` of the core.
+
+    Of classes that extend the shared one the rest counts: "x-widget-share" is read as "share".
+    """
+    if wrapper is None or not element.marks & mark.SUSPECT_CLASS:
+        return element.marks
+    names = element.classes.split()
+    shared = set(names).intersection(wrapper.classes.split())
+    stem = min((n for n in shared if mark.class_marks([n]) == mark.SUSPECT_CLASS), default="")
+    return element.base_marks | mark.class_marks(name.removeprefix(stem) for name in names)
+
+
 def _headline(
     page: Page, branches: dict[Element, _Branch], above: dict[Element, int], core: Element
 ) -> int | None:
     """Of the headings before the core's text, an ``h1`` or else the nearest, but no site's name."""
     ranked = []
     for number, block in enumerate(page.blocks):
-        (fork, _, marks, _), tag = branches[block.element], block.element.tag
-        if tag in HEADINGS and not marks & (mark.FURNITURE | mark.ARTICLE):
+        (fork, top, marks, _), tag = branches[block.element], block.element.tag
+        # A banner within the content that holds nothing but an h1 displays the headline.
+        is_display = tag == "h1" and above[fork] & mark.CONTENT and top.blocks + top.linked == 1
+        is_furniture = bool(marks & mark.FURNITURE)
+        if tag in HEADINGS and not marks & mark.ARTICLE and (is_display or not is_furniture):
             is_inner = fork is core and core.tag not in _PAGE_TAGS or above[fork] & mark.CONTENT
             leads_home = block.link_share and fork.tag in _PAGE_TAGS and fork is not core
             if is_inner or not (_is_page_header(marks) or leads_home):
                 is_far = core.depth - fork.depth > 1
                 in_header = _is_page_header(marks)
                 may_name_site = in_header and not above[fork] & mark.CONTENT
-                rank = (may_name_site, tag != "h1", not is_inner, tag, in_header, is_far)
-                ranked.append((*rank, number))
+                rank = (may_name_site, tag != "h1", is_furniture, not is_inner, tag, in_header)
+                ranked.append((*rank, is_far, number))
         elif fork is core and not marks & ~mark.CONTENT and block.text[-1] in _SENTENCE_ENDS:
             break
     return min(ranked)[-1] if ranked else None

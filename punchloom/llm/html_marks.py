@@ -5,6 +5,8 @@ Marks are evidence, never a verdict: ``class="has-sidebar"`` may well be the art
 """
 
 import re
+from collections.abc import Iterable
+from functools import lru_cache
 
 # A tag or role of furniture, or a name that means nothing else, as "cookie-banner".
 FURNITURE = 1
@@ -25,41 +27,63 @@ _TAGS_AND_ROLES = {
 }
 _STRUCTURAL = {name: mark for mark, names in _TAGS_AND_ROLES.items() for name in names.split()}
 
-# Words of class names and ids: those that nearly always mean furniture, and those that often do.
+# Words of class names and ids: those that nearly always mean furniture, in English and then in
+# German, French and Spanish, and those that often do.
 _SURE_WORDS = frozenset(
     """ad ads adsbygoogle adsense adslot advert adverts advertisement advertising aside banner
     breadcrumb breadcrumbs comment commentlist comments consent cookie cookies copyright disqus
     footer gdpr login menu modal nav navbar navigation newsletter notice outbrain pager pagination
-    paywall popup promo recommended related replies reply respond share sharing sidebar signup
-    sponsor sponsored subscribe taboola toolbar topbar widget widgets""".split()
+    popup promo recommended related replies reply respond share sharing sidebar signup
+    sponsor sponsored subscribe taboola toolbar topbar widget widgets
+    anzeige kommentar kommentare seitenleiste werbung commentaire commentaires partage publicite
+    comentario comentarios compartir publicidad""".split()
 )
 _DOUBTFUL_WORDS = frozenset(
-    """alert cta disclaimer discussion feedback foot legal popular rail responses search side social
-    subscription tags teaser trending""".split()
+    """alert bio byline cta disclaimer discussion feedback foot legal meta popular rail responses
+    search side social subscription tags teaser trending""".split()
 )
 _HEADER_WORDS = frozenset("brand branding head header logo masthead".split())
 _STORY_WORDS = frozenset("article articlebody entry post story".split())
 _CONTENT_WORDS = _STORY_WORDS | {"content", "main"}
 # Words that only place or shape a thing, and words after which a name describes a state or a topic.
 _LAYOUT_WORDS = frozenset(
-    """area bar block body bottom box btn button buttons col column container form global icons
-    inline inner item items label left link links list mid outer page panel posts primary reader
-    right secondary section site slot sticky text thread title top unit user wrap wrapper""".split()
+    """area author bar block body bottom box btn button buttons col column container form global
+    icons inline inner item items label left link links list mid outer page panel paywall posts
+    primary reader right secondary section site slot sticky text thread title top unit user wrap
+    wrapper""".split()
 )
 _QUALIFIERS = frozenset("cat category has is no tag topic with without".split())
 _KNOWN_WORDS = _SURE_WORDS | _DOUBTFUL_WORDS | _HEADER_WORDS | _CONTENT_WORDS | _LAYOUT_WORDS
 
+# Classes by which common style sheets keep a text for screen readers alone.
+_OFF_SCREEN = frozenset(
+    "screen-reader-text skip-link sr-only visually-hidden visuallyhidden".split()
+)
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
-def read_marks(tag: str, role: str = "", classes: str = "", element_id: str = "") -> int:
-    """The marks of an element, one bit each."""
-    marks = _STRUCTURAL.get(tag, 0) | _STRUCTURAL.get(role, 0)
-    for name in classes.split():
-        marks |= _name_mark(name, SUSPECT_CLASS)
+def read_marks(tag: str, role: str = "", element_id: str = "") -> int:
+    """The marks of an element apart from those of its classes, one bit each."""
+    if "-" in tag:
+        # A custom element is named for what it is, after its maker's prefix: "app-footer".
+        kind = tag.partition("-")[2]
+        marks = _name_mark(tag, SUSPECT_CLASS) | _name_mark(kind, SUSPECT_CLASS)
+    else:
+        marks = _STRUCTURAL.get(tag, 0)
+    marks |= _STRUCTURAL.get(role, 0)
     return marks | _name_mark(element_id, SUSPECT_ID) if element_id else marks
 
 
+def class_marks(names: Iterable[str]) -> int:
+    """The marks of class names, and of other names that say what kind of thing an element is."""
+    marks = 0
+    for name in names:
+        marks |= FURNITURE if name in _OFF_SCREEN else _name_mark(name, SUSPECT_CLASS)
+    return marks
+
+
+@lru_cache(maxsize=4096)
 def _name_mark(name: str, suspect: int) -> int:
     words = {word.lower() for word in _NAME_WORD.findall(name)}
     if not words.isdisjoint(_QUALIFIERS) or {"content", "sidebar"} < words:

@@ -26,7 +26,7 @@ LAYOUTS = {
     "blog": """<div id=page class="site has-sidebar"><div id=masthead>{site}{menu}</div>
         <div class=content-sidebar-wrap><article class="post category-social tag-legal">
         <header class=entry-header>{title}{byline}</header><div class=entry-content>{story}</div>
-        <footer>{links}</footer></article>{comments}{aside}</div>{footer}</div>""",
+        <footer>{links}</footer>{thread}</article>{comments}{aside}</div>{footer}</div>""",
     "named divisions": """<div id=header>{site}</div><div class=navbar>{menu}</div>{cookies}
         <div id=content><div class=post>{title}<div class=text>{story}</div></div>{comments}</div>
         {aside}<div>{chatter}</div>{footer}""",
@@ -38,7 +38,7 @@ LAYOUTS = {
     "table": """<table><tr><td colspan=2>{links}<tr><td>{menu}<td>{title}{story}<td>{link_box}
         <tr><td colspan=2>{legal}</table>""",
     "inside a form": """<form id=pageForm><div class=top-nav>{menu}</div><div class=wrapper>
-        <article>{title}{story}</article>{aside}</div>{footer}</form><div>{slogan}</div>""",
+        <article>{title}{story}{thread}</article>{aside}</div>{footer}</form><div>{slogan}</div>""",
     "manual": """<div class=side-nav>{menu}{menu}</div><div role=main>{crumbs}<div>{title}
         {paragraph}{section}{section}{section}</div><div class=pager>{links}</div></div>{footer}""",
     "news": """<header>{site}{menu}</header><main>{crumbs}<article><header><div>{title}</div>
@@ -58,6 +58,15 @@ LAYOUTS = {
         <div>{slogan}{links}</div>""",
     "one wrapper": "<div class=main><header>{site}{menu}</header>{top_title}{story}{footer}</div>",
     "flat": "<div>{links}</div>{title}{paragraph}{story}<hr>{menu}{legal}",
+    "replies within": """<nav>{menu}</nav><article>{top_title}{paragraph}{story}<section>{replies}
+        </section></article>{footer}""",
+    "live report": """<header>{site}{menu}</header><article>{top_title}<article>{paragraph}
+        </article><article>{story}</article><article>{story}</article></article>{footer}""",
+    "widgets": """<nav>{menu}</nav><div><div class="kit-widget kit-widget-title">{top_title}</div>
+        <div class="kit-widget kit-widget-copy">{paragraph}{paragraph}</div>{widgets}</div>
+        {aside}{footer}""",
+    "components": """<app-header>{site}{menu}</app-header><app-story>{title}{story}</app-story>
+        <div class=x7 data-testid=comments>{replies}</div><app-footer>{chatter}</app-footer>""",
 }
 
 
@@ -131,6 +140,18 @@ class _Page(dict):
         forms = ("{paragraph}", "{paragraph}", "<p>{remark}</p>", "<h2>{phrase}</h2>", "{advert}")
         return self.several(2, 3, *(f"<div><div>{form}</div></div>" for form in forms))
 
+    def widgets(self) -> str:
+        kinds = {"copy": "{story}", "title": "<h2>{phrase}</h2>", "share": "{slogan}{links}"}
+        form = '<div class="kit-widget kit-widget-{}">{}</div>'
+        return self.several(1, 4, *(form.format(*kind) for kind in kinds.items()))
+
+    def replies(self) -> str:
+        forms = ("<p>{sentences}</p>", "<b>{words}</b><p>{sentences}</p>")
+        return self.several(1, 4, *(f"<article>{form}</article>" for form in forms))
+
+    def thread(self) -> str:
+        return self.one_of("", "", "<div>{replies}</div>")
+
     def section(self) -> str:
         name = self.one_of(
             *("", "", "id=methods", "id=discussion", "id=related-work", "id=cookie-recipe"),
@@ -152,6 +173,14 @@ class _Page(dict):
             "<div>{menu}</div>",
             "<div>{link_box}</div>",
             "{form}",
+            *["{interjection}"] * 2,
+        )
+
+    def interjection(self) -> str:
+        return self.one_of(
+            "<p>Advertisement</p>",
+            "<div>Story continues below this ad</div>",
+            "<p>Read more: <a href=/next>{words} {words} {words}</a></p>",
         )
 
     def advert(self) -> str:

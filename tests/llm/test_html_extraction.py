@@ -69,6 +69,41 @@ LAYOUTS = {
         <div>Copyright Site</div>""",
     "long sidebar first": f"""<div id=sidebar><h2>About</h2>{f"<p>{CHATTER}" * 6}</div>
         <div id=main>{SMALL}</div>""",
+    "replies as articles": f"""<article>{BODY}<section>{f"<article><p>{CHATTER}</article>" * 3}
+        </section></article>""",
+    "entries as articles": f"""<article><h1>Title</h1><article><p>{ONE}</article>
+        <article><p>So.<p>{TWO}</article></article>""",
+    "every part a widget": "<div>{}</div>".format(
+        "".join(
+            f'<div class="maker-widget maker-widget-{kind}"><div>{part}</div></div>'
+            for kind, part in [
+                ("heading", "<h1>Title</h1>"),
+                ("editor", f"<p>{ONE}<p>So."),
+                ("advert", f"<p>{prose(12, 5)}."),
+                ("editor", f"<p>{TWO}"),
+            ]
+        )
+    ),
+    "generated classes": f"""<div class=css-1><div class=css-2>{BODY}</div>
+        <div class=css-3 data-testid=comments>{f"<p>{CHATTER}" * 5}</div></div>""",
+    "custom elements": f"""<x-header><p>{CHATTER}</x-header><x-story>{BODY}</x-story>
+        <x-comments><p>{CHATTER}</x-comments><x-footer><p>{CHATTER}</x-footer>""",
+    "adverts without a class": f"""<article>{BODY}<div aria-label=Advertisement><p>{CHATTER}</div>
+        <div data-ad-slot=1><p>{CHATTER}</div><amp-ad><div>{CHATTER}</div></amp-ad></article>""",
+    "interjections": f"""<article><h1>Title</h1><p>{ONE}<p>Advertisement<p>So.
+        <p>Read more: <a href=/next>{prose(8, 6)}</a><p>{TWO}</article>""",
+    "for screen readers": f"""<article><h1>Title</h1><p>{ONE}<span class=sr-only>(new window)</span>
+        <p>So.<p>{TWO}</article>""",
+    "German comments": f"<article>{BODY}<h3>3 Kommentare</h3><p>{CHATTER}</article>",
+    "French names": f"""<article>{BODY}<div class=commentaires><p>{CHATTER}</div>
+        <div class=publicite><p>{CHATTER}</div></article>""",
+    "headings that link to themselves": f"""<article><h1>Title<a href=#top>¶</a></h1><p>{ONE}
+        <h2><a href=#so>So.</a></h2><p>{TWO}</article>""",
+    "text for subscribers": f"""<article><h1>Title</h1><p>{ONE}<div class=paywall><p>So.<p>{TWO}
+        </div><div class=paywall-banner><p>{CHATTER}</div></article>""",
+    "headline on a banner": f"<main><div class=banner><h1>Title</h1></div><div>{TEXT}</div></main>",
+    "about the author": f"""<article>{BODY}<div class=entry-meta>Posted on May 2</div>
+        <div class=author-bio><p>{CHATTER}</div></article>""",
 }
 
 
@@ -81,6 +116,17 @@ def test_a_page_of_nothing_but_furniture_is_empty():
     assert main_text(f"<nav>{LINKS}</nav><div class=ad>{CHATTER}</div><footer>Site</footer>") == ""
 
 
+def test_the_name_of_a_site_is_no_article():
+    assert main_text(f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article></article>") == ""
+
+
+def test_ids_made_of_headings_name_topics():
+    cookies = f"<section id=cookies><h2>Cookies</h2><p>{TWO}</section>"
+    page = f"<main><section id={{}}><h1>First steps</h1><p>{ONE}</p>{cookies}</section></main>"
+    assert main_text(page.format("first-steps")) == f"First steps\n\n{ONE}\n\nCookies\n\n{TWO}"
+    assert main_text(page.format("story")) == f"First steps\n\n{ONE}"
+
+
 def test_an_article_may_be_about_comments():
     html = f"<article><h1>Comments</h1>{TEXT}</article>"
     assert main_text(html) == ARTICLE.replace("Title", "Comments")
