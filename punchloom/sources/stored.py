@@ -15,7 +15,7 @@ retention job what is still in use. A table has one writer at a time.
 import json
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from itertools import accumulate
@@ -23,6 +23,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from punchloom.operators.sieve import sparse_join
 from punchloom.sources.folders import Folder
 from punchloom.sources.formats import PARQUET, FileFormat
 
@@ -104,12 +105,29 @@ class StoredTable:
         """The current rows, or those of some partitions. Later writes do not alter the result."""
         return self._scan(self._folders_of(partitions))
 
+    def lookup(self, probes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that share their ``key`` with any of ``probes``. Nulls equal each other.
+
+        Only the partitions of ``probes`` are scanned, and only likely matches are shuffled.
+        """
+        keyed = f"struct({', '.join(key)}) AS lookup_key"
+        rows = self._scan(self._folders_of(self.partitions_of(probes))).selectExpr("*", keyed)
+        wanted = probes.selectExpr(keyed).distinct()
+        return sparse_join(rows, wanted, "lookup_key", "semi").drop("lookup_key")
+
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, batch_id, lambda old, new: [])
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._write(rows, batch_id, lambda old, new: old)
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, replacing: Collection[Partition] = ()
+    ) -> None:
+        """Add ``rows``. In the same step the partitions in ``replacing`` lose their old rows."""
+
+        def kept(old: list[str], new: list[str]) -> list[str]:
+            return [name for name in old if not (replacing and _partition_of(name) in replacing)]
+
+        self._write(rows, batch_id, kept)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], batch_id: int | None = None
@@ -140,6 +158,28 @@ class StoredTable:
             self.replace_partitions(combine(both), touched, batch_id)
         return touched
 
+    def compact(self, combine: Combine = lambda rows: rows) -> None:
+        """Fold the smaller folders of each partition that has many into one, through ``combine``.
+
+        A folder takes part only if the others together are at least as large. So a row is
+        rewritten a number of times that grows with the logarithm of its partition's size.
+        """
+        by_partition = defaultdict(list)
+        for folder in self._manifest().folders:
+            by_partition[_partition_of(folder)].append(folder)
+        if due := {folder for held in by_partition.values() for folder in self._foldable(held)}:
+            folded = combine(self._scan(due))
+            self._write(folded, None, lambda old, new: [name for name in old if name not in due])
+
+    def _foldable(self, folders: list[str]) -> list[str]:
+        if len(folders) < FOLD_FOLDERS:
+            return []
+        sizes = {name: Folder(self.spark, f"{self.path}/{name}").size() for name in folders}
+        folders = sorted(folders, key=sizes.get)
+        totals = enumerate(accumulate(map(sizes.get, folders)), 1)
+        count = max((n for n, total in totals if 2 * sizes[folders[n - 1]] <= total), default=0)
+        return folders[:count] if count >= FOLD_FOLDERS else []
+
     def _folders_of(self, partitions: Collection[Partition] | None) -> list[str]:
         folders = self._manifest().folders
         return [name for name in folders if partitions is None or _partition_of(name) in partitions]
@@ -202,9 +242,7 @@ class CumulativeTable(StoredTable):
     ``combine`` reduces any rows to one per key, and must not depend on how they were grouped or
     ordered before. A reader applies it to the partitions that have several folders.
 
-    Now and then a partition's smaller folders are folded into one. A folder takes part only if the
-    others together are at least as large. So what a change costs follows its own size, and a row is
-    rewritten a number of times that grows with the logarithm of its partition's.
+    What a change costs follows its own size, apart from a :meth:`compact` now and then.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str, combine: Combine):
@@ -214,12 +252,7 @@ class CumulativeTable(StoredTable):
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Take in ``rows``, which have one row per key."""
         self.append(rows, batch_id)
-        by_partition = defaultdict(list)
-        for folder in self._manifest().folders:
-            by_partition[_partition_of(folder)].append(folder)
-        if due := {folder for held in by_partition.values() for folder in self._foldable(held)}:
-            folded = self.combine(self._scan(due))
-            self._write(folded, None, lambda old, new: [name for name in old if name not in due])
+        self.compact(self.combine)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """One row per key. Partitions that have a single folder are not shuffled."""
@@ -231,12 +264,3 @@ class CumulativeTable(StoredTable):
     def read_parts(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows as they are stored, for a reader that filters them before it combines them."""
         return super().read(partitions)
-
-    def _foldable(self, folders: list[str]) -> list[str]:
-        if len(folders) < FOLD_FOLDERS:
-            return []
-        sizes = {name: Folder(self.spark, f"{self.path}/{name}").size() for name in folders}
-        folders = sorted(folders, key=sizes.get)
-        totals = enumerate(accumulate(map(sizes.get, folders)), 1)
-        count = max((n for n, total in totals if 2 * sizes[folders[n - 1]] <= total), default=0)
-        return folders[:count] if count >= FOLD_FOLDERS else []

@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from punchloom.functions.columns import derived, named
 from punchloom.functions.time import date_of, hour_start, week_start
 from punchloom.operators.sessions import complete_punches, merge_sessions, session_pieces
-from punchloom.sources.stored import StoredTable
+from punchloom.sources.stored import CumulativeTable, StoredTable
+from punchloom.sources.workspace import materialize
 from punchloom.streaming.live import LiveTable
 from punchloom.warehouse.punches import PUNCH_KEY, with_punch_date
 
+_TERMINAL_HOUR = ("week", "terminal_id", "hour_start")
+
 
 class PresenceBoard(LiveTable):
     """When and where each badge was last seen.
@@ -61,40 +64,46 @@ def _latest_times(punches: DataFrame) -> DataFrame:
 class TerminalTraffic(LiveTable):
     """Punches, distinct badges and delayed punches per terminal and hour.
 
-    Distinct badges cannot be added up across batches, so the counts are derived from a second
-    table with one row per terminal, hour and badge.
+    A batch appends its own counts, which add up. For that a badge must be counted only in the first
+    batch that shows it at a terminal in an hour, so a second table remembers these visits.
     """
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
         self.visits = StoredTable(spark, f"{store}/visits", "week")
-        self.counts = StoredTable(spark, f"{store}/counts", "week")
+        self.counts = CumulativeTable(spark, f"{store}/counts", "week", _add_counts)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        hour = ["week", "terminal_id", "hour_start"]
-        sums = named(punch_rows="sum(punch_rows)", late_rows="sum(late_rows)")
-        arrived = batch.dropna(subset=["terminal_id", "punched_at"]).select(
-            "terminal_id",
-            "employee_id",
-            *named(
-                week=week_start("punched_at"),
-                hour_start=hour_start("punched_at"),
-                punch_rows="1L",
-                late_rows="if(received_at > punched_at + INTERVAL 1 HOUR, 1L, 0L)",
-            ),
+        visit = [*_TERMINAL_HOUR, "employee_id"]
+        late = "received_at > punched_at + INTERVAL 1 HOUR"
+        periods = derived(week=week_start("punched_at"), hour_start=hour_start("punched_at"))
+        visits = materialize(
+            batch.dropna(subset=["terminal_id", "punched_at"])
+            .withColumns(periods)
+            .groupBy(visit)
+            .agg(*named(punch_rows="count(*)", late_rows=f"count_if({late})"))
         )
-        weeks = self.visits.merge(
-            arrived, lambda visits: visits.groupBy(*hour, "employee_id").agg(*sums), batch_id
+        firsts = visits.where("employee_id IS NOT NULL").select(visit)
+        if self.visits.exists():
+            firsts = materialize(firsts.join(self.visits.lookup(firsts, visit), visit, "anti"))
+        counts = visits.withColumns(derived(badges="0L")).unionByName(
+            firsts.withColumns(derived(punch_rows="0L", late_rows="0L", badges="1L"))
         )
-        hours = self.visits.read(weeks).groupBy(hour)
-        counts = hours.agg(*sums, *named(badges="count(employee_id)"))
-        self.counts.replace_partitions(counts, weeks, batch_id)
+        # The visits are stored last: a batch that is replayed must still find its own to be new.
+        self.counts.add(_add_counts(counts), batch_id)
+        self.visits.append(firsts, batch_id)
+        self.visits.compact()
 
     def read(self) -> DataFrame:
         columns = ["terminal_id", "hour_start", "punch_rows", "badges", "late_rows"]
         return self.counts.read().select(columns)
 
 
+def _add_counts(counts: DataFrame) -> DataFrame:
+    sums = {name: f"sum({name})" for name in ("punch_rows", "late_rows", "badges")}
+    return counts.groupBy(*_TERMINAL_HOUR).agg(*named(**sums))
+
+
 class PunchSessions(LiveTable):
     """Each badge's work sessions: runs of punches at most ``gap_hours`` apart.
 

@@ -8,7 +8,8 @@ from punchloom.operators.ordering import running_total
 from punchloom.operators.sessions import complete_punches
 from punchloom.operators.skew import join_summary
 from punchloom.plans.days import DAY_KEY
-from punchloom.sources.stored import StoredTable
+from punchloom.sources.stored import CumulativeTable, StoredTable
+from punchloom.sources.workspace import materialize
 from punchloom.streaming.live import LiveTable
 from punchloom.warehouse.roster import StoredRoster, valid_changes
 
@@ -37,28 +38,36 @@ class BackdatedEdits(LiveTable):
     """Roster edits made after the employee had already punched on that date.
 
     Its feed is the edits and the punches united by column name. Either side may arrive first and
-    any time later, so both are stored by week, and the weeks that a batch reaches are judged again.
+    any time later, so both are appended to a log by week, and the days of the badges that a batch
+    reaches are judged again. Earlier punches only ever grow, so findings are appended too.
     """
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
         self.events = StoredTable(spark, f"{store}/events", "week")
-        self.flagged = StoredTable(spark, f"{store}/flagged", "week")
+        self.flagged = CumulativeTable(spark, f"{store}/flagged", "week", _latest_findings)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         punches = complete_punches(batch).withColumns(derived(shift_date=date_of("punched_at")))
-        events = (
+        events = materialize(
             valid_changes(batch)
             .unionByName(punches)
             .select(*_EDIT_COLUMNS, "punched_at", *named(week=week_start("shift_date")))
         )
-        weeks = self.events.merge(events, DataFrame.distinct, batch_id)
-        self.flagged.replace_partitions(_backdated(self.events.read(weeks)), weeks, batch_id)
+        self.events.append(events, batch_id)
+        self.events.compact()
+        reached = materialize(self.events.lookup(events, DAY_KEY).distinct())
+        self.flagged.add(_backdated(reached), batch_id)
 
     def read(self) -> DataFrame:
         return self.flagged.read().drop("week")
 
 
+def _latest_findings(findings: DataFrame) -> DataFrame:
+    latest = named(earlier_punches="max(earlier_punches)", first_punch="min(first_punch)")
+    return findings.groupBy(*_EDIT_COLUMNS, "week").agg(*latest).select(findings.columns)
+
+
 def _backdated(events: DataFrame) -> DataFrame:
     """Count the punches before each edit on one time line, without pairing the two."""
     key = list(DAY_KEY)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from punchloom.functions.columns import derived, named
 from punchloom.sources.stored import StoredTable
+from punchloom.sources.workspace import materialize
 from punchloom.streaming.live import LiveTable
 from punchloom.warehouse.punches import PUNCH_KEY, with_punch_date
 
@@ -16,7 +17,11 @@ _REJECTION = """
 
 
 class CleanPunches(LiveTable):
-    """Each punch once, by punch date, marked if it came late. Bad rows go to a quarantine."""
+    """Each punch once, by punch date, marked if it came late. Bad rows go to a quarantine.
+
+    A batch appends only the punches that are new. A date is rewritten just when a stored punch
+    turns out to have been received earlier, which a feed in order of arrival never brings about.
+    """
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
@@ -27,14 +32,30 @@ class CleanPunches(LiveTable):
         judged = batch.withColumns(derived(reason=_REJECTION))
         self.quarantine.append(judged.where("reason IS NOT NULL"), batch_id)
         accepted = with_punch_date(judged.where("reason IS NULL").drop("reason"))
-        self.punches.merge(accepted, _first_deliveries, batch_id)
+        arrived, corrected = _first_deliveries(accepted), set()
+        if self.punches.exists():
+            news = materialize(self._news(materialize(arrived)))
+            corrected = self.punches.partitions_of(news.where("landed_at IS NOT NULL"))
+            arrived = news.drop("landed_at")
+        if corrected:
+            arrived = _first_deliveries(self.punches.read(corrected).unionByName(arrived))
+        self.punches.append(arrived, batch_id, replacing=corrected)
+        self.punches.compact()
 
     def read(self) -> DataFrame:
         """The punches with their ``punch_date``, by which a report skips the other dates."""
         return self.punches.read()
 
+    def _news(self, arrived: DataFrame) -> DataFrame:
+        """The punches that are not stored yet, or stored with a later receipt, ``landed_at``."""
+        known = self.punches.lookup(arrived, PUNCH_KEY)
+        known = known.withColumns(derived(landed_at="received_at"))
+        both = arrived.unionByName(known, allowMissingColumns=True)
+        firsts = _first_deliveries(both, landed_at="min(landed_at)")
+        return firsts.where("landed_at IS NULL OR received_at < landed_at")
+
 
-def _first_deliveries(punches: DataFrame) -> DataFrame:
+def _first_deliveries(punches: DataFrame, **totals: str) -> DataFrame:
     late = f"min(received_at) > punched_at + INTERVAL {LATE_AFTER_HOURS} HOURS"
     distinct = punches.groupBy(*PUNCH_KEY, "punch_date")
-    return distinct.agg(*named(received_at="min(received_at)", late=late))
+    return distinct.agg(*named(received_at="min(received_at)", late=late, **totals))

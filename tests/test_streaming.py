@@ -1,11 +1,13 @@
 """A live table ends up right in any order of arrival, and after a crash within a batch."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from punchloom.sources import stored
 from punchloom.sources.stored import StoredTable
@@ -14,6 +16,7 @@ from punchloom.streaming.activity import PresenceBoard, PunchSessions, TerminalT
 from punchloom.streaming.edits import BackdatedEdits, LiveRoster
 from punchloom.streaming.feeds import read_feed, replay
 from punchloom.streaming.landing import CleanPunches
+from punchloom.streaming.live import LiveTable
 from punchloom.streaming.shifts import LiveAlerts, LiveShiftFacts, MonthToDate
 from tests.odd_rows import odd_rows
 from tests.support import (
@@ -42,6 +45,13 @@ LIVE_TABLES = {
     "stream_roster_changes": lambda *at, tables: LiveRoster(*at, tables.roster),
     "stream_backdated_edits": lambda *at, tables: BackdatedEdits(*at),
 }
+APPENDING = [
+    "stream_punch_ingest",
+    "stream_shift_facts",
+    "stream_month_to_date",
+    "stream_terminal_traffic",
+    "stream_backdated_edits",
+]
 FEEDS = {
     "stream_roster_changes": ["roster_changes"],
     "stream_backdated_edits": ["roster_changes", "punches"],
@@ -118,24 +128,73 @@ def test_a_late_punch_writes_its_own_rows_and_not_its_week(spark, tmp_path_facto
     live = LIVE_TABLES[name](spark, str(store), tables=tables)
     live.prepare()
     live.update(frame(spark, "punches", [(badge, at("06-02 09:00")) for badge in badges]), 0)
-    before, files = set(tuples(live.read())), set(store.rglob("*.parquet"))
+    before, late = set(tuples(live.read())), frame(spark, "punches", [("7", at("06-02 17:00"))])
 
-    live.update(frame(spark, "punches", [("7", at("06-02 17:00"))]), 1)
-
-    written = set(store.rglob("*.parquet")) - files
-    assert sum(pq.read_metadata(file).num_rows for file in written) == rows
+    assert rows_written(store, live, late, 1) == rows
     assert [row[0] for row in before ^ set(tuples(live.read()))] == ["7", "7"]
 
 
-@pytest.mark.parametrize("name", ["stream_shift_facts", "stream_month_to_date"])
+@pytest.mark.parametrize("name", APPENDING)
 def test_folding_batches_changes_no_result(spark, monkeypatch, tmp_path, odd_dir, name):
     monkeypatch.setattr(stored, "FOLD_FOLDERS", 3)
     live = LIVE_TABLES[name](spark, str(tmp_path), tables=Tables.from_parquet(spark, odd_dir))
     live.prepare()
     for batch_id in range(4):
-        live.update(frame(spark, "punches", ROWS["punches"][batch_id::4]), batch_id)
-    assert all(part.version() > 4 for part in vars(live).values() if isinstance(part, StoredTable))
-    assert_matches_definition(live.read(), name, odd_dir)
+        punches, changes = (ROWS[table][batch_id::4] for table in ("punches", "roster_changes"))
+        if name in FEEDS:
+            live.update(both_feeds(spark, punches, changes), batch_id)
+        else:
+            live.update(frame(spark, "punches", punches), batch_id)
+    parts = [part for part in vars(live).values() if isinstance(part, StoredTable)]
+    assert all(part.version() > 4 for part in parts if part.partition_by)
+    assert_matches_definition(live.read().drop("punch_date"), name, odd_dir)
+
+
+def rows_written(store: Path, live: LiveTable, batch: DataFrame, batch_id: int) -> int:
+    files = set(store.rglob("*.parquet"))
+    live.update(batch, batch_id)
+    return sum(pq.read_metadata(file).num_rows for file in set(store.rglob("*.parquet")) - files)
+
+
+def both_feeds(spark, punches: list[tuple], changes: list[tuple]) -> DataFrame:
+    edits = frame(spark, "roster_changes", changes)
+    return edits.unionByName(frame(spark, "punches", punches), allowMissingColumns=True)
+
+
+def test_landing_appends_new_punches_and_rewrites_only_for_an_earlier_receipt(spark, tmp_path):
+    def landed(batch_id: int, *punches: tuple) -> int:
+        return rows_written(tmp_path, clean, frame(spark, "punches", punches), batch_id)
+
+    clean, late = CleanPunches(spark, str(tmp_path)), at("06-09 09:00")
+    monday, tuesday = at("06-02 09:00"), at("06-03 09:00")
+    assert landed(0, *((str(n), monday, None, late) for n in range(300))) == 300
+    assert landed(1, ("7", monday, None, late), ("7", monday, 1, late)) == 1
+    assert landed(2, ("7", monday, None, monday), ("7", tuesday, None, tuesday)) == 302
+    assert clean.read().count() == 302
+    on_time = clean.read().where("NOT late").select("punched_at", "terminal_id", "received_at")
+    assert sorted(tuples(on_time)) == [(monday, None, monday), (tuesday, None, tuesday)]
+
+
+def test_traffic_counts_a_returning_badge_once_and_writes_only_what_is_new(spark, tmp_path):
+    def counted(batch_id: int, *badges: str | None) -> int:
+        batch = frame(spark, "punches", [(badge, nine, 1, nine) for badge in badges])
+        return rows_written(tmp_path, traffic, batch, batch_id)
+
+    traffic, nine = TerminalTraffic(spark, str(tmp_path)), at("06-02 09:00")
+    assert counted(0, *map(str, range(300))) == 301
+    assert counted(1, "7", None) == 1
+    assert counted(2, "new") == 2
+    assert tuples(traffic.read()) == [(1, nine, 303, 301, 0)]
+
+
+def test_a_late_punch_judges_only_the_edits_of_its_own_day(spark, tmp_path):
+    edits, badges = BackdatedEdits(spark, str(tmp_path)), list(map(str, range(300)))
+    changes = [(int(badge), at("06-02 12:00"), "delete", badge, day("06-02")) for badge in badges]
+    edits.update(both_feeds(spark, [(badge, at("06-02 09:00")) for badge in badges], changes), 0)
+    late = both_feeds(spark, [("7", at("06-02 08:00"))], [])
+    assert rows_written(tmp_path, edits, late, 1) == 2
+    found = Counter(tuples(edits.read().select("earlier_punches", "first_punch")))
+    assert found == {(1, at("06-02 09:00")): 299, (2, at("06-02 08:00")): 1}
 
 
 def test_a_late_punch_joins_two_sessions_and_leaves_other_weeks_alone(spark, tmp_path):
