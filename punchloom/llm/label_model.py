@@ -6,7 +6,9 @@ these dependencies is the one with the greatest conditional mutual information (
 and probabilities are fitted by expectation-maximisation. Known labels are used where there are any.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -18,6 +20,11 @@ _SETTLED = 1e-3
 # Pseudo-counts by label and vote. They say that a voter nobody has seen fire is mostly right.
 _PRIOR = np.array([[1.0, 0.001], [0.8, 0.2]])
 
+# From rows of votes to the probability of label 1 for each.
+Belief = Callable[[np.ndarray], np.ndarray]
+# From a block's votes, counts and labels to a vector that adds up over blocks.
+Statistic = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -29,15 +36,21 @@ class LabelModel:
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> "LabelModel":
         """Fit rows of 0/1 ``votes`` that occur ``counts`` times; an unknown label is NaN."""
-        known = ~np.isnan(labels)
-        outcomes = np.stack([1 - votes, votes], axis=-1).astype(float)
-        belief = np.where(known, labels, _first_guess(votes.sum(axis=1), counts))
+        return cls.fit_blocks(lambda statistic: statistic(votes, counts, labels))
+
+    @classmethod
+    def fit_blocks(cls, summed: Callable[[Statistic], np.ndarray]) -> "LabelModel":
+        """Fit votes that lie in any number of blocks, over which a statistic can be ``summed``."""
+        rows_by_support = summed(_rows_by_support)
+        voters, belief = len(rows_by_support) - 1, _first_guess(rows_by_support)
+        expected = summed(partial(_expectation, belief, belief))
         for _ in range(_MOST_ROUNDS):
-            mass = np.stack([1 - belief, belief]) * counts
-            pair_counts = np.einsum("yn,nia,njb->yijab", mass, outcomes, outcomes, optimize=True)
+            pair_counts = expected[2:].reshape(2, voters, voters, 2, 2)
             model = cls(pair_counts, _strongest_tree(_mutual_information(pair_counts)))
-            before, belief = belief, np.where(known, labels, model.posterior(votes))
-            if counts @ np.abs(belief - before) <= _SETTLED * (counts @ belief):
+            before, belief = belief, model.posterior
+            expected = summed(partial(_expectation, belief, before))
+            moved, marked = expected[:2]
+            if moved <= _SETTLED * marked:
                 break
         return model
 
@@ -69,16 +82,33 @@ class LabelModel:
         return np.einsum("yiiaa->yia", self.pair_counts)
 
 
-def _first_guess(support: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _rows_by_support(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How many rows have no vote for label 1, how many have one, and so on."""
+    return np.bincount(votes.sum(axis=1), counts, votes.shape[1] + 1)
+
+
+def _expectation(
+    belief: Belief, before: Belief, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """How far the belief in label 1 has moved, its total, and then all expected pair counts."""
+    new, old = (np.where(np.isnan(labels), held(votes), labels) for held in (belief, before))
+    outcomes = np.stack([1 - votes, votes], axis=-1).astype(float)
+    mass = np.stack([1 - new, new]) * counts
+    pair_counts = np.einsum("yn,nia,njb->yijab", mass, outcomes, outcomes, optimize=True)
+    return np.append([counts @ np.abs(new - old), counts @ new], pair_counts)
+
+
+def _first_guess(rows_by_support: np.ndarray) -> Belief:
     """Give label 1 to the largest minority that some number of votes singles out.
 
     If one vote is enough for that, the voters seldom fire and start out trusted. Otherwise they are
     noisy and the guess is hedged, since expectation-maximisation never leaves a certainty.
     """
-    least = 1
-    while least < support.max(initial=0) and 2 * counts[support >= least].sum() > counts.sum():
+    least, most = 1, np.flatnonzero(rows_by_support).max(initial=0)
+    while least < most and 2 * rows_by_support[least:].sum() > rows_by_support.sum():
         least += 1
-    return support >= 1 if least == 1 else np.where(support >= least, 0.9, 0.02)
+    marked, clean = (1.0, 0.0) if least == 1 else (0.9, 0.02)
+    return lambda votes: np.where(votes.sum(axis=1) >= least, marked, clean)
 
 
 def _mutual_information(pair_counts: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ columns are never read, whatever their names. A model of no documents scores eve
 
 from bisect import bisect
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from punchloom.functions.columns import named
 from punchloom.llm.documents import identified
-from punchloom.llm.label_model import LabelModel
+from punchloom.llm.label_model import LabelModel, Statistic
 from punchloom.llm.training import hash_sample, known_labels, labelled_texts, sigmoid
 from punchloom.llm.voters import ABUSE, SampleHits, Voters, mine_lexicons, telling_terms
 from punchloom.operators.sieve import sparse_join
@@ -91,7 +92,7 @@ def train_toxicity_model(
     cast = named(votes=f"array_distinct(transform(hits, {ballot}))")
     votes = materialize(hits.join(known, "id", "left").select("origin", "label", *cast))
     ballots = 2 * len(voters.names)
-    label_model = _fit_label_model(votes, ballots)
+    label_model = fit_label_model(votes, ballots)
 
     @F.arrow_udf("double")
     def posterior(cast_votes: pa.Array) -> pa.Array:
@@ -136,17 +137,31 @@ def _vote_matrix(cast_votes: list[list[int]], ballots: int) -> np.ndarray:
     return votes
 
 
-def _fit_label_model(votes: DataFrame, ballots: int) -> LabelModel:
-    """Fetch two rows at most for each combination of votes, however many documents there are."""
-    patterns = votes.groupBy("votes", *named(unknown="label IS NULL")).agg(
-        *named(rows="count(*)", label="avg(label)")
-    )
-    patterns = sorted(patterns.collect(), key=lambda pattern: pattern[:2])
-    return LabelModel.fit(
-        _vote_matrix([pattern.votes for pattern in patterns], ballots),
-        np.array([pattern.rows for pattern in patterns], float),
-        np.array([pattern.label for pattern in patterns], float),
-    )
+def fit_label_model(votes: DataFrame, ballots: int, block_patterns: int = 10_000) -> LabelModel:
+    """Fit all rows of ``votes``, the sorted numbers of the ballots cast, and their ``label``.
+
+    Equal rows are counted first. Few voters leave few patterns, and up to ``block_patterns`` are
+    fetched. More stay on the cluster, where each round of fitting sums over them, to the same end.
+    """
+    grouped = votes.groupBy("votes", *named(unknown="label IS NULL"))
+    patterns = materialize(grouped.agg(*named(rows="count(*)", label="avg(label)")))
+
+    def block(rows: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        counts, labels = (np.array([row[key] for row in rows], float) for key in ("rows", "label"))
+        return _vote_matrix([row["votes"] for row in rows], ballots), counts, labels
+
+    def summed(statistic: Statistic) -> np.ndarray:
+        def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = statistic(*block(batch.to_pylist()))
+                yield pa.record_batch({"cell": np.arange(len(values)), "value": values})
+
+        totals = patterns.mapInArrow(cells, "cell long, value double").groupBy("cell")
+        return totals.agg(*named(total="sum(value)")).toArrow().sort_by("cell")["total"].to_numpy()
+
+    if patterns.count() > block_patterns:
+        return LabelModel.fit_blocks(summed)
+    return LabelModel.fit(*block(sorted(patterns.collect(), key=lambda pattern: pattern[:2])))
 
 
 def fit_logistic(sample: SampleHits, penalties: np.ndarray) -> tuple[np.ndarray, float]:

@@ -9,7 +9,7 @@ import pytest
 
 from punchloom.llm import jobs
 from punchloom.llm.label_model import LabelModel
-from punchloom.llm.toxicity import drop_toxic, fit_logistic, train_toxicity_model
+from punchloom.llm.toxicity import drop_toxic, fit_label_model, fit_logistic, train_toxicity_model
 from punchloom.llm.voters import SampleHits, telling_terms
 from tests.llm.corpus import CLASHING, ODD_DOCS, documents, prose, stored_rows, words
 from tests.support import assert_same_rows, local_frame, tuples
@@ -42,6 +42,23 @@ def test_the_label_model_trusts_voters_that_seldom_fire_and_never_err(labelled_s
     assert ((model.posterior(votes.astype(int)) > 0.5) == votes.any(axis=1)).all()
 
 
+def test_many_vote_patterns_stay_on_the_cluster_and_give_the_same_model(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    truth = draw.random(3_000) < 0.3
+    votes = ((draw.random((len(truth), 30)) < 0.85) == truth[:, None]).astype(int)
+    labels = np.where(draw.random(len(truth)) < 0.1, truth, np.nan)
+    cast = [np.flatnonzero(row).tolist() for row in votes]
+    known = [None if math.isnan(label) else label for label in labels.tolist()]
+    rows = local_frame(spark, list(zip(cast, known)), "votes array<int>, label double")
+    monkeypatch.setattr(type(rows), "collect", lambda _: pytest.fail("patterns were fetched"))
+
+    spread = fit_label_model(rows, ballots=30, block_patterns=100)
+
+    alone = LabelModel.fit(votes, np.ones(len(votes)), labels)
+    assert spread.parents.tolist() == alone.parents.tolist()
+    np.testing.assert_allclose(spread.pair_counts, alone.pair_counts, atol=1e-6)
+
+
 def test_a_stem_is_learned_from_few_labels_and_found_anywhere(spark):
     # The abuse is made up for the test: a built-in insult, and words of an invented stem.
     draw = random.Random(4)
