@@ -91,6 +91,14 @@ def templated() -> list[tuple]:
     return [(n, "\n".join(lines[n::50])) for n in range(50)]
 
 
+def numbered() -> list[tuple]:
+    """Lines that differ in a number, in no order, with about as many matches as misses."""
+    draw = random.Random(5)
+    forms = ("This entry has the number {}", "Seen {} times since last May", "1" * 19 + "{}")
+    numbers = [draw.randrange(10 ** draw.choice([2, 4, 6, 6, 7])) for _ in range(600)]
+    return [(n, draw.choice(forms).format(number)) for n, number in enumerate(numbers)]
+
+
 @pytest.mark.together
 @pytest.mark.parametrize(
     ("rows", "match"),
@@ -101,6 +109,7 @@ def templated() -> list[tuple]:
         (templated(), LineMatch(crowd_size=8, block_size=5)),
         (templated(), LineMatch(1, 4, crowd_size=1)),
         (templated(), LineMatch(0, 1)),
+        (numbered(), LineMatch(crowd_size=20, block_size=30)),
     ],
     ids=lambda value: str(value) if isinstance(value, LineMatch) else len(value),
 )
