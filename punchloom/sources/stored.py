@@ -21,11 +21,14 @@ from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from punchloom.functions.columns import derived, named
 from punchloom.operators.sieve import sparse_join
 from punchloom.sources.folders import Folder
 from punchloom.sources.formats import PARQUET, FileFormat
+from punchloom.sources.workspace import materialize
 
 Partition = date | None
 Combine = Callable[[DataFrame], DataFrame]
@@ -49,8 +52,9 @@ def _manifest_name(version: int) -> str:
 
 
 def _partition_of(folder: str) -> Partition:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+    """All folders of a table that is not partitioned belong to the null partition."""
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value in ("", _NULL_PARTITION) else date.fromisoformat(value)
 
 
 class StoredTable:
@@ -99,10 +103,16 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong to: at most one value per calendar date."""
+        if self.partition_by is None:
+            return {None}
         return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not alter the result."""
+        return self.read_parts(partitions)
+
+    def read_parts(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows as they are stored, for a reader that filters them before it combines them."""
         return self._scan(self._folders_of(partitions))
 
     def lookup(self, probes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -111,7 +121,7 @@ class StoredTable:
         Only the partitions of ``probes`` are scanned, and only likely matches are shuffled.
         """
         keyed = f"struct({', '.join(key)}) AS lookup_key"
-        rows = self._scan(self._folders_of(self.partitions_of(probes))).selectExpr("*", keyed)
+        rows = self.read_parts(self.partitions_of(probes)).selectExpr("*", keyed)
         wanted = probes.selectExpr(keyed).distinct()
         return sparse_join(rows, wanted, "lookup_key", "semi").drop("lookup_key")
 
@@ -164,12 +174,26 @@ class StoredTable:
         A folder takes part only if the others together are at least as large. So a row is
         rewritten a number of times that grows with the logarithm of its partition's size.
         """
+        if due := self._due_folders():
+            self._fold(due, combine(self._scan(due)))
+
+    def _due_folders(self) -> set[str]:
         by_partition = defaultdict(list)
         for folder in self._manifest().folders:
             by_partition[_partition_of(folder)].append(folder)
-        if due := {folder for held in by_partition.values() for folder in self._foldable(held)}:
-            folded = combine(self._scan(due))
-            self._write(folded, None, lambda old, new: [name for name in old if name not in due])
+        return {folder for held in by_partition.values() for folder in self._foldable(held)}
+
+    def _fold(self, folders: Collection[str], rows: DataFrame) -> None:
+        self._write(rows, None, lambda old, new: [name for name in old if name not in folders])
+
+    def _read_combined(
+        self, partitions: Collection[Partition] | None, combine: Combine
+    ) -> DataFrame:
+        """Apply ``combine`` only to the partitions that have several folders."""
+        folders = self._folders_of(partitions)
+        counts = Counter(map(_partition_of, folders))
+        whole = {folder for folder in folders if counts[_partition_of(folder)] == 1}
+        return self._scan(whole).unionByName(combine(self._scan(set(folders) - whole)))
 
     def _foldable(self, folders: list[str]) -> list[str]:
         if len(folders) < FOLD_FOLDERS:
@@ -256,11 +280,61 @@ class CumulativeTable(StoredTable):
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """One row per key. Partitions that have a single folder are not shuffled."""
-        folders = self._folders_of(partitions)
-        counts = Counter(map(_partition_of, folders))
-        whole = {folder for folder in folders if counts[_partition_of(folder)] == 1}
-        return self._scan(whole).unionByName(self.combine(self._scan(set(folders) - whole)))
+        return self._read_combined(partitions, self.combine)
 
-    def read_parts(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The rows as they are stored, for a reader that filters them before it combines them."""
-        return super().read(partitions)
+
+class KeyedTable(StoredTable):
+    """A table in which rows are changed and removed by ``key``, without rewriting their partition.
+
+    A change appends the new rows of a key under a higher ``revision``, or a row that marks the key
+    as ``removed``. Readers see each key's latest revision, without these two columns. The partition
+    column is part of the key, a key may have many rows, and nulls in it equal each other.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], partition_by: str | None = None
+    ):
+        super().__init__(spark, path, partition_by)
+        self.key = [*key, partition_by] if partition_by else list(key)
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Put ``rows`` in the place of all stored rows that have one of their keys."""
+        self._revise(rows.withColumns(derived(removed="false")), batch_id)
+
+    def change(self, before: DataFrame, after: DataFrame, batch_id: int | None = None) -> None:
+        """Turn the stored rows ``before`` into ``after``, writing only where the two differ.
+
+        Both have one row per key, and are read twice.
+        """
+        altered = after.subtract(before.select(after.columns)).withColumns(derived(removed="false"))
+        gone = before.select(self.key).subtract(after.select(self.key))
+        marks = gone.withColumns(derived(removed="true"))
+        self._revise(altered.unionByName(marks, allowMissingColumns=True), batch_id)
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current rows. Partitions that have a single folder are not shuffled."""
+        return _visible(self._read_combined(partitions, self._latest))
+
+    def lookup(self, probes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The current rows that share ``key``, all or part of the table's own, with any probe."""
+        return _visible(self._latest(materialize(super().lookup(probes, key))))
+
+    def _revise(self, rows: DataFrame, batch_id: int | None) -> None:
+        self.append(rows.withColumns(derived(revision=f"{self.version() + 1}L")), batch_id)
+        if due := self._due_folders():
+            # A mark of removal must stay as long as another folder may hold the key's older rows.
+            unfinished = {_partition_of(name) for name in self._folders_of(None) if name not in due}
+            partial = {name for name in due if _partition_of(name) in unfinished}
+            finished = self._latest(self._scan(due - partial)).where("NOT removed")
+            self._fold(due, finished.unionByName(self._latest(self._scan(partial))))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        # The first revision is usually the bulk of a table, and it outdates nothing.
+        latest = rows.where("revision > 1").groupBy(self.key).agg(*named(revision="max(revision)"))
+        latest = latest.toDF(*(f"latest_{name}" for name in latest.columns))
+        same_key = " AND ".join(f"{name} <=> latest_{name}" for name in self.key)
+        return rows.join(latest, F.expr(f"{same_key} AND revision < latest_revision"), "anti")
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT removed").drop("removed", "revision")
