@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from punchloom.functions.columns import derived, named
 from punchloom.functions.time import date_of, hour_start, week_start
 from punchloom.operators.sessions import complete_punches, merge_sessions, session_pieces
-from punchloom.sources.stored import CumulativeTable, StoredTable
+from punchloom.sources.stored import CumulativeTable, KeyedTable, StoredTable
 from punchloom.sources.workspace import materialize
 from punchloom.streaming.live import LiveTable
 from punchloom.warehouse.punches import PUNCH_KEY, with_punch_date
 
+_SESSION = ("employee_id", "session_start")
 _TERMINAL_HOUR = ("week", "terminal_id", "hour_start")
 
 
@@ -17,26 +18,29 @@ class PresenceBoard(LiveTable):
     """When and where each badge was last seen.
 
     Behind the board lie each badge's distinct times on its latest date, and the one time before
-    them. They are stored as rows, so even a gate card's day is spread over many tasks.
+    them. They are stored as rows, so even a gate card's day is spread over many tasks. A batch
+    writes only the times that it adds or outdates, and the lines of its own badges.
     """
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self.recent = StoredTable(spark, f"{store}/recent")
-        self.board = StoredTable(spark, f"{store}/board")
+        self.recent = KeyedTable(spark, f"{store}/recent", ["employee_id", "punched_at"])
+        self.board = KeyedTable(spark, f"{store}/board", ["employee_id"])
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         seen = complete_punches(batch).where("punched_at <= received_at").select(*PUNCH_KEY)
+        known = seen.limit(0)
         if self.recent.exists():
-            seen = self.recent.read().select(*PUNCH_KEY).union(seen)
-        self.recent.overwrite(_latest_times(seen), batch_id)
-        board = self.recent.read().groupBy("employee_id", "last_punch")
+            known = self.recent.lookup(seen, ["employee_id"])
+        latest = materialize(_latest_times(known.unionByName(seen)))
+        self.recent.change(known, latest.select(*PUNCH_KEY), batch_id)
+        board = latest.groupBy("employee_id", "last_punch")
         columns = named(
             terminal_id="max_by(terminal_id, punched_at)",
             previous_punch="max(nullif(punched_at, last_punch))",
             punches_that_day=f"count_if({date_of('punched_at')} = {date_of('last_punch')})",
         )
-        self.board.overwrite(board.agg(*columns), batch_id)
+        self.board.upsert(board.agg(*columns), batch_id)
 
     def read(self) -> DataFrame:
         return self.board.read()
@@ -109,7 +113,8 @@ class PunchSessions(LiveTable):
 
     Sessions are stored by the week in which they end, so a punch can only reach those of its own
     and the adjoining weeks. The few sessions that last for days, such as a gate card's, could be
-    reached from anywhere; they live in the null partition, which every batch reads.
+    reached from anywhere; they live in the null partition, which every batch reads. A batch merges
+    the sessions of its own badges, and writes those that it opens, extends or joins.
     """
 
     _ORDINARY_LENGTH = "INTERVAL 3 DAYS"
@@ -117,25 +122,28 @@ class PunchSessions(LiveTable):
     def __init__(self, spark: SparkSession, store: str, gap_hours: int = 11):
         super().__init__(spark, store)
         self.gap_seconds = gap_hours * 3600
-        self.sessions = StoredTable(spark, f"{store}/sessions", "week")
+        self.sessions = KeyedTable(spark, f"{store}/sessions", _SESSION, "week")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        gap, ordinary = f"INTERVAL {self.gap_seconds:d} SECONDS", self._ORDINARY_LENGTH
-        reach = complete_punches(batch).select(
-            named(
-                first=week_start(f"punched_at - {gap}"),
-                last=week_start(f"punched_at + {gap} + {ordinary}"),
-            )
-        )
-        in_reach = "explode(sequence(first, last, INTERVAL 7 DAYS)) AS week"
-        weeks = self.sessions.partitions_of(reach.distinct().selectExpr(in_reach)) | {None}
-
-        pieces = session_pieces(batch, self.gap_seconds)
+        pieces = materialize(self._with_week(session_pieces(batch, self.gap_seconds)))
+        known = pieces.limit(0)
         if self.sessions.exists():
-            pieces = self.sessions.read(weeks).drop("week").unionByName(pieces)
-        week = f"if(session_end <= session_start + {ordinary}, {week_start('session_end')}, NULL)"
-        merged = merge_sessions(pieces, self.gap_seconds).withColumns(derived(week=week))
-        self.sessions.replace_partitions(merged, weeks, batch_id)
+            known = self.sessions.lookup(self._reach(pieces), ["employee_id", "week"])
+        merged = merge_sessions(known.unionByName(pieces), self.gap_seconds)
+        self.sessions.change(known, materialize(self._with_week(merged)), batch_id)
 
     def read(self) -> DataFrame:
         return self.sessions.read().drop("week")
+
+    def _with_week(self, sessions: DataFrame) -> DataFrame:
+        is_ordinary = f"session_end <= session_start + {self._ORDINARY_LENGTH}"
+        week = f"if({is_ordinary}, {week_start('session_end')}, NULL)"
+        return sessions.withColumns(derived(week=week))
+
+    def _reach(self, pieces: DataFrame) -> DataFrame:
+        """Each badge with every ``week`` that may hold a session near one of its pieces."""
+        gap = f"INTERVAL {self.gap_seconds:d} SECONDS"
+        first = week_start(f"session_start - {gap}")
+        last = week_start(f"session_end + {gap} + {self._ORDINARY_LENGTH}")
+        weeks = f"array_append(sequence({first}, {last}, INTERVAL 7 DAYS), CAST(NULL AS DATE))"
+        return pieces.select("employee_id", *named(week=f"explode({weeks})"))

@@ -1,8 +1,8 @@
 """Live tables that match arriving punches to a fixed roster.
 
 A shift's count, first and last punch can be combined from those of any batches, in any order. So
-a batch is matched on its own and added to what is stored; old punches are never read again. Facts
-and totals are appended and folded only now and then, so a late punch writes one row, not a week.
+a batch is matched on its own and added to what is stored; old punches are never read again. All
+changes are appended and folded only now and then, so a late punch writes one row, not a week.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,7 +25,7 @@ from punchloom.operators.sieve import sparse_join
 from punchloom.operators.summaries import TOTALS, distinct_employees, join_employee_days
 from punchloom.plans.facts import FACT_COLUMNS, FACT_KEY, facts_from_tallies, unpunched
 from punchloom.plans.monthly import PAGED_GRID, select_period
-from punchloom.sources.stored import CumulativeTable, StoredTable
+from punchloom.sources.stored import CumulativeTable, KeyedTable
 from punchloom.sources.tables import Tables
 from punchloom.sources.workspace import materialize
 from punchloom.streaming.live import LiveTable
@@ -35,12 +35,13 @@ def _batch_tallies(roster: DataFrame, batch: DataFrame) -> DataFrame:
     return tally_punches(shifts_near(roster, batch), batch, keep_idle=False)
 
 
-def _add_tallies(tallies: DataFrame, key: Sequence[str]) -> DataFrame:
+def _add_tallies(tallies: DataFrame, key: Sequence[str], **others: str) -> DataFrame:
     return tallies.groupBy(*key, "week").agg(
         *named(
             punch_count="sum(punch_count)",
             first_punch="min(first_punch)",
             last_punch="max(last_punch)",
+            **others,
         )
     )
 
@@ -93,21 +94,25 @@ class LiveAlerts(LiveTable):
         super().__init__(spark, store)
         self.tables = tables
         self.as_of = as_of
-        self.watched = StoredTable(spark, f"{store}/watched", "week")
+        working = tables.roster.where(IS_WORKING_SHIFT)
+        self.planned = working.dropna(subset=["shift_date", "expected_in", "expected_out"])
+        self.watched = KeyedTable(spark, f"{store}/watched", SHIFT_KEY, "week")
 
     def prepare(self) -> None:
         if self.watched.exists():
             return
-        roster = self.tables.roster.where(IS_WORKING_SHIFT)
-        planned = roster.dropna(subset=["shift_date", "expected_in", "expected_out"])
-        shifts = of_badges_in(unpunched(planned), self.tables.employees)
+        shifts = of_badges_in(unpunched(self.planned), self.tables.employees)
         shifts = flag_badge_leave(shifts, self.tables.leave_periods, self.tables.employees)
-        self.watched.overwrite(_unsettled(_with_week(shifts)))
+        self.watched.upsert(_unsettled(_with_week(shifts)))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        key = [*SHIFT_KEY, "on_leave"]
-        arrived = materialize(_with_week(_batch_tallies(self.watched.read().select(key), batch)))
-        self.watched.merge(arrived, lambda rows: _unsettled(_add_tallies(rows, key)), batch_id)
+        arrived = materialize(_with_week(_batch_tallies(self.planned, batch)))
+        reached = self.watched.lookup(arrived, SHIFT_KEY)
+        both = reached.withColumns(derived(listed="true")).unionByName(
+            arrived, allowMissingColumns=True
+        )
+        tallies = _add_tallies(both, SHIFT_KEY, on_leave="any(on_leave)", listed="any(listed)")
+        self.watched.change(reached, materialize(_unsettled(tallies.where("listed"))), batch_id)
 
     def read(self) -> DataFrame:
         alerts = punch_window(self.watched.read().where("alert IS NOT NULL"))

@@ -9,7 +9,7 @@ from punchloom.functions.time import week_start
 from punchloom.operators.ordering import running_total
 from punchloom.operators.skew import join_summary
 from punchloom.plans.days import DAY_KEY
-from punchloom.sources.stored import StoredTable
+from punchloom.sources.stored import KeyedTable, StoredTable
 from punchloom.sources.workspace import materialize
 
 _REJECTION = """
@@ -72,7 +72,7 @@ class StoredRoster:
     """
 
     def __init__(self, spark: SparkSession, store: str):
-        self.table = StoredTable(spark, f"{store}/roster", "week")
+        self.table = KeyedTable(spark, f"{store}/roster", DAY_KEY, "week")
         self.quarantine = StoredTable(spark, f"{store}/quarantine")
 
     def start_from(self, roster: DataFrame) -> None:
@@ -84,22 +84,22 @@ class StoredRoster:
                 change_kind="CAST(NULL AS STRING)",
                 week=week_start("shift_date"),
             )
-            self.table.overwrite(roster.withColumns(unedited))
+            self.table.upsert(roster.withColumns(unedited))
 
     def apply(self, changes: DataFrame) -> None:
-        """Apply edits in any order. Only the weeks that really change are rewritten."""
+        """Apply edits in any order. One row is written for each day that really changes."""
         self._set_aside(rejected_changes(changes))
         winners = winning_changes(changes).withColumns(derived(week=week_start("shift_date")))
-        stored = self.table.read(self.table.partitions_of(winners))
+        # A day's outdated rows hold only older edits, so they need not be weeded out here.
+        stored = self.table.read_parts(self.table.partitions_of(winners))
         shown = stored.where("change_id IS NOT NULL").selectExpr(
             "employee_id AS badge", "shift_date AS day", "changed_at AS made", "change_id AS edit"
         )
         outdated = """employee_id = badge AND shift_date = day
             AND changed_at <= made AND (changed_at < made OR change_id <= edit)"""
         fresh = materialize(winners.join(shown, F.expr(outdated), "left_anti"))
-        if weeks := self.table.partitions_of(fresh):
-            untouched = self.table.read(weeks).join(fresh, list(DAY_KEY), "left_anti")
-            self.table.replace_partitions(untouched.unionByName(fresh), weeks)
+        if not fresh.isEmpty():
+            self.table.upsert(fresh)
 
     def read(self) -> DataFrame:
         """The current roster. ``change_id`` names the edit behind a row, if there is one."""

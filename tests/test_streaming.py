@@ -45,13 +45,6 @@ LIVE_TABLES = {
     "stream_roster_changes": lambda *at, tables: LiveRoster(*at, tables.roster),
     "stream_backdated_edits": lambda *at, tables: BackdatedEdits(*at),
 }
-APPENDING = [
-    "stream_punch_ingest",
-    "stream_shift_facts",
-    "stream_month_to_date",
-    "stream_terminal_traffic",
-    "stream_backdated_edits",
-]
 FEEDS = {
     "stream_roster_changes": ["roster_changes"],
     "stream_backdated_edits": ["roster_changes", "punches"],
@@ -119,29 +112,51 @@ def test_a_store_reopened_in_the_next_month_moves_on(spark, tmp_path_factory, li
 
 
 @pytest.mark.together
-@pytest.mark.parametrize(("name", "rows"), [("stream_shift_facts", 1), ("stream_month_to_date", 2)])
-def test_a_late_punch_writes_its_own_rows_and_not_its_week(spark, tmp_path_factory, name, rows):
+@pytest.mark.parametrize(
+    ("name", "rows", "differences"),
+    [
+        ("stream_shift_facts", 1, 2),
+        ("stream_month_to_date", 2, 2),
+        ("stream_attendance_alerts", 1, 1),
+        ("stream_presence_board", 2, 2),
+        ("stream_punch_sessions", 1, 2),
+    ],
+)
+def test_a_late_punch_writes_its_own_rows_and_not_its_week(
+    spark, tmp_path_factory, name, rows, differences
+):
+    def punches(time: str, *badges: str) -> DataFrame:
+        return frame(spark, "punches", [(badge, at(time), 1, at(time)) for badge in badges])
+
     badges, store = list(map(str, range(300))), tmp_path_factory.mktemp("store")
     shift = day("06-02"), "DAY", at("06-02 09:00"), at("06-02 17:00")
     roster = [(badge, *shift) for badge in badges]
     tables = make_tables(spark, roster=roster, employees=list(enumerate(badges)))
     live = LIVE_TABLES[name](spark, str(store), tables=tables)
     live.prepare()
-    live.update(frame(spark, "punches", [(badge, at("06-02 09:00")) for badge in badges]), 0)
-    before, late = set(tuples(live.read())), frame(spark, "punches", [("7", at("06-02 17:00"))])
+    live.update(punches("06-02 09:00", *badges), 0)
+    before, late = set(tuples(live.read())), punches("06-02 17:00", "7")
 
     assert rows_written(store, live, late, 1) == rows
-    assert [row[0] for row in before ^ set(tuples(live.read()))] == ["7", "7"]
+    assert [row[0] for row in before ^ set(tuples(live.read()))] == ["7"] * differences
 
 
-@pytest.mark.parametrize("name", APPENDING)
-def test_folding_batches_changes_no_result(spark, monkeypatch, tmp_path, odd_dir, name):
+@pytest.fixture
+def early_folding(monkeypatch) -> None:
     monkeypatch.setattr(stored, "FOLD_FOLDERS", 3)
-    live = LIVE_TABLES[name](spark, str(tmp_path), tables=Tables.from_parquet(spark, odd_dir))
+
+
+@pytest.mark.together
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_folding_batches_changes_no_result(spark, early_folding, tmp_path_factory, odd_dir, name):
+    store = str(tmp_path_factory.mktemp(f"folded_{name}"))
+    live = LIVE_TABLES[name](spark, store, tables=Tables.from_parquet(spark, odd_dir))
     live.prepare()
     for batch_id in range(4):
         punches, changes = (ROWS[table][batch_id::4] for table in ("punches", "roster_changes"))
-        if name in FEEDS:
+        if isinstance(live, LiveRoster):
+            live.update(frame(spark, "roster_changes", changes), batch_id)
+        elif name in FEEDS:
             live.update(both_feeds(spark, punches, changes), batch_id)
         else:
             live.update(frame(spark, "punches", punches), batch_id)

@@ -38,7 +38,8 @@ def test_roster_edits_apply_in_the_order_made_whenever_they_arrive(spark, tmp_pa
     revived = ("7", day("06-02"), "TIED", None, None, 3)
     assert_same_rows(apply(*[_edit(3, "06-01 12:00", "upsert", "TIED")] * 2), [*others, revived])
 
-    assert len(first_folders & set(stored.table.folders())) == 2
+    assert first_folders < set(stored.table.folders())
+    assert stored.table.read_parts().where("revision > 1").count() == 2
     assert tuples(stored.quarantine.read().select("change_id", "reason")) == [(9, "unknown_kind")]
 
 
