@@ -193,6 +193,8 @@ class StoredTable:
         folders = self._folders_of(partitions)
         counts = Counter(map(_partition_of, folders))
         whole = {folder for folder in folders if counts[_partition_of(folder)] == 1}
+        if len(whole) == len(folders):
+            return self._scan(folders)
         return self._scan(whole).unionByName(combine(self._scan(set(folders) - whole)))
 
     def _foldable(self, folders: list[str]) -> list[str]:
@@ -301,6 +303,16 @@ class KeyedTable(StoredTable):
         """Put ``rows`` in the place of all stored rows that have one of their keys."""
         self._revise(rows.withColumns(derived(removed="false")), batch_id)
 
+    def rewrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """An :meth:`upsert` that writes its partitions anew, so readers have nothing to resolve.
+
+        It suits a large change, and reads ``rows`` several times.
+        """
+        if touched := self.partitions_of(rows):
+            kept = self._without(self.read(touched), rows.select(self.key))
+            first = kept.unionByName(rows).withColumns(derived(removed="false", revision="1L"))
+            self.replace_partitions(first, touched, batch_id)
+
     def change(self, before: DataFrame, after: DataFrame, batch_id: int | None = None) -> None:
         """Turn the stored rows ``before`` into ``after``, writing only where the two differ.
 
@@ -331,9 +343,13 @@ class KeyedTable(StoredTable):
     def _latest(self, rows: DataFrame) -> DataFrame:
         # The first revision is usually the bulk of a table, and it outdates nothing.
         latest = rows.where("revision > 1").groupBy(self.key).agg(*named(revision="max(revision)"))
-        latest = latest.toDF(*(f"latest_{name}" for name in latest.columns))
-        same_key = " AND ".join(f"{name} <=> latest_{name}" for name in self.key)
-        return rows.join(latest, F.expr(f"{same_key} AND revision < latest_revision"), "anti")
+        return self._without(rows, latest, "revision < other_revision")
+
+    def _without(self, rows: DataFrame, others: DataFrame, condition: str = "true") -> DataFrame:
+        """Drop the rows that have the key of one of ``others`` and meet ``condition`` with it."""
+        others = others.toDF(*(f"other_{name}" for name in others.columns))
+        same_key = " AND ".join(f"{name} <=> other_{name}" for name in self.key)
+        return rows.join(others, F.expr(f"{same_key} AND {condition}"), "anti")
 
 
 def _visible(rows: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def merge_roster_changes(
     tables = Tables.from_parquet(spark, data_dir)
     stored = roster.StoredRoster(spark, store or new_folder(spark, "roster"))
     stored.start_from(tables.roster)
-    _merge(lambda: stored.apply(tables.roster_changes), stored.table, verify)
+    _merge(lambda: stored.apply(tables.roster_changes, rewrite=True), stored.table, verify)
     return stored.read()
 
 

@@ -86,8 +86,11 @@ class StoredRoster:
             )
             self.table.upsert(roster.withColumns(unedited))
 
-    def apply(self, changes: DataFrame) -> None:
-        """Apply edits in any order. One row is written for each day that really changes."""
+    def apply(self, changes: DataFrame, rewrite: bool = False) -> None:
+        """Apply edits in any order. One row is appended for each day that really changes.
+
+        With ``rewrite`` the weeks of those days are written anew, which makes them faster to read.
+        """
         self._set_aside(rejected_changes(changes))
         winners = winning_changes(changes).withColumns(derived(week=week_start("shift_date")))
         # A day's outdated rows hold only older edits, so they need not be weeded out here.
@@ -98,7 +101,9 @@ class StoredRoster:
         outdated = """employee_id = badge AND shift_date = day
             AND changed_at <= made AND (changed_at < made OR change_id <= edit)"""
         fresh = materialize(winners.join(shown, F.expr(outdated), "left_anti"))
-        if not fresh.isEmpty():
+        if rewrite:
+            self.table.rewrite(fresh)
+        elif not fresh.isEmpty():
             self.table.upsert(fresh)
 
     def read(self) -> DataFrame:

@@ -48,6 +48,16 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_is_not_replayed(spark, tmp_
     assert_same_rows(tuples(found), [("a", MAY, 7), *twins])
 
 
+def test_a_rewrite_leaves_one_folder_that_later_changes_still_outdate(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), ["name"], "month")
+    table.upsert(rows(("a", MAY, 1), (None, MAY, 1), ("b", MAY, 1), ("a", JUNE, 1)))
+    table.change(rows(("a", MAY, 1), ("b", MAY, 1)), rows(("b", MAY, 2)))
+    table.rewrite(rows((None, MAY, 3)))
+    assert len(table.folders()) == 2
+    table.upsert(rows(("b", MAY, 4)))
+    assert_same_rows(tuples(table.read()), [(None, MAY, 3), ("b", MAY, 4), ("a", JUNE, 1)])
+
+
 @pytest.mark.together
 @pytest.mark.parametrize(("others", "marks"), [(0, 0), (5_000, 1)])
 def test_a_removal_is_forgotten_only_with_its_old_row(spark, tmp_path_factory, rows, others, marks):
