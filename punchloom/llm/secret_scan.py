@@ -1,6 +1,6 @@
 """Finding credentials in a corpus, and masking them.
 
-Two kinds of span are reported. *Pattern* spans only look like secrets: a value assigned to a
+Two kinds of span are reported. *Pattern* spans only look like secrets: an assignment to a
 password or token, a cloud access key id, a long hexadecimal number. *Confirmed* spans are base64 or
 hexadecimal candidates that were decoded and parsed (see ``key_encodings``): private keys, signed or
 encrypted tokens and HTTP logins, also where these were encoded once more, as configuration files
@@ -17,6 +17,7 @@ that one named like the output is replaced.
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -101,8 +102,11 @@ def find_secrets(
 def mask_secrets(
     docs: DataFrame, *, confirmed_only: bool = False, mask: str = "<secret>", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with ``mask`` in place of each run of overlapping spans. A null text stays null."""
-    spans_in = _confirmed if confirmed_only else secret_spans
+    """``docs`` with ``mask`` in place of each run of overlapping spans. A null text stays null.
+
+    An assignment keeps its name and loses only its value.
+    """
+    spans_in = _confirmed if confirmed_only else partial(secret_spans, values_only=True)
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:
@@ -113,10 +117,13 @@ def mask_secrets(
     return docs.withColumn(text_col, masked(F.make_valid_utf8(text_col)))
 
 
-def secret_spans(text: str) -> list[Span]:
-    """All spans by start. Ties are in the order of ``PATTERN_KINDS``, and confirmed spans last."""
+def secret_spans(text: str, values_only: bool = False) -> list[Span]:
+    """All spans by start. Ties are in the order of ``PATTERN_KINDS``, and confirmed spans last.
+
+    An assignment's span is its whole match, from the name on, or with ``values_only`` its value.
+    """
     spans = [
-        Span(kind, *match.span(1), confirmed=False)
+        Span(kind, *match.span(1 if values_only else 0), confirmed=False)
         for kind, (pattern, least) in _PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least

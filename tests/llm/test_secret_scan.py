@@ -78,7 +78,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -106,6 +106,11 @@ def test_neighbouring_secrets_are_told_apart():
     assert confirmed(text) == list(zip(kinds, [one, other, JWT, JWT, login]))
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value():
+    spans = secret_spans(f'😀 Token = "{"ab" * 12}" password=short')
+    assert spans == [("assign", 2, 35, False), ("hex", 11, 35, False)]
+
+
 def test_random_bytes_are_never_a_key():
     draw = random.Random(1)
     assert not any(key_kind(draw.randbytes(draw.randrange(200))) for _ in range(50_000))
