@@ -54,8 +54,10 @@ def join_blocks(
 ) -> DataFrame:
     """Join placed points to spread intervals of the same ``key`` and block, under ``condition``."""
     # With the key's hash added, the first join key alone settles nearly all of the join's sorting.
+    # The block leads, so rows of the same dates leave together and compress well in later shuffles.
     same_block = f"""
-        bigint(hash({key})) + block = bigint(hash(interval_key)) + interval_block
+        shiftleft(bigint(block), 32) + hash({key})
+            = shiftleft(bigint(interval_block), 32) + hash(interval_key)
         AND {key} = interval_key"""
     intervals = intervals.withColumnsRenamed({key: "interval_key", "block": "interval_block"})
     joined = points.join(intervals, F.expr(f"{same_block} AND ({condition})"), how)

@@ -111,7 +111,10 @@ def punches_in_windows(punches: DataFrame, windows: DataFrame, how: str = "inner
     )
 
 
-def _count_copies(roster: DataFrame) -> DataFrame:
+def count_copies(roster: DataFrame) -> DataFrame:
+    """Each distinct row with its ``copies``. A roster that has this column is counted already."""
+    if "copies" in roster.columns:
+        return roster
     return roster.groupBy(roster.columns).agg(*named(copies="count(*)"))
 
 
@@ -120,7 +123,7 @@ def match_punches(roster: DataFrame, punches: DataFrame) -> DataFrame:
 
     A row without any punch stays, with a null ``punched_at``.
     """
-    windows, key = punch_window(_count_copies(roster)), ["employee_id", *WINDOW]
+    windows, key = punch_window(count_copies(roster)), ["employee_id", *WINDOW]
     matches = punches_in_windows(punches.select("employee_id", "punched_at"), windows)
     idle = join_summary(windows, matches.select(key).distinct(), key, "left_anti")
     both = matches.unionByName(idle, allowMissingColumns=True)
@@ -139,20 +142,24 @@ def summarize_punches(
     ``window`` adds the bounds to the roster rows, and ``copies`` is how often a row occurs. Rows
     without punches have null aggregates, and are left out unless ``keep_idle``.
     """
-    shifts = _count_copies(roster.where("employee_id IS NOT NULL"))
+    shifts = count_copies(roster.where("employee_id IS NOT NULL"))
+    key = [name for name in roster.columns if name != "copies"]
     # Both uses of the shifts share one scan and shuffle as long as they need the same rows and
     # columns. Hence IS TRUE, from which Spark infers no filter, and the test of `copies` below.
-    at, serves = "punched_at", "(punched_at >= window_start AND punched_at <= window_end) IS TRUE"
+    serves = "(punched_at >= window_start AND punched_at <= window_end) IS TRUE"
+    at, same_day = "punched_at", "true"
     if PUNCH_DATE in punches.columns:
         # With the partition column in a join key of its own, Spark can prune dates dynamically.
-        at, serves = PUNCH_DATE, f"block = interval_block AND {serves}"
+        at, same_day = PUNCH_DATE, "block = interval_block"
     times = DAYS.place(punches, at).select("employee_id", "punched_at", "block").hint("merge")
-    matches = join_blocks(times, DAYS.spread(window(shifts), *WINDOW), "employee_id", serves)
-    punched = matches.groupBy(roster.columns).agg(*named(**aggregates))
+    # The bounds are worked out again after the join, which is cheaper than shuffling them.
+    spread = DAYS.spread(window(shifts), *WINDOW).drop(*WINDOW)
+    matches = window(join_blocks(times, spread, "employee_id", same_day)).where(serves)
+    punched = matches.groupBy(key).agg(*named(**aggregates))
     if not keep_idle:
         return punched
     # Both parts are partitioned by the roster's columns already, so this grouping moves no row.
-    both = punched.unionByName(shifts, allowMissingColumns=True).groupBy(roster.columns)
+    both = punched.unionByName(shifts, allowMissingColumns=True).groupBy(key)
     merged = both.agg(*named(**{name: f"max({name})" for name in (*aggregates, "copies")}))
     return merged.where("copies > 0").drop("copies")
 

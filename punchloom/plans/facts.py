@@ -11,7 +11,7 @@ from punchloom.operators.lookups import (
     join_employees,
     join_shift_policy,
 )
-from punchloom.operators.matching import tally_punches
+from punchloom.operators.matching import count_copies, tally_punches
 from punchloom.operators.rules import net_duration
 from punchloom.sources.tables import Tables
 
@@ -66,5 +66,5 @@ def shift_facts(tables: Tables) -> DataFrame:
 def unpunched(roster: DataFrame) -> DataFrame:
     """The tallies of a roster before any punch has arrived."""
     no_time = "CAST(NULL AS TIMESTAMP_NTZ)"
-    shifts = roster.where("employee_id IS NOT NULL").distinct()
+    shifts = count_copies(roster.where("employee_id IS NOT NULL")).drop("copies")
     return shifts.withColumns(derived(punch_count="0L", first_punch=no_time, last_punch=no_time))

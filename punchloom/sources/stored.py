@@ -20,12 +20,12 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from punchloom.functions.columns import derived, named
-from punchloom.operators.sieve import sparse_join
+from punchloom.operators.sieve import Sieve, sparse_join
 from punchloom.sources.folders import Folder
 from punchloom.sources.formats import PARQUET, FileFormat
 from punchloom.sources.workspace import materialize
@@ -36,6 +36,9 @@ Combine = Callable[[DataFrame], DataFrame]
 # The fewest folders of a partition that are worth folding into one.
 FOLD_FOLDERS = 8
 
+# A partition with at most this many rows for each row looked up in it is not worth filtering.
+_DENSE_ROWS = 2
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -62,6 +65,9 @@ class StoredTable:
 
     Every writing method takes an optional ``batch_id``. A batch that the table has already taken
     is skipped, which makes a replay after a restart harmless.
+
+    A write first gathers each partition's rows, which takes a shuffle. Without ``gather``, every
+    task writes its own file to each partition, and rows are gathered only when folders are folded.
     """
 
     def __init__(
@@ -70,11 +76,13 @@ class StoredTable:
         path: str,
         partition_by: str | None = None,
         file_format: FileFormat = PARQUET,
+        gather: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.file_format = file_format
+        self.gather = gather
         self._manifests = Folder(spark, f"{path}/_manifests")
         self._last_seen = _Manifest()
 
@@ -107,6 +115,13 @@ class StoredTable:
             return {None}
         return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
 
+    def belongs_to(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row falls in one of ``partitions``. Never null."""
+        if self.partition_by is None:
+            return F.lit(None in partitions)
+        value, dates = F.col(self.partition_by), [day for day in partitions if day is not None]
+        return F.when(value.isNull(), None in partitions).otherwise(value.isin(dates))
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not alter the result."""
         return self.read_parts(partitions)
@@ -125,6 +140,28 @@ class StoredTable:
         wanted = probes.selectExpr(keyed).distinct()
         return sparse_join(rows, wanted, "lookup_key", "semi").drop("lookup_key")
 
+    def _candidates(self, probes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """All stored rows with the partition and ``key`` of a probe, and some others, unshuffled.
+
+        Partitions that the probes mostly cover are read whole, so that their many keys do not fill
+        up the filter through which the other partitions are read.
+        """
+        asked = self._row_counts(probes)
+        held = self._row_counts(self.read_parts(asked))
+        sparse = {part for part, count in held.items() if count > _DENSE_ROWS * asked[part]}
+        rows = self.read_parts(held.keys() - sparse)
+        if not sparse:
+            return rows
+        keyed = f"struct({', '.join(key)}) AS lookup_key"
+        sieve = Sieve(probes.where(self.belongs_to(sparse)).selectExpr(keyed), "lookup_key")
+        likely = sieve.passing(self.read_parts(sparse).selectExpr("*", keyed))
+        return rows.unionByName(likely.drop("lookup_key"))
+
+    def _row_counts(self, rows: DataFrame) -> dict[Partition, int]:
+        if self.partition_by is None:
+            return {None: rows.count()}
+        return dict(map(tuple, rows.groupBy(self.partition_by).count().collect()))
+
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, batch_id, lambda old, new: [])
@@ -184,6 +221,8 @@ class StoredTable:
         return {folder for held in by_partition.values() for folder in self._foldable(held)}
 
     def _fold(self, folders: Collection[str], rows: DataFrame) -> None:
+        if self.partition_by and not self.gather:
+            rows = rows.hint("rebalance", self.partition_by)
         self._write(rows, None, lambda old, new: [name for name in old if name not in folders])
 
     def _read_combined(
@@ -256,7 +295,8 @@ class StoredTable:
             rows.write.save(target, self.file_format.name, **self.file_format.write_options)
             return [folder]
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        rows = rows.hint("rebalance", self.partition_by) if self.gather else rows
+        writer = rows.write.partitionBy(self.partition_by)
         writer.save(target, self.file_format.name, **self.file_format.write_options)
         names = Folder(self.spark, target).names()
         return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
@@ -294,14 +334,19 @@ class KeyedTable(StoredTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        partition_by: str | None = None,
+        gather: bool = True,
     ):
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, partition_by, gather=gather)
         self.key = [*key, partition_by] if partition_by else list(key)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Put ``rows`` in the place of all stored rows that have one of their keys."""
-        self._revise(rows.withColumns(derived(removed="false")), batch_id)
+        self.revise(rows.withColumns(derived(removed="false")), batch_id)
 
     def rewrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """An :meth:`upsert` that writes its partitions anew, so readers have nothing to resolve.
@@ -321,7 +366,7 @@ class KeyedTable(StoredTable):
         altered = after.subtract(before.select(after.columns)).withColumns(derived(removed="false"))
         gone = before.select(self.key).subtract(after.select(self.key))
         marks = gone.withColumns(derived(removed="true"))
-        self._revise(altered.unionByName(marks, allowMissingColumns=True), batch_id)
+        self.revise(altered.unionByName(marks, allowMissingColumns=True), batch_id)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows. Partitions that have a single folder are not shuffled."""
@@ -331,7 +376,24 @@ class KeyedTable(StoredTable):
         """The current rows that share ``key``, all or part of the table's own, with any probe."""
         return _visible(self._latest(materialize(super().lookup(probes, key))))
 
-    def _revise(self, rows: DataFrame, batch_id: int | None) -> None:
+    def with_stored(self, probes: DataFrame) -> DataFrame:
+        """The probes whose key is in the table, with its other columns as the struct ``stored``.
+
+        The probes and the table have one row per key, and meet in a single shuffle.
+        """
+        parts = self._candidates(probes, self.key)
+        values = ", ".join(name for name in _visible(parts).columns if name not in self.key)
+        latest = f"""lag(if(removed, NULL, struct({values}))) OVER (
+            PARTITION BY {", ".join(self.key)} ORDER BY revision NULLS LAST)"""
+        return (
+            parts.unionByName(probes, allowMissingColumns=True)
+            .withColumns(derived(stored=latest))
+            .where("revision IS NULL AND stored IS NOT NULL")
+            .select(*probes.columns, "stored")
+        )
+
+    def revise(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """An :meth:`upsert` in which the rows flagged as ``removed`` take their keys away."""
         self.append(rows.withColumns(derived(revision=f"{self.version() + 1}L")), batch_id)
         if due := self._due_folders():
             # A mark of removal must stay as long as another folder may hold the key's older rows.

@@ -20,28 +20,34 @@ from punchloom.operators import rules
 from punchloom.operators.filters import filter_month_range
 from punchloom.operators.leave import flag_badge_leave
 from punchloom.operators.lookups import of_badges_in
-from punchloom.operators.matching import punch_window, shifts_near, tally_punches
+from punchloom.operators.matching import count_copies, punch_window, shifts_near, tally_punches
 from punchloom.operators.sieve import sparse_join
+from punchloom.operators.sizing import tasks_for
 from punchloom.operators.summaries import TOTALS, distinct_employees, join_employee_days
 from punchloom.plans.facts import FACT_COLUMNS, FACT_KEY, facts_from_tallies, unpunched
 from punchloom.plans.monthly import PAGED_GRID, select_period
-from punchloom.sources.stored import CumulativeTable, KeyedTable
+from punchloom.sources.stored import CumulativeTable, KeyedTable, StoredTable
 from punchloom.sources.tables import Tables
 from punchloom.sources.workspace import materialize
 from punchloom.streaming.live import LiveTable
 
 
+def _store_shifts(shifts: StoredTable, roster: DataFrame) -> None:
+    """Count the roster's copies once for all batches. In order of date, shifts shuffle smallest."""
+    if not shifts.exists():
+        shifts.overwrite(count_copies(roster).sortWithinPartitions("shift_date", "shift"))
+
+
 def _batch_tallies(roster: DataFrame, batch: DataFrame) -> DataFrame:
     return tally_punches(shifts_near(roster, batch), batch, keep_idle=False)
 
 
-def _add_tallies(tallies: DataFrame, key: Sequence[str], **others: str) -> DataFrame:
+def _add_tallies(tallies: DataFrame, key: Sequence[str]) -> DataFrame:
     return tallies.groupBy(*key, "week").agg(
         *named(
             punch_count="sum(punch_count)",
             first_punch="min(first_punch)",
             last_punch="max(last_punch)",
-            **others,
         )
     )
 
@@ -96,23 +102,31 @@ class LiveAlerts(LiveTable):
         self.as_of = as_of
         working = tables.roster.where(IS_WORKING_SHIFT)
         self.planned = working.dropna(subset=["shift_date", "expected_in", "expected_out"])
-        self.watched = KeyedTable(spark, f"{store}/watched", SHIFT_KEY, "week")
+        self.shifts = StoredTable(spark, f"{store}/shifts")
+        self.watched = KeyedTable(spark, f"{store}/watched", SHIFT_KEY, "week", gather=False)
 
     def prepare(self) -> None:
+        _store_shifts(self.shifts, self.planned)
         if self.watched.exists():
             return
-        shifts = of_badges_in(unpunched(self.planned), self.tables.employees)
+        planned = unpunched(self.shifts.read())
+        tasks = tasks_for(planned)
+        shifts = of_badges_in(planned, self.tables.employees).repartition(tasks, "employee_id")
         shifts = flag_badge_leave(shifts, self.tables.leave_periods, self.tables.employees)
-        self.watched.upsert(_unsettled(_with_week(shifts)))
+        # A join may raise the number of tasks, each of which would write a file to every week.
+        self.watched.revise(_judged(_with_week(shifts)).coalesce(tasks))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_with_week(_batch_tallies(self.planned, batch)))
-        reached = self.watched.lookup(arrived, SHIFT_KEY)
-        both = reached.withColumns(derived(listed="true")).unionByName(
-            arrived, allowMissingColumns=True
+        arrived = materialize(_with_week(_batch_tallies(self.shifts.read(), batch)))
+        tallies = self.watched.with_stored(arrived).withColumns(
+            derived(
+                on_leave="stored.on_leave",
+                punch_count="punch_count + stored.punch_count",
+                first_punch="least(first_punch, stored.first_punch)",
+                last_punch="greatest(last_punch, stored.last_punch)",
+            )
         )
-        tallies = _add_tallies(both, SHIFT_KEY, on_leave="any(on_leave)", listed="any(listed)")
-        self.watched.change(reached, materialize(_unsettled(tallies.where("listed"))), batch_id)
+        self.watched.revise(_judged(tallies), batch_id)
 
     def read(self) -> DataFrame:
         alerts = punch_window(self.watched.read().where("alert IS NOT NULL"))
@@ -120,21 +134,16 @@ class LiveAlerts(LiveTable):
         return alerts.selectExpr(*SHIFT_KEY, "alert", "first_punch AS punched_at")
 
 
-def _unsettled(shifts: DataFrame) -> DataFrame:
-    """Keep the unsettled shifts and name their alert. Leave excuses a shift without punches."""
+def _judged(shifts: DataFrame) -> DataFrame:
+    """Name each shift's alert, or flag a settled one as ``removed``. Leave excuses a no-show."""
     alert = f"""
         CASE WHEN first_punch IS NULL THEN if(on_leave, NULL, 'no_show')
              WHEN {rules.NEARER_THE_START} THEN 'missing_out'
              ELSE 'missing_in' END"""
-    return shifts.where("first_punch <=> last_punch").select(
-        *SHIFT_KEY,
-        "on_leave",
-        "punch_count",
-        "first_punch",
-        "last_punch",
-        *named(alert=alert),
-        "week",
-    )
+    values = ("on_leave", "punch_count", "first_punch", "last_punch", "alert")
+    unsettled = named(**{name: f"if(removed, NULL, {name})" for name in values})
+    judged = shifts.withColumns(derived(alert=alert, removed="NOT (first_punch <=> last_punch)"))
+    return judged.select(*SHIFT_KEY, *unsettled, "week", "removed")
 
 
 class MonthToDate(LiveTable):
