@@ -6,6 +6,7 @@ from punchloom.functions.columns import derived, named
 from punchloom.functions.time import date_of, week_start
 from punchloom.operators.ordering import running_total
 from punchloom.operators.sessions import complete_punches
+from punchloom.operators.sieve import Sieve
 from punchloom.operators.skew import join_summary
 from punchloom.plans.days import DAY_KEY
 from punchloom.sources.stored import CumulativeTable, StoredTable
@@ -38,30 +39,38 @@ class BackdatedEdits(LiveTable):
     """Roster edits made after the employee had already punched on that date.
 
     Its feed is the edits and the punches united by column name. Either side may arrive first and
-    any time later, so both are appended to a log by week, and the days of the badges that a batch
-    reaches are judged again. Earlier punches only ever grow, so findings are appended too.
+    any time later, so both are appended to a log by week, and the edited days that a batch reaches
+    are judged again. Earlier punches only ever grow, so findings are appended too.
     """
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self.events = StoredTable(spark, f"{store}/events", "week")
+        self.events = StoredTable(spark, f"{store}/events", "week", gather=False)
         self.flagged = CumulativeTable(spark, f"{store}/flagged", "week", _latest_findings)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         punches = complete_punches(batch).withColumns(derived(shift_date=date_of("punched_at")))
-        events = materialize(
+        events = (
             valid_changes(batch)
             .unionByName(punches)
             .select(*_EDIT_COLUMNS, "punched_at", *named(week=week_start("shift_date")))
         )
         self.events.append(events, batch_id)
         self.events.compact()
-        reached = materialize(self.events.lookup(events, DAY_KEY).distinct())
+        days = materialize(self._edited_days(events))
+        reached = materialize(self.events.lookup(days, DAY_KEY).distinct())
         self.flagged.add(_backdated(reached), batch_id)
 
     def read(self) -> DataFrame:
         return self.flagged.read().drop("week")
 
+    def _edited_days(self, events: DataFrame) -> DataFrame:
+        """The days of ``events``, without nearly all of those for which the log holds no edit."""
+        day = derived(day="struct(employee_id, shift_date)")
+        logged = self.events.read(self.events.partitions_of(events))
+        edited = Sieve(logged.where("change_kind IS NOT NULL").withColumns(day), "day")
+        return edited.passing(events.withColumns(day)).select(*DAY_KEY, "week").distinct()
+
 
 def _latest_findings(findings: DataFrame) -> DataFrame:
     latest = named(earlier_punches="max(earlier_punches)", first_punch="min(first_punch)")
