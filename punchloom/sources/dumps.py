@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from punchloom.operators.sizing import tasks_for
 from punchloom.sources.formats import CSV
 from punchloom.sources.schemas import REPORT_TABLES, SCHEMAS, SchemaError
 from punchloom.sources.stored import StoredTable
@@ -14,6 +15,10 @@ from punchloom.sources.tables import conform
 # Databases that do not use the excess-hours overtime rule lack its break flag.
 _MAY_BE_MISSING = {"break_time_applied"}
 
+# A column is varied if it has more values than the first number, and they occur less often, on
+# average, than the second says.
+_FEW_VALUES, _MANY_REPEATS = 100_000, 20
+
 
 def write_dump(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header."""
@@ -56,6 +61,19 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(table: str, rows: DataFrame) -> DataFrame:
+    """An estimate of each column's values chooses between two ways of counting them exactly."""
+    estimates = (f"approx_count_distinct({name})" for name in rows.columns)
+    total, *values = rows.selectExpr("count(*)", *estimates).first()
+    most = max(_FEW_VALUES, total // _MANY_REPEATS)
+    varied = [name for name, estimate in zip(rows.columns, values) if estimate > most]
+    parts = [_profile_varied(table, rows, name, total) for name in varied]
+    if len(varied) < len(rows.columns):
+        parts.insert(0, _profile_repetitive(table, rows.drop(*varied)))
+    return reduce(DataFrame.union, parts)
+
+
+def _profile_repetitive(table: str, rows: DataFrame) -> DataFrame:
+    """Each task reduces its rows to their distinct values, which it holds in memory."""
     measures = ", ".join(
         f"""named_struct(
             'table_name', '{table}', 'column_name', '{name}', 'row_count', count(*),
@@ -63,3 +81,16 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
         for name in rows.columns
     )
     return rows.selectExpr(f"inline(array({measures}))")
+
+
+def _profile_varied(table: str, rows: DataFrame, name: str, total: int) -> DataFrame:
+    """The values are dealt out first, so that a task holds only a bounded share of them."""
+    values = rows.select(name).where(f"{name} IS NOT NULL").repartition(tasks_for(rows), name)
+    counted = values.groupBy(name).count().toDF("value", "copies")
+    return counted.selectExpr(
+        f"'{table}' AS table_name",
+        f"'{name}' AS column_name",
+        f"{total}L AS row_count",
+        f"{total}L - nvl(sum(copies), 0) AS null_count",
+        "count(*) AS distinct_count",
+    )
