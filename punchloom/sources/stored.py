@@ -311,8 +311,15 @@ class CumulativeTable(StoredTable):
     What a change costs follows its own size, apart from a :meth:`compact` now and then.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str, combine: Combine):
-        super().__init__(spark, path, partition_by)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str,
+        combine: Combine,
+        gather: bool = True,
+    ):
+        super().__init__(spark, path, partition_by, gather=gather)
         self.combine = combine
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:

@@ -53,6 +53,8 @@ def _add_tallies(tallies: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _add_facts(facts: DataFrame) -> DataFrame:
+    # A fact's few parts lie in different files, so adding up before the shuffle would only spill.
+    facts = facts.repartition("employee_id", "week")
     return rules.net_duration(_add_tallies(facts, FACT_KEY)).select(*FACT_COLUMNS, "week")
 
 
@@ -72,14 +74,20 @@ class LiveShiftFacts(LiveTable):
     def __init__(self, spark: SparkSession, store: str, tables: Tables):
         super().__init__(spark, store)
         self.tables = tables
-        self.facts = CumulativeTable(spark, f"{store}/facts", "week", _add_facts)
+        self.shifts = StoredTable(spark, f"{store}/shifts")
+        self.facts = CumulativeTable(spark, f"{store}/facts", "week", _add_facts, gather=False)
 
     def prepare(self) -> None:
+        _store_shifts(self.shifts, self.tables.roster)
         if not self.facts.exists():
-            self.facts.overwrite(self._facts(unpunched(self.tables.roster)))
+            shifts = unpunched(self.shifts.read())
+            tasks = tasks_for(shifts)
+            # A join may raise the number of tasks, each of which would write a file to every week.
+            facts = self._facts(shifts.repartition(tasks, "employee_id")).coalesce(tasks)
+            self.facts.overwrite(facts)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.facts.add(self._facts(_batch_tallies(self.tables.roster, batch)), batch_id)
+        self.facts.add(self._facts(_batch_tallies(self.shifts.read(), batch)), batch_id)
 
     def read(self) -> DataFrame:
         return self.facts.read().drop("week")
