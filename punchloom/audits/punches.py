@@ -19,6 +19,7 @@ from punchloom.operators.sessions import (
     merge_sessions,
     session_pieces,
 )
+from punchloom.operators.sizing import tasks_for
 from punchloom.operators.skew import join_summary
 from punchloom.sources.schemas import PUNCH_DATE
 from punchloom.sources.tables import Tables
@@ -84,7 +85,8 @@ def unmatched_punches(tables: Tables) -> DataFrame:
 
 def collapse_double_taps(punches: DataFrame, tap_seconds: int = DOUBLE_TAP_SECONDS) -> DataFrame:
     """One punch per burst of taps, each at most ``tap_seconds`` after the one before."""
-    bursts = merge_sessions(session_pieces(punches, tap_seconds), tap_seconds)
+    tasks = tasks_for(punches)
+    bursts = merge_sessions(session_pieces(punches, tap_seconds, tasks), tap_seconds, tasks)
     return bursts.toDF("employee_id", "punched_at", "last_tap_at", "taps")
 
 

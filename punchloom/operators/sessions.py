@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from punchloom.functions.columns import named
 from punchloom.functions.time import time_slot
 from punchloom.operators.intervals import merge_intervals
+from punchloom.operators.sizing import tasks_for
 
 DOUBLE_TAP_SECONDS = 60
 
@@ -14,15 +15,18 @@ def complete_punches(punches: DataFrame) -> DataFrame:
     return punches.where("employee_id IS NOT NULL AND punched_at IS NOT NULL")
 
 
-def session_pieces(punches: DataFrame, gap_seconds: int) -> DataFrame:
-    """Summarise each badge's punches per time slot of the gap's length.
+def session_pieces(punches: DataFrame, gap_seconds: int, tasks: int | None = None) -> DataFrame:
+    """Summarise each badge's punches per time slot of the gap's length, in ``tasks`` tasks.
 
     The punches of such a slot always share a session, so nothing is lost. However many punches a
-    badge has, the calendar now bounds its rows, and the summing starts before the shuffle.
+    badge has, the calendar now bounds its rows. Most slots hold a punch or two, so the punches are
+    dealt out before they are summed: a task that reads them would otherwise hold nearly all.
     """
     return (
         complete_punches(punches)
-        .groupBy("employee_id", *named(slot=time_slot("punched_at", gap_seconds)))
+        .select("employee_id", "punched_at", *named(slot=time_slot("punched_at", gap_seconds)))
+        .repartition(tasks or tasks_for(punches), "employee_id", "slot")
+        .groupBy("employee_id", "slot")
         .agg(
             *named(
                 session_start="min(punched_at)",
@@ -34,13 +38,18 @@ def session_pieces(punches: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def merge_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join the pieces or sessions of a badge that lie at most the gap apart."""
+def merge_sessions(
+    pieces: DataFrame, gap_seconds: int, tasks: int | None = None, **totals: str
+) -> DataFrame:
+    """Join the pieces or sessions of a badge that lie at most the gap apart, in ``tasks`` tasks.
+
+    ``totals`` are further aggregates over the pieces of a session.
+    """
     return merge_intervals(
-        pieces,
+        pieces.repartition(tasks or tasks_for(pieces), "employee_id"),
         ["employee_id"],
         "session_start",
         "session_end",
         gap=f"INTERVAL {gap_seconds:d} SECONDS",
-        totals={"punch_rows": "sum(punch_rows)"},
+        totals={"punch_rows": "sum(punch_rows)", **totals},
     )
