@@ -365,12 +365,21 @@ class KeyedTable(StoredTable):
             first = kept.unionByName(rows).withColumns(derived(removed="false", revision="1L"))
             self.replace_partitions(first, touched, batch_id)
 
-    def change(self, before: DataFrame, after: DataFrame, batch_id: int | None = None) -> None:
+    def change(
+        self,
+        before: DataFrame,
+        after: DataFrame,
+        batch_id: int | None = None,
+        added: DataFrame | None = None,
+    ) -> None:
         """Turn the stored rows ``before`` into ``after``, writing only where the two differ.
 
-        Both have one row per key, and are read twice.
+        Both have one row per key, and are read twice. The rows ``added`` have keys that are in
+        neither, and are written in the same step without being compared.
         """
-        altered = after.subtract(before.select(after.columns)).withColumns(derived(removed="false"))
+        altered = after.subtract(before.select(after.columns))
+        altered = altered if added is None else altered.unionByName(added)
+        altered = altered.withColumns(derived(removed="false"))
         gone = before.select(self.key).subtract(after.select(self.key))
         marks = gone.withColumns(derived(removed="true"))
         self.revise(altered.unionByName(marks, allowMissingColumns=True), batch_id)

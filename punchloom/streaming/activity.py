@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from punchloom.functions.columns import derived, named
 from punchloom.functions.time import date_of, hour_start, week_start
 from punchloom.operators.sessions import complete_punches, merge_sessions, session_pieces
+from punchloom.operators.sizing import tasks_for
 from punchloom.sources.stored import CumulativeTable, KeyedTable, StoredTable
 from punchloom.sources.workspace import materialize
 from punchloom.streaming.live import LiveTable
@@ -122,15 +123,22 @@ class PunchSessions(LiveTable):
     def __init__(self, spark: SparkSession, store: str, gap_hours: int = 11):
         super().__init__(spark, store)
         self.gap_seconds = gap_hours * 3600
-        self.sessions = KeyedTable(spark, f"{store}/sessions", _SESSION, "week")
+        self.sessions = KeyedTable(spark, f"{store}/sessions", _SESSION, "week", gather=False)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        pieces = materialize(self._with_week(session_pieces(batch, self.gap_seconds)))
-        known = pieces.limit(0)
-        if self.sessions.exists():
-            known = self.sessions.lookup(self._reach(pieces), ["employee_id", "week"])
-        merged = merge_sessions(known.unionByName(pieces), self.gap_seconds)
-        self.sessions.change(known, materialize(self._with_week(merged)), batch_id)
+        tasks = tasks_for(batch)
+        pieces = session_pieces(batch, self.gap_seconds, tasks)
+        if not self.sessions.exists():
+            opened = merge_sessions(pieces, self.gap_seconds, tasks)
+            self.sessions.upsert(self._with_week(opened), batch_id)
+            return
+        reach = materialize(self._reach(batch))
+        known = materialize(self.sessions.lookup(reach, ["employee_id", "week"]))
+        both = known.withColumns(derived(old="true")).unionByName(pieces, allowMissingColumns=True)
+        merged = merge_sessions(both, self.gap_seconds, tasks + tasks_for(known), old="any(old)")
+        merged = materialize(self._with_week(merged))
+        continued, opened = (merged.where(test).drop("old") for test in ("old", "old IS NULL"))
+        self.sessions.change(known, continued, batch_id, added=opened)
 
     def read(self) -> DataFrame:
         return self.sessions.read().drop("week")
@@ -140,10 +148,19 @@ class PunchSessions(LiveTable):
         week = f"if({is_ordinary}, {week_start('session_end')}, NULL)"
         return sessions.withColumns(derived(week=week))
 
-    def _reach(self, pieces: DataFrame) -> DataFrame:
-        """Each badge with every ``week`` that may hold a session near one of its pieces."""
+    def _reach(self, punches: DataFrame) -> DataFrame:
+        """Each badge with every stored ``week`` that may hold a session near one of its punches."""
         gap = f"INTERVAL {self.gap_seconds:d} SECONDS"
-        first = week_start(f"session_start - {gap}")
-        last = week_start(f"session_end + {gap} + {self._ORDINARY_LENGTH}")
-        weeks = f"array_append(sequence({first}, {last}, INTERVAL 7 DAYS), CAST(NULL AS DATE))"
-        return pieces.select("employee_id", *named(week=f"explode({weeks})"))
+        bounds = named(
+            first_week=week_start(f"punched_at - {gap}"),
+            last_week=week_start(f"punched_at + {gap} + {self._ORDINARY_LENGTH}"),
+        )
+        weeks = "array_append(sequence(first_week, last_week, INTERVAL 7 DAYS), CAST(NULL AS DATE))"
+        return (
+            complete_punches(punches)
+            .select("employee_id", *bounds)
+            .distinct()
+            .select("employee_id", *named(week=f"explode({weeks})"))
+            .where(self.sessions.belongs_to(self.sessions.partitions()))
+            .distinct()
+        )
