@@ -5,13 +5,17 @@ uses first reduce the periods until a day meets at most one row. Each such reduc
 grouping on a date, which bounds a person's rows by the calendar.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from punchloom.functions.columns import derived, named
 from punchloom.operators.intervals import MONTHS, join_intervals
 from punchloom.operators.lookups import badge_holders
+from punchloom.operators.skew import join_summary
 
-IN_BADGE_LEAVE = "exists(periods, p -> p.leave_start <= shift_date AND shift_date <= p.leave_end)"
+_COVERS = "p -> p.leave_start <= shift_date AND shift_date <= p.leave_end"
+IN_BADGE_LEAVE = f"exists(periods, {_COVERS})"
 
 
 def valid_periods(leave_periods: DataFrame) -> DataFrame:
@@ -19,21 +23,51 @@ def valid_periods(leave_periods: DataFrame) -> DataFrame:
     return leave_periods.where("person_id IS NOT NULL AND leave_start <= leave_end")
 
 
-def match_leave(days: DataFrame, leave_periods: DataFrame, how: str = "left") -> DataFrame:
-    """One row per day and period that covers its ``shift_date``, flagged ``on_leave``."""
-    matches = join_intervals(
-        days,
-        leave_periods,
-        key="person_id",
-        at="shift_date",
-        start="leave_start",
-        end="leave_end",
-        blocks=MONTHS,
-        how=how,
-    )
+def match_leave(
+    rows: DataFrame,
+    leave_periods: DataFrame,
+    how: str = "left",
+    days_of: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """One row per day and period that covers its ``shift_date``, flagged ``on_leave``.
+
+    ``rows`` are the days, or else people whom ``days_of`` joins to their days. The people then
+    take their periods into that join, which spares the days a shuffle.
+    """
+    if days_of is None:
+        matches = join_intervals(
+            rows,
+            leave_periods,
+            key="person_id",
+            at="shift_date",
+            start="leave_start",
+            end="leave_end",
+            blocks=MONTHS,
+            how=how,
+        )
+    else:
+        people = join_summary(rows, _listed_periods(leave_periods), ["person_id"], how)
+        matches = _covering_periods(days_of(people), how)
     return matches.withColumns(derived(on_leave="leave_start IS NOT NULL"))
 
 
+def _listed_periods(leave_periods: DataFrame) -> DataFrame:
+    """Each person's distinct ``periods`` as one list, with their ``period_copies``."""
+    counted = valid_periods(leave_periods).groupBy(leave_periods.columns)
+    counted = counted.agg(*named(period_copies="count(*)"))
+    fields = ", ".join(name for name in counted.columns if name != "person_id")
+    return counted.groupBy("person_id").agg(*named(periods=f"collect_list(struct({fields}))"))
+
+
+def _covering_periods(days: DataFrame, how: str) -> DataFrame:
+    unfold = "inline_outer" if how == "left" else "inline"
+    return (
+        days.selectExpr("*", f"{unfold}(filter(periods, {_COVERS}))")
+        .withColumns(derived(period_copy="explode(sequence(1, nvl(period_copies, 1)))"))
+        .drop("periods", "period_copies", "period_copy")
+    )
+
+
 def join_leave_type(rows: DataFrame, leave_types: DataFrame) -> DataFrame:
     """Add ``leave_name``, which is null for an unknown type."""
     return rows.join(leave_types, "leave_type_id", "left")

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from punchloom.operators.leave import (
     prevailing_leave,
     single_leave_names,
 )
-from punchloom.operators.lookups import of_badges_in
+from punchloom.operators.lookups import counted_employees, of_badges_in
 from punchloom.operators.matching import punch_window, punches_near, tally_punches
 from punchloom.plans.facts import (
     DAILY_SETTINGS,
@@ -112,8 +113,9 @@ class DailyPlan:
         periods, types = tables.leave_periods, tables.leave_types
         if self.dedupe_leave:
             periods, types = prevailing_leave(periods), single_leave_names(types)
-        facts = facts_from_tallies(tallies, tables, settings)
-        return match_leave(facts, join_leave_type(periods, types))
+        holders = counted_employees(tables.employees)
+        facts_of = partial(facts_from_tallies, tallies, tables, settings)
+        return match_leave(holders, join_leave_type(periods, types), days_of=facts_of)
 
 
 def daily_report(

@@ -39,15 +39,20 @@ REPEATED_COUNT = "punch_count * employee_rows * coalesce(policy_rows, 1)"
 
 
 def facts_from_tallies(
-    tallies: DataFrame, tables: Tables, settings: Sequence[str] = DAILY_SETTINGS
+    tallies: DataFrame,
+    tables: Tables,
+    settings: Sequence[str] = DAILY_SETTINGS,
+    holders: DataFrame | None = None,
 ) -> DataFrame:
     """Give tallied shifts their holders, policies and net time.
 
     These joins come after the punches are tallied, so a shared badge or a repeated policy
-    multiplies shifts, never punches.
+    multiplies shifts, never punches. ``holders`` are the counted employees, if these are to bring
+    further columns along.
     """
-    facts = join_shift_policy(tallies, counted_policies(tables.shift_policies, settings))
-    facts = join_employees(facts, counted_employees(tables.employees))
+    holders = counted_employees(tables.employees) if holders is None else holders
+    facts = join_employees(tallies, holders)
+    facts = join_shift_policy(facts, counted_policies(tables.shift_policies, settings))
     facts = facts.withColumns(derived(punch_count=REPEATED_COUNT))
     return net_duration(facts.drop("employee_rows", "policy_rows"))
 
