@@ -97,6 +97,17 @@ def shifts_near(roster: DataFrame, punches: DataFrame) -> DataFrame:
     return punch_window(roster).where(near).select(roster.columns)
 
 
+def shifts_for(roster: DataFrame, punches: DataFrame) -> DataFrame:
+    """The distinct shifts, without nearly all of those badges and days that ``punches`` miss.
+
+    Meant for a few scattered punches, whose dates alone would keep everybody's shifts.
+    """
+    badge_day = derived(badge_day="struct(employee_id, block)")
+    wanted = DAYS.place(punches, "punched_at").withColumns(badge_day)
+    spread = DAYS.spread(punch_window(shifts_near(roster, punches)), *WINDOW).withColumns(badge_day)
+    return Sieve(wanted, "badge_day").passing(spread).select(roster.columns).distinct()
+
+
 def punches_in_windows(punches: DataFrame, windows: DataFrame, how: str = "inner") -> DataFrame:
     """Join each punch to the windows of its badge that hold it."""
     # Parquet shrinks a roster so much that its file size would wrongly suggest a broadcast.

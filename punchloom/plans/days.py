@@ -14,7 +14,7 @@ from punchloom.functions.columns import derived, named
 from punchloom.functions.shifts import IS_WORKING_SHIFT
 from punchloom.operators import rules
 from punchloom.operators.filters import closed_days
-from punchloom.operators.leave import flag_badge_leave
+from punchloom.operators.leave import IN_BADGE_LEAVE, badge_leave, flag_badge_leave
 from punchloom.operators.lookups import badge_profiles, counted_policies, join_shift_policy
 from punchloom.operators.matching import tally_punches
 from punchloom.operators.skew import join_summary
@@ -57,22 +57,34 @@ _STATE = f"""
          ELSE 'absent' END"""
 
 
-def attendance_days(tables: Tables, as_of: date | None = None) -> DataFrame:
-    """The state, worked minutes and overtime of every rostered day before ``as_of``."""
+def attendance_days(tables: Tables, as_of: date | None = None, by_badge: bool = True) -> DataFrame:
+    """The state, worked minutes and overtime of every rostered day before ``as_of``.
+
+    A caller that does not need the days partitioned ``by_badge`` saves a shuffle by saying so.
+    """
     tables.open_together(*FACT_TABLES, "leave_periods")
     tallies = tally_punches(closed_days(tables.roster, as_of), tables.punches)
-    return days_from_tallies(tallies, tables)
+    return days_from_tallies(tallies, tables, by_badge=by_badge)
 
 
-def days_from_tallies(tallies: DataFrame, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
+def days_from_tallies(
+    tallies: DataFrame, tables: Tables, by: Sequence[str] = (), by_badge: bool = True
+) -> DataFrame:
     """Fold tallied shifts into days, separately for each value of the columns ``by``.
 
     No step before the grouping needs all shifts of a badge in one task. After it a badge has one
-    row per date, and the join to its leave partitions the days for per-badge windows.
+    row per date, and the join to its leave partitions the days for per-badge windows. Without
+    ``by_badge`` the leave comes along with the badge's profile instead.
     """
+    profiles, flags = badge_profiles(tables.employees), {}
+    if not by_badge:
+        leave = badge_leave(tables.leave_periods, tables.employees)
+        profiles = profiles.join(leave, "employee_id", "left")
+        flags = {"on_leave": f"{IN_BADGE_LEAVE} IS TRUE"}
     shifts = (
-        join_shift_policy(tallies, _most_generous(tables.shift_policies))
-        .transform(join_summary, badge_profiles(tables.employees), ["employee_id"])
+        join_summary(tallies, profiles, ["employee_id"])
+        .select("*", *named(**flags))
+        .transform(join_shift_policy, _most_generous(tables.shift_policies))
         .withColumns(derived(terms="if(punch_count * employee_rows > 1, terms, lone_punch_terms)"))
         .withColumns(derived(punch_count=REPEATED_COUNT))
         .select("*", "terms.*")
@@ -82,7 +94,7 @@ def days_from_tallies(tallies: DataFrame, tables: Tables, by: Sequence[str] = ()
         .transform(rules.overtime_weekly_off)
         .withColumns(derived(worked_minutes=f"coalesce({rules.NET_MINUTES}, 0)"))
     )
-    days = shifts.groupBy(*by, *DAY_KEY, "department").agg(
+    days = shifts.groupBy(*by, *DAY_KEY, "department", *flags).agg(
         *named(
             working=f"bool_or({IS_WORKING_SHIFT})",
             planned_in=f"min(if({IS_WORKING_SHIFT}, expected_in, NULL))",
@@ -92,7 +104,8 @@ def days_from_tallies(tallies: DataFrame, tables: Tables, by: Sequence[str] = ()
             **{name: f"sum({name})" for name in MINUTE_COLUMNS},
         )
     )
-    days = flag_badge_leave(days, tables.leave_periods, tables.employees)
+    if by_badge:
+        days = flag_badge_leave(days, tables.leave_periods, tables.employees)
     return days.withColumns(derived(state=_STATE)).select(*by, *DAY_COLUMNS)
 
 

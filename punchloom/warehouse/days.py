@@ -12,10 +12,12 @@ from punchloom.operators.matching import (
     punch_window,
     punches_for,
     punches_in_windows,
-    shifts_near,
+    punches_near,
+    shifts_for,
     tally_punches,
 )
 from punchloom.operators.rules import OVERTIME_MINUTES
+from punchloom.operators.sieve import sparse_join
 from punchloom.operators.skew import join_summary
 from punchloom.plans.daily import within_dates
 from punchloom.plans.days import DAY_KEY, attendance_days, days_from_tallies
@@ -33,6 +35,12 @@ _OLD_AND_NEW = {
 }
 
 
+def _join_days(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join to a few ``days``, in which the rows of other days are not shuffled."""
+    keyed = f"struct({', '.join(_KEY)}) AS day"
+    return sparse_join(rows.selectExpr("*", keyed), days.selectExpr(keyed), "day", how).drop("day")
+
+
 class StoredDays:
     """The attendance days before a cut-off that moves forward, kept under ``store`` by week."""
 
@@ -58,14 +66,15 @@ class StoredDays:
         ``tables`` holds all punches, the late ones included. Days are recomputed, not adjusted, so
         a repeated refresh changes nothing.
         """
-        nearby = shifts_near(closed_days(tables.roster, self.cut_off()), late_punches)
-        reached = punches_in_windows(late_punches, punch_window(nearby.distinct()))
-        reached = reached.select(_KEY).distinct()
-        roster = materialize(join_summary(tables.roster, reached, _KEY, "left_semi"))
+        closed = closed_days(tables.roster, self.cut_off())
+        late = materialize(punches_near(late_punches, closed).select("employee_id", "punched_at"))
+        reached = punches_in_windows(late, punch_window(shifts_for(closed, late)))
+        reached = materialize(reached.select(_KEY).distinct())
+        roster = materialize(_join_days(tables.roster, reached, "semi"))
         tables = tables.replace(roster=roster, punches=punches_for(tables.punches, roster))
         fresh = materialize(self._days(tables, self.cut_off()))
 
-        stored = self.table.read(self.table.partitions_of(fresh))
+        stored = _join_days(self.table.read(self.table.partitions_of(fresh)), fresh, "semi")
         compared = f"struct({_PAY}, first_punch, last_punch)"
         corrections = materialize(
             stored.select(*_KEY, "week", *named(old=compared))
@@ -73,7 +82,7 @@ class StoredDays:
             .where("old != new")
         )
         if weeks := self.table.partitions_of(corrections):
-            kept = self.table.read(weeks).join(corrections, _KEY, "left_anti")
+            kept = _join_days(self.table.read(weeks), corrections, "anti")
             corrected = fresh.join(corrections, _KEY, "left_semi")
             self.table.replace_partitions(kept.unionByName(corrected), weeks)
         return corrections.select(*_KEY, *named(**_OLD_AND_NEW))
@@ -83,7 +92,8 @@ class StoredDays:
 
     @staticmethod
     def _days(tables: Tables, before: date | None) -> DataFrame:
-        return attendance_days(tables, before).withColumns(derived(week=week_start("shift_date")))
+        days = attendance_days(tables, before, by_badge=False)
+        return days.withColumns(derived(week=week_start("shift_date")))
 
 
 def roster_change_impact(tables: Tables, as_of: date | None = None) -> DataFrame:
