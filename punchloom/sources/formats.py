@@ -11,7 +11,7 @@ class FileFormat:
     read_options: dict[str, str] = field(default_factory=dict)
 
 
-PARQUET = FileFormat("parquet")
+PARQUET = FileFormat("parquet", {"compression": "zstd"})
 
 JSON_LINES = FileFormat("json", {"ignoreNullFields": "false"}, {"mode": "FAILFAST"})
 

@@ -28,7 +28,7 @@ def conform(raw: DataFrame, table: str) -> DataFrame:
     """
     present = {name.lower(): name for name in raw.columns}
     aliases = COLUMN_ALIASES.get(table, {})
-    columns = []
+    types, columns = dict(raw.dtypes), []
     for field in SCHEMAS[table]:
         if found := present.get(field.name) or present.get(aliases.get(field.name, "").lower()):
             source = f"`{found}`"
@@ -36,7 +36,10 @@ def conform(raw: DataFrame, table: str) -> DataFrame:
             source = "NULL"
         else:
             raise SchemaError(f"{table}: {field.name} is missing")
-        columns.append(f"CAST({source} AS {field.dataType.simpleString()}) AS {field.name}")
+        data_type = field.dataType.simpleString()
+        # A needless cast leaves an alias, which keeps two uses of a table from sharing a shuffle.
+        fits = found == field.name and types[found] == data_type
+        columns.append(source if fits else f"CAST({source} AS {data_type}) AS {field.name}")
     if table == "punches" and PUNCH_DATE in present:
         columns.append(PUNCH_DATE)
     return raw.selectExpr(*columns)

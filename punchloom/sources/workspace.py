@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from punchloom.sources.folders import Folder
+from punchloom.sources.formats import PARQUET
 
 _SHORT_LIVED: ContextVar[list[Folder]] = ContextVar("short_lived_stages")
 
@@ -44,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path, mode="errorifexists")
+    rows.write.parquet(path, mode="errorifexists", **PARQUET.write_options)
     made = Folder(spark, path)
     made.remove_at_exit()
     _SHORT_LIVED.get([]).append(made)
