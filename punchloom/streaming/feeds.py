@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from punchloom.functions.time import time_slot
 from punchloom.sources.folders import Folder
+from punchloom.sources.formats import PARQUET
 from punchloom.sources.schemas import SCHEMAS
 from punchloom.streaming.live import LiveTable
 
@@ -48,6 +49,6 @@ def replay(live: LiveTable, history: Mapping[str, DataFrame], batches: int) -> D
     stretches = {table: deliveries(rows, table, batches) for table, rows in history.items()}
     for number in range(batches):
         for table, folder in folders.items():
-            stretches[table][number].write.parquet(folder, mode="append")
+            stretches[table][number].write.parquet(folder, mode="append", **PARQUET.write_options)
         live.catch_up(read_feed(live.spark, folders))
     return live.read()

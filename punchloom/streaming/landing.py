@@ -21,6 +21,7 @@ class CleanPunches(LiveTable):
 
     A batch appends only the punches that are new. A date is rewritten just when a stored punch
     turns out to have been received earlier, which a feed in order of arrival never brings about.
+    Punches of a date that the table does not hold yet are new without being looked up.
     """
 
     def __init__(self, spark: SparkSession, store: str):
@@ -34,9 +35,10 @@ class CleanPunches(LiveTable):
         accepted = with_punch_date(judged.where("reason IS NULL").drop("reason"))
         arrived, corrected = _first_deliveries(accepted), set()
         if self.punches.exists():
-            news = materialize(self._news(materialize(arrived)))
+            on_stored_date = self.punches.belongs_to(self.punches.partitions())
+            news = materialize(self._news(materialize(arrived.where(on_stored_date))))
             corrected = self.punches.partitions_of(news.where("landed_at IS NOT NULL"))
-            arrived = news.drop("landed_at")
+            arrived = arrived.where(~on_stored_date).unionByName(news.drop("landed_at"))
         if corrected:
             arrived = _first_deliveries(self.punches.read(corrected).unionByName(arrived))
         self.punches.append(arrived, batch_id, replacing=corrected)
